@@ -42,15 +42,6 @@ def feature(word: Column, previous_word: Column) -> Column:
     return F.when(is_negation(previous_word), negated(word)).otherwise(word)
 
 
-def deletion_keys(word: Column) -> Column:
-    """The word itself and every distinct string that lacks one of its characters."""
-
-    def without(position: Column) -> Column:
-        return F.concat(F.left(word, position), F.substr(word, position + 2))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(word)), without))
-
-
 def sentiment_label(score: Column) -> Column:
     """``positive``, ``negative`` or ``neutral`` by the sign of a score; null without a score."""
     return F.when(score > 0, "positive").when(score < 0, "negative").when(score == 0, "neutral")

@@ -1,21 +1,23 @@
-"""Logistic regression from the whole text of a review to its verdict.
+"""A classifier from the whole text of a review to its verdict, as an MLlib pipeline.
 
-Terms are hashed, so the model has the same size for any vocabulary and scoring needs no shuffle.
+It is Naive Bayes over the presence of hashed terms. The model has the same size for any vocabulary,
+fitting takes no iterations, and scoring needs no shuffle.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import language, present
 from plaudit.functions.text import feature, sentences, words
-from plaudit.workspace import checkpoint_and_measure
+from plaudit.operators.lookup import Lookup
+from plaudit.workspace import cached
 
 HASH_BUCKETS = 2**18
-MAX_ITERATIONS = 30
+SMOOTHING = 3.0
 
 # Scripts in which a run of letters is a phrase or a compound rather than a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
@@ -31,7 +33,7 @@ def english_terms() -> Column:
 
 
 def multilingual_terms() -> Column:
-    """The language, the units of the text and all pairs of neighbouring units.
+    """The units of the text and all pairs of neighbouring units.
 
     A unit is a word, or one character of a script without spaces. The pairs stand in for the word
     boundaries and negations that differ from language to language.
@@ -41,29 +43,33 @@ def multilingual_terms() -> Column:
         return F.concat(units, F.transform(units, lambda unit, place: F.concat_ws(" ", F.get(units, place - 1), unit)))
 
     units = words(F.regexp_replace(F.coalesce("review", F.lit("")), UNSPACED, " $0 "))
-    return F.array_append(F.flatten(F.transform(F.array(units), with_pairs)), F.concat(F.lit("lang:"), language()))
+    return F.flatten(F.transform(F.array(units), with_pairs))
 
 
 def fit(reviews: DataFrame, terms: Column) -> PipelineModel:
-    """Fit to the reviews that have a verdict, giving both verdicts the same total weight."""
+    """Fit to the reviews that have a verdict.
+
+    Within each language both verdicts get the same weight. Otherwise the common verdict would win
+    every close call, and every word of a language with kinder authors would pass for praise.
+    """
+    labelled = reviews.where(present("recommended")).select(
+        language().alias("lang"),
+        F.col("recommended").cast("double").alias("label"),
+        F.coalesce(F.array_distinct(terms), F.array()).alias("terms"),
+    )
     # One termless example of each class keeps the fit defined however little there is to learn from.
-    prior = reviews.sparkSession.range(2, numPartitions=1).selectExpr("array() AS terms", "double(id) AS label")
-    examples, size = checkpoint_and_measure(
-        reviews.where(present("recommended"))
-        .select(F.coalesce(terms, F.array()).alias("terms"), F.col("recommended").cast("double").alias("label"))
-        .unionByName(prior),
-        rows=F.count("*"),
-        liked=F.avg("label"),
+    prior = reviews.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", "array() AS terms", "1D AS weight"
     )
-    class_share = F.when(F.col("label") == 1, size["liked"]).otherwise(1 - size["liked"])
     stages = [
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASH_BUCKETS, binary=True),
-        Normalizer(inputCol="hashed", outputCol="features"),
-        LogisticRegression(
-            weightCol="weight", regParam=1 / size["rows"], standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-        ),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
+        NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("weight", 0.5 / class_share))
+    with cached(labelled):
+        masses = labelled.groupBy("lang", "label").agg(F.expr("sum(size(terms) + 1) AS mass"))
+        weights = masses.selectExpr("lang", "label", "avg(mass) OVER (PARTITION BY lang) / mass AS weight")
+        examples = Lookup(weights, ["lang", "label"]).join(labelled).drop("lang")
+        return Pipeline(stages=stages).fit(examples.unionByName(prior))
 
 
 def predict(reviews: DataFrame, terms: Column, model: PipelineModel) -> DataFrame:

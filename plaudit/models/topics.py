@@ -1,5 +1,6 @@
 """The themes that reviews discuss, found by latent Dirichlet allocation."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -23,9 +24,10 @@ MAX_SHARE_PER_WORD = 0.2
 OPINION_Z = 3.0
 OPINION_GAP = 0.08
 
-ITERATIONS = 30
-# Online training learns from a fresh random batch of about this many reviews in each iteration.
-BATCH_REVIEWS = 4000
+# Online training draws a fresh batch in each iteration. The batches add up to the size of the corpus,
+# or to several times that for a corpus too small to fill them.
+ITERATIONS = 20
+MIN_BATCH_REVIEWS = 3000
 
 
 def app_themes(
@@ -51,14 +53,12 @@ def app_themes(
     model = LDA(
         k=topics,
         maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, BATCH_REVIEWS / corpus["size"]),
+        subsamplingRate=min(1.0, max(1 / ITERATIONS, MIN_BATCH_REVIEWS / corpus["size"])),
         learningOffset=2.0,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(vectors)
-    leading = {
-        row.topic: [vocabulary[index] for index in row.termIndices] for row in model.describeTopics(words_shown).collect()
-    }
+    leading = _leading_words(model.topicsMatrix().toArray(), vocabulary, words_shown)
 
     return (
         model.transform(vectors)
@@ -69,7 +69,7 @@ def app_themes(
         .select(
             "app_id",
             "topic_id",
-            F.get(F.lit([leading[topic] for topic in range(topics)]), "topic_id").alias("topic_words"),
+            F.get(F.lit(leading), "topic_id").alias("topic_words"),
             "review_count",
             (F.col("review_count") / F.sum("review_count").over(Window.partitionBy("app_id"))).alias("share_of_app"),
             "recommended_count",
@@ -93,3 +93,12 @@ def _theme_words(documents: DataFrame, corpus_size: int, approval: float, limit:
         .where(F.col("word").rlike(r"^\p{L}{3,30}$") & ~F.array_contains(stop_words, F.col("word")) & ~is_opinion)
     )
     return [row.word for row in common.orderBy(F.desc("reviews"), "word").take(limit)]
+
+
+def _leading_words(mass: np.ndarray, vocabulary: list[str], count: int) -> list[list[str]]:
+    """Each topic's words by their weight in it times the share of their use that falls to it.
+
+    Weight alone would put the same everyday words at the head of every topic.
+    """
+    relevance = mass * mass / mass.sum(axis=1, keepdims=True)
+    return [[vocabulary[index] for index in np.argsort(-topic)[:count]] for topic in relevance.T]

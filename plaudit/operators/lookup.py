@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.partitioning import shuffle_partitions
-from plaudit.workspace import checkpoint_and_measure
+from plaudit.workspace import checkpoint, measure
 
 BROADCAST_LIMIT_SETTING = "spark.plaudit.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -16,22 +16,23 @@ PROBE_FRACTION = 0.01
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured on the way.
+    """A table with one or a few rows per key, measured before it is joined to anything.
 
     If it measures less than ``spark.plaudit.broadcastLimitBytes`` it is broadcast, and the rows it
     is joined to stay where they are. Otherwise the join is a shuffle in which every hot key, null
     included, is salted over as many tasks as its share of the rows calls for.
+
+    The table is checkpointed, unless ``recompute`` says that it is cheap to derive again.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str]):
+    def __init__(self, table: DataFrame, on: str | Sequence[str], recompute: bool = False):
         self.on = [on] if isinstance(on, str) else list(on)
-        self.table, self._bytes = checkpoint_and_measure(
-            table, rows=_total_bytes(table, table.columns), keys=_total_bytes(table, self.on)
-        )
+        self.table = table if recompute else checkpoint(table)
+        self._bytes = measure(self.table, rows=_total_bytes(table, table.columns), keys=_total_bytes(table, self.on))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, on, how)`` for a ``left``, ``inner``, ``semi`` or ``anti`` join."""
-        needed = self._bytes["keys" if how in ("semi", "anti") else "rows"] or 0
+        needed = (self._bytes.keys if how in ("semi", "anti") else self._bytes.rows) or 0
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         if needed < int(limit):
             return rows.join(F.broadcast(self.table), self.on, how)
@@ -57,8 +58,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer of them than there are tasks."""
     probe = rows.select(F.struct(*on).alias("_key")).sample(fraction=PROBE_FRACTION, seed=0)
-    counts, probed = checkpoint_and_measure(probe.groupBy("_key").count(), rows=F.sum("count"))
-    rows_per_task = (probed["rows"] or 1) / shuffle_partitions(rows.sparkSession)
+    counts = checkpoint(probe.groupBy("_key").count())
+    rows_per_task = (measure(counts, rows=F.sum("count")).rows or 1) / shuffle_partitions(rows.sparkSession)
     salts = F.ceil(F.col("count") / rows_per_task).cast("int")
     return counts.select("_key", salts.alias("_salts")).where("_salts > 1")
 

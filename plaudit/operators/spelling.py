@@ -4,10 +4,9 @@ Two words share a key if dropping at most one character from each makes them equ
 missing, extra, wrong or swapped letter without ever comparing a word with the whole dictionary.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import deletion_keys
 from plaudit.operators.lookup import Lookup
 
 # Shorter words have too many neighbours to guess between; longer ones are not words.
@@ -18,12 +17,8 @@ class Speller:
     """Corrects words against a dictionary of unique ``word`` values and their ``freq``."""
 
     def __init__(self, dictionary: DataFrame):
-        keyed = dictionary.select(
-            F.explode(deletion_keys(F.col("word"))).alias("_spelling_key"),
-            F.struct((-F.col("freq")).alias("rarity"), "word").alias("entry"),
-        )
-        entries = keyed.groupBy("_spelling_key").agg(F.collect_list("entry").alias("_entries"))
-        self._index = Lookup(entries, "_spelling_key")
+        keyed = _with_keys(dictionary, F.length("word")).selectExpr("_spelling_key", "word AS _entry", "freq AS _freq")
+        self._index = Lookup(keyed, "_spelling_key", recompute=True)
 
     def correct(self, vocabulary: DataFrame) -> DataFrame:
         """Add ``listed``, ``candidate_count`` and ``corrected`` to a table of distinct ``word`` values.
@@ -31,18 +26,27 @@ class Speller:
         An unlisted word becomes its most frequent candidate, the smallest of them on a tie. A word
         that is listed or has no candidate stays as it is.
         """
-        word = F.col("word")
-        correctable = F.length(word).between(*CORRECTABLE_LENGTHS)
-        keys = F.when(correctable, deletion_keys(word)).otherwise(F.array(word))
-        neighbours = self._index.join(vocabulary.withColumn("_spelling_key", F.explode(keys)))
-        found = neighbours.groupBy(vocabulary.columns).agg(
-            F.array_distinct(F.flatten(F.collect_list("_entries"))).alias("_entries")
+        correctable = F.length("word").between(*CORRECTABLE_LENGTHS)
+        found = (
+            self._index.join(_with_keys(vocabulary, F.when(correctable, F.length("word")).otherwise(0)))
+            .where("_entry IS NOT NULL OR _deleted = 0")
+            .groupBy(vocabulary.columns)
+            .agg(
+                F.expr("bool_or(_entry <=> word) AS listed"),
+                F.expr("int(count(DISTINCT _entry)) AS _entries"),
+                F.expr("min_by(_entry, struct(-_freq, _entry)) FILTER (WHERE _entry IS NOT NULL) AS _best"),
+            )
         )
-        listed = F.array_contains("_entries.word", word)
-        candidates = F.when(correctable & ~listed, F.col("_entries"))
+        replaced = correctable & ~F.col("listed") & F.col("_best").isNotNull()
         return found.select(
             *vocabulary.columns,
-            listed.alias("listed"),
-            F.coalesce(F.array_size(candidates), F.lit(0)).alias("candidate_count"),
-            F.coalesce(F.array_min(candidates)["word"], word).alias("corrected"),
+            "listed",
+            F.when(replaced, F.col("_entries")).otherwise(0).alias("candidate_count"),
+            F.when(replaced, F.col("_best")).otherwise(F.col("word")).alias("corrected"),
         )
+
+
+def _with_keys(words: DataFrame, deletions: Column) -> DataFrame:
+    """One row per key: the whole word, and the word without each of its first ``deletions`` characters."""
+    positions = words.withColumn("_deleted", F.explode(F.sequence(F.lit(0), deletions)))
+    return positions.withColumn("_spelling_key", F.expr("left(word, _deleted - 1) || substr(word, _deleted + 1)"))

@@ -31,7 +31,8 @@ def export_csv(rows: DataFrame, path: str) -> str:
     Null is written as an empty field and empty text as ``""``.
     """
     exports = VersionedFolder(rows.sparkSession, path)
-    with exports.publishing(exports.next_load()) as folder:
+    with exports.publishing(exports.next_load()) as version:
+        folder = exports.path_of(version)
         rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
     return folder
 

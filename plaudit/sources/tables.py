@@ -1,7 +1,6 @@
 """Parquet tables that take repeated loads safely."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.operators.lookup import Lookup
-from plaudit.sources.versions import UnreadableTableError, Version, VersionedFolder
+from plaudit.sources.versions import VERSION_COLUMN, UnreadableTableError, Version, VersionedFolder
 
 Audit = Callable[[DataFrame], None]
 
@@ -19,7 +18,7 @@ class Table:
 
     A load writes only its own rows. In a table with a ``key`` they replace all earlier rows with
     the same non-null key; otherwise they are added. Once ``max_changes`` loads have piled up on a
-    keyed table, the next one writes a new full copy, which keeps reads cheap.
+    keyed table, it is compacted into a new full copy, which keeps reads cheap.
 
     Every write names its load, and a load that the table already has is skipped, so any job can
     simply be run again after a failure. ``audit`` sees each load's rows as written, before readers
@@ -56,7 +55,16 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood just before the load ``before``."""
-        return self._combine([self._scan(layer) for layer in self._layers(before)])
+        live = self._live(before)
+        schema = self._schema(live[0])
+        paths = map(self._folder.path_of, live)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        if self.key and len(live) > 1:
+            stored = stored.withColumn("_number", F.expr(f"int(substring_index({VERSION_COLUMN}, '-', 1))"))
+            changed = stored.where(f"_number > {live[0].number}").groupBy(self.key)
+            newest = Lookup(changed.agg(F.expr("max(_number) AS _newest")), self.key)
+            stored = newest.join(stored).where("_newest IS NULL OR _newest = _number")
+        return stored.select(schema.names)
 
     def create(self, rows: DataFrame, load: int = 0) -> None:
         """Store the first load. An existing table is never overwritten."""
@@ -77,12 +85,10 @@ class Table:
         if not loads:
             self._write(rows, load, full=True)
             return
-        layers = self._layers()
-        rows = _conform(rows, self._schema(layers[0][0]))
-        if self.key and len(layers) > self._max_changes:
-            self._write(self._combine([*map(self._scan, layers), rows]), load, full=True)
-        else:
-            self._write(rows, load, full=False)
+        live = self._live()
+        self._write(_conform(rows, self._schema(live[0])), load, full=False)
+        if self.key and len(live) >= self._max_changes:
+            self.compact()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as upkeep, without using up a load number."""
@@ -104,38 +110,19 @@ class Table:
             raise UnreadableTableError(f"{self.path} holds no published full copy")
         return versions[full_copies[-1] :]
 
-    def _layers(self, before: int | None = None) -> list[list[Version]]:
-        """The live versions, grouped so that those which cannot override each other share a scan."""
-        live = self._live(before)
-        return [[version] for version in live] if self.key else [live]
-
     def _schema(self, version: Version) -> StructType:
         if version not in self._schemas:
             self._schemas[version] = self.spark.read.parquet(self._folder.path_of(version)).schema
         return self._schemas[version]
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        paths = map(self._folder.path_of, versions)
-        return self.spark.read.schema(self._schema(versions[0])).parquet(*paths)
-
-    def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        base, *changes = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers))
-        changed = reduce(DataFrame.unionByName, changes)
-        newest = Lookup(changed.groupBy(self.key).agg(F.max("_layer").alias("_newest")), self.key)
-        return (
-            newest.join(base.unionByName(changed))
-            .where("_newest IS NULL OR _newest = _layer")
-            .select(layers[0].columns)
-        )
-
     def _write(self, rows: DataFrame, load: int, full: bool) -> None:
-        with self._folder.publishing(load, full) as path:
+        with self._folder.publishing(load, full) as version:
+            path = self._folder.path_of(version)
             rows.write.parquet(path)
             if self._audit:
                 self._audit(self.spark.read.schema(rows.schema).parquet(path))
-        self._schemas[self._folder.published()[-1]] = rows.schema
+        if full:
+            self._schemas[version] = rows.schema
 
 
 def _conform(rows: DataFrame, stored: StructType) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 from plaudit.sources.files import Folder
 
 MARKER = "_PUBLISHED"
-_NAME = re.compile(r"v(\d+)-load(-?\d+)-(full|changes)")
+# Folders are named like partitions, so that one scan of several tells which row came from which.
+VERSION_COLUMN = "_version"
+_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)-load(-?\d+)-(full|changes)")
 
 
 class UnreadableTableError(RuntimeError):
@@ -32,7 +34,7 @@ class Version:
 
     @property
     def name(self) -> str:
-        return f"v{self.number:06d}-load{self.load}-{'full' if self.full else 'changes'}"
+        return f"{VERSION_COLUMN}={self.number:06d}-load{self.load}-{'full' if self.full else 'changes'}"
 
 
 def _versions(names: list[str]) -> list[Version]:
@@ -60,9 +62,9 @@ class VersionedFolder:
         return max((version.load for version in self.published()), default=-1) + 1
 
     @contextmanager
-    def publishing(self, load: int, full: bool = True) -> Iterator[str]:
-        """Give an unused path to write to, and publish it if the block ends without an error."""
+    def publishing(self, load: int, full: bool = True) -> Iterator[Version]:
+        """Give an unused version to write, and publish it if the block ends without an error."""
         number = max((version.number for version in _versions(self._folder.names())), default=0) + 1
         version = Version(number, load, full)
-        yield self.path_of(version)
+        yield version
         self._folder.touch(f"{version.name}/{MARKER}")

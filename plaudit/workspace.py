@@ -4,9 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,11 +36,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``checkpoint``, together with the named aggregates over all its rows."""
+def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
+    """The named aggregates over all ``rows``, for the few numbers that steer the rest of a job."""
+    (result,) = rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).collect()
+    return result
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """``checkpoint``, and ``measure`` on the result."""
     stored = checkpoint(rows)
-    measures = stored.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return stored, measures.collect()[0].asDict()
+    return stored, measure(stored, **aggregates)
 
 
 @contextmanager
