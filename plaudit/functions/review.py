@@ -12,7 +12,7 @@ FOLDS = 5
 
 def present(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this takes NaN for a value."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
 def language() -> Column:

@@ -49,15 +49,19 @@ class MaintainedCounts:
     def start(self, rows: DataFrame) -> None:
         """Count the initial rows as load 0, unless that has been done."""
         self._rows.replace(rows.select(self._columns), load=0)
-        self._totals.replace(self._count(self._rows.read()), load=0)
+        if not self._totals.exists():
+            self._totals.create(self._count(self._rows.read()))
 
     def apply(self, changes: DataFrame, load: int) -> None:
         """Bring in new and replaced rows, one per key. Applying a load again changes nothing.
 
         With a ``version_order``, a change only replaces a stored row that comes earlier in it.
         """
-        if load in self._totals.loads():
+        finished = self._totals.loads()
+        if load in finished:
             return
+        if unfinished := set(self._rows.loads()) - {*finished, load}:
+            raise RuntimeError(f"load {min(unfinished)} was interrupted and must be applied again first")
         incoming = Lookup(changes.select(self._columns), KEY)
         old, new = incoming.join(self._rows.read(before=load), "semi"), incoming.table
         if self._version_order:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.functions.approval import MEASURES
 from plaudit.jobs.approval import PREVIEW_ROWS, REVISED_COLUMNS, open_review_table
 from plaudit.jobs.sync import Action, sync_table
 from plaudit.operators.approval import approval_lookup
@@ -12,6 +13,8 @@ from plaudit.sources.dumps import LINE_ORDER, read_lines
 from plaudit.sources.exports import export_csv
 from plaudit.workspace import cached, checkpoint
 
+TABLE_COLUMNS = ("app_id", *(name for name in SLIM.columns if name != "app_id"), *MEASURES, "predicted_sentiment")
+
 
 def run_sentiment_job(
     spark: SparkSession, dump_path: str, model_dir: str, table_path: str, export_path: str
@@ -26,7 +29,8 @@ def run_sentiment_job(
     with cached(parse_lines(read_lines(spark, dump_path), SLIM, LINE_ORDER)) as reviews:
         approval = approval_lookup(reviews)
         approval.table.show(PREVIEW_ROWS)
-        with cached(model.predict(approval.join(reviews), key=["line_no"])) as labelled:
+        labelled = approval.join(model.predict(reviews, key=["line_no"])).select(*TABLE_COLUMNS, *LINE_ORDER)
+        with cached(labelled):
             labelled.drop(*LINE_ORDER).show(PREVIEW_ROWS)
             action = sync_table(table, labelled, order=LINE_ORDER, update_columns=REVISED_COLUMNS)
             export_csv(labelled.drop(*LINE_ORDER), export_path)

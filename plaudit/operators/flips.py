@@ -1,7 +1,7 @@
 """Changes of verdict in an ordered sequence of deliveries.
 
 A key's state is its last accepted verdict, with the time and the delivery that it came from and
-the number of flips so far.
+the number of ``flips`` so far.
 """
 
 from pyspark.sql import DataFrame
@@ -9,60 +9,53 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.review import present
 from plaudit.operators.history import ARRIVAL_ORDER
-from plaudit.operators.lookup import Lookup
-from plaudit.operators.ordering import last_per_group, max_before, sum_before
+from plaudit.operators.ordering import max_before, sum_before
 from plaudit.schema import KEY
 
-_VERDICT = (KEY, "timestamp_updated", "recommended")
+_VERSION = ("timestamp_updated", *ARRIVAL_ORDER, "recommended")
+_NEEDED = (KEY, "timestamp_updated", "recommended")
 
 
 def initial_verdicts(reviews: DataFrame) -> DataFrame:
     """The states before any delivery."""
-    return reviews.where(present(*_VERDICT)).selectExpr(
-        *_VERDICT, "int(NULL) AS batch_no", "bigint(NULL) AS update_id", "0 AS flip_no"
+    return reviews.where(present(*_NEEDED)).selectExpr(
+        *_NEEDED, "int(NULL) AS batch_no", "bigint(NULL) AS update_id", "0L AS flips"
     )
 
 
 def trace_verdicts(states: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The states, then the deliveries that are not older than what came before them for their key.
+    """The states, and the deliveries that become their key's state in turn, each with its ``flips``.
 
-    ``flipped`` marks a delivery that changes the verdict, and ``flip_no`` counts the key's flips so
-    far. The state before a delivery is simply the greatest earlier row by time and arrival, which
-    makes this two running aggregates that need no key's deliveries in one task.
+    A delivery is passed over if it is older than the state or a repeat. The state before a delivery
+    is therefore just the greatest earlier row by time and arrival, a running maximum that needs no
+    key's deliveries in one task.
     """
-    known = Lookup(states.withColumn("reached", F.struct(*ARRIVAL_ORDER)), KEY)
-    delivery = F.struct(*ARRIVAL_ORDER, *_VERDICT, "app_id").alias("delivery")
-    arrivals = (
-        known.join(deliveries.where(present(*_VERDICT)).select(KEY, delivery).distinct())
-        .where("reached IS NULL OR struct(delivery.batch_no, delivery.update_id) > reached")
-        .select("delivery.*")
-    )
-    sequence = (
-        known.table.drop("reached")
-        .unionByName(arrivals, allowMissingColumns=True)
-        .withColumn("state", F.struct("timestamp_updated", *ARRIVAL_ORDER, "recommended"))
-    )
-    accepted = (
-        max_before(sequence, [KEY], ARRIVAL_ORDER, "state", "before")
-        .where("before IS NULL OR timestamp_updated >= before.timestamp_updated")
-        .withColumn("flipped", F.expr("(recommended != before.recommended) IS TRUE"))
-        .withColumn("flips", F.expr("coalesce(flip_no, int(flipped))"))
-        .drop("state", "before", "flip_no")
+    arrivals = deliveries.where(present(*_NEEDED)).select(KEY, "app_id", *_VERSION).distinct()
+    sequence = states.unionByName(arrivals, allowMissingColumns=True).withColumns(
+        {"arrived": F.col("flips").isNull(), "version": F.struct(*_VERSION)}
     )
     return (
-        sum_before(accepted, [KEY], ARRIVAL_ORDER, "flips", "flips_before")
-        .withColumn("flip_no", F.expr("int(flips_before + flips)"))
-        .drop("flips", "flips_before")
+        max_before(sequence, [KEY], ["arrived", *ARRIVAL_ORDER], "version", "before")
+        .where("before IS NULL OR version > before")
+        .withColumn("flips", F.expr("coalesce(flips, int(recommended != before.recommended), 0)"))
+        .drop("before")
     )
 
 
 def flip_events(trace: DataFrame) -> DataFrame:
-    """The flips of a trace."""
-    return trace.where("flipped").selectExpr(
-        "update_id", KEY, "app_id", "timestamp_updated", "recommended AS new_recommended", "flip_no"
+    """The deliveries of a trace that change a verdict, with ``flip_no`` counting a key's flips from 1."""
+    counted = sum_before(trace.where("flips > 0"), [KEY], ["version"], "flips", "earlier_flips")
+    return counted.where("arrived").selectExpr(
+        "update_id",
+        KEY,
+        "app_id",
+        "timestamp_updated",
+        "recommended AS new_recommended",
+        "int(earlier_flips + 1) AS flip_no",
     )
 
 
 def final_verdicts(trace: DataFrame) -> DataFrame:
     """The state in which a trace leaves each of its keys."""
-    return last_per_group(trace, [KEY], ARRIVAL_ORDER).select(*_VERDICT, *ARRIVAL_ORDER, "flip_no")
+    ends = trace.groupBy(KEY).agg(F.max("version").alias("version"), F.sum("flips").alias("flips"))
+    return ends.select(KEY, "version.*", "flips")

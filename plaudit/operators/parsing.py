@@ -17,18 +17,14 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def convert(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the profile's typed fields, null wherever a field does not fit."""
-    typed = ", ".join(f"{typed_value(field)} AS {field.name}" for field in profile.fields)
-    # The one-row generator stops Catalyst from pushing later filters below the conversion, which
-    # would split and cast the record again for every field that is checked.
-    return records.selectExpr(*keep, f"inline(array(struct({typed})))")
+    return _typed(records, profile, keep).drop("_width")
 
 
 def accept(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``convert``, but only the records that fit the profile."""
     strict = [name for name in profile.columns if name not in profile.lenient]
-    long_enough = F.when(F.size(FIELDS) > profile.fields[-1].position, True)
-    typed = convert(records.withColumn("_long_enough", long_enough), profile, [*keep, "_long_enough"])
-    return typed.where(present("_long_enough", *strict)).drop("_long_enough")
+    fits = present(*strict) & (F.col("_width") > profile.fields[-1].position)
+    return _typed(records, profile, keep).where(fits).drop("_width")
 
 
 def parse_lines(lines: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +39,10 @@ def parse_lines(lines: DataFrame, profile: Profile, keep: Sequence[str] = ()) ->
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows without a null in any column. NaN and empty text are values."""
     return rows.where(present(*rows.columns))
+
+
+def _typed(records: DataFrame, profile: Profile, keep: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"{typed_value(field)} AS {field.name}" for field in profile.fields)
+    # The one-row generator stops Catalyst from pushing later filters below the conversion, which
+    # would split and cast the record again for every field that is checked.
+    return records.selectExpr(*keep, f"inline(array(struct({values}, size({FIELDS}) AS _width)))")

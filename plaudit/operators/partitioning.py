@@ -10,10 +10,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small file scan out to all cores, by a unique key, before heavy work on its text.
 
-    A scan with more splits than there are cores is returned as it is, so large inputs are never
-    shuffled for this.
+    A scan with a file for every core, or with more splits than cores, is returned as it is, so large
+    inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, key)

@@ -8,11 +8,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
-        self._file_system = self._root.getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._file_system.exists(self._root)

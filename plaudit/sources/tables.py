@@ -58,7 +58,7 @@ class Table:
         live = self._live(before)
         schema = self._schema(live[0])
         paths = map(self._folder.path_of, live)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        stored = self.spark.read.schema(schema).option("basePath", self._folder.base_path).parquet(*paths)
         if self.key and len(live) > 1:
             stored = stored.withColumn("_number", F.expr(f"int(substring_index({VERSION_COLUMN}, '-', 1))"))
             changed = stored.where(f"_number > {live[0].number}").groupBy(self.key)

@@ -46,7 +46,11 @@ class VersionedFolder:
     """The sequence of writes made to one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+        self._root = Folder(spark, path)
+        # Spark passes over a folder with this name, so a plain read of the path fails instead of
+        # quietly returning replaced and unfinished rows.
+        self._folder = self._root.child("_versions")
+        self.base_path = self._folder.path
 
     def path_of(self, version: Version) -> str:
         return f"{self._folder.path}/{version.name}"
@@ -54,8 +58,8 @@ class VersionedFolder:
     def published(self) -> list[Version]:
         """The finished writes, oldest first. A path that holds anything but writes is an error."""
         versions = _versions(self._folder.names_holding(MARKER))
-        if not versions and self._folder.exists() and not _versions(self._folder.names()):
-            raise UnreadableTableError(f"{self._folder.path} exists but holds no version folders")
+        if not versions and self._root.exists() and not _versions(self._folder.names()):
+            raise UnreadableTableError(f"{self._root.path} exists but holds no version folders")
         return versions
 
     def next_load(self) -> int:

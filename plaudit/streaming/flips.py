@@ -7,7 +7,6 @@ from plaudit.operators.lookup import Lookup
 from plaudit.schema import KEY
 from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
-from plaudit.workspace import checkpoint
 
 
 class VerdictFlips(StreamJob):
@@ -25,7 +24,7 @@ class VerdictFlips(StreamJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         keys = Lookup(batch.select(KEY).distinct(), KEY)
-        trace = checkpoint(trace_verdicts(keys.join(self._verdicts.read(before=load), "semi"), batch))
+        trace = trace_verdicts(keys.join(self._verdicts.read(before=load), "semi"), batch)
         self._flips.put(flip_events(trace), load)
         self._verdicts.put(final_verdicts(trace), load)
 

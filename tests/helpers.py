@@ -2,10 +2,13 @@
 
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
 
 from plaudit.schema import DELIVERY_SCHEMA, REVIEW_COLUMNS, REVIEW_SCHEMA
+from plaudit.sources.files import Folder
 from plaudit.sources.inputs import SCHEMAS
 
 # A review made up for the tests.
@@ -36,6 +39,14 @@ PLAIN_REVIEW = {
 }
 HEADER = ",".join(REVIEW_COLUMNS)
 
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+}
+
 
 def line(**changes):
     """A dump line of the plain review with some fields replaced, nothing being quoted."""
@@ -48,16 +59,43 @@ def write_lines(path, lines):
     return str(path)
 
 
+def arrow_table(rows, schema):
+    """Rows, as dicts or tuples, with the columns of a flat DDL schema."""
+    fields = [(name, ARROW_TYPES[sql_type]) for name, sql_type in map(str.split, schema.split(","))]
+    named = [row if isinstance(row, dict) else dict(zip(dict(fields), row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(fields))
+
+
+def frame_of(spark, rows, schema):
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
 def reviews_of(spark, changes):
     """One plain review per dict of replaced fields, with ``row_index`` counting from 0 by default."""
     rows = [PLAIN_REVIEW | {"row_index": number} | change for number, change in enumerate(changes)]
-    return spark.createDataFrame(rows, REVIEW_SCHEMA)
+    return frame_of(spark, rows, REVIEW_SCHEMA)
 
 
 def deliveries_of(spark, changes):
     """One plain delivery per dict of replaced fields, in batch 1 with rising ``update_id`` by default."""
     rows = [PLAIN_REVIEW | {"update_id": number, "batch_no": 1} | change for number, change in enumerate(changes)]
-    return spark.createDataFrame(rows, DELIVERY_SCHEMA)
+    return frame_of(spark, rows, DELIVERY_SCHEMA)
+
+
+class Crash(Exception):
+    """Stands in for the loss of the application."""
+
+
+def crash_before_publishing(table_name, load):
+    """A context in which one load of a table writes its files but crashes before they take effect."""
+    publish = Folder.touch
+
+    def crash_or_publish(folder, marker):
+        if Path(folder.path).parent.name == table_name and f"-load{load}-" in marker:
+            raise Crash
+        publish(folder, marker)
+
+    return mock.patch.object(Folder, "touch", crash_or_publish)
 
 
 def plan_of(frame):
