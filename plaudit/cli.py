@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.jobs.approval import create_from_csv, open_review_table, run_approval_job
+from plaudit.jobs.approval import open_review_table, run_approval_job
 from plaudit.jobs.backlog import load_pending_dumps
 from plaudit.jobs.convert import convert_dump
 from plaudit.jobs.sentiment import label_dump, run_sentiment_job
@@ -48,6 +48,15 @@ def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show()
 
 
+def run_labelling(
+    spark: SparkSession, dump_path: str, model_dir: str, quoted: bool = False, output: str | None = None
+) -> None:
+    """Preview the sentiment of a dump's reviews, and write all of them as Parquet if asked to."""
+    labelled = label_dump(spark, dump_path, model_dir, quoted)
+    if output:
+        labelled.write.parquet(output)
+
+
 def run_backlog(spark: SparkSession, inbox: str, table_path: str, ledger_path: str) -> None:
     """Load every folder dump_no=<n> of an inbox that the approval table has not seen yet."""
     load_pending_dumps(spark, inbox, open_review_table(spark, table_path), Table(spark, ledger_path))
@@ -99,9 +108,8 @@ def stream_deliveries(
 
 COMMANDS = {
     "approval": run_approval_job,
-    "approval-csv": create_from_csv,
     "sentiment": run_sentiment_job,
-    "label": label_dump,
+    "label": run_labelling,
     "backlog": run_backlog,
     "convert": convert_dump,
     "train": run_training,
@@ -126,6 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             if name in choices:
                 arguments.add_argument(name, choices=choices[name], metavar=name, help="one of: %(choices)s")
+            elif parameter.default is False:
+                arguments.add_argument(f"--{name}", action="store_true")
             else:
                 arguments.add_argument(name if parameter.default is parameter.empty else f"--{name}")
     return parser
@@ -136,4 +146,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("plaudit").setLevel(logging.INFO)
-    COMMANDS[command](SparkSession.builder.appName(f"plaudit {command}").getOrCreate(), **arguments)
+    # Without this a stream that runs for days would pile up the checkpoints of every micro-batch.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    COMMANDS[command](builder.appName(f"plaudit {command}").getOrCreate(), **arguments)

@@ -22,13 +22,17 @@ def raw_value(field: Field) -> str:
     return f"get({FIELDS}, {field.position})"
 
 
+def typed_text(text: str, sql_type: str) -> str:
+    """The expression ``text`` as a value of a type, or null if it is misspelt or out of range."""
+    if sql_type == "string":
+        return text
+    pattern = rf"\A[ \t]*(?:{SPELLINGS[sql_type]})[ \t]*\z"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
+
+
 def typed_value(field: Field) -> str:
-    """The field as a value of its type, or null if it is missing, misspelt or out of range."""
-    raw = raw_value(field)
-    if field.sql_type == "string":
-        return raw
-    pattern = rf"\A[ \t]*(?:{SPELLINGS[field.sql_type]})[ \t]*\z"
-    return f"CASE WHEN {raw} RLIKE r'{pattern}' THEN try_cast({raw} AS {field.sql_type}) END"
+    """The field as a value of its type, or null if it is missing or does not fit."""
+    return typed_text(raw_value(field), field.sql_type)
 
 
 def first_fault(profile: Profile) -> str:

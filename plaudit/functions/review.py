@@ -42,5 +42,5 @@ def fold() -> Column:
 
 
 def is_held_out() -> Column:
-    """Whether the review is kept from training so that models can be judged on it."""
+    """Whether the review is kept from training so that models can be tested on it."""
     return fold() == 0

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.approval import MEASURES
 from plaudit.jobs.sync import Action, sync_table
-from plaudit.operators.approval import approval_lookup, with_app_approval
-from plaudit.operators.parsing import parse_lines
+from plaudit.operators.approval import approval_lookup
 from plaudit.schema import CORE_COLUMNS, FULL, KEY
-from plaudit.sources.dumps import LINE_ORDER, read_csv, read_lines
-from plaudit.sources.tables import Table, store
+from plaudit.sources.dumps import DUMP_ORDER, read_dump
+from plaudit.sources.tables import Table
 from plaudit.workspace import cached
 
 PREVIEW_ROWS = 20
@@ -17,28 +16,22 @@ PREVIEW_ROWS = 20
 REVISED_COLUMNS = (*CORE_COLUMNS, *MEASURES)
 
 
-def run_approval_job(spark: SparkSession, dump_path: str, table_path: str) -> Action:
+def run_approval_job(spark: SparkSession, dump_path: str, table_path: str, quoted: bool = False) -> Action:
     """Load one dump: create the table if there is none, else merge on ``row_index``.
 
-    Lines that do not fit the full record are left out. The measures describe this dump alone, and
-    where it repeats a key in a merge, its last line wins. Read the result with ``open_review_table``.
+    Records that do not fit the full profile are left out; see ``read_dump`` for ``quoted``. The
+    measures describe this dump alone, and where it repeats a key in a merge, its last record wins.
+    Read the result with ``open_review_table``.
     """
-    with cached(parse_lines(read_lines(spark, dump_path), FULL, LINE_ORDER)) as reviews:
+    with cached(read_dump(spark, dump_path, FULL, quoted)) as reviews:
         return load_with_approval(reviews, open_review_table(spark, table_path))
 
 
 def load_with_approval(reviews: DataFrame, table: Table, load: int | None = None) -> Action:
-    """Preview the per-app summary of parsed dump lines, add it to each of them, and sync the table."""
+    """Preview the per-app summary of a dump's reviews, add it to each of them, and sync the table."""
     approval = approval_lookup(reviews)
     approval.table.show(PREVIEW_ROWS)
-    return sync_table(table, approval.join(reviews), load, LINE_ORDER, REVISED_COLUMNS)
-
-
-def create_from_csv(spark: SparkSession, dump_path: str, table_path: str) -> DataFrame:
-    """Create the approval table with quote-aware reading, which also keeps the reviews that hold
-    commas or line breaks. Returns the stored table."""
-    with cached(read_csv(spark, dump_path, FULL)) as reviews:
-        return store(with_app_approval(reviews), table_path)
+    return sync_table(table, approval.join(reviews), load, DUMP_ORDER, REVISED_COLUMNS)
 
 
 def open_review_table(spark: SparkSession, path: str) -> Table:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from plaudit.jobs.approval import load_with_approval
 from plaudit.jobs.sync import Action
 from plaudit.operators.lookup import Lookup
-from plaudit.operators.parsing import parse_lines
 from plaudit.schema import FULL, KEY
-from plaudit.sources.dumps import LINE_ORDER, read_lines
+from plaudit.sources.dumps import read_dump, read_lines
 from plaudit.sources.files import Folder
 from plaudit.sources.tables import Table
-from plaudit.workspace import cached
+from plaudit.workspace import cached, measure
 
 _DUMP_FOLDER = re.compile(r"dump_no=(\d+)")
 
@@ -29,36 +28,31 @@ def load_pending_dumps(spark: SparkSession, inbox: str, table: Table, ledger: Ta
     folders = {int(match[1]): f"{inbox}/{match[0]}" for match in matches}
     pending = sorted(folders.keys() - set(ledger.loads()))
     for dump_no in pending:
-        lines = read_lines(spark, folders[dump_no])
-        with cached(parse_lines(lines, FULL, LINE_ORDER)) as reviews:
+        with cached(read_dump(spark, folders[dump_no], FULL)) as reviews:
             load_with_approval(reviews, table, dump_no)
-            ledger.put(_ledger_entry(dump_no, lines, reviews, table), dump_no)
+            ledger.put(_ledger_entry(dump_no, read_lines(spark, folders[dump_no]), reviews, table), dump_no)
     return pending
 
 
 def _ledger_entry(dump_no: int, lines: DataFrame, reviews: DataFrame, table: Table) -> DataFrame:
     """What a finished load did to the table, as one row. Of the table only the keys are read."""
-    tallies = [lines.agg(F.count("*").alias("read")), reviews.agg(F.count("*").alias("kept"))]
+    kept = reviews.count()
     if table.loads()[0] == dump_no:
-        action, inserted, updated, stored = Action.CREATE, "sum(kept)", "0L", "0L"
+        action, inserted, updated, stored = Action.CREATE, kept, 0, 0
     else:
-        keys = Lookup(reviews.select(KEY, F.col(KEY).alias("matched_key")).distinct(), KEY)
-        tallies += [
-            keys.table.agg(F.count("*").alias("keys")),
-            keys.join(table.read(before=dump_no)).selectExpr(
-                "count(*) AS stored", "count(matched_key) AS matched", "count(DISTINCT matched_key) AS known"
-            ),
-        ]
-        action, inserted, updated, stored = Action.MERGE, "sum(keys) - sum(known)", "sum(matched)", "sum(stored)"
-    stacked = tallies[0]
-    for tally in tallies[1:]:
-        stacked = stacked.unionByName(tally, allowMissingColumns=True)
-    return stacked.selectExpr(
-        f"{dump_no} AS dump_no",
-        f"'{action}' AS action",
-        "sum(read) AS lines_read",
-        "sum(kept) AS lines_kept",
-        f"{inserted} AS rows_inserted",
-        f"{updated} AS rows_updated",
-        f"{stored} + {inserted} AS table_rows",
+        keys = Lookup(reviews.select(KEY).distinct(), KEY)
+        matched = measure(table.matching(keys, before=dump_no), rows=F.count("*"), keys=F.count_distinct(KEY))
+        action, inserted, updated = Action.MERGE, keys.row_count - matched.keys, matched.rows
+        stored = table.read(before=dump_no).count()
+    counts = {
+        "lines_read": lines.count(),
+        "lines_kept": kept,
+        "rows_inserted": inserted,
+        "rows_updated": updated,
+        "table_rows": stored + inserted,
+    }
+    return table.spark.range(1, numPartitions=1).select(
+        F.lit(dump_no).alias("dump_no"),
+        F.lit(action.value).alias("action"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
     )

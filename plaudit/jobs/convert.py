@@ -22,4 +22,4 @@ def convert_dump(spark: SparkSession, dump_path: str, table_path: str, quarantin
     with cached(read_records(spark, dump_path)) as everything:
         records = everything.where(is_data).withColumn("field_count", F.size(FIELDS))
         store(records.where(~is_whole).select("file_name", "raw_text", "field_count"), quarantine_path)
-        return store(convert(records.where(is_whole), FULL, keep=["file_name"]), table_path)
+        return store(convert(records.where(is_whole), FULL, keep=["file_name"]).drop("field_count"), table_path)

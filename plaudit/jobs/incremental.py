@@ -3,11 +3,11 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.approval import flag_counts, percentage_liked
-from plaudit.functions.review import present
+from plaudit.functions.review import is_english, present
 from plaudit.jobs.sync import batches
 from plaudit.models import naive_bayes
 from plaudit.operators.history import batch_winners
@@ -32,7 +32,7 @@ class MaintainedCounts:
         self,
         spark: SparkSession,
         folder: str,
-        columns: Sequence[str],
+        columns: Sequence[Column | str],
         by: Sequence[str],
         count: Transform,
         finish: Transform,
@@ -63,7 +63,7 @@ class MaintainedCounts:
         if unfinished := set(self._rows.loads()) - {*finished, load}:
             raise RuntimeError(f"load {min(unfinished)} was interrupted and must be applied again first")
         incoming = Lookup(changes.select(self._columns), KEY)
-        old, new = incoming.join(self._rows.read(before=load), "semi"), incoming.table
+        old, new = self._rows.matching(incoming.keys(), before=load), incoming.table
         if self._version_order:
             old = checkpoint(old)
             new = last_per_group(old.unionByName(new), [KEY], self._version_order)
@@ -115,5 +115,5 @@ def maintained_approval(spark: SparkSession, folder: str, version_order: Sequenc
 
 def maintained_model(spark: SparkSession, folder: str) -> MaintainedCounts:
     """The English Naive Bayes model, learning new reviews and unlearning the versions they replace."""
-    columns = ["lang", "review", "recommended"]
+    columns = ["lang", "recommended", F.when(is_english(), F.col("review")).alias("review")]
     return MaintainedCounts(spark, folder, columns, ["feature"], naive_bayes.count_features, naive_bayes.weigh)

@@ -6,10 +6,9 @@ from plaudit.functions.approval import MEASURES
 from plaudit.jobs.approval import PREVIEW_ROWS, REVISED_COLUMNS, open_review_table
 from plaudit.jobs.sync import Action, sync_table
 from plaudit.operators.approval import approval_lookup
-from plaudit.operators.parsing import parse_lines
 from plaudit.operators.sentiment import SentimentModel
 from plaudit.schema import SLIM, TEXT
-from plaudit.sources.dumps import LINE_ORDER, read_lines
+from plaudit.sources.dumps import DUMP_ORDER, RECORD_ID, read_dump
 from plaudit.sources.exports import export_csv
 from plaudit.workspace import cached, checkpoint
 
@@ -17,7 +16,7 @@ TABLE_COLUMNS = ("app_id", *(name for name in SLIM.columns if name != "app_id"),
 
 
 def run_sentiment_job(
-    spark: SparkSession, dump_path: str, model_dir: str, table_path: str, export_path: str
+    spark: SparkSession, dump_path: str, model_dir: str, table_path: str, export_path: str, quoted: bool = False
 ) -> Action:
     """Load one dump with approval and ``predicted_sentiment``, and export its labelled rows as CSV.
 
@@ -26,21 +25,21 @@ def run_sentiment_job(
     """
     model = SentimentModel.load(spark, model_dir)
     table = open_review_table(spark, table_path)
-    with cached(parse_lines(read_lines(spark, dump_path), SLIM, LINE_ORDER)) as reviews:
+    with cached(read_dump(spark, dump_path, SLIM, quoted)) as reviews:
         approval = approval_lookup(reviews)
         approval.table.show(PREVIEW_ROWS)
-        labelled = approval.join(model.predict(reviews, key=["line_no"])).select(*TABLE_COLUMNS, *LINE_ORDER)
+        labelled = approval.join(model.predict(reviews, RECORD_ID)).select(*TABLE_COLUMNS, *DUMP_ORDER)
         with cached(labelled):
-            labelled.drop(*LINE_ORDER).show(PREVIEW_ROWS)
-            action = sync_table(table, labelled, order=LINE_ORDER, update_columns=REVISED_COLUMNS)
-            export_csv(labelled.drop(*LINE_ORDER), export_path)
+            labelled.drop(*DUMP_ORDER).show(PREVIEW_ROWS)
+            action = sync_table(table, labelled, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
+            export_csv(labelled.drop(*DUMP_ORDER), export_path)
     return action
 
 
-def label_dump(spark: SparkSession, dump_path: str, model_dir: str) -> DataFrame:
-    """Every review of a dump with its ``predicted_sentiment``. Shows a preview and writes no table."""
-    reviews = parse_lines(read_lines(spark, dump_path), TEXT, keep=["line_no"])
+def label_dump(spark: SparkSession, dump_path: str, model_dir: str, quoted: bool = False) -> DataFrame:
+    """Every review of a dump with its ``predicted_sentiment``. Shows a preview and stores nothing."""
+    reviews = read_dump(spark, dump_path, TEXT, quoted).select(*RECORD_ID, *TEXT.columns)
     model = SentimentModel.load(spark, model_dir)
-    labelled = checkpoint(model.predict(reviews, key=["line_no"]).drop("line_no"))
-    labelled.show(PREVIEW_ROWS)
-    return labelled
+    # Showing the head of the full result would score the whole dump once more for twenty rows.
+    model.predict(checkpoint(reviews.limit(PREVIEW_ROWS)), RECORD_ID).drop(*RECORD_ID).show(PREVIEW_ROWS)
+    return model.predict(reviews, RECORD_ID).drop(*RECORD_ID)

@@ -43,7 +43,8 @@ def sync_table(
         action = Action.SKIP
     elif loads:
         merge = Merge(table.key, order, update_columns, insert_columns)
-        table.put(merge.changes(table.read(), source), load)
+        incoming = merge.incoming(source)
+        table.put(merge.changes(table.matching(incoming), incoming), load)
         action = Action.MERGE
     else:
         table.create(source.drop(*order), load)

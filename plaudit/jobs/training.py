@@ -1,4 +1,4 @@
-"""Fit, store and judge verdict models. Held-out reviews never reach a fit that is judged on them."""
+"""Fit, store and evaluate verdict models. Held-out reviews never reach a fit that is tested on them."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame

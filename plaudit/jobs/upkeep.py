@@ -40,7 +40,7 @@ def relabel_changed(labels: Table, deliveries: DataFrame, model: SentimentModel)
     and their label before and after.
     """
     delivered = Lookup(_with_digest(last_deliveries(deliveries.select(*ARRIVAL_ORDER, KEY, "review"))), KEY)
-    stored = delivered.join(labels.read(), "semi").selectExpr(
+    stored = labels.matching(delivered.keys()).selectExpr(
         KEY, "text_digest AS old_digest", "predicted_sentiment AS old_sentiment"
     )
     changed = (

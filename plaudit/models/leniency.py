@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.approval import percentage
 from plaudit.operators.authors import signed_verdicts
 from plaudit.operators.lookup import Lookup
-from plaudit.workspace import cached, checkpoint_and_measure
+from plaudit.workspace import cached, checkpoint_and_measure, measure
 
 MAX_ITERATIONS = 1000
 
@@ -28,7 +28,7 @@ def adjusted_approval(reviews: DataFrame, penalty: float = 5.0, tolerance: float
         .agg(F.count("*").alias("reviews"), F.count_if("recommended").alias("liked")),
         mean=F.try_divide(F.sum("liked"), F.sum("reviews")),
     )
-    mean = overall["mean"] or 0.0
+    mean = overall.mean or 0.0
     cells = cells.withColumn("surplus", F.col("liked") - mean * F.col("reviews"))
     authors = cells.groupBy("author_id").agg(
         (F.sum("reviews") + penalty).alias("mass"), F.sum("surplus").alias("author_surplus"), F.count("*").alias("apps")
@@ -56,18 +56,20 @@ def _conjugate_gradients(system: DataFrame, ties: DataFrame, tolerance: float) -
     The matrix has no positive entry off its diagonal and positive row sums, so the largest
     ``residual / row_sum`` bounds the error of every effect.
     """
-    apps = system.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    measured = Lookup(system, "app_id")
+    apps = measured.table.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     previous_energy = float("inf")
     for _ in range(MAX_ITERATIONS):
-        apps, state = checkpoint_and_measure(
+        energy, error = measure(
             apps, energy=F.expr("sum(residual * residual / diagonal)"), error=F.expr("max(abs(residual) / row_sum)")
         )
-        if (state["error"] or 0.0) <= tolerance:
+        if (error or 0.0) <= tolerance:
             return apps
-        momentum, previous_energy = state["energy"] / previous_energy, state["energy"]
+        momentum, previous_energy = energy / previous_energy, energy
         apps = apps.withColumn("direction", F.expr("residual / diagonal") + momentum * F.col("direction"))
-        apps, product = checkpoint_and_measure(_with_image(apps, ties), curvature=F.expr("sum(direction * image)"))
-        step = state["energy"] / product["curvature"]
+        pushed = measured.derive(apps.select("app_id", "direction")).join(ties)
+        apps, product = checkpoint_and_measure(_with_image(apps, pushed), curvature=F.expr("sum(direction * image)"))
+        step = energy / product.curvature
         apps = apps.withColumns(
             {
                 "effect": F.col("effect") + step * F.col("direction"),
@@ -77,10 +79,12 @@ def _conjugate_gradients(system: DataFrame, ties: DataFrame, tolerance: float) -
     raise ArithmeticError(f"the app effects did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _with_image(apps: DataFrame, ties: DataFrame) -> DataFrame:
-    """Add ``image``, the matrix times ``direction``, going by way of the authors so that the matrix,
-    with its entry for every pair of apps that share an author, is never formed."""
-    pushed = Lookup(apps.select("app_id", "direction"), "app_id").join(ties)
+def _with_image(apps: DataFrame, pushed: DataFrame) -> DataFrame:
+    """Add ``image``, the matrix times ``direction``, from the ties with their app's direction.
+
+    Going by way of the authors, this never forms the matrix, which has an entry for every pair of
+    apps that share an author.
+    """
     by_author = pushed.groupBy("author_id").agg(F.expr("sum(reviews * direction) AS total"))
     off_diagonal = (
         pushed.join(by_author.hint("merge"), "author_id")

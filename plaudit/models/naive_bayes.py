@@ -56,7 +56,7 @@ def count_features(reviews: DataFrame) -> DataFrame:
 def weigh(counts: DataFrame) -> DataFrame:
     """Add each feature's ``weight`` in log-odds. Without both classes the model is empty."""
     counts, totals = checkpoint_and_measure(counts, **_totals())
-    if not totals["both_classes"]:
+    if not totals.both_classes:
         return counts.where(F.lit(False)).withColumn("weight", F.lit(None).cast("double"))
     sizes = (F.lit(totals[name]) for name in ("positive_total", "negative_total", "vocabulary"))
     return counts.withColumn("weight", _weight(*sizes))
@@ -123,9 +123,9 @@ def _fold_weights(counts: DataFrame) -> DataFrame:
     )
     known_elsewhere = F.expr("positive_elsewhere + negative_elsewhere > 0")
     folds = counts.groupBy("fold").agg(
-        (overall["positive"] - _totals()["positive_total"]).alias("positive_total"),
-        (overall["negative"] - _totals()["negative_total"]).alias("negative_total"),
-        (overall["vocabulary"] - F.count_if(is_word & ~known_elsewhere)).alias("vocabulary"),
+        (overall.positive - _totals()["positive_total"]).alias("positive_total"),
+        (overall.negative - _totals()["negative_total"]).alias("negative_total"),
+        (overall.vocabulary - F.count_if(is_word & ~known_elsewhere)).alias("vocabulary"),
         F.bool_or(~is_word & F.expr("positive_elsewhere > 0 AND negative_elsewhere > 0")).alias("both_classes"),
     )
     weight = _weight(F.col("positive_total"), F.col("negative_total"), F.col("vocabulary"))

@@ -46,7 +46,7 @@ def recommendation_odds(reviews: DataFrame, penalty: float = 1.0) -> DataFrame:
         reviews=F.sum("reviews"),
         liked=F.sum("liked"),
     )
-    used, liked = totals["reviews"] or 0, totals["liked"] or 0
+    used, liked = totals.reviews or 0, totals.liked or 0
     both_verdicts = 0 < liked < used
     coefficients = np.zeros(len(TERMS))
     if both_verdicts:

@@ -51,7 +51,8 @@ def suggest_apps(reviews: DataFrame, k: int = 5, neighbours: int = 20) -> DataFr
     score = F.col("fans") / max(population["size"], 1) + F.expr("boost * fans / audience")
     scored = chart.join(candidates).select("author_id", "app_id", score.alias("score"))
     best = top_per_group(scored, ["author_id"], [F.desc("score"), "app_id"], k, "suggestion_rank")
-    return best.join(authors.hint("merge"), "author_id", "semi").select("author_id", "suggestion_rank", "app_id", "score")
+    for_active = best.join(authors.hint("merge"), "author_id", "semi")
+    return for_active.select("author_id", "suggestion_rank", "app_id", "score")
 
 
 def _neighbour_boosts(history: DataFrame, chart: Lookup, neighbours: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plaudit.functions.approval import flag_counts, flagged_count, percentage_liked
 from plaudit.functions.review import present
@@ -44,16 +45,16 @@ def app_themes(
         size=F.count("*"),
         approval=F.avg(F.col("recommended").cast("double")),
     )
-    vocabulary = _theme_words(documents, corpus["size"], corpus["approval"] or 0.0, vocabulary_size)
+    vocabulary = _theme_words(documents, corpus.size, corpus.approval or 0.0, vocabulary_size)
     if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], THEME_SCHEMA)
+        return reviews.sparkSession.range(0).to(StructType.fromDDL(THEME_SCHEMA))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     vectors = counter.transform(documents)
     model = LDA(
         k=topics,
         maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / ITERATIONS, MIN_BATCH_REVIEWS / corpus["size"])),
+        subsamplingRate=min(1.0, max(1 / ITERATIONS, MIN_BATCH_REVIEWS / corpus.size)),
         learningOffset=2.0,
         optimizeDocConcentration=False,
         seed=seed,
@@ -84,13 +85,13 @@ def _theme_words(documents: DataFrame, corpus_size: int, approval: float, limit:
     gap = F.abs(F.try_divide("recommended_count", flagged_count()) - approval)
     noise = F.sqrt(F.try_divide(F.lit(approval * (1 - approval)), flagged_count()))
     is_opinion = F.coalesce((gap > OPINION_GAP) & (gap > OPINION_Z * noise), F.lit(False))
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    is_filler = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
     common = (
         documents.select("recommended", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("reviews"), *flag_counts())
         .where(F.col("reviews").between(MIN_REVIEWS_PER_WORD, MAX_SHARE_PER_WORD * corpus_size))
-        .where(F.col("word").rlike(r"^\p{L}{3,30}$") & ~F.array_contains(stop_words, F.col("word")) & ~is_opinion)
+        .where(F.col("word").rlike(r"^\p{L}{3,30}$") & ~is_filler & ~is_opinion)
     )
     return [row.word for row in common.orderBy(F.desc("reviews"), "word").take(limit)]
 

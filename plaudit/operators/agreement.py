@@ -1,8 +1,9 @@
 """What the texts of reviews say, set against the verdicts that their authors gave."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.approval import flag_counts, percentage
@@ -31,7 +32,7 @@ def app_agreement(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     columns = [KEY, "app_id", "recommended"]
     labelled = model.predict(reviews.where(present("app_id")).select(*columns, "review"), columns)
     label = F.col("predicted_sentiment")
-    praises = F.when(label != "neutral", label == "positive")
+    praises = _praises()
     agrees = praises == F.col("recommended")
     return labelled.groupBy("app_id").agg(
         *(F.count_if(label == name).alias(f"{name}_count") for name in LABELS),
@@ -56,6 +57,24 @@ def confusion_by_language(reviews: DataFrame, model: SentimentModel) -> DataFram
     return counts.withColumn("share", F.col("review_count") / with_same_verdict)
 
 
+def compare_models(reviews: DataFrame, models: Mapping[str, SentimentModel]) -> DataFrame:
+    """Per named model, on how many reviews with a verdict it takes a side, and how often the right one."""
+    columns = [KEY, "recommended"]
+    flagged = reviews.where(present("recommended")).select(*columns, "review")
+    labelled = [model.predict(flagged, columns).withColumn("model", F.lit(name)) for name, model in models.items()]
+    agrees = _praises() == F.col("recommended")
+    return (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count(agrees).alias("decided_count"),
+            F.count_if(agrees).alias("agreeing_count"),
+            percentage(F.count_if(agrees), F.count(agrees)).alias("agreement_percentage"),
+        )
+    )
+
+
 def first_against_whole(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     """For reviews of several sentences, the first sentence's label against that of the summed scores."""
     return (
@@ -81,6 +100,12 @@ def contradictions(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     return Lookup(found, KEY).join(reviews.select(KEY, "app_id", "recommended", "review"), "inner")
 
 
+def _praises() -> Column:
+    """Whether the predicted label is praise; null if it takes no side."""
+    label = F.col("predicted_sentiment")
+    return F.when(label != "neutral", label == "positive")
+
+
 def _review_scores(reviews: DataFrame, model: SentimentModel, key: Sequence[str]) -> DataFrame:
     return (
         model.score_sentences(reviews, key)

@@ -139,11 +139,13 @@ def _follow_links(links: DataFrame) -> DataFrame:
     placed = checkpoint(
         links.selectExpr("*", "coalesce(closest_app_id, app_id) AS ahead", "least(closest_app_id, app_id) AS hub")
     )
+    signposts = ["app_id AS ahead", "ahead AS further", "hub AS further_hub"]
+    measured = Lookup(placed.selectExpr(signposts), "ahead", recompute=True)
     while True:
-        onward = Lookup(placed.selectExpr("app_id AS ahead", "ahead AS further", "hub AS further_hub"), "ahead")
         jumped, progress = checkpoint_and_measure(
-            onward.join(placed), moved=F.expr("count_if(ahead != further OR hub != further_hub)")
+            measured.derive(placed.selectExpr(signposts)).join(placed),
+            moved=F.expr("count_if(ahead != further OR hub != further_hub)"),
         )
         placed = jumped.selectExpr(*links.columns, "further AS ahead", "further_hub AS hub")
-        if not progress["moved"]:
+        if not progress.moved:
             return placed

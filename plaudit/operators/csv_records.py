@@ -32,19 +32,21 @@ def csv_records(
 ) -> DataFrame:
     """One row per record of each ``file_name``, with its ``raw_text`` and its unquoted ``fields``.
 
-    The ``order`` columns sort a file's lines, the last of them being a whole number. Every line
-    ends up in exactly one record; headers and blank lines are records like any other.
+    The ``order`` columns sort a file's lines, the last of them being a whole number. Followed by
+    ``record_no``, they also sort and identify the records. Every line ends up in exactly one record;
+    headers and blank lines are records like any other.
     """
     *outer, counter = order
-    chunks = lines.groupBy(
-        "file_name", F.struct(*outer, F.expr(f"{counter} DIV {lines_per_chunk}")).alias("chunk")
-    ).agg(_in_order(F.concat("line_text", F.lit("\n")), counter).alias("text"))
+    chunk = F.struct(*outer, F.expr(f"{counter} DIV {lines_per_chunk}")).alias("chunk")
+    packed = _sorted_texts(F.concat("line_text", F.lit("\n")), counter)
+    chunks = lines.groupBy("file_name", chunk).agg(packed.alias("lines"))
+    chunks = chunks.selectExpr(*_CHUNK, f"lines[0].{counter} AS {counter}", "array_join(lines.text, '') AS text")
 
-    record = F.regexp_extract_all("text", F.lit(rf"{_RECORD}|[^\n]*+\n"), 0)
+    records = F.posexplode(F.regexp_extract_all("text", F.lit(rf"{_RECORD}|[^\n]*+\n"), 0))
     return (
         _align_to_records(chunks)
-        .select("file_name", F.explode(record).alias("record"))
-        .select("file_name", F.rtrim("record", F.lit("\n")).alias("raw_text"))
+        .select("file_name", *(f"chunk.{name}" for name in outer), counter, records.alias("record_no", "raw_text"))
+        .withColumn("raw_text", F.rtrim("raw_text", F.lit("\n")))
         .withColumn(FIELDS, _unquoted_fields(F.col("raw_text")))
     )
 
@@ -52,15 +54,15 @@ def csv_records(
 def _align_to_records(chunks: DataFrame) -> DataFrame:
     """The same text, recut so that no record crosses from one chunk into the next."""
     head = F.when(F.col("continues").isNotNull(), _rest_of_open_record(F.col("text"))).otherwise("")
-    placed = chunks.join(_continuations(chunks), _CHUNK).withColumn("head", head)
+    placed = chunks.join(_continuations(chunks).hint("merge"), _CHUNK).withColumn("head", head)
     tails = (
         placed.where("continues IS NOT NULL")
         .groupBy("file_name", "continues")
-        .agg(_in_order(F.col("head"), "chunk").alias("tail"))
+        .agg(F.array_join(_sorted_texts(F.col("head"), "chunk")["text"], "").alias("tail"))
         .withColumnRenamed("continues", "chunk")
     )
     text = F.concat_ws("", F.substr("text", F.length("head") + 1), "tail")
-    return placed.join(tails, _CHUNK, "left").select("file_name", text.alias("text"))
+    return placed.join(tails.hint("merge"), _CHUNK, "left").withColumn("text", text).select(chunks.columns)
 
 
 def _continuations(chunks: DataFrame) -> DataFrame:
@@ -96,9 +98,9 @@ def _rest_of_open_record(text: Column) -> Column:
     return F.substr(F.regexp_extract(F.concat(F.lit('"'), text), rf"(?s)\A(?:{_RECORD}|.*)", 0), F.lit(2))
 
 
-def _in_order(text: Column, place: str) -> Column:
-    """An aggregate that strings texts together by ascending ``place``."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"], "")
+def _sorted_texts(text: Column, place: str) -> Column:
+    """An aggregate that lists ``(place, text)`` pairs by ascending ``place``."""
+    return F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))
 
 
 def _unquoted_fields(record: Column) -> Column:

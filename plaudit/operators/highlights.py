@@ -1,8 +1,9 @@
-"""The reviews to show beside an app's approval."""
+"""The title and the reviews to show beside an app's approval."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.functions.review import present, review_date
 from plaudit.operators.approval import verdicts
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group, top_per_group
@@ -26,3 +27,17 @@ def most_helpful(reviews: DataFrame, k: int = 3) -> DataFrame:
         .join(reviews.select(KEY, "review"), "inner")
         .select(*side, "helpful_rank", KEY, "review_id", "votes_helpful", "review")
     )
+
+
+def current_titles(reviews: DataFrame) -> DataFrame:
+    """The title to show for each app, and the ``title_count`` of titles that its reviews carry.
+
+    It is the title used on the latest plausible day, then the more common one, then the greatest.
+    """
+    titles = (
+        reviews.where(present("app_id") & (F.trim("app_name") != ""))
+        .groupBy("app_id", "app_name")
+        .agg(F.max(review_date()).alias("last_used"), F.count("*").alias("uses"))
+    )
+    latest = last_per_group(titles, ["app_id"], ["last_used", "uses", "app_name"], F.count("*").alias("title_count"))
+    return latest.drop("uses")

@@ -1,12 +1,13 @@
 """Joining a per-key table to very many rows, whatever its size and however skewed the rows are."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.partitioning import shuffle_partitions
-from plaudit.workspace import checkpoint, measure
+from plaudit.workspace import checkpoint, checkpoint_and_measure, measure
 
 BROADCAST_LIMIT_SETTING = "spark.plaudit.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -28,13 +29,36 @@ class Lookup:
     def __init__(self, table: DataFrame, on: str | Sequence[str], recompute: bool = False):
         self.on = [on] if isinstance(on, str) else list(on)
         self.table = table if recompute else checkpoint(table)
-        self._bytes = measure(self.table, rows=_total_bytes(table, table.columns), keys=_total_bytes(table, self.on))
+        lengths = {
+            name: F.expr(f"coalesce(sum(octet_length(string(`{name}`))), 0)") for name in _variable_width(table)
+        }
+        self._text_bytes = measure(self.table, _rows=F.count("*"), **lengths).asDict()
+        self.row_count = self._text_bytes.pop("_rows")
+
+    def derive(self, table: DataFrame) -> "Lookup":
+        """A lookup made of some of these rows, with columns dropped or fixed-width ones added.
+
+        Its size is bounded by what has been measured, so making it runs no job.
+        """
+        if unmeasured := set(_variable_width(table)) - self._text_bytes.keys():
+            raise ValueError(f"the size of {sorted(unmeasured)} is unknown")
+        derived = copy.copy(self)
+        derived.table = table
+        return derived
+
+    def keys(self) -> "Lookup":
+        """The key columns alone."""
+        return self.derive(self.table.select(self.on))
+
+    def size_in_bytes(self) -> int:
+        """About what the table takes as a hash table: a word per value, three per row, and its text."""
+        words = self.row_count * (len(self.table.columns) + 3)
+        return 8 * words + sum(self._text_bytes[name] for name in _variable_width(self.table))
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, on, how)`` for a ``left``, ``inner``, ``semi`` or ``anti`` join."""
-        needed = (self._bytes.keys if how in ("semi", "anti") else self._bytes.rows) or 0
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if needed < int(limit):
+        if self.size_in_bytes() < int(limit):
             return rows.join(F.broadcast(self.table), self.on, how)
         return salted_join(rows, self.table, self.on, how)
 
@@ -58,17 +82,12 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, so fewer of them than there are tasks."""
     probe = rows.select(F.struct(*on).alias("_key")).sample(fraction=PROBE_FRACTION, seed=0)
-    counts = checkpoint(probe.groupBy("_key").count())
-    rows_per_task = (measure(counts, rows=F.sum("count")).rows or 1) / shuffle_partitions(rows.sparkSession)
+    counts, probed = checkpoint_and_measure(probe.groupBy("_key").count(), rows=F.sum("count"))
+    rows_per_task = (probed.rows or 1) / shuffle_partitions(rows.sparkSession)
     salts = F.ceil(F.col("count") / rows_per_task).cast("int")
     return counts.select("_key", salts.alias("_salts")).where("_salts > 1")
 
 
-def _total_bytes(table: DataFrame, columns: Sequence[str]) -> Column:
-    """About what ``columns`` take in a hash table: a word each, their text, three words per row."""
-    variable = [
-        f"coalesce(octet_length(cast(`{name}` AS string)), 0)"
-        for name, sql_type in table.dtypes
-        if name in columns and sql_type.startswith(("string", "binary", "array", "map", "struct"))
-    ]
-    return F.sum(F.expr(" + ".join([f"{8 * (len(columns) + 3)}L", *variable])))
+def _variable_width(table: DataFrame) -> list[str]:
+    kinds = ("string", "binary", "array", "map", "struct")
+    return [name for name, sql_type in table.dtypes if sql_type.startswith(kinds)]

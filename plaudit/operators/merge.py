@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group
+from plaudit.workspace import checkpoint
+
+_NEW = "_new"
 
 
 class AmbiguousMergeError(ValueError):
@@ -42,44 +45,40 @@ class Merge:
     update_columns: Sequence[str] | None = None
     insert_columns: Sequence[str] | None = None
 
-    def changes(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """Only the rows that the merge writes: the updated ones and the inserted ones."""
-        return self._changes(target, self._incoming(source))
-
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """The whole table after the merge."""
-        incoming = self._incoming(source)
-        return self._changes(target, incoming).unionByName(incoming.join(target, "anti"))
+        """The whole target after the merge."""
+        incoming = self.incoming(source)
+        matched = incoming.join(target, "inner").select(*target.columns, _NEW)
+        return self.changes(matched, incoming).unionByName(incoming.keys().join(target, "anti"))
 
-    def _incoming(self, source: DataFrame) -> Lookup:
+    def incoming(self, source: DataFrame) -> Lookup:
+        """The source as one row per key, ready to be joined to the target."""
         if self.order:
             source = winners(source, self.key, self.order)
-        incoming = Lookup(source.select(*self.key, F.struct("*").alias("_new")), self.key)
+        incoming = Lookup(source.select(*self.key, F.struct("*").alias(_NEW)), self.key)
         if not self.order:
             repeated = incoming.table.where(present(*self.key)).groupBy(*self.key).count().where("count > 1")
             if example := repeated.first():
                 raise AmbiguousMergeError(f"the source repeats keys, such as {example.asDict()}")
         return incoming
 
-    def _changes(self, target: DataFrame, incoming: Lookup) -> DataFrame:
-        def assign(columns: Sequence[str] | None, otherwise: str) -> list[str]:
-            columns = target.columns if columns is None else columns
-            if unknown := set(columns) - set(target.columns):
+    def changes(self, matched: DataFrame, incoming: Lookup) -> DataFrame:
+        """The rows that the merge updates or inserts, given the target inner-joined with ``incoming``."""
+        types = dict(matched.drop(_NEW).dtypes)
+
+        def assign(columns: Sequence[str] | None, others: dict[str, str]) -> list[str]:
+            assigned = {name: f"{_NEW}.`{name}`" for name in (types if columns is None else columns)}
+            if unknown := assigned.keys() - types.keys():
                 raise ValueError(f"not columns of the target: {sorted(unknown)}")
-            values = {name: f"_new.`{name}`" for name in columns}
-            return [
-                f"cast({values.get(name, otherwise.format(name))} AS {sql_type}) AS `{name}`"
-                for name, sql_type in target.dtypes
-            ]
+            return [f"cast({value} AS {types[name]}) AS `{name}`" for name, value in (others | assigned).items()]
 
-        matched = incoming.join(target, "inner")
-        has_key = present(*self.key)
-        known = matched.select(*self.key).distinct()
+        updated = checkpoint(matched.selectExpr(assign(self.update_columns, {name: f"`{name}`" for name in types})))
+        known = updated.select(*self.key).distinct()
         # Keyless rows go around the join, where they would all meet in one task.
+        has_key = present(*self.key)
         unmatched = (
             incoming.table.where(has_key)
-            .join(known, list(self.key), "anti")
+            .join(known.hint("merge"), list(self.key), "anti")
             .unionByName(incoming.table.where(~has_key))
         )
-        updated = matched.selectExpr(assign(self.update_columns, otherwise="`{}`"))
-        return updated.unionByName(unmatched.selectExpr(assign(self.insert_columns, otherwise="NULL")))
+        return updated.unionByName(unmatched.selectExpr(assign(self.insert_columns, dict.fromkeys(types, "NULL"))))

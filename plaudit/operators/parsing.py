@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.fields import FIELDS, typed_value
@@ -16,15 +16,22 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 
 def convert(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and the profile's typed fields, null wherever a field does not fit."""
-    return _typed(records, profile, keep).drop("_width")
+    """The ``keep`` columns, the profile's typed fields, null where unfit, and the ``field_count``."""
+    values = ", ".join(f"{typed_value(field)} AS {field.name}" for field in profile.fields)
+    # The one-row generator stops Catalyst from pushing later filters below the conversion, which
+    # would split and cast the record again for every field that is checked.
+    return records.selectExpr(*keep, f"inline(array(struct({values}, size({FIELDS}) AS field_count)))")
 
 
-def accept(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
-    """Like ``convert``, but only the records that fit the profile."""
+def fits(profile: Profile) -> Column:
+    """Whether a converted record passes the profile."""
     strict = [name for name in profile.columns if name not in profile.lenient]
-    fits = present(*strict) & (F.col("_width") > profile.fields[-1].position)
-    return _typed(records, profile, keep).where(fits).drop("_width")
+    return present(*strict) & (F.col("field_count") > profile.fields[-1].position)
+
+
+def accept(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and the typed fields of the records that pass the profile."""
+    return convert(records, profile, keep).where(fits(profile)).drop("field_count")
 
 
 def parse_lines(lines: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
@@ -39,10 +46,3 @@ def parse_lines(lines: DataFrame, profile: Profile, keep: Sequence[str] = ()) ->
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows without a null in any column. NaN and empty text are values."""
     return rows.where(present(*rows.columns))
-
-
-def _typed(records: DataFrame, profile: Profile, keep: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"{typed_value(field)} AS {field.name}" for field in profile.fields)
-    # The one-row generator stops Catalyst from pushing later filters below the conversion, which
-    # would split and cast the record again for every field that is checked.
-    return records.selectExpr(*keep, f"inline(array(struct({values}, size({FIELDS}) AS _width)))")

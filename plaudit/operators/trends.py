@@ -4,7 +4,9 @@ The windows here run over per-day or per-month totals, so the calendar bounds th
 popularity of an app.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.approval import COUNTS, flagged_count, percentage
@@ -36,19 +38,52 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
     )
 
 
-def negative_spikes(
-    reviews: DataFrame, baseline_days: int = 28, factor: int = 5, min_negatives: int = 3
-) -> DataFrame:
-    """The days on which an app's negative reviews outnumber its positive ones and exceed ``factor``
-    times their daily mean over the ``baseline_days`` before."""
-    baseline = (
-        Window.partitionBy("app_id").orderBy(F.unix_date("review_date")).rangeBetween(-baseline_days, -1)
-    )
-    negatives = F.col("not_recommended_count")
-    prior = F.coalesce(F.sum(negatives).over(baseline), F.lit(0))
+@dataclass(frozen=True)
+class SpikeRule:
+    """When a day's negative reviews of an app count as a burst.
+
+    There must be at least ``min_negatives``, more than positive ones, and more than ``factor`` times
+    their daily mean over the ``baseline_days`` before.
+    """
+
+    baseline_days: int = 28
+    factor: int = 5
+    min_negatives: int = 3
+
+    def mark_days(self, reviews: DataFrame) -> DataFrame:
+        """The counts per app and day, with ``prior_negatives`` and ``is_spike``."""
+        by_day = Window.partitionBy("app_id").orderBy(F.unix_date("review_date"))
+        negatives = F.col("not_recommended_count")
+        prior = F.coalesce(F.sum(negatives).over(by_day.rangeBetween(-self.baseline_days, -1)), F.lit(0))
+        is_spike = (
+            (negatives >= self.min_negatives)
+            & (negatives > F.col("recommended_count"))
+            & (self.baseline_days * negatives > self.factor * F.col("prior_negatives"))
+        )
+        days = daily_approval(reviews).select(*DAY_KEY, *COUNTS, prior.alias("prior_negatives"))
+        return days.withColumn("is_spike", is_spike)
+
+
+def negative_spikes(reviews: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """The days on which a burst of negative reviews hit an app."""
+    return rule.mark_days(reviews).where("is_spike").drop("is_spike")
+
+
+def calm_approval(reviews: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """Each app's approval over all its dated reviews, and with the days of its bursts left out."""
+
+    def on_calm_days(count: Column) -> Column:
+        return F.sum(F.when(~F.col("is_spike"), count).otherwise(0))
+
+    liked, written = F.col("recommended_count"), flagged_count()
     return (
-        daily_approval(reviews)
-        .select(*DAY_KEY, *COUNTS, prior.alias("prior_negatives"))
-        .where((negatives >= min_negatives) & (negatives > F.col("recommended_count")))
-        .where(baseline_days * negatives > factor * F.col("prior_negatives"))
+        rule.mark_days(reviews)
+        .groupBy("app_id")
+        .agg(
+            F.sum(written).alias("review_count"),
+            percentage(F.sum(liked), F.sum(written)).alias("percentage_liked"),
+            F.count_if("is_spike").alias("spike_days"),
+            on_calm_days(written).alias("calm_count"),
+            percentage(on_calm_days(liked), on_calm_days(written)).alias("calm_percentage"),
+        )
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.approval import percentage
-from plaudit.functions.fields import FIELDS, first_fault, raw_value, typed_value
+from plaudit.functions.fields import FIELDS, SPELLINGS, first_fault, typed_text
 from plaudit.operators.csv_records import csv_records
-from plaudit.operators.parsing import accept, parse_lines, split_fields
+from plaudit.operators.parsing import accept, convert, fits, parse_lines, split_fields
 from plaudit.schema import DUMP_FIELDS, FULL, REVIEW_COLUMNS, SLIM, TEXT, Profile
 
 FIELD_STATES = ("missing", "empty", "unfit", "valid")
@@ -30,16 +30,21 @@ def rejected_lines(lines: DataFrame, profile: Profile = FULL) -> DataFrame:
 
 def field_report(lines: DataFrame, by: str = "dump_no") -> DataFrame:
     """Per group and record field, in how many lines it is missing, empty, unfit or valid."""
-    states = ", ".join(
-        f"CASE WHEN {raw_value(field)} IS NULL THEN 0 WHEN {raw_value(field)} = '' THEN 1"
-        f" WHEN {typed_value(field)} IS NULL THEN 2 ELSE 3 END"
-        for field in DUMP_FIELDS
+    width = len(DUMP_FIELDS)
+    padded = f"slice(concat({FIELDS}, array_repeat(NULL, {width})), 1, {width})"
+    unfit = " OR ".join(
+        f"field_position IN ({', '.join(str(f.position) for f in DUMP_FIELDS if f.sql_type == sql_type)})"
+        f" AND {typed_text('text', sql_type)} IS NULL"
+        for sql_type in SPELLINGS
     )
+    text = F.col("text")
+    state = F.when(text.isNull(), "missing").when(text == "", "empty").when(F.expr(unfit), "unfit").otherwise("valid")
     counts = (
         split_fields(lines)
-        .selectExpr(by, f"posexplode(array({states})) AS (field_position, state)")
+        .selectExpr(by, f"posexplode({padded}) AS (field_position, text)")
+        .withColumn("state", state)
         .groupBy(by, "field_position")
-        .agg(*(F.expr(f"count_if(state = {n}) AS {state}_count") for n, state in enumerate(FIELD_STATES)))
+        .agg(*(F.expr(f"count_if(state = '{name}') AS {name}_count") for name in FIELD_STATES))
     )
     name = F.get(F.lit(list(REVIEW_COLUMNS)), "field_position").alias("field_name")
     return counts.select(by, "field_position", name, *counts.columns[2:])
@@ -47,8 +52,8 @@ def field_report(lines: DataFrame, by: str = "dump_no") -> DataFrame:
 
 def profile_overlap(lines: DataFrame, profiles: Sequence[Profile] = (FULL, SLIM, TEXT)) -> DataFrame:
     """Per file, how many lines pass each combination of the profiles."""
-    passes = [F.expr(f"{first_fault(profile)} IS NULL AS {profile.name}_ok") for profile in profiles]
-    verdicts = split_fields(lines).select("file_name", *passes)
+    passes = [fits(profile).alias(f"{profile.name}_ok") for profile in profiles]
+    verdicts = convert(split_fields(lines), FULL, keep=["file_name"]).select("file_name", *passes)
     return verdicts.groupBy(verdicts.columns).agg(F.count("*").alias("line_count"))
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.operators import approval, trends
-from plaudit.operators.highlights import most_helpful
-from plaudit.sources.inputs import read_reviews
+from plaudit.operators.highlights import current_titles, most_helpful
+from plaudit.operators.parsing import parse_lines
+from plaudit.schema import SLIM
+from plaudit.sources.inputs import read_all_dumps, read_reviews
 
 REVIEW_VIEW = "app_reviews"
 
@@ -14,6 +16,12 @@ def app_approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval.summarize_view(read_reviews(spark, data_dir), REVIEW_VIEW)
 
 
+def dump_approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each app's approval within each raw dump, the figures that the sentiment job would store."""
+    reviews = parse_lines(read_all_dumps(spark, data_dir), SLIM, keep=["dump_no"])
+    return approval.summarize(reviews, ["dump_no", "app_id"])
+
+
 def app_flag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all verdicts of each app."""
     return approval.flag_lists(read_reviews(spark, data_dir))
@@ -59,6 +67,16 @@ def negative_review_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.negative_spikes(read_reviews(spark, data_dir))
 
 
+def approval_without_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each app's approval would be without the days of those bursts."""
+    return trends.calm_approval(read_reviews(spark, data_dir))
+
+
+def app_current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick one title per app to label its figures with, since titles change over time."""
+    return current_titles(read_reviews(spark, data_dir))
+
+
 def top_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each app's three most helpful reviews for and three against."""
     return most_helpful(read_reviews(spark, data_dir))

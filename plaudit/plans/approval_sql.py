@@ -1,9 +1,27 @@
 """The approval reports in DuckDB SQL."""
 
-from plaudit.plans.shared_sql import APPROVAL, DATED_VERDICTS, LIKED, VERDICTS, YES
+from plaudit.plans.shared_sql import (
+    ALL_LINES,
+    APPROVAL,
+    DATED_VERDICTS,
+    LIKED,
+    REVIEW_DATE,
+    SLIM_POSITIONS,
+    VERDICTS,
+    YES,
+    fits,
+    split_lines,
+    typed_columns,
+)
 
 APP_APPROVAL_SUMMARY = f"SELECT app_id, {APPROVAL} FROM reviews GROUP BY app_id"
 
+DUMP_APPROVAL_SUMMARY = f"""
+SELECT dump_no, app_id, {APPROVAL}
+FROM (SELECT dump_no, {typed_columns(SLIM_POSITIONS)} FROM {split_lines(ALL_LINES)} WHERE {fits(SLIM_POSITIONS)})
+GROUP BY dump_no, app_id
+"""
+
 APP_FLAG_LISTS = """
 SELECT app_id,
        coalesce(list(recommended ORDER BY recommended) FILTER (recommended IS NOT NULL), []) AS recommended_values
@@ -88,6 +106,22 @@ FROM (
 WHERE 28 * not_recommended_count > 5 * prior_negatives
 """
 
+APPROVAL_WITHOUT_SPIKES = f"""
+SELECT app_id, count(*) AS review_count, {LIKED} AS percentage_liked,
+       count(DISTINCT review_date) FILTER (spike) AS spike_days, count(*) FILTER (spike IS NULL) AS calm_count,
+       avg(recommended::INT) FILTER (spike IS NULL) * 100 AS calm_percentage
+FROM {DATED_VERDICTS}
+LEFT JOIN (SELECT app_id, review_date, true AS spike FROM ({NEGATIVE_REVIEW_SPIKES})) USING (app_id, review_date)
+GROUP BY app_id
+"""
+
+APP_CURRENT_TITLES = f"""
+SELECT app_id, app_name, max({REVIEW_DATE}) AS last_used, count(*) OVER (PARTITION BY app_id) AS title_count
+FROM reviews WHERE app_id IS NOT NULL AND trim(app_name, ' ') <> ''
+GROUP BY app_id, app_name
+QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY last_used DESC NULLS LAST, count(*) DESC, app_name DESC) = 1
+"""
+
 TOP_HELPFUL_REVIEWS = f"""
 WITH competing AS (
     FROM {VERDICTS}

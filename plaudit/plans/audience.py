@@ -31,5 +31,5 @@ def app_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_suggestions_for_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five new apps to each author. The held-out reviews stay unseen, to judge them by."""
+    """Suggest five new apps to each author. The held-out reviews stay unseen, to test them on."""
     return suggest_apps(read_reviews(spark, data_dir).where(~is_held_out()))

@@ -11,7 +11,8 @@ UPSERT_ALL_COLUMNS = f"SELECT {RECORD} FROM {FINAL_STATES} UNION ALL SELECT {REC
 
 UPSERT_LISTED_COLUMNS = f"""
 SELECT {RECORD} FROM (
-    FROM (SELECT * EXCLUDE ({_LISTED}) FROM reviews) JOIN (SELECT row_index, {_LISTED} FROM {FINAL_STATES}) USING (row_index)
+    FROM (SELECT * EXCLUDE ({_LISTED}) FROM reviews)
+    JOIN (SELECT row_index, {_LISTED} FROM {FINAL_STATES}) USING (row_index)
     UNION ALL BY NAME
     SELECT {_LISTED} FROM {KEY_STATES} ANTI JOIN reviews USING (row_index)
     UNION ALL BY NAME
@@ -21,7 +22,8 @@ SELECT {RECORD} FROM (
 
 MERGE_KEY_CONFLICTS = f"""
 SELECT batch_no, row_index,
-       CASE WHEN row_index IS NULL THEN 'null_key' WHEN version_count > 1 THEN 'conflicting' ELSE 'repeated' END AS problem,
+       CASE WHEN row_index IS NULL THEN 'null_key' WHEN version_count > 1 THEN 'conflicting' ELSE 'repeated' END
+           AS problem,
        row_count, delivery_count, version_count,
        coalesce(row_index IN (SELECT row_index FROM reviews), false) AS in_table
 FROM (

@@ -1,13 +1,15 @@
-"""Reports that fit a model to the reviews. Every fifth ``row_index`` is held out where one is judged."""
+"""Reports that fit a model to the reviews. Every fifth ``row_index`` is held out where one is tested."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.review import is_english, is_held_out
 from plaudit.jobs.incremental import maintained_model
-from plaudit.jobs.training import train_english_classifier, train_multilingual_classifier
+from plaudit.jobs.training import train_english_classifier, train_multilingual_classifier, train_word_weights
 from plaudit.models import helpfulness, naive_bayes
 from plaudit.models.odds import recommendation_odds
 from plaudit.models.topics import app_themes
+from plaudit.operators.agreement import compare_models
+from plaudit.operators.sentiment import SentimentModel
 from plaudit.schema import KEY
 from plaudit.sources.inputs import read_deliveries, read_review_texts, read_reviews
 from plaudit.sources.tables import store
@@ -39,6 +41,15 @@ def sentiment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes.cross_validate(read_review_texts(spark, data_dir))
 
 
+def retrained_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a replacement for the data folder's model, and compare the two on held-out English reviews."""
+    english = read_review_texts(spark, data_dir).where(is_english())
+    model_dir = scratch_path(spark, "model")
+    train_word_weights(english.where(~is_held_out()), model_dir)
+    models = {"supplied": SentimentModel.load(spark, data_dir), "retrained": SentimentModel.load(spark, model_dir)}
+    return compare_models(english.where(is_held_out()), models)
+
+
 def sentiment_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the verdict of held-out English reviews from their whole text with a stored classifier."""
     return train_english_classifier(read_review_texts(spark, data_dir), scratch_path(spark, "classifier"))

@@ -12,7 +12,8 @@ def _model(rows: str) -> str:
         WITH training AS (
             FROM {rows} WHERE recommended IS NOT NULL AND lower(lang) = 'english'
         ), counts AS (
-            SELECT feature, {YES} AS positive_count, {NO} AS negative_count FROM {_features("training")} GROUP BY feature
+            SELECT feature, {YES} AS positive_count, {NO} AS negative_count
+            FROM {_features("training")} GROUP BY feature
         )
         FROM (
             SELECT *, ln((positive_count + 1) / (sum(positive_count) OVER () + count(*) OVER ()))
@@ -60,12 +61,14 @@ FROM {_fold(0)} LEFT JOIN scores USING (row_index)
 SENTIMENT_CROSS_VALIDATION = f"""
 SELECT fold, tp AS true_positives, fp AS false_positives, tn AS true_negatives, fn AS false_negatives,
        (tp + tn) / n AS accuracy,
-       (IF(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) * (tp + fn) + IF(tn = 0, 0, 2 * tn / (2 * tn + fp + fn)) * (tn + fp)) / n
-           AS weighted_f1
+       (IF(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) * (tp + fn)
+           + IF(tn = 0, 0, 2 * tn / (2 * tn + fp + fn)) * (tn + fp)) / n AS weighted_f1
 FROM (
     SELECT fold, count(*) AS n,
-           count(*) FILTER (predicted AND recommended) AS tp, count(*) FILTER (predicted AND NOT recommended) AS fp,
-           count(*) FILTER (NOT predicted AND NOT recommended) AS tn, count(*) FILTER (NOT predicted AND recommended) AS fn
+           count(*) FILTER (predicted AND recommended) AS tp,
+           count(*) FILTER (predicted AND NOT recommended) AS fp,
+           count(*) FILTER (NOT predicted AND NOT recommended) AS tn,
+           count(*) FILTER (NOT predicted AND recommended) AS fn
     FROM ({" UNION ALL ".join(map(_fold_predictions, range(5)))})
     WHERE predicted IS NOT NULL GROUP BY fold
 )

@@ -18,10 +18,9 @@ APPROVAL = f"{YES} AS recommended_count, {NO} AS not_recommended_count, {LIKED}
 VERDICTS = "(FROM reviews WHERE app_id IS NOT NULL AND recommended IS NOT NULL)"
 ENGLISH = "(FROM reviews WHERE lower(lang) = 'english')"
 
-DATED_VERDICTS = f"""(
-    SELECT *, DATE '1970-01-01' + (timestamp_created // 86400)::INT AS review_date
-    FROM {VERDICTS} WHERE timestamp_created BETWEEN 1 AND 4102444799
-)"""
+REVIEW_DATE = """CASE WHEN timestamp_created BETWEEN 1 AND 4102444799
+                      THEN DATE '1970-01-01' + (timestamp_created // 86400)::INT END"""
+DATED_VERDICTS = f"(SELECT *, {REVIEW_DATE} AS review_date FROM {VERDICTS} WHERE review_date IS NOT NULL)"
 
 ALL_LINES = "(SELECT *, 0 AS dump_no FROM dump_lines UNION ALL BY NAME FROM refresh_lines)"
 

@@ -46,10 +46,10 @@ WITH used AS (
     GROUP BY app_id, word HAVING negative_reviews >= 2
 )
 SELECT app_id,
-       (row_number() OVER (PARTITION BY app_id ORDER BY (negative_reviews + 1) / (positive_reviews + 1) DESC, word))::INT
-           AS term_rank,
+       (row_number() OVER best_first)::INT AS term_rank,
        word, negative_reviews, positive_reviews,
        ((negative_reviews + 1) / (negatives + 2)) / ((positive_reviews + 1) / (positives + 2)) AS lift
 FROM counts JOIN (SELECT app_id, {NO} AS negatives, {YES} AS positives FROM used GROUP BY app_id) USING (app_id)
+WINDOW best_first AS (PARTITION BY app_id ORDER BY (negative_reviews + 1) / (positive_reviews + 1) DESC, word)
 QUALIFY term_rank <= 10
 """

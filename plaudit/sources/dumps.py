@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.operators.csv_records import csv_records
-from plaudit.operators.parsing import accept
+from plaudit.operators.parsing import accept, split_fields
 from plaudit.schema import CORE, Profile
 
 # Together these sort the lines of a dump: by file, by block of the file, and within the block.
 LINE_ORDER = ("file_path", "block_start", "line_no")
+# The columns that sort the records of a dump, and those of them that suffice to tell records apart.
+DUMP_ORDER = (*LINE_ORDER, "record_no")
+RECORD_ID = ("line_no", "record_no")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,10 +36,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV record: ``file_name``, ``raw_text`` and the unquoted ``fields``."""
+    """One row per CSV record: ``file_name``, the ``DUMP_ORDER`` columns, ``raw_text`` and the unquoted ``fields``."""
     return csv_records(read_lines(spark, path), LINE_ORDER)
 
 
+def read_dump(spark: SparkSession, path: str, profile: Profile, quoted: bool = False) -> DataFrame:
+    """The records that fit ``profile``, typed, with the ``DUMP_ORDER`` columns.
+
+    Each line is a record and is cut at every comma, unless ``quoted`` asks for CSV quoting to be
+    honoured. That costs a shuffle, and keeps the reviews that hold commas or line breaks.
+    """
+    if quoted:
+        records = read_records(spark, path)
+    else:
+        records = split_fields(read_lines(spark, path)).withColumn("record_no", F.lit(0))
+    return accept(records, profile, keep=DUMP_ORDER)
+
+
 def read_csv(spark: SparkSession, path: str, profile: Profile = CORE) -> DataFrame:
     """The CSV records that fit ``profile``, with its declared types. Nothing is inferred."""
     return accept(read_records(spark, path), profile)

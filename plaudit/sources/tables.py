@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
 from plaudit.sources.versions import VERSION_COLUMN, UnreadableTableError, Version, VersionedFolder
 
 Audit = Callable[[DataFrame], None]
 
+_IS_CURRENT = "_newest IS NULL OR _newest = _number"
+
 
 class Table:
     """A full copy of some rows plus the changes written since.
@@ -56,15 +59,25 @@ class Table:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood just before the load ``before``."""
         live = self._live(before)
-        schema = self._schema(live[0])
-        paths = map(self._folder.path_of, live)
-        stored = self.spark.read.schema(schema).option("basePath", self._folder.base_path).parquet(*paths)
+        stored = self._scan(live)
         if self.key and len(live) > 1:
-            stored = stored.withColumn("_number", F.expr(f"int(substring_index({VERSION_COLUMN}, '-', 1))"))
-            changed = stored.where(f"_number > {live[0].number}").groupBy(self.key)
-            newest = Lookup(changed.agg(F.expr("max(_number) AS _newest")), self.key)
-            stored = newest.join(stored).where("_newest IS NULL OR _newest = _number")
-        return stored.select(schema.names)
+            stored = Lookup(self._newest_changes(stored, live), self.key).join(stored).where(_IS_CURRENT)
+        return stored.select(self._schema(live[0]).names)
+
+    def matching(self, lookup: Lookup, before: int | None = None) -> DataFrame:
+        """Like ``read``, inner-joined with a lookup that has one row per key of this table.
+
+        Which version counts is settled for those keys alone, so the stored rows meet a single join.
+        """
+        live = self._live(before)
+        stored = self._scan(live)
+        if len(live) > 1:
+            wanted = lookup.table.where(present(*self.key))
+            versioned = wanted.join(self._newest_changes(stored, live).hint("merge"), self.key, "left")
+            stored = lookup.derive(versioned).join(stored, "inner").where(_IS_CURRENT)
+        else:
+            stored = lookup.join(stored, "inner")
+        return stored.select(*self._schema(live[0]).names, *lookup.table.drop(*self.key).columns)
 
     def create(self, rows: DataFrame, load: int = 0) -> None:
         """Store the first load. An existing table is never overwritten."""
@@ -115,6 +128,16 @@ class Table:
             self._schemas[version] = self.spark.read.parquet(self._folder.path_of(version)).schema
         return self._schemas[version]
 
+    def _scan(self, live: list[Version]) -> DataFrame:
+        """The rows of all live versions, replaced ones too, each with its version's ``_number``."""
+        reader = self.spark.read.schema(self._schema(live[0])).option("basePath", self._folder.base_path)
+        stored = reader.parquet(*map(self._folder.path_of, live))
+        return stored.withColumn("_number", F.expr(f"int(substring_index({VERSION_COLUMN}, '-', 1))"))
+
+    def _newest_changes(self, stored: DataFrame, live: list[Version]) -> DataFrame:
+        """Each key that has changed since the full copy, with the last version that wrote it."""
+        return stored.where(f"_number > {live[0].number}").groupBy(self.key).agg(F.expr("max(_number) AS _newest"))
+
     def _write(self, rows: DataFrame, load: int, full: bool) -> None:
         with self._folder.publishing(load, full) as version:
             path = self._folder.path_of(version)

@@ -24,7 +24,7 @@ class VerdictFlips(StreamJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         keys = Lookup(batch.select(KEY).distinct(), KEY)
-        trace = trace_verdicts(keys.join(self._verdicts.read(before=load), "semi"), batch)
+        trace = trace_verdicts(self._verdicts.matching(keys, before=load), batch)
         self._flips.put(flip_events(trace), load)
         self._verdicts.put(final_verdicts(trace), load)
 

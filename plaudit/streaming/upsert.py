@@ -37,10 +37,10 @@ class ReviewUpsert(StreamJob):
         self.quarantine.put(batch.where(~present(KEY)).distinct(), load)
         incoming = Lookup(newest_versions(batch.select(*self._columns, "update_id")), KEY)
         # Of the stored rows only the version is read. Where it still wins, nothing is written.
-        stored = incoming.join(self._table.read(before=load), "semi").select(KEY, *VERSION_ORDER)
-        newer = incoming.table.join(
-            stored.select(KEY, F.struct(*VERSION_ORDER).alias("_stored")).hint("merge"), KEY, "left"
-        ).where(F.col("_stored").isNull() | (F.struct(*VERSION_ORDER) > F.col("_stored")))
+        version = F.struct(*VERSION_ORDER)
+        stored = self._table.matching(incoming.keys(), before=load).select(KEY, version.alias("_stored"))
+        compared = incoming.table.join(stored.hint("merge"), KEY, "left")
+        newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored")))
         self._table.put(newer.drop("_stored"), load)
 
     def read(self) -> DataFrame:

@@ -45,6 +45,7 @@ ODD_TEXTS = [
     "3.5 stars",
 ]
 WORDS = ["Great", "graet", "FUN", "story", "boring", "borng", "mess", "not", "nevre", "wasn't", "meh", "zzzz", "music"]
+TIMES = [0, 1, 4_102_444_800, *range(1_597_000_000, 1_604_000_000, 400_000)]
 BAD_FIELDS = ["", "x", "1.5", "1e3", " 7\t", "+010", "YES", "n", "2", "NaN", "inf", "1d", "4294967296", "9" * 20]
 
 
@@ -59,7 +60,7 @@ def awkward_review(dice, row_index):
         "review_id": mostly(501, range(200)),
         "lang": dice.choice(["english", "english", "English", "french", " english", "unknown"]),
         "review": dice.choice(ODD_TEXTS) if dice.random() < 0.25 else written,
-        "timestamp_created": mostly(1_600_041_599, [0, 1, 4_102_444_800, *range(1_597_000_000, 1_604_000_000, 400_000)]),
+        "timestamp_created": mostly(1_600_041_599, TIMES),
         "timestamp_updated": dice.choice([0, 5, 5, 6, 9_000_000_000]),
         "recommended": dice.random() < 0.45,
         "votes_helpful": dice.choice([-1, 0, 0, 0, 3, 2**31 - 1]),

@@ -12,7 +12,8 @@ SCHEMA = "author_id bigint, app_id bigint"
 def by_brute_force(pairs, k):
     authors = {app: {author for author, other in pairs if other == app} for _, app in pairs}
     for app, own in authors.items():
-        overlaps = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in authors.items()]
+        shared = {other: len(own & theirs) for other, theirs in authors.items()}
+        overlaps = [(other, both, both / len(own | authors[other])) for other, both in shared.items()]
         ranked = sorted((row for row in overlaps if row[0] != app and row[1] >= 2), key=lambda row: (-row[2], row[0]))
         yield from ((app, rank, *row) for rank, row in enumerate(ranked[:k], 1))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plaudit.operators import csv_records as records_module
 from plaudit.operators.csv_records import csv_records
 from plaudit.schema import REVIEW_SCHEMA
-from plaudit.sources.dumps import read_csv, read_lines, read_records
+from plaudit.sources.dumps import DUMP_ORDER, read_csv, read_lines, read_records
 from plaudit.sources.exports import current_export, export_csv, read_export
 from tests.helpers import HEADER, assert_rows, frame_of, line, reviews_of, write_lines
 
@@ -43,13 +43,16 @@ def test_one_file_is_read_by_many_tasks(spark, configure, tmp_path):
     path = write_lines(tmp_path / "dump.csv", as_csv_lines(records))
     configure("spark.sql.files.maxPartitionBytes", "1000")
     assert read_lines(spark, path).rdd.getNumPartitions() > 20
-    assert_rows(read_records(spark, path).select("file_name", "fields"), [("dump.csv", record) for record in records])
+    found = read_records(spark, path).orderBy(*DUMP_ORDER).collect()
+    assert [(row.file_name, row.fields) for row in found] == [("dump.csv", record) for record in records]
+    assert len({(row.line_no, row.record_no) for row in found}) == len(records)
 
 
 def test_a_file_may_come_in_pieces(spark, tmp_path):
     write_lines(tmp_path / "file_name=007" / "piece-1", ['1,"first'])
     write_lines(tmp_path / "file_name=007" / "piece-2", ['second",2'])
-    assert_rows(read_records(spark, str(tmp_path)).drop("raw_text"), [("007", ["1", "first\nsecond", "2"])])
+    records = read_records(spark, str(tmp_path))
+    assert_rows(records.select("file_name", "fields"), [("007", ["1", "first\nsecond", "2"])])
 
 
 @pytest.mark.parametrize("lines_per_chunk", [1, 100])
@@ -83,7 +86,8 @@ def test_declared_types_are_applied_to_csv_records(spark, tmp_path):
 
 
 def test_an_export_reads_back_without_loss(spark, tmp_path):
-    texts = [None, "", "null", " a ", "\r", "a\r\nb", "\n\n", '"', '""', ' "a" ', "\\", '\\"', "a,b", "\t", "#", "\0", "𝐠"]
+    texts = [None, "", "null", " a ", "\r", "a\r\nb", "\n\n", "\t", "\0", "𝐠"]
+    texts += ['"', '""', ' "a" ', "\\", '\\"', "a,b", "#"]
     playtimes = [math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2, None]
     changes = [{"review": text, "app_name": text} for text in texts] + [{"author_last_played": p} for p in playtimes]
     reviews = reviews_of(spark, changes)

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from plaudit.jobs.approval import create_from_csv, open_review_table, run_approval_job
+from plaudit.jobs.approval import open_review_table, run_approval_job
 from plaudit.jobs.backlog import load_pending_dumps
 from plaudit.jobs.convert import convert_dump
 from plaudit.jobs.incremental import maintained_approval
@@ -11,7 +11,16 @@ from plaudit.jobs.sync import Action
 from plaudit.jobs.upkeep import relabel_changed, repair_approval, store_labels
 from plaudit.sources.exports import read_export
 from plaudit.sources.tables import Table
-from tests.helpers import HEADER, Crash, assert_rows, crash_before_publishing, deliveries_of, line, reviews_of, write_lines
+from tests.helpers import (
+    HEADER,
+    Crash,
+    assert_rows,
+    crash_before_publishing,
+    deliveries_of,
+    line,
+    reviews_of,
+    write_lines,
+)
 
 # Dumps made up for the test. The first repeats key 2; in the second, b.txt has the last word on it.
 FIRST_DUMP = [
@@ -46,13 +55,13 @@ def test_the_approval_job_creates_merges_and_can_be_repaired(spark, inbox, table
 
     assert run_approval_job(spark, f"{inbox}/dump_no=0", table.path) == Action.CREATE
     assert "percentage_liked" in capsys.readouterr().out
-    third = 100 / 3
-    assert_rows(stored(), [(1, "english", "Great fun", third), (2, "english", "Boring", third), (2, "french", "", third)])
+    untouched = (1, "english", "Great fun", 100 / 3)
+    assert_rows(stored(), [untouched, (2, "english", "Boring", 100 / 3), (2, "french", "", 100 / 3)])
 
     revised = [(2, "english", "Great now", 100.0), (2, "french", "Great now", 100.0), (4, "german", "Mess", 100.0)]
     for _ in range(2):
         assert run_approval_job(spark, f"{inbox}/dump_no=1", table.path) == Action.MERGE
-        assert_rows(stored(), [(1, "english", "Great fun", third), *revised])
+        assert_rows(stored(), [untouched, *revised])
 
     repair_approval(table)
     assert_rows(stored(), [(1, "english", "Great fun", 100.0), *revised])
@@ -83,9 +92,12 @@ def test_the_sentiment_job_keeps_stored_labels_and_exports_the_latest_dump(spark
     )
 
 
-def test_labelling_keeps_repeated_lines_and_ignores_the_key(spark, model_dir, tmp_path):
-    dump = write_lines(tmp_path / "dump.txt", [line(row_index="n/a", review="Boring")] * 30 + [HEADER])
-    assert_rows(label_dump(spark, dump, model_dir).select("predicted_sentiment"), [("negative",)] * 30)
+@pytest.mark.parametrize("quoted", [False, True])
+def test_labelling_keeps_repeated_lines_and_ignores_the_key(spark, model_dir, tmp_path, quoted):
+    for name in ("a.txt", "b.txt"):
+        write_lines(tmp_path / name, [line(row_index="n/a", review="Boring")] * 30 + [HEADER])
+    labelled = label_dump(spark, str(tmp_path), model_dir, quoted)
+    assert_rows(labelled.select("predicted_sentiment"), [("negative",)] * 60)
 
 
 @pytest.mark.parametrize("stop_before", ["table", "ledger"])
@@ -102,8 +114,12 @@ def test_the_backlog_resumes_after_a_stop(spark, inbox, table, tmp_path, stop_be
 
 
 def test_quote_aware_reading_keeps_reviews_with_commas(spark, inbox, table):
-    stored = create_from_csv(spark, f"{inbox}/dump_no=0", table.path)
-    assert_rows(stored.where("row_index = 3").select("review", "percentage_liked"), [("Good, cheap", 50.0)])
+    for dump_no in (0, 1):
+        run_approval_job(spark, f"{inbox}/dump_no={dump_no}", table.path, quoted=True)
+    assert_rows(
+        table.read().where("row_index IN (2, 3)").select("review", "percentage_liked"),
+        [("Good, cheap", 50.0), ("Great now", 100.0), ("Great now", 100.0)],
+    )
 
 
 def test_conversion_stores_quarantines_or_skips_each_record(spark, table, tmp_path):

@@ -50,7 +50,7 @@ def test_repeated_source_keys_need_an_order(rows):
     source = rows([(2, "fr", "x"), (2, "de", "y")])
     with pytest.raises(AmbiguousMergeError):
         Merge(["k"]).apply(rows(TARGET), source)
-    assert_rows(Merge(["k"], order=["review"]).changes(rows(TARGET), source), [(2, "de", "y")])
+    assert_rows(Merge(["k"], order=["review"]).apply(rows(TARGET), source), [(1, "en", "a"), (2, "de", "y")])
 
 
 def test_unknown_columns_are_refused(rows):
@@ -58,8 +58,12 @@ def test_unknown_columns_are_refused(rows):
         Merge(["k"], update_columns=["stars"]).apply(rows(TARGET), rows(SOURCE))
 
 
-def test_a_small_source_leaves_the_target_rows_unshuffled(rows):
-    assert "SortMergeJoin" not in plan_of(Merge(["k"]).changes(rows(TARGET), rows(SOURCE)))
+def test_a_small_source_leaves_the_stored_rows_unshuffled(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "table"), ["k"])
+    table.create(rows(TARGET))
+    plan = plan_of(table.matching(Merge(["k"]).incoming(rows(SOURCE))))
+    assert "SortMergeJoin" not in plan
+    assert "hashpartitioning" not in plan
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")

@@ -54,8 +54,8 @@ def test_the_odds_minimise_the_penalised_loss(awkward):
 
 
 def test_the_odds_converge_when_playtime_separates_the_verdicts(spark):
-    playtimes = [0.0, 1.0, 1e200, 1e300]
-    assert_at_the_minimum(reviews_of(spark, [{"author_playtime_at_review": p, "recommended": p > 9} for p in playtimes]))
+    changes = [{"author_playtime_at_review": p, "recommended": p > 9} for p in (0.0, 1.0, 1e200, 1e300)]
+    assert_at_the_minimum(reviews_of(spark, changes))
 
 
 def test_one_verdict_alone_gives_no_model(spark):
@@ -64,12 +64,21 @@ def test_one_verdict_alone_gives_no_model(spark):
     assert naive_bayes.cross_validate(reviews).isEmpty()
     model = naive_bayes.train(reviews)
     assert model.isEmpty()
-    assert_rows(naive_bayes.label_first_sentences(reviews, model).drop("recommended"), [(n, None, None) for n in range(3)])
+    labelled = naive_bayes.label_first_sentences(reviews, model)
+    assert_rows(labelled.drop("recommended"), [(n, None, None) for n in range(3)])
+
+
+def test_a_retrained_model_can_stand_in_for_the_supplied_one(spark, data_root):
+    comparison = learning.retrained_model_comparison(spark, str(data_root / "sf0.01"))
+    retrained, supplied = comparison.orderBy("model").collect()
+    assert retrained.review_count == supplied.review_count
+    assert retrained.agreeing_count > supplied.agreeing_count
+    assert retrained.agreement_percentage > 70
 
 
 def test_area_under_roc_counts_ties_as_half(spark):
-    rows = [("a", True, 0.9), ("a", True, 0.5), ("a", False, 0.5), ("a", False, 0.1), ("a", None, 1.0), ("b", True, 0.2)]
-    scores = frame_of(spark, rows, "g string, actual boolean, score double")
+    rows = [("a", True, 0.9), ("a", True, 0.5), ("a", False, 0.5), ("a", False, 0.1), ("a", None, 1.0)]
+    scores = frame_of(spark, [*rows, ("b", True, 0.2)], "g string, actual boolean, score double")
     assert_rows(area_under_roc(scores, "actual", "score", ["g"]), [("a", 4, 3.5 / 4), ("b", 1, None)])
 
 
@@ -92,7 +101,8 @@ def test_the_multilingual_classifier_reads_unspaced_text_and_ignores_held_out_ve
     predictions = train_multilingual_classifier(reviews, str(tmp_path)).collect()
     assert len(predictions) == 22
     assert all(math.isfinite(row.score) for row in predictions)
-    assert_rows(Table(spark, str(tmp_path / "quality")).read(), [("schinese", 20, 0.0), ("unknown", 1, None), ("new", 1, None)])
+    quality = Table(spark, str(tmp_path / "quality")).read()
+    assert_rows(quality, [("schinese", 20, 0.0), ("unknown", 1, None), ("new", 1, None)])
 
 
 def test_a_classifier_without_training_rows_still_scores(spark, tmp_path):

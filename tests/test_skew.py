@@ -46,7 +46,9 @@ def test_text_counts_towards_the_broadcast_limit(spark, skewed, configure):
     configure(BROADCAST_LIMIT_SETTING, "10000")
     wordy = Lookup(spark.range(5).selectExpr("id AS k", "repeat('x', 5000) AS text"), "k")
     assert "SortMergeJoin" in plan_of(wordy.join(skewed, "inner"))
-    assert "SortMergeJoin" not in plan_of(wordy.join(skewed, "semi"))
+    assert "SortMergeJoin" not in plan_of(wordy.keys().join(skewed, "semi"))
+    with pytest.raises(ValueError, match="more_text"):
+        wordy.derive(wordy.table.withColumn("more_text", F.lit("x")))
 
 
 def test_running_aggregates_carry_across_slices(spark):
