@@ -43,23 +43,19 @@ class SentimentModel:
         ``key`` must identify a row; other columns are carried along. A null sentence scores null.
         """
         lexicon = self._lexicon(word_counts(rows, "sentence").select("word"))
+        negating = lexicon.table.where("negates").selectExpr("word AS previous_word", "negates AS _negated")
+        negations = Lookup(negating, "previous_word", recompute=True)
+
         carried = [name for name in rows.columns if name not in (*key, "sentence")]
         closing = F.col("word").isNull()
         # The carried columns ride on the closing row alone instead of being copied to every word.
         cargo = [F.when(closing, F.struct(*carried)).alias("_cargo")] if carried else []
         unloaded = [F.first("_cargo", ignorenulls=True).alias("_cargo")] if carried else []
 
-        pairs = word_pairs(rows, [*key, *carried]).select(
-            *key, *cargo, "word_no", F.col("previous_word").alias("word"), F.col("word").alias("_next")
-        )
-        in_context = (
-            lexicon.join(pairs)
-            .drop("word", "plain_weight", "negated_weight")
-            .withColumnsRenamed({"negates": "_negated", "_next": "word"})
-        )
+        pairs = word_pairs(rows, [*key, *carried]).select(*key, *cargo, "word_no", "word", "previous_word")
         weight = F.when(F.col("_negated"), F.col("negated_weight")).otherwise(F.col("plain_weight"))
         scored = (
-            lexicon.join(in_context)
+            lexicon.join(negations.join(pairs))
             .where(closing | (weight != 0))
             .groupBy(*key)
             .agg(F.max("word_no").alias("word_count"), F.sum(weight).alias("score"), *unloaded)
