@@ -31,9 +31,9 @@ def run_sentiment_job(
         labelled = approval.join(model.predict(reviews, RECORD_ID)).select(*TABLE_COLUMNS, *DUMP_ORDER)
         with cached(labelled):
             labelled.drop(*DUMP_ORDER).show(PREVIEW_ROWS)
-            action = sync_table(table, labelled, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
             export_csv(labelled.drop(*DUMP_ORDER), export_path)
-    return action
+            # The table comes last, so that a run which stops anywhere can be repeated as if new.
+            return sync_table(table, labelled, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
 
 
 def label_dump(spark: SparkSession, dump_path: str, model_dir: str, quoted: bool = False) -> DataFrame:

@@ -21,8 +21,10 @@ LINES_PER_CHUNK = 1024
 MAX_OPEN_QUOTE_BYTES = 64 * 1024 * 1024
 
 # A quote only opens a field at its start, so reading finds its way back after a stray one.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+\n"
+_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_ORDINARY = r'[^"\n]++|(?<=[^,\n])"'
+_RECORD = rf"(?:{_ORDINARY}|{_QUOTED})*+\n"
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 
 _CHUNK = ["file_name", "chunk"]
 
@@ -108,5 +110,5 @@ def _unquoted_fields(record: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}|[^,]*+),"), 1)
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, ","))

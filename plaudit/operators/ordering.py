@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plaudit.operators.partitioning import shuffle_partitions
 from plaudit.workspace import checkpoint
 
 Columns = Sequence[Column | str]
@@ -62,7 +61,7 @@ def _running(
     """
     slices = checkpoint(
         rows.withColumn("_group", F.struct(F.lit(0), *by))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
+        .repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)

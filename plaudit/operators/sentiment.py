@@ -42,26 +42,24 @@ class SentimentModel:
 
         ``key`` must identify a row; other columns are carried along. A null sentence scores null.
         """
-        lexicon = self._lexicon(word_counts(rows, "sentence").select("word"))
-        negating = lexicon.table.where("negates").selectExpr("word AS previous_word", "negates AS _negated")
-        negations = Lookup(negating, "previous_word", recompute=True)
-
         carried = [name for name in rows.columns if name not in (*key, "sentence")]
+        pairs = word_pairs(rows, [*key, *carried])
         closing = F.col("word").isNull()
-        # The carried columns ride on the closing row alone instead of being copied to every word.
-        cargo = [F.when(closing, F.struct(*carried)).alias("_cargo")] if carried else []
-        unloaded = [F.first("_cargo", ignorenulls=True).alias("_cargo")] if carried else []
-
-        pairs = word_pairs(rows, [*key, *carried]).select(*key, *cargo, "word_no", "word", "previous_word")
-        weight = F.when(F.col("_negated"), F.col("negated_weight")).otherwise(F.col("plain_weight"))
-        scored = (
-            lexicon.join(negations.join(pairs))
-            .where(closing | (weight != 0))
-            .groupBy(*key)
-            .agg(F.max("word_no").alias("word_count"), F.sum(weight).alias("score"), *unloaded)
-        )
-        score = F.when(F.col("word_count") > 0, F.coalesce("score", F.lit(0))).alias("score")
-        return scored.select(*key, *(f"_cargo.`{name}`" for name in carried), "word_count", score)
+        totals = [
+            F.max("word_no").alias("word_count"),
+            F.sum("_weight").alias("score"),
+            F.count_if(closing).alias("_rows"),
+        ]
+        if carried:
+            # They ride on the closing row alone, or a long text would be copied for each of its words.
+            pairs = pairs.withColumn("_carried", F.when(closing, F.struct(*carried))).drop(*carried)
+            totals.append(F.first("_carried", ignorenulls=True).alias("_carried"))
+
+        weighted = self._weigh(pairs, vocabulary=word_counts(rows, "sentence").select("word"))
+        scored = weighted.where(closing | (F.col("_weight") != 0)).groupBy(*key).agg(*totals)
+        repeated = F.raise_error(f"the key ({', '.join(key)}) is the same in several rows")
+        score = F.when(F.col("_rows") > 1, repeated).when(F.col("word_count") > 0, F.coalesce("score", F.lit(0)))
+        return scored.select(*key, *(f"_carried.`{name}`" for name in carried), "word_count", score.alias("score"))
 
     def score_sentences(self, reviews: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
         """One row per sentence: ``key``, ``sentence_no``, ``word_count``, ``score`` and ``sentiment``."""
@@ -76,6 +74,13 @@ class SentimentModel:
         scored = self.score(reviews.withColumn("sentence", first_sentence(text)), key)
         return scored.select(*reviews.columns, sentiment_label(F.col("score")).alias("predicted_sentiment"))
 
+    def _weigh(self, pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+        """Add the ``_weight`` that each word has after the word before it."""
+        lexicon = self._lexicon(vocabulary)
+        negating = lexicon.table.where("negates").selectExpr("word AS previous_word", "negates AS _negated")
+        in_context = Lookup(negating, "previous_word", recompute=True).join(pairs)
+        return lexicon.join(in_context).withColumn("_weight", F.expr("IF(_negated, negated_weight, plain_weight)"))
+
     def _lexicon(self, vocabulary: DataFrame) -> Lookup:
         """What each word of the vocabulary weighs once corrected, for the words that matter."""
         is_negated = F.col("feature").startswith(NEGATED_PREFIX)

@@ -17,7 +17,8 @@ class Speller:
     """Corrects words against a dictionary of unique ``word`` values and their ``freq``."""
 
     def __init__(self, dictionary: DataFrame):
-        keyed = _with_keys(dictionary, F.length("word")).selectExpr("_spelling_key", "word AS _entry", "freq AS _freq")
+        within_reach = F.length("word") <= CORRECTABLE_LENGTHS[1] + 1
+        keyed = _with_keys(dictionary, within_reach).selectExpr("_spelling_key", "word AS _entry", "freq AS _freq")
         self._index = Lookup(keyed, "_spelling_key", recompute=True)
 
     def correct(self, vocabulary: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ class Speller:
         """
         correctable = F.length("word").between(*CORRECTABLE_LENGTHS)
         found = (
-            self._index.join(_with_keys(vocabulary, F.when(correctable, F.length("word")).otherwise(0)))
+            self._index.join(_with_keys(vocabulary, correctable))
             .where("_entry IS NOT NULL OR _deleted = 0")
             .groupBy(vocabulary.columns)
             .agg(
@@ -46,7 +47,8 @@ class Speller:
         )
 
 
-def _with_keys(words: DataFrame, deletions: Column) -> DataFrame:
-    """One row per key: the whole word, and the word without each of its first ``deletions`` characters."""
+def _with_keys(words: DataFrame, with_deletions: Column) -> DataFrame:
+    """One row per key: the whole word and, where ``with_deletions`` holds, the word less each character."""
+    deletions = F.when(with_deletions, F.length("word")).otherwise(0)
     positions = words.withColumn("_deleted", F.explode(F.sequence(F.lit(0), deletions)))
     return positions.withColumn("_spelling_key", F.expr("left(word, _deleted - 1) || substr(word, _deleted + 1)"))

@@ -36,7 +36,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per CSV record: ``file_name``, the ``DUMP_ORDER`` columns, ``raw_text`` and the unquoted ``fields``."""
+    """One row per CSV record: ``file_name``, the ``DUMP_ORDER`` columns, ``raw_text`` and the unquoted ``fields``.
+
+    Any kind of line break within a quoted field is read as a line feed.
+    """
     return csv_records(read_lines(spark, path), LINE_ORDER)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
-from plaudit.sources.versions import VERSION_COLUMN, UnreadableTableError, Version, VersionedFolder
+from plaudit.sources.versions import VERSION_COLUMN, Kind, UnreadableTableError, Version, VersionedFolder
 
 Audit = Callable[[DataFrame], None]
 
@@ -83,12 +83,12 @@ class Table:
         """Store the first load. An existing table is never overwritten."""
         if self.exists():
             raise FileExistsError(f"a table already exists at {self.path}")
-        self._write(rows, load, full=True)
+        self._write(rows, load, Kind.FULL)
 
     def replace(self, rows: DataFrame, load: int) -> None:
         """Make ``rows`` the whole table."""
         if load not in self.loads():
-            self._write(rows, load, full=True)
+            self._write(rows, load, Kind.FULL)
 
     def put(self, rows: DataFrame, load: int) -> None:
         """Add ``rows``, in place of any stored rows with their keys. Creates a missing table."""
@@ -96,20 +96,20 @@ class Table:
         if load in loads:
             return
         if not loads:
-            self._write(rows, load, full=True)
+            self._write(rows, load, Kind.FULL)
             return
         live = self._live()
-        self._write(_conform(rows, self._schema(live[0])), load, full=False)
+        self._write(_conform(rows, self._schema(live[0])), load, Kind.REPLACING if self.key else Kind.ADDING)
         if self.key and len(live) >= self._max_changes:
             self.compact()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as upkeep, without using up a load number."""
-        self._write(rows, self._live()[-1].load, full=True)
+        self._write(rows, self._live()[-1].load, Kind.FULL)
 
     def compact(self) -> None:
         """Write the current rows as one full copy, which any Parquet reader can use on its own."""
-        if not self._live()[-1].full:
+        if len(self._live()) > 1:
             self.rewrite(self.read())
 
     def live_paths(self) -> list[str]:
@@ -118,10 +118,13 @@ class Table:
 
     def _live(self, before: int | None = None) -> list[Version]:
         versions = list(takewhile(lambda version: version.load != before, self._folder.published()))
-        full_copies = [place for place, version in enumerate(versions) if version.full]
+        full_copies = [place for place, version in enumerate(versions) if version.kind == Kind.FULL]
         if not full_copies:
             raise UnreadableTableError(f"{self.path} holds no published full copy")
-        return versions[full_copies[-1] :]
+        live = versions[full_copies[-1] :]
+        if any((version.kind == Kind.REPLACING) != bool(self.key) for version in live[1:]):
+            raise UnreadableTableError(f"{self.path} must be opened with the key that it was written with")
+        return live
 
     def _schema(self, version: Version) -> StructType:
         if version not in self._schemas:
@@ -138,13 +141,13 @@ class Table:
         """Each key that has changed since the full copy, with the last version that wrote it."""
         return stored.where(f"_number > {live[0].number}").groupBy(self.key).agg(F.expr("max(_number) AS _newest"))
 
-    def _write(self, rows: DataFrame, load: int, full: bool) -> None:
-        with self._folder.publishing(load, full) as version:
+    def _write(self, rows: DataFrame, load: int, kind: Kind) -> None:
+        with self._folder.publishing(load, kind) as version:
             path = self._folder.path_of(version)
             rows.write.parquet(path)
             if self._audit:
                 self._audit(self.spark.read.schema(rows.schema).parquet(path))
-        if full:
+        if kind == Kind.FULL:
             self._schemas[version] = rows.schema
 
 

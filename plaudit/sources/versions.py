@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
@@ -17,29 +18,37 @@ from plaudit.sources.files import Folder
 MARKER = "_PUBLISHED"
 # Folders are named like partitions, so that one scan of several tells which row came from which.
 VERSION_COLUMN = "_version"
-_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)-load(-?\d+)-(full|changes)")
+_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)-load(-?\d+)-(full|replacing|adding)")
 
 
 class UnreadableTableError(RuntimeError):
     """The path holds something other than the published output that was expected there."""
 
 
+class Kind(StrEnum):
+    """How a write relates to those before it."""
+
+    FULL = "full"
+    REPLACING = "replacing"
+    ADDING = "adding"
+
+
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: its place in the sequence, the load it belongs to, and whether it stands alone."""
+    """One write: its place in the sequence, the load it belongs to, and its kind."""
 
     number: int
     load: int
-    full: bool
+    kind: Kind
 
     @property
     def name(self) -> str:
-        return f"{VERSION_COLUMN}={self.number:06d}-load{self.load}-{'full' if self.full else 'changes'}"
+        return f"{VERSION_COLUMN}={self.number:06d}-load{self.load}-{self.kind}"
 
 
 def _versions(names: list[str]) -> list[Version]:
     matches = filter(None, map(_NAME.fullmatch, names))
-    return sorted(Version(int(m[1]), int(m[2]), m[3] == "full") for m in matches)
+    return sorted(Version(int(m[1]), int(m[2]), Kind(m[3])) for m in matches)
 
 
 class VersionedFolder:
@@ -66,9 +75,9 @@ class VersionedFolder:
         return max((version.load for version in self.published()), default=-1) + 1
 
     @contextmanager
-    def publishing(self, load: int, full: bool = True) -> Iterator[Version]:
+    def publishing(self, load: int, kind: Kind = Kind.FULL) -> Iterator[Version]:
         """Give an unused version to write, and publish it if the block ends without an error."""
         number = max((version.number for version in _versions(self._folder.names())), default=0) + 1
-        version = Version(number, load, full)
+        version = Version(number, load, kind)
         yield version
         self._folder.touch(f"{version.name}/{MARKER}")

@@ -44,7 +44,11 @@ class DailyApproval(StreamJob):
         return daily_approval(stream)
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        self._days.put(batch, load)
+        if load in self._days.loads():
+            # Spark only saves the counters of a batch that is computed, even if it was written before.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._days.put(batch, load)
 
     def read(self) -> DataFrame:
         return self._days.read()

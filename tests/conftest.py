@@ -44,6 +44,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def many_slices(configure):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(configure):
     """Make small inputs take the paths that very large ones would."""

@@ -1,3 +1,5 @@
+import pytest
+
 from plaudit.operators.aspects import aspect_sentiment
 from plaudit.operators.tokens import split_sentences, split_tokens
 from tests.helpers import assert_rows, frame_of, reviews_of
@@ -60,12 +62,17 @@ def test_the_first_sentence_alone_decides_and_every_row_stays(spark, model):
 
 
 def test_a_very_long_text_is_scored_to_its_end(spark, model):
-    reviews = texts_of(spark, ["- " * 200_000 + "." + "fun " * 100_000 + "boring " * 50_001])
+    reviews = texts_of(spark, ["- 👍" * 200_000 + "." + "fun " * 100_000 + "boring " * 50_001])
     assert_rows(model.score_sentences(reviews), [(0, 0, 150_001, -20, "negative")])
     assert_rows(model.predict(reviews).select("predicted_sentiment"), [("negative",)])
 
 
-def test_aspects_are_judged_by_their_own_clause(spark, model):
+def test_a_repeated_key_is_an_error_instead_of_a_lost_row(spark, model):
+    with pytest.raises(Exception, match="same in several rows"):
+        model.predict(reviews_of(spark, [{"row_index": 1}] * 2)).collect()
+
+
+def test_aspects_are_scored_by_their_own_clause(spark, model):
     texts = ["Great story but boring contorls. Fun story!"] * 8 + ["The music is not great", "music", "fun", None]
     assert_rows(
         aspect_sentiment(texts_of(spark, texts), model),

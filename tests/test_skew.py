@@ -51,6 +51,7 @@ def test_text_counts_towards_the_broadcast_limit(spark, skewed, configure):
         wordy.derive(wordy.table.withColumn("more_text", F.lit("x")))
 
 
+@pytest.mark.usefixtures("many_slices")
 def test_running_aggregates_carry_across_slices(spark):
     dice = random.Random(3)
     groups = {group: [dice.randint(-9, 99) for _ in range(size)] for group, size in [(1, 3), (2, 400), (None, 150)]}
@@ -63,6 +64,7 @@ def test_running_aggregates_carry_across_slices(spark):
     assert_rows(max_before(frame, ["g"], ["place"], "v", "peak"), [(*row, peak) for row, peak in zip(rows, peaks)])
 
 
+@pytest.mark.usefixtures("many_slices")
 def test_a_running_sum_over_everything_uses_no_single_partition(spark):
     ranked = sum_before(spark.range(100).withColumn("one", F.lit(1)), [], [F.desc("id")], "one", "better")
     assert_rows(ranked, [(n, 1, 99 - n) for n in range(100)])

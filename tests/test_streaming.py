@@ -1,4 +1,7 @@
-"""Each stream gets two deliveries. It crashes while writing the second and is then started afresh."""
+"""Each stream gets two deliveries, and crashes and is started afresh during both.
+
+The first crash comes when all is written but Spark has not yet noted it, the second in mid-write.
+"""
 
 from datetime import date
 from functools import partial
@@ -12,7 +15,18 @@ from plaudit.streaming.enrichment import ReviewEnrichment
 from plaudit.streaming.flips import VerdictFlips
 from plaudit.streaming.ingest import DumpIngest
 from plaudit.streaming.upsert import ReviewUpsert
-from tests.helpers import HEADER, assert_rows, crash_before_publishing, deliveries_of, frame_of, line, reviews_of
+from tests.helpers import HEADER, Crash, assert_rows, crash_before_publishing, deliveries_of, frame_of, line, reviews_of
+
+
+def crashing_after_writing(job):
+    write = job.apply
+
+    def write_and_crash(batch, load):
+        write(batch, load)
+        raise Crash
+
+    job.apply = write_and_crash
+    return job
 
 
 @pytest.fixture
@@ -20,15 +34,17 @@ def play(spark, tmp_path):
     inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
 
     def run(open_job, first, second, crash_at):
-        def drain():
-            open_job(folder).start(stream_parquet(spark, inbox, first.schema.toDDL())).awaitTermination()
+        def drain(job):
+            job.start(stream_parquet(spark, inbox, first.schema.toDDL())).awaitTermination()
 
         first.write.parquet(f"{inbox}/first")
-        drain()
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            drain(crashing_after_writing(open_job(folder)))
+        drain(open_job(folder))
         second.write.parquet(f"{inbox}/second")
         with crash_before_publishing(crash_at, load=2), pytest.raises(StreamingQueryException, match="Crash"):
-            drain()
-        drain()
+            drain(open_job(folder))
+        drain(open_job(folder))
         return open_job(folder)
 
     return run

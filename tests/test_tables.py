@@ -79,6 +79,13 @@ def test_a_load_with_other_columns_or_types_is_refused(spark, path, rows):
         table.put(rows((1, "a")).selectExpr("int(k) AS k", "v"), load=1)
 
 
+def test_a_keyed_table_cannot_be_read_without_its_key(spark, path, rows):
+    for load in range(2):
+        Table(spark, path, ["k"]).put(rows((1, "a")), load)
+    with pytest.raises(UnreadableTableError, match="key"):
+        Table(spark, path).read()
+
+
 def test_foreign_content_is_not_taken_for_a_first_load(spark, path):
     Path(path).mkdir()
     with pytest.raises(UnreadableTableError):
