@@ -142,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

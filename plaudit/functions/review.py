@@ -21,6 +21,7 @@ def language() -> Column:
 
 
 def is_english() -> Column:
+    """Whether the author chose English, however that is capitalised."""
     return F.lower("lang") == "english"
 
 

@@ -29,6 +29,7 @@ def words(text: Column | str) -> Column:
 
 
 def is_negation(word: Column) -> Column:
+    """Whether ``word`` negates the word after it."""
     return word.isin(*NEGATIONS) | word.endswith(NEGATION_SUFFIX)
 
 

@@ -28,12 +28,12 @@ def run_sentiment_job(
     with cached(read_dump(spark, dump_path, SLIM, quoted)) as reviews:
         approval = approval_lookup(reviews)
         approval.table.show(PREVIEW_ROWS)
-        labelled = approval.join(model.predict(reviews, RECORD_ID)).select(*TABLE_COLUMNS, *DUMP_ORDER)
-        with cached(labelled):
-            labelled.drop(*DUMP_ORDER).show(PREVIEW_ROWS)
-            export_csv(labelled.drop(*DUMP_ORDER), export_path)
-            # The table comes last, so that a run which stops anywhere can be repeated as if new.
-            return sync_table(table, labelled, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
+        labelled = checkpoint(approval.join(model.predict(reviews, RECORD_ID)))
+    labelled.select(*TABLE_COLUMNS).show(PREVIEW_ROWS)
+    export_csv(labelled.select(*TABLE_COLUMNS), export_path)
+    # The table comes last, so that a run which stops anywhere can be repeated as if new.
+    source = labelled.select(*TABLE_COLUMNS, *DUMP_ORDER)
+    return sync_table(table, source, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
 
 
 def label_dump(spark: SparkSession, dump_path: str, model_dir: str, quoted: bool = False) -> DataFrame:

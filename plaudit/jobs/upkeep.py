@@ -15,8 +15,10 @@ from plaudit.workspace import checkpoint
 
 
 def load_with_batch_approval(table: Table, reviews: DataFrame, deliveries: DataFrame) -> None:
-    """Store the reviews and merge each batch, every row with its ``batch_no`` and with its app's
-    approval within that batch. One app thus ends up with several figures."""
+    """Store the reviews and merge each batch, every row with its ``batch_no`` and its app's approval.
+
+    That approval is taken within the row's own batch, so one app ends up with several figures.
+    """
     table.put(with_app_approval(reviews.withColumn("batch_no", F.lit(0))), load=0)
     for number, batch in batches(deliveries):
         table.put(with_app_approval(checkpoint(batch_winners(batch).drop("update_id"))), number)

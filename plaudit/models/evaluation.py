@@ -37,8 +37,10 @@ def classification_report(rows: DataFrame, actual: str, predicted: str, by: Sequ
 
 
 def area_under_roc(rows: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``review_count`` and the exact ``auc``: the chance that a true row outscores a false one,
-    ties counting half. Null unless both classes occur."""
+    """The ``review_count`` and the exact ``auc``, which is null unless both classes occur.
+
+    It is the chance that a true row outscores a false one, ties counting half.
+    """
     levels = (
         rows.where(present(actual))
         .groupBy(*by, score)

@@ -41,8 +41,8 @@ def adjusted_approval(reviews: DataFrame, penalty: float = 5.0, tolerance: float
         ((F.sum("pull") + 1) * penalty).alias("row_sum"),
         F.expr("sum(surplus - pull * author_surplus)").alias("residual"),
     )
-    # Authors of a single app only add to the diagonal. The others tie apps together, and are laid
-    # out by author once so that no iteration has to shuffle them.
+    # Authors of a single app only add to the diagonal. The others tie apps together, with one row per
+    # app however much they wrote, and are laid out by author once so that no iteration shuffles them.
     ties = cells.where("apps > 1").select("author_id", "app_id", "reviews", "pull").repartition("author_id")
     with cached(ties):
         solved = _conjugate_gradients(system, ties, tolerance)

@@ -2,9 +2,9 @@
 
 Spark's ``multiLine`` reader gives each file to one task, because a task that starts in mid-file
 cannot know whether it stands inside a quoted field. Here the lines are packed into small chunks,
-and each chunk reports how it would end in either case. A window over these two flags per chunk
-settles the truth, and a chunk that starts in mid-record hands its head to the chunk where that
-record began. The text itself is shuffled once.
+and each chunk reports how it would end in either case. A window over these reports, one short row
+per thousand lines, settles the truth, and a chunk that starts in mid-record hands its head to the
+chunk where that record began. The text itself is shuffled once, by chunk and never by file.
 """
 
 from collections.abc import Sequence

@@ -4,7 +4,7 @@ A delivery is the whole state of a review with an ``update_id`` and a ``batch_no
 that the batches start from count as batch 0.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import present
@@ -111,6 +111,6 @@ def _states(reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
     return initial.unionByName(batch_winners(deliveries), allowMissingColumns=True)
 
 
-def _batches_of_key() -> Window:
+def _batches_of_key() -> WindowSpec:
     """A key's states in order: at most one per batch, however often it was delivered."""
     return Window.partitionBy(KEY).orderBy(*ARRIVAL_ORDER)

@@ -65,11 +65,12 @@ class Merge:
     def changes(self, matched: DataFrame, incoming: Lookup) -> DataFrame:
         """The rows that the merge updates or inserts, given the target inner-joined with ``incoming``."""
         types = dict(matched.drop(_NEW).dtypes)
+        shared = types.keys() & set(matched.schema[_NEW].dataType.names)
 
         def assign(columns: Sequence[str] | None, others: dict[str, str]) -> list[str]:
             assigned = {name: f"{_NEW}.`{name}`" for name in (types if columns is None else columns)}
-            if unknown := assigned.keys() - types.keys():
-                raise ValueError(f"not columns of the target: {sorted(unknown)}")
+            if unknown := assigned.keys() - shared:
+                raise ValueError(f"not columns of both source and target: {sorted(unknown)}")
             return [f"cast({value} AS {types[name]}) AS `{name}`" for name, value in (others | assigned).items()]
 
         updated = checkpoint(matched.selectExpr(assign(self.update_columns, {name: f"`{name}`" for name in types})))

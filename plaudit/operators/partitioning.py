@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -16,10 +16,12 @@ VERSION_ORDER = ("timestamp_updated", "update_id")
 
 
 def initial_versions(reviews: DataFrame) -> DataFrame:
+    """The reviews that a stream starts from, as versions that no delivery brought."""
     return reviews.withColumn("update_id", F.lit(None).cast("bigint"))
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
+    """The newest version of each non-null key."""
     return last_per_group(rows.where(present(KEY)), [KEY], VERSION_ORDER)
 
 
