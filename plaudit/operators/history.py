@@ -37,16 +37,10 @@ def key_conflicts(reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.count_distinct("update_id").alias("delivery_count"),
         F.count_distinct(F.struct(*REVIEW_COLUMNS)).alias("version_count"),
     )
-    return (
-        groups.where(f"{KEY} IS NULL OR row_count > 1")
-        .join(reviews.select(KEY, F.lit(True).alias("stored")), KEY, "left")
-        .select(
-            "batch_no",
-            KEY,
-            problem.alias("problem"),
-            *groups.columns[2:],
-            F.col("stored").isNotNull().alias("in_table"),
-        )
+    conflicts = Lookup(groups.where(f"{KEY} IS NULL OR row_count > 1"), KEY)
+    stored = conflicts.keys().join(reviews.select(KEY, F.lit(True).alias("stored")), "semi")
+    return conflicts.table.join(stored.hint("merge"), KEY, "left").select(
+        "batch_no", KEY, problem.alias("problem"), *groups.columns[2:], F.col("stored").isNotNull().alias("in_table")
     )
 
 

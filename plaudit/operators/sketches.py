@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.review import is_measured, present
 from plaudit.operators.approval import verdicts
-from plaudit.operators.partitioning import shuffle_partitions
 from plaudit.operators.tokens import split_sentences, word_pairs
 
 # 2**14 registers: at most about 8 KB per sketch, for a standard error of 0.8%.
@@ -16,6 +15,9 @@ HLL_LG_K = 14
 # A frequent-items sketch with room for m items is off by at most this over m, as a share of all.
 FREQUENT_ITEMS_ERROR = 3.5
 
+# The sketches of a million tasks are merged a thousand at a time.
+MERGE_GROUPS = 1000
+
 
 def author_sketches(reviews: DataFrame) -> DataFrame:
     """Per app, a HyperLogLog ``sketch`` of its authors."""
@@ -58,7 +60,7 @@ def frequent_phrases(reviews: DataFrame, support: float = 0.001, error: float =
     tracked = math.ceil(FREQUENT_ITEMS_ERROR / error)
     reportable = math.ceil(1 / (support - 2 * error))
     sentences = split_sentences(reviews.where(present("recommended")), ["recommended"])
-    shard = F.spark_partition_id() % shuffle_partitions(reviews.sparkSession)
+    shard = F.spark_partition_id() % MERGE_GROUPS
     partial = (
         word_pairs(sentences, ["recommended"])
         .where(present("previous_word", "word"))

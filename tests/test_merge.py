@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from plaudit.jobs.sync import Action, sync_table
 from plaudit.operators.merge import AmbiguousMergeError, Merge
@@ -9,6 +11,8 @@ TARGET = [(1, "en", "a"), (2, "en", "b")]
 SOURCE = [(2, "fr", "B"), (3, "de", "C")]
 MERGED = [(1, "en", "a"), (2, "fr", "B"), (3, "de", "C")]
 
+LOAD = st.lists(st.tuples(st.sampled_from([None, 1, 2, 3, 4]), st.sampled_from([None, "en", "fr"])), max_size=7)
+
 
 @pytest.fixture
 def rows(spark):
@@ -77,3 +81,23 @@ def test_sync_creates_then_merges_then_skips_a_known_load(spark, tmp_path, rows)
     assert sync_table(table, rows(SOURCE)) == Action.MERGE
     assert sync_table(table, rows(TARGET), load=1) == Action.SKIP
     assert_rows(table.read(), MERGED)
+
+
+def merged_row_by_row(stored, load):
+    latest = {row[0]: row for row in load if row[0] is not None}
+    known = {key for key, _, _ in stored}
+    updated = [(key, lang, latest[key][2] if key in latest else review) for key, lang, review in stored]
+    return updated + [row for row in load if row[0] is None or (row[0] not in known and row is latest[row[0]])]
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(loads=st.lists(LOAD, min_size=4, max_size=4))
+def test_a_sequence_of_loads_equals_merging_row_by_row(spark, tmp_path_factory, loads):
+    table = Table(spark, str(tmp_path_factory.mktemp("loads") / "table"), ["k"], max_changes=2)
+    expected = []
+    for number, load in enumerate(loads):
+        load = [(key, lang, f"text {number}.{place}") for place, (key, lang) in enumerate(load)]
+        source = frame_of(spark, load, "k bigint, lang string, review string").selectExpr("*", "review AS place")
+        sync_table(table, source, order=["place"], update_columns=["review"])
+        expected = merged_row_by_row(expected, load) if number else load
+    assert_rows(table.read(), expected)
