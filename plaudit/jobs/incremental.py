@@ -10,7 +10,7 @@ from plaudit.functions.approval import flag_counts, percentage_liked
 from plaudit.functions.review import is_english, present
 from plaudit.jobs.sync import batches
 from plaudit.models import naive_bayes
-from plaudit.operators.history import batch_winners
+from plaudit.operators.history import ARRIVAL_ORDER
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group
 from plaudit.schema import KEY
@@ -52,39 +52,31 @@ class MaintainedCounts:
         if not self._totals.exists():
             self._totals.create(self._count(self._rows.read()))
 
-    def apply(self, changes: DataFrame, load: int) -> None:
-        """Bring in new and replaced rows, one per key. Applying a load again changes nothing.
+    def apply(self, deliveries: DataFrame, load: int) -> None:
+        """Bring in new and replaced rows. Applying a load again changes nothing.
 
-        With a ``version_order``, a change only replaces a stored row that comes earlier in it.
+        A key's last delivery wins or, given a ``version_order``, its last row in that order, which
+        may be the stored one. Deliveries without a key are ignored.
         """
         finished = self._totals.loads()
         if load in finished:
             return
         if unfinished := set(self._rows.loads()) - {*finished, load}:
             raise RuntimeError(f"load {min(unfinished)} was interrupted and must be applied again first")
-        incoming = Lookup(changes.select(self._columns), KEY)
+        order = F.struct(*(self._version_order or ARRIVAL_ORDER)).alias("_order")
+        keyed = deliveries.where(present(KEY)).select(*self._columns, order)
+        incoming = Lookup(last_per_group(keyed, [KEY], ["_order"]).drop("_order"), KEY)
         old, new = self._rows.matching(incoming.keys(), before=load), incoming.table
         if self._version_order:
             old = checkpoint(old)
             new = last_per_group(old.unionByName(new), [KEY], self._version_order)
         self._rows.put(new, load)
-
-        totals = self._totals.read()
-        counts = [name for name in totals.columns if name not in self._by]
-        retracted = self._count(old).select(*self._by, *((-F.col(name)).alias(name) for name in counts))
-        revised = (
-            totals.unionByName(self._count(new))
-            .unionByName(retracted)
-            .groupBy(*self._by)
-            .agg(*(F.sum(name).alias(name) for name in counts))
-            .where(" OR ".join(f"{name} != 0" for name in counts))
-        )
-        self._totals.replace(revised, load)
+        self._totals.replace(self._revised_totals(old, new), load)
 
     def apply_batches(self, deliveries: DataFrame) -> None:
         """Apply each batch of deliveries in turn, as the load with its ``batch_no``."""
         for number, batch in batches(deliveries):
-            self.apply(batch_winners(batch), number)
+            self.apply(batch, number)
 
     def read(self) -> DataFrame:
         """The current summary."""
@@ -99,6 +91,18 @@ class MaintainedCounts:
         ]
         return reduce(DataFrame.unionByName, summaries)
 
+    def _revised_totals(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        totals = self._totals.read()
+        counts = [name for name in totals.columns if name not in self._by]
+        retracted = self._count(old).select(*self._by, *((-F.col(name)).alias(name) for name in counts))
+        return (
+            totals.unionByName(self._count(new))
+            .unionByName(retracted)
+            .groupBy(*self._by)
+            .agg(*(F.sum(name).alias(name) for name in counts))
+            .where(" OR ".join(f"{name} != 0" for name in counts))
+        )
+
 
 def maintained_approval(spark: SparkSession, folder: str, version_order: Sequence[str] = ()) -> MaintainedCounts:
     """Each app's ``review_count`` and approval, as reviews come, change verdict or change app."""

@@ -128,11 +128,13 @@ def _fold_weights(counts: DataFrame) -> DataFrame:
         (overall.vocabulary - F.count_if(is_word & ~known_elsewhere)).alias("vocabulary"),
         F.bool_or(~is_word & F.expr("positive_elsewhere > 0 AND negative_elsewhere > 0")).alias("both_classes"),
     )
+    # One row per fold, so broadcasting it is safe at any scale.
+    usable_folds = F.broadcast(folds.where("both_classes"))
     weight = _weight(F.col("positive_total"), F.col("negative_total"), F.col("vocabulary"))
     return (
         counts.where(known_elsewhere)
         .selectExpr("feature", "fold", "positive_elsewhere AS positive_count", "negative_elsewhere AS negative_count")
-        .join(F.broadcast(folds.where("both_classes")), "fold")
+        .join(usable_folds, "fold")
         .select("feature", "fold", weight.alias("weight"))
     )
 

@@ -14,6 +14,7 @@ def last_per_group(rows: DataFrame, by: Columns, order: Columns, *aggregates: Co
     """Each group's last row in ascending ``order``, nulls first, with any further ``aggregates``.
 
     Every task reduces its own rows first, so a huge group costs the shuffle one row per task.
+    Whole rows are carried, so select the columns that are needed beforehand.
     """
     last = F.max_by(F.struct("*"), F.struct(*order)).alias("_last")
     grouped = rows.groupBy(F.struct(*by).alias("_group")).agg(last, *aggregates)

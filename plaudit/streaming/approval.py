@@ -6,7 +6,7 @@ from plaudit.jobs.incremental import maintained_approval
 from plaudit.operators.trends import DAY_KEY, daily_approval
 from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
-from plaudit.streaming.upsert import VERSION_ORDER, initial_versions, newest_versions
+from plaudit.streaming.upsert import VERSION_ORDER, initial_versions
 
 
 class AppApproval(StreamJob):
@@ -21,7 +21,7 @@ class AppApproval(StreamJob):
         self._approval.start(initial_versions(reviews))
 
     def apply(self, batch: DataFrame, load: int) -> None:
-        self._approval.apply(newest_versions(batch), load)
+        self._approval.apply(batch, load)
 
     def read(self) -> DataFrame:
         return self._approval.read()

@@ -20,11 +20,6 @@ def initial_versions(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("update_id", F.lit(None).cast("bigint"))
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The newest version of each non-null key."""
-    return last_per_group(rows.where(present(KEY)), [KEY], VERSION_ORDER)
-
-
 class ReviewUpsert(StreamJob):
     """Starts from ``reviews`` and merges a stream of deliveries; those without a key are quarantined."""
 
@@ -37,7 +32,8 @@ class ReviewUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, load: int) -> None:
         self.quarantine.put(batch.where(~present(KEY)).distinct(), load)
-        incoming = Lookup(newest_versions(batch.select(*self._columns, "update_id")), KEY)
+        keyed = batch.where(present(KEY)).select(*self._columns, "update_id")
+        incoming = Lookup(last_per_group(keyed, [KEY], VERSION_ORDER), KEY)
         # Of the stored rows only the version is read. Where it still wins, nothing is written.
         version = F.struct(*VERSION_ORDER)
         stored = self._table.matching(incoming.keys(), before=load).select(KEY, version.alias("_stored"))
