@@ -1,7 +1,7 @@
 """SQL expressions that type and check the raw fields of a dump record.
 
-They all read an ``array<string>`` column named ``fields``, and give the same result whether ANSI
-mode is on or off.
+The fields are read from an ``array<string>`` column named ``fields``. Results are the same whether
+ANSI mode is on or off.
 """
 
 from plaudit.schema import Field, Profile
@@ -26,8 +26,7 @@ def typed_text(text: str, sql_type: str) -> str:
     """The expression ``text`` as a value of a type, or null if it is misspelt or out of range."""
     if sql_type == "string":
         return text
-    pattern = rf"\A[ \t]*(?:{SPELLINGS[sql_type]})[ \t]*\z"
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
+    return rf"CASE WHEN {text} RLIKE r'\A{_padded(sql_type)}\z' THEN try_cast({text} AS {sql_type}) END"
 
 
 def typed_value(field: Field) -> str:
@@ -42,3 +41,14 @@ def first_fault(profile: Profile) -> str:
         for f in profile.fields
     )
     return f"CASE {checks} END"
+
+
+def line_pattern(profile: Profile) -> str:
+    """A pattern for the comma-separated lines that have the profile's fields, the strict ones well spelt."""
+    spelt = {field.position: _padded(field.sql_type) for field in profile.strict_fields if field.sql_type != "string"}
+    positions = range(profile.fields[-1].position + 1)
+    return r"\A" + ",".join(spelt.get(position, "[^,]*+") for position in positions) + r"(?:,|\z)"
+
+
+def _padded(sql_type: str) -> str:
+    return rf"[ \t]*+(?:{SPELLINGS[sql_type]})[ \t]*+"

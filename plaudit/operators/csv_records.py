@@ -48,7 +48,7 @@ def csv_records(
     return (
         _align_to_records(chunks)
         .select("file_name", *(f"chunk.{name}" for name in outer), counter, records.alias("record_no", "raw_text"))
-        .withColumn("raw_text", F.rtrim("raw_text", F.lit("\n")))
+        .withColumn("raw_text", F.btrim("raw_text", F.lit("\n")))
         .withColumn(FIELDS, _unquoted_fields(F.col("raw_text")))
     )
 

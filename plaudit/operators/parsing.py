@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.functions.fields import FIELDS, typed_value
+from plaudit.functions.fields import FIELDS, line_pattern, raw_value, typed_value
 from plaudit.functions.review import present
 from plaudit.schema import Profile
 
@@ -17,15 +17,12 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def convert(records: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, the profile's typed fields, null where unfit, and the ``field_count``."""
-    values = ", ".join(f"{typed_value(field)} AS {field.name}" for field in profile.fields)
-    # The one-row generator stops Catalyst from pushing later filters below the conversion, which
-    # would split and cast the record again for every field that is checked.
-    return records.selectExpr(*keep, f"inline(array(struct({values}, size({FIELDS}) AS field_count)))")
+    return _select_once(records, keep, {field.name: typed_value(field) for field in profile.fields})
 
 
 def fits(profile: Profile) -> Column:
     """Whether a converted record passes the profile."""
-    strict = [name for name in profile.columns if name not in profile.lenient]
+    strict = [field.name for field in profile.strict_fields]
     return present(*strict) & (F.col("field_count") > profile.fields[-1].position)
 
 
@@ -40,9 +37,23 @@ def parse_lines(lines: DataFrame, profile: Profile, keep: Sequence[str] = ()) ->
     This needs no shuffle, but loses reviews that hold a comma or a line break; ``csv_records``
     keeps them.
     """
-    return accept(split_fields(lines), profile, keep)
+    # One match over the whole line is much faster than one per field, and spares bad lines the split.
+    well_spelt = split_fields(lines.where(F.col("line_text").rlike(line_pattern(profile))))
+    values = {field.name: typed_value(field) for field in profile.fields}
+    values |= {field.name: f"try_cast({raw_value(field)} AS {field.sql_type})" for field in profile.strict_fields}
+    return _select_once(well_spelt, keep, values).where(fits(profile)).drop("field_count")
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """The rows without a null in any column. NaN and empty text are values."""
     return rows.where(present(*rows.columns))
+
+
+def _select_once(records: DataFrame, keep: Sequence[str], values: dict[str, str]) -> DataFrame:
+    """Select the named SQL ``values`` through a one-row generator.
+
+    Catalyst would push later filters below a plain projection, and so split and cast each record
+    again for every field that is checked.
+    """
+    named = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return records.selectExpr(*keep, f"inline(array(struct({named}, size({FIELDS}) AS field_count)))")

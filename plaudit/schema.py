@@ -91,6 +91,10 @@ class Profile:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def strict_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.name not in self.lenient]
+
 
 FULL = Profile.of("full", REVIEW_COLUMNS, lenient=["comment_count"])
 SLIM = Profile.of("slim", [KEY, "lang", *CORE_COLUMNS])

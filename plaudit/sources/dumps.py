@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.operators.csv_records import csv_records
-from plaudit.operators.parsing import accept, split_fields
+from plaudit.operators.parsing import accept, parse_lines
 from plaudit.schema import CORE, Profile
 
 # Together these sort the lines of a dump: by file, by block of the file, and within the block.
@@ -50,10 +50,8 @@ def read_dump(spark: SparkSession, path: str, profile: Profile, quoted: bool = F
     honoured. That costs a shuffle, and keeps the reviews that hold commas or line breaks.
     """
     if quoted:
-        records = read_records(spark, path)
-    else:
-        records = split_fields(read_lines(spark, path)).withColumn("record_no", F.lit(0))
-    return accept(records, profile, keep=DUMP_ORDER)
+        return accept(read_records(spark, path), profile, keep=DUMP_ORDER)
+    return parse_lines(read_lines(spark, path).withColumn("record_no", F.lit(0)), profile, keep=DUMP_ORDER)
 
 
 def read_csv(spark: SparkSession, path: str, profile: Profile = CORE) -> DataFrame:

@@ -72,6 +72,8 @@ def test_spellings(spark, column, values):
     lines = frame_of(spark, [(raw, line(**{column: raw})) for raw in values], "raw string, line_text string")
     typed = convert(split_fields(lines), FULL, keep=["raw"])
     assert dict(typed.select("raw", column).collect()) == values
+    kept = parse_lines(lines, FULL, keep=["raw"]).select("raw", column)
+    assert_rows(kept, [(raw, value) for raw, value in values.items() if value is not None])
 
 
 def test_a_lenient_last_field_must_still_exist(spark):
