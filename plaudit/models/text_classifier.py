@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plaudit.functions.review import language, present
 from plaudit.functions.text import feature, sentences, words
 from plaudit.operators.lookup import Lookup
+from plaudit.workspace import cached
 
 HASH_BUCKETS = 2**18
 SMOOTHING = 3.0
@@ -48,16 +49,14 @@ def multilingual_terms() -> Column:
 def fit(reviews: DataFrame, terms: Column) -> PipelineModel:
     """Fit to the reviews that have a verdict.
 
-    Within each language both verdicts get the same weight. Otherwise the common verdict would win
-    every close call, and every word of a language with kinder authors would pass for praise.
+    Within each language the terms of both verdicts get the same total weight. Otherwise the common
+    verdict would win every close call, and all words of a language with kinder authors would pass
+    for praise.
     """
-    labelled = reviews.where(present("recommended")).withColumn("lang", language())
-    volumes = labelled.groupBy("lang", "recommended").agg(F.expr("sum(coalesce(length(review), 0) + 1) AS volume"))
-    weights = volumes.selectExpr("lang", "recommended", "avg(volume) OVER (PARTITION BY lang) / volume AS weight")
-    examples = (
-        Lookup(weights, ["lang", "recommended"])
-        .join(labelled)
-        .select(F.expr("double(recommended) AS label"), F.coalesce(terms, F.array()).alias("terms"), "weight")
+    labelled = reviews.where(present("recommended")).select(
+        language().alias("lang"),
+        F.col("recommended").cast("double").alias("label"),
+        F.coalesce(F.array_distinct(terms), F.array()).alias("terms"),
     )
     # One termless example of each class keeps the fit defined however little there is to learn from.
     prior = reviews.sparkSession.range(2, numPartitions=1).selectExpr(
@@ -67,7 +66,11 @@ def fit(reviews: DataFrame, terms: Column) -> PipelineModel:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
         NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    with cached(labelled):
+        volumes = labelled.groupBy("lang", "label").agg(F.expr("sum(size(terms)) + 1 AS volume"))
+        weights = volumes.selectExpr("lang", "label", "avg(volume) OVER (PARTITION BY lang) / volume AS weight")
+        examples = Lookup(weights, ["lang", "label"]).join(labelled).drop("lang")
+        return Pipeline(stages=stages).fit(examples.unionByName(prior))
 
 
 def predict(reviews: DataFrame, terms: Column, model: PipelineModel) -> DataFrame:

@@ -105,6 +105,13 @@ def test_the_multilingual_classifier_reads_unspaced_text_and_ignores_held_out_ve
     assert_rows(quality, [("schinese", 20, 0.0), ("unknown", 1, None), ("new", 1, None)])
 
 
+def test_the_multilingual_classifier_is_good_in_every_common_language(spark, data_root):
+    predictions = learning.multilingual_sentiment_model(spark, str(data_root / "sf0.1"))
+    common = area_under_roc(predictions, "recommended", "score", ["lang"]).where("review_count >= 500").collect()
+    assert len(common) >= 4
+    assert min(row.auc for row in common) > 0.8
+
+
 def test_a_classifier_without_training_rows_still_scores(spark, tmp_path):
     predictions = train_english_classifier(reviews_of(spark, [{"review": None}]), str(tmp_path))
     assert_rows(predictions, [(0, True, 0.5, True)])
