@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import present
-from plaudit.operators.audience import similar_apps
+from plaudit.operators.audience import APPS_PER_SHARD, similar_apps
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import sum_before, top_per_group
 from plaudit.workspace import checkpoint, checkpoint_and_measure
@@ -29,30 +29,49 @@ def suggest_apps(reviews: DataFrame, k: int = 5, neighbours: int = 20) -> DataFr
         history.groupBy("author_id").agg(F.count("*").alias("apps"), F.bool_or("liked").alias("active")),
         size=F.count("*"),
     )
-    authors = authors.where("active")
-    apps = checkpoint(history.groupBy("app_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("fans")))
-    chart = Lookup(
-        sum_before(apps.withColumn("one", F.lit(1)), [], [F.desc("fans"), "app_id"], "one", "chart_place"), "app_id"
-    )
-
-    # Even if all of an author's own apps head the chart, this many places leave k others.
-    places = authors.select("author_id", F.explode(F.sequence(F.lit(0), F.col("apps") + k - 1)).alias("chart_place"))
-    popular = Lookup(chart.table.select("chart_place", "app_id"), "chart_place").join(places, "inner")
+    chart = _popularity_chart(history)
     evidence = (
         _neighbour_boosts(history, chart, neighbours)
-        .unionByName(popular.selectExpr("author_id", "app_id"), allowMissingColumns=True)
+        .unionByName(_chart_leaders(authors, chart, k), allowMissingColumns=True)
         .unionByName(history.selectExpr("author_id", "app_id", "true AS seen"), allowMissingColumns=True)
     )
     candidates = (
-        evidence.groupBy("author_id", "app_id")
+        _by_author_shard(evidence, authors)
+        .groupBy("author_id", "shard", "app_id")
         .agg(F.expr("coalesce(sum(boost), 0) AS boost"), F.count("seen").alias("seen"))
         .where("seen = 0")
     )
-    score = F.col("fans") / max(population["size"], 1) + F.expr("boost * fans / audience")
-    scored = chart.join(candidates).select("author_id", "app_id", score.alias("score"))
-    best = top_per_group(scored, ["author_id"], [F.desc("score"), "app_id"], k, "suggestion_rank")
-    for_active = best.join(authors.hint("merge"), "author_id", "semi")
-    return for_active.select("author_id", "suggestion_rank", "app_id", "score")
+    score = F.col("fans") / max(population.size, 1) + F.expr("boost * fans / audience")
+    scored = chart.join(candidates).select("author_id", "shard", "app_id", score.alias("score"))
+
+    best_first = [F.desc("score"), "app_id"]
+    finalists = top_per_group(scored, ["author_id", "shard"], best_first, k, "place")
+    return (
+        top_per_group(finalists, ["author_id"], best_first, k, "suggestion_rank")
+        .join(authors.where("active").hint("merge"), "author_id", "semi")
+        .select("author_id", "suggestion_rank", "app_id", "score")
+    )
+
+
+def _popularity_chart(history: DataFrame) -> Lookup:
+    """Each app's ``audience``, its ``fans`` among them, and its ``chart_place`` by fans, from 0."""
+    apps = checkpoint(history.groupBy("app_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("fans")))
+    placed = sum_before(apps.withColumn("one", F.lit(1)), [], [F.desc("fans"), "app_id"], "one", "chart_place")
+    return Lookup(placed.drop("one"), "app_id")
+
+
+def _chart_leaders(authors: DataFrame, chart: Lookup, k: int) -> DataFrame:
+    """For each author, enough of the chart's head to leave ``k`` apps even if all their own are in it."""
+    places = authors.select("author_id", F.explode(F.sequence(F.lit(0), F.col("apps") + k - 1)).alias("chart_place"))
+    by_place = Lookup(chart.table.select("chart_place", "app_id"), "chart_place", recompute=True)
+    return by_place.join(places, "inner").select("author_id", "app_id")
+
+
+def _by_author_shard(evidence: DataFrame, authors: DataFrame) -> DataFrame:
+    """Lay the evidence out once for both adding up and ranking: by author, a busy one in several shards."""
+    busy = Lookup(authors.where(F.col("apps") > APPS_PER_SHARD), "author_id", recompute=True)
+    shards = F.ceil(F.coalesce("apps", F.lit(1)) / APPS_PER_SHARD)
+    return busy.join(evidence).withColumn("shard", F.pmod(F.hash("app_id"), shards)).repartition("author_id", "shard")
 
 
 def _neighbour_boosts(history: DataFrame, chart: Lookup, neighbours: int) -> DataFrame:

@@ -136,7 +136,9 @@ def apps_by_author(rows):
     return apps
 
 
-def test_suggestions_are_new_ranked_and_complete(awkward):
+@pytest.mark.parametrize("apps_per_shard", [256, 3])
+def test_suggestions_are_new_ranked_and_complete(awkward, monkeypatch, apps_per_shard):
+    monkeypatch.setattr("plaudit.models.suggestions.APPS_PER_SHARD", apps_per_shard)
     history = awkward.dropna(subset=["author_id", "app_id"]).collect()
     seen, catalogue = apps_by_author(history), {row.app_id for row in history}
     suggestions = suggest_apps(awkward).orderBy("suggestion_rank").collect()
