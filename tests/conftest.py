@@ -15,8 +15,6 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("plaudit tests")
         .config("spark.driver.memory", "4g")
-        # The inputs are tiny, so the optimising compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
