@@ -18,7 +18,9 @@ from plaudit.operators.ordering import top_per_group
 from plaudit.operators.partitioning import shuffle_partitions
 from plaudit.workspace import checkpoint, checkpoint_and_measure
 
+# An author with more apps than this is busy.
 APPS_PER_SHARD = 256
+# The bits of a bigint below its sign.
 MASK_BITS = 63
 
 
@@ -37,6 +39,7 @@ def similar_apps(
     reach = members.groupBy("author_id").agg(F.count("*").alias("apps"))
     busy = Lookup(reach.where(F.col("apps") > apps_per_shard), "author_id")
     busiest = [row.author_id for row in busy.table.orderBy(F.desc("apps"), "author_id").take(MASK_BITS)]
+    # Each author's bit of the mask, or -1 for those who meet in the join.
     bit = F.array_position(F.lit(busiest).cast("array<bigint>"), F.col("author_id")).cast("int") - 1
     members = members.withColumn("bit", bit)
 
@@ -49,22 +52,26 @@ def similar_apps(
         meetings = meetings.unionByName(_mask_partners(apps.table, k, min_shared).withColumn("authors", F.lit(0)))
     pairs = meetings.groupBy("app_id", "other_app_id").agg(F.sum("authors").alias("authors"))
 
+    within_reach = pairs.where(F.col("authors") + len(busiest) >= min_shared)
+    overlaps = _overlaps(within_reach, apps).where(F.col("shared_authors") >= min_shared)
+    ranked = top_per_group(overlaps, ["app_id"], [F.desc("jaccard"), "other_app_id"], k, "overlap_rank")
+    return ranked.select("app_id", "overlap_rank", "other_app_id", "shared_authors", "jaccard")
+
+
+def _overlaps(pairs: DataFrame, apps: Lookup) -> DataFrame:
+    """Each pair in both directions, with ``shared_authors``, masked ones included, and ``jaccard``."""
     one_side = apps.join(pairs).selectExpr(
         "other_app_id AS app_id", "app_id AS other_app_id", "authors", "size AS other_size", "mask AS other_mask"
     )
-    overlaps = (
+    return (
         apps.join(one_side)
         .withColumn("shared_authors", F.expr("authors + bit_count(mask & other_mask)"))
-        .where(F.col("shared_authors") >= min_shared)
         .selectExpr(
             "stack(2, app_id, other_app_id, other_app_id, app_id) AS (app_id, other_app_id)",
             "shared_authors",
             "shared_authors / (size + other_size - shared_authors) AS jaccard",
         )
     )
-    return top_per_group(overlaps, ["app_id"], [F.desc("jaccard"), "other_app_id"], k, "overlap_rank").select(
-        "app_id", "overlap_rank", "other_app_id", "shared_authors", "jaccard"
-    )
 
 
 def _meetings(members: DataFrame, shards: Column) -> DataFrame:

@@ -2,12 +2,15 @@ from pathlib import Path
 
 import pytest
 
-from plaudit.cli import COMMANDS, main, reports
+from plaudit.cli import COMMANDS, DELIVERY_JOBS, main, reports
+from plaudit.sources.tables import Table
 from plaudit.streaming.ingest import DumpIngest
-from tests.helpers import HEADER, assert_rows, line, write_lines
+from tests.helpers import HEADER, assert_rows, deliveries_of, line, write_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
 
 def test_from_a_raw_dump_to_labels_by_a_model_of_its_own(tmp_path, capsys):
     lines = [line(review="Splendid"), line(review="Dreadful", recommended=False)] * 5
@@ -33,6 +36,14 @@ def test_raw_files_are_ingested_as_a_stream(spark, tmp_path):
     assert_rows(DumpIngest(spark, str(tmp_path / "job")).read().select("file_name", "app_id"), [("monday.txt", 10)])
 
 
+@pytest.mark.parametrize("job", DELIVERY_JOBS)
+def test_deliveries_are_followed_as_a_stream(spark, awkward_dir, tmp_path, job):
+    deliveries_of(spark, [{"row_index": 1000}]).write.parquet(str(tmp_path / "inbox" / "monday"))
+    main(["stream-deliveries", job, awkward_dir, str(tmp_path / "inbox"), str(tmp_path / "job")])
+    output = {"upsert": "reviews", "approval": "rows", "flips": "verdicts", "enrichment": "enriched"}[job]
+    assert Table(spark, str(tmp_path / "job" / output), ["row_index"]).read().where("row_index = 1000").count() == 1
+
+
 def test_an_unknown_report_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "anywhere"])
@@ -40,5 +51,11 @@ def test_an_unknown_report_is_a_usage_error(capsys):
 
 
 def test_the_readme_names_every_command_and_report():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert not [name for name in [*COMMANDS, *reports()] if f"`{name}" not in readme]
+    assert not [name for name in [*COMMANDS, *reports()] if f"`{name}" not in README]
+
+
+def test_the_python_example_of_the_readme_runs(spark, model_dir, tmp_path, capsys):
+    example = README.partition("```python\n")[2].partition("```")[0]
+    dump = write_lines(tmp_path / "monday", [line(review="Boring")])
+    exec(example.replace("dumps/monday", dump).replace("models/english", model_dir), {"spark": spark})
+    assert "negative" in capsys.readouterr().out
