@@ -57,7 +57,8 @@ class SpillForest:
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
         tiles = self._tiles(nodes).groupBy("width", "leaf", "first", "second")
-        found = stored(tiles.applyInArrow(self._compare, "node long, partners long, parent long"), "vector-links")
+        found = tiles.applyInArrow(lambda tile: self._compare(tile), "node long, partners long, parent long")
+        found = stored(found, "vector-links")
         links = found.where("node != parent").select(F.col("node").alias("child"), "parent")
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         components = smallest_in_component(nodes.select("node", "label"), links)
