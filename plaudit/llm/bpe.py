@@ -66,18 +66,17 @@ class BytePairCodec:
         Rows need no id: each keeps its other columns and comes back once, repeated ones included.
         """
         rows = docs.select(F.struct("*").withField(f"`{text}`", F.lit("")).alias("row"), column(text).alias("text"))
-        row = rows.schema["row"]
         shards = shuffle_partitions(docs.sparkSession)
         layout = StructType.fromDDL("kind string, block string, shard int, words binary, numbers binary")
         exploded = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-            lambda batches: self._explode(batches, shards), layout.add("rows", ArrayType(row.dataType))
+            lambda batches: self._explode(batches, shards), layout.add("rows", ArrayType(rows.schema["row"].dataType))
         )
-        blocks = stored_in_buckets(exploded, "pre-tokens", bucket_by="block", partition_by="kind")
+        blocks = stored_in_buckets(exploded, "pre-tokens", bucket_by="block")
 
         words = blocks.where("kind = 'words'").select("block", "shard", "words").repartitionById(shards, "shard")
         ids = words.mapInArrow(self._encode_words, "block string, shard int, ids binary")
         positions = blocks.where("kind = 'positions'").select("block", "numbers", "rows")
-        encoded = StructType([row, *StructType.fromDDL("token_ids array<int>")])
+        encoded = positions.selectExpr("rows[0] AS row", "NULL::array<int> AS token_ids").schema
         joined = positions.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_reassemble, encoded)
         return unpacked(joined, token_ids=F.col("token_ids")).drop(text)
 

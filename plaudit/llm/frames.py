@@ -18,7 +18,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored_in_buckets(rows: DataFrame, purpose: str, bucket_by: str, partition_by: str) -> DataFrame:
+def stored_in_buckets(rows: DataFrame, purpose: str, bucket_by: str) -> DataFrame:
     """``stored``, laid out so that grouping by ``bucket_by`` needs no shuffle.
 
     Meant for rows of which each task holds only a few values of ``bucket_by``. The catalog entry that
@@ -28,10 +28,9 @@ def stored_in_buckets(rows: DataFrame, purpose: str, bucket_by: str, partition_b
     path = scratch_path(spark, purpose)
     name = path.rpartition("/")[2].replace("-", "_")
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.write.partitionBy(partition_by).bucketBy(buckets, bucket_by)
-    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
+    rows.write.bucketBy(buckets, bucket_by).saveAsTable(name, format="parquet", path=path, compression="zstd")
     try:
-        return spark.table(name).select(rows.columns)
+        return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
