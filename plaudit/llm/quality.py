@@ -98,6 +98,8 @@ class QualityTrainer:
             .sortWithinPartitions(*order, "features")
         )
         fitted = examples.mapInArrow(self._fit_sample, "ratios binary, weights binary, bias double").first()
+        if fitted is None:
+            return self.solve([], [])
         return QualityModel(*(np.frombuffer(values, np.float32) for values in fitted[:2]), fitted.bias)
 
     def solve(self, rows: list[np.ndarray], signs: list[float]) -> QualityModel:
