@@ -75,4 +75,5 @@ def _reduced(links: DataFrame) -> DataFrame:
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_stars((batch["child"].to_numpy(), batch["parent"].to_numpy()) for batch in batches)
 
-    return links.mapInArrow(reduce, LINK_SCHEMA)
+    # Sorted, a child's links are reduced together, and a task that is run again gives the same stars.
+    return links.sortWithinPartitions("child", "parent").mapInArrow(reduce, LINK_SCHEMA)

@@ -63,7 +63,7 @@ class SimHash:
         bucket = [F.col("mask"), _masked_bits()]
         return (
             entries.repartition(*bucket)
-            .sortWithinPartitions(*bucket)
+            .sortWithinPartitions(*bucket, "node")
             .mapInArrow(lambda batches: as_stars(_close_pairs(batches, self.max_distance)), LINK_SCHEMA)
         )
 
