@@ -78,7 +78,8 @@ class QualityTrainer:
         """Learn from the texts of ``docs`` that ``labels`` marks as 1, good, or 0, bad.
 
         Null ids and other labels are ignored, the majority decides among an id's labels, and a tie counts for
-        neither class. Repeated rows count once. If only one class is left, every text gets it; if none, 0.5.
+        neither class. Of the rows that share an id, one is used. If only one class is left, every text gets it;
+        if none, every text scores 0.5.
         """
         row_id = column(id_column).alias("id")
         votes = labels.where(column(label).isin(0, 1)).select(row_id, (2 * column(label) - 1).alias("vote")).dropna()
@@ -93,9 +94,10 @@ class QualityTrainer:
         examples = (
             docs.select(row_id, column(text).cast("binary").alias("text"))
             .join(F.broadcast(sample), "id")
-            .select("id", "sign", features("text").alias("features"))
+            .groupBy("id", "sign")
+            .agg(F.max(features("text")).alias("features"))
             .repartition(1)
-            .sortWithinPartitions(*order, "features")
+            .sortWithinPartitions(*order)
         )
         fitted = examples.mapInArrow(self._fit_sample, "ratios binary, weights binary, bias double").first()
         if fitted is None:
@@ -131,13 +133,12 @@ class QualityTrainer:
         return QualityModel(ratios, weights, bias)
 
     def _fit_sample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, signs, room, previous = [], [], self.max_indicators, None
+        rows, signs, room = [], [], self.max_indicators
         for example in (scalar.as_py() for batch in batches for scalar in batch.to_struct_array()):
-            if example != previous and room > 0 and len(rows) < self.max_rows:
+            if room > 0:
                 rows.append(np.frombuffer(example["features"], np.int32))
                 signs.append(example["sign"])
                 room -= len(rows[-1])
-            previous = example
         model = self.solve(rows, signs)
         fitted = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes(), "bias": model.bias}
         yield pa.RecordBatch.from_pylist([fitted])
