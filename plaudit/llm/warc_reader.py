@@ -64,8 +64,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 16 * 1024 * 102
     candidates = stored(ranges.mapInArrow(_find_candidates, from_arrow_schema(CANDIDATES)), "record-candidates")
 
     entries = _reachable_entries(files, candidates, counted.most or 1)
-    entered = candidates.join(entries.withColumn("start", F.expr(f"offset - offset % {range_bytes}")), ["file", "start"])
-    return entered.where("offset < size").repartition(tasks).mapInArrow(_read_records, from_arrow_schema(RECORD))
+    entries = entries.withColumn("start", F.expr(f"offset - offset % {range_bytes}"))
+    entered = candidates.join(entries, ["file", "start"]).where("offset < size")
+    return entered.repartition(tasks).mapInArrow(_read_records, from_arrow_schema(RECORD))
 
 
 def _reachable_entries(files: DataFrame, candidates: DataFrame, most_ranges: int) -> DataFrame:

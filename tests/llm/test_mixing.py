@@ -16,7 +16,8 @@ def corpus():
     draw = random.Random(0)
     sources = draw.choices(["B", "a", "é", None], weights=[1, 6, 6, 6], k=400)
     rows = [(number, "word\t" * draw.randint(1, 40), source) for number, source in enumerate(sources)]
-    return [*rows, (400, None, "a"), (401, " ", "ü"), (402, "long " * 3000, "é"), (None, "x y", "B"), *[(403, "z", "B")] * 3]
+    odd = [(400, None, "a"), (401, " ", "ü"), (402, "long " * 3000, "é"), (None, "x y", "B")]
+    return rows + odd + [(403, "z", "B")] * 3
 
 
 def test_excess_is_reshared_until_no_share_is_above_its_cap():

@@ -26,7 +26,8 @@ PLAIN_RULES = {
 
 def test_the_linear_patterns_find_what_the_plain_ones_do(spark):
     draw = random.Random(0)
-    pieces = [*"a@.._-+ (0)17é😀\n", "a@b.c", "10.0.", "255.256", "0009.1.2.3", "4111 1111 1111 1111", "+49 30 123", "4567"]
+    pieces = [*"a@.._-+ (0)17é😀\n", "a@b.c", "10.0.", "255.256", "0009.1.2.3"]
+    pieces += ["4111 1111 1111 1111", "+49 30 123", "4567"]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(400)]
     seen = set()
     for row in find_pii(table_of(spark, list(enumerate(texts)))).collect():

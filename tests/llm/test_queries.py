@@ -75,9 +75,10 @@ def test_simhash_report(spark, sample_dir):
 def test_license_report_keeps_the_family_names_that_longer_matches_cover(spark, tmp_path):
     texts = [None, "See: GNU Lesser General Public License; MIT-License, Apache License 2.0 and mit license."]
     pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
+    labels = "apache,apache-2.0,gpl,lgpl,mit"
     assert_rows(
         queries.license_scan(spark, str(tmp_path)),
-        [(0, 0, 0, None, None, "", "", 0.0), (1, 15, 4, 3, 13, "apache,gpl,mit", "apache,apache-2.0,gpl,lgpl,mit", 0.4)],
+        [(0, 0, 0, None, None, "", "", 0.0), (1, 15, 4, 3, 13, "apache,gpl,mit", labels, 0.4)],
     )
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -85,7 +86,7 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, nothing_fits_a
 
 def test_one_whole_row_of_each_group_stays(spark):
     kept = SimHash().deduplicate(table_of(spark, ROWS)).collect()
-    assert sorted((row.doc_id for row in kept), key=str) == sorted([1, 4, 6, 7, 8, 8, 10, *range(30, 40), None], key=str)
+    assert Counter(row.doc_id for row in kept) == Counter([1, 4, 6, 7, 8, 8, 10, *range(30, 40), None])
     assert all((row.doc_id, row.text) in ROWS for row in kept)
     assert_extra_columns_survive(kept)
 

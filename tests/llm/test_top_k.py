@@ -40,7 +40,8 @@ def test_reading_stops_once_outsiders_cannot_qualify():
 def test_blocks_with_odd_rows_equal_brute_force(spark):
     random = np.random.default_rng(0)
     rows = list(enumerate((random.integers(-3, 4, (150, 3)) / 7).tolist(), start=20))
-    odd = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan] * 3, [-math.inf] * 3, [1.0], [900_001.3] * 2, [800_001.7] * 2]
+    odd = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan] * 3, [-math.inf] * 3, [1.0]]
+    odd += [[900_001.3] * 2, [800_001.7] * 2]
     rows += [*enumerate(odd), rows[0], rows[0], (None, [9.0] * 3)]
     vectors = table_of(spark, rows, VECTORS)
     found = search_top_k(vectors.where("vec_id < 70"), vectors, k=5, block_rows=40)
