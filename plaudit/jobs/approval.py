@@ -6,7 +6,7 @@ from plaudit.functions.approval import MEASURES
 from plaudit.jobs.sync import Action, sync_table
 from plaudit.operators.approval import approval_lookup
 from plaudit.schema import CORE_COLUMNS, FULL, KEY
-from plaudit.sources.dumps import DUMP_ORDER, read_dump
+from plaudit.sources.dumps import DUMP_ORDER, RECORD_ID, read_dump
 from plaudit.sources.tables import Table
 from plaudit.workspace import cached
 
@@ -31,7 +31,7 @@ def load_with_approval(reviews: DataFrame, table: Table, load: int | None = None
     """Preview the per-app summary of a dump's reviews, add it to each of them, and sync the table."""
     approval = approval_lookup(reviews)
     approval.table.show(PREVIEW_ROWS)
-    return sync_table(table, approval.join(reviews), load, DUMP_ORDER, REVISED_COLUMNS)
+    return sync_table(table, approval.join(reviews), load, DUMP_ORDER, REVISED_COLUMNS, delivery_id=RECORD_ID)
 
 
 def open_review_table(spark: SparkSession, path: str) -> Table:

@@ -1,6 +1,8 @@
 """Work through all dumps that a table has not seen yet, and keep a ledger of the loads."""
 
+import logging
 import re
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +16,34 @@ from plaudit.sources.files import Folder
 from plaudit.sources.tables import Table
 from plaudit.workspace import cached, measure
 
+log = logging.getLogger(__name__)
+
 _DUMP_FOLDER = re.compile(r"dump_no=(\d+)")
+COMPLETE = "_SUCCESS"
+
+
+def complete_dumps(spark: SparkSession, inbox: str) -> dict[int, str]:
+    """The folders ``dump_no=<n>`` of ``inbox`` by ascending number, up to the first that is still uploading.
+
+    A dump is complete once its folder holds a file ``_SUCCESS``.
+    """
+    folder = Folder(spark, inbox)
+    found = sorted((int(match[1]), match[0]) for match in filter(None, map(_DUMP_FOLDER.fullmatch, folder.names())))
+    marked = set(folder.names_holding(COMPLETE))
+    complete = list(takewhile(lambda dump: dump[1] in marked, found))
+    if len(complete) < len(found):
+        log.warning("%s/%s has no %s file yet; it and later dumps wait", inbox, found[len(complete)][1], COMPLETE)
+    return {dump_no: f"{inbox}/{name}" for dump_no, name in complete}
 
 
 def load_pending_dumps(spark: SparkSession, inbox: str, table: Table, ledger: Table) -> list[int]:
-    """Run the approval job on each complete folder ``dump_no=<n>`` of ``inbox`` that the ledger lacks.
+    """Run the approval job on each of the ``complete_dumps`` of ``inbox`` that the ledger lacks.
 
     Returns the dumps that it handled, in ascending order. The job may be stopped at any point and
     started again: a dump that reached the table but not the ledger is not merged a second time, and
     its entry is worked out from the table as it stood before that dump.
     """
-    matches = filter(None, map(_DUMP_FOLDER.fullmatch, Folder(spark, inbox).names()))
-    folders = {int(match[1]): f"{inbox}/{match[0]}" for match in matches}
+    folders = complete_dumps(spark, inbox)
     pending = sorted(folders.keys() - set(ledger.loads()))
     for dump_no in pending:
         with cached(read_dump(spark, folders[dump_no], FULL)) as reviews:

@@ -21,7 +21,7 @@ def run_sentiment_job(
     """Load one dump with approval and ``predicted_sentiment``, and export its labelled rows as CSV.
 
     The table is created or merged as in the approval job. A merge leaves the language and the label
-    of a stored review as they were first stored.
+    of a stored review as they were first stored. See ``plaudit.sources.exports`` for where the CSV goes.
     """
     model = SentimentModel.load(spark, model_dir)
     table = open_review_table(spark, table_path)
@@ -33,7 +33,7 @@ def run_sentiment_job(
     export_csv(labelled.select(*TABLE_COLUMNS), export_path)
     # The table comes last, so that a run which stops anywhere can be repeated as if new.
     source = labelled.select(*TABLE_COLUMNS, *DUMP_ORDER)
-    return sync_table(table, source, order=DUMP_ORDER, update_columns=REVISED_COLUMNS)
+    return sync_table(table, source, order=DUMP_ORDER, update_columns=REVISED_COLUMNS, delivery_id=RECORD_ID)
 
 
 def label_dump(spark: SparkSession, dump_path: str, model_dir: str, quoted: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.history import ARRIVAL_ORDER
+from plaudit.operators.history import ARRIVAL_ORDER, DELIVERY_ID
 from plaudit.operators.merge import Merge, winners
 from plaudit.sources.tables import Table
 
@@ -29,22 +29,23 @@ def sync_table(
     order: Sequence[str] = (),
     update_columns: Sequence[str] | None = None,
     insert_columns: Sequence[str] | None = None,
+    delivery_id: Sequence[str] = (),
 ) -> Action:
     """Store ``source`` whole if the table does not exist yet, else merge it in on the table's key.
 
-    See ``Merge`` for the last three arguments; the ``order`` columns are not stored. A ``load`` that
+    See ``Merge`` for the last four arguments; the ``order`` columns are not stored. A ``load`` that
     the table already has is skipped, and without a number the source counts as a new load.
     """
     if not table.key:
         raise ValueError(f"{table.path} has no key to merge on")
     loads = table.loads()
-    load = table.next_load() if load is None else load
+    load = table.unnumbered_load() if load is None else load
     if load in loads:
         action = Action.SKIP
     elif loads:
-        merge = Merge(table.key, order, update_columns, insert_columns)
+        merge = Merge(table.key, order, update_columns, insert_columns, delivery_id)
         incoming = merge.incoming(source)
-        table.put(merge.changes(table.matching(incoming), incoming), load)
+        table.put(merge.changes(table.matching(incoming), table.stored_keys(), incoming), load)
         action = Action.MERGE
     else:
         table.create(source.drop(*order), load)
@@ -65,7 +66,7 @@ def overwrite_from_batches(table: Table, deliveries: DataFrame) -> None:
     Nothing of a replaced row survives, so the stored rows need not even be read.
     """
     for number, batch in batches(deliveries):
-        table.put(winners(batch, table.key, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER), number)
+        table.put(winners(batch, table.key, ARRIVAL_ORDER, DELIVERY_ID).drop(*ARRIVAL_ORDER), number)
 
 
 def merge_batches(
@@ -73,4 +74,4 @@ def merge_batches(
 ) -> None:
     """Upsert each batch on the table's key, assigning only the listed columns."""
     for number, batch in batches(deliveries):
-        sync_table(table, batch, number, ARRIVAL_ORDER, update_columns, insert_columns)
+        sync_table(table, batch, number, ARRIVAL_ORDER, update_columns, insert_columns, DELIVERY_ID)

@@ -51,7 +51,7 @@ def relabel_changed(labels: Table, deliveries: DataFrame, model: SentimentModel)
         .withColumn("reason", F.expr("IF(old_digest IS NULL, 'new', 'edited')"))
     )
     relabelled = checkpoint(model.predict(checkpoint(changed)).drop("review"))
-    labels.put(relabelled.select(KEY, "text_digest", "predicted_sentiment"), labels.next_load())
+    labels.put(relabelled.select(KEY, "text_digest", "predicted_sentiment"), labels.unnumbered_load())
     return relabelled.selectExpr(KEY, "reason", "old_sentiment", "predicted_sentiment AS new_sentiment")
 
 

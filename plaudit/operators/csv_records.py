@@ -16,9 +16,8 @@ from plaudit.functions.fields import FIELDS
 
 LINES_PER_CHUNK = 1024
 
-# A quote that is still open after this much text is taken for a stray one, and the lines that
-# follow it are read as records of their own instead of as one endless field.
-MAX_OPEN_QUOTE_BYTES = 64 * 1024 * 1024
+# Spark holds a row in 2 GiB, and a record's row has its text twice: whole and as fields.
+LARGEST_RECORD_BYTES = 2**30
 
 # A quote only opens a field at its start, so reading finds its way back after a stray one.
 _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
@@ -36,7 +35,8 @@ def csv_records(
 
     The ``order`` columns sort a file's lines, the last of them being a whole number. Followed by
     ``record_no``, they also sort and identify the records. Every line ends up in exactly one record;
-    headers and blank lines are records like any other.
+    headers and blank lines are records like any other. After a quote that is never closed, each line is
+    a record of its own. A record too large for Spark to hold is an error that names its place.
     """
     *outer, counter = order
     chunk = F.struct(*outer, F.expr(f"{counter} DIV {lines_per_chunk}")).alias("chunk")
@@ -86,12 +86,15 @@ def _continuations(chunks: DataFrame) -> DataFrame:
     forced = F.expr("CASE WHEN opens = stays_open THEN flips + int(opens) END")
     starts_open = (F.coalesce(F.last(forced, True).over(earlier), F.lit(0)) + F.col("flips")) % 2 == 1
     begins_record = F.expr("CASE WHEN ends_record OR NOT starts_open THEN struct(chunk, offset) END")
-    near = F.col("offset") - F.col("origin.offset") <= MAX_OPEN_QUOTE_BYTES
+    last_end = F.max(F.when(F.col("ends_record"), F.col("chunk"))).over(Window.partitionBy("file_name"))
+    message = F.format_string("%s has a record too large to hold, from near byte %d", "file_name", "origin.offset")
+    too_large = F.col("offset") - F.col("origin.offset") > LARGEST_RECORD_BYTES
+    origin = F.when(too_large, F.raise_error(message)).otherwise(F.col("origin.chunk"))
     return (
         outcomes.withColumns({"flips": flips, "offset": F.coalesce(F.sum("bytes").over(earlier), F.lit(0))})
         .withColumn("starts_open", starts_open)
         .withColumn("origin", F.last(begins_record, True).over(earlier))
-        .select(*_CHUNK, F.when(F.col("starts_open") & near, F.col("origin.chunk")).alias("continues"))
+        .select(*_CHUNK, F.when(F.col("starts_open") & (F.col("chunk") <= last_end), origin).alias("continues"))
     )
 
 

@@ -12,7 +12,8 @@ from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group
 from plaudit.schema import KEY, REVIEW_COLUMNS
 
-ARRIVAL_ORDER = ("batch_no", "update_id")
+DELIVERY_ID = ("update_id",)
+ARRIVAL_ORDER = ("batch_no", *DELIVERY_ID)
 
 
 def batch_winners(deliveries: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ class Lookup:
         lengths = {
             name: F.expr(f"coalesce(sum(octet_length(string(`{name}`))), 0)") for name in _variable_width(table)
         }
-        self._text_bytes = measure(self.table, _rows=F.count("*"), **lengths).asDict()
+        # Told that a table has one partition anyway, Spark measures it without a shuffle stage.
+        whole = self.table.coalesce(1) if not recompute and self.table.rdd.getNumPartitions() == 1 else self.table
+        self._text_bytes = measure(whole, _rows=F.count("*"), **lengths).asDict()
         self.row_count = self._text_bytes.pop("_rows")
 
     def derive(self, table: DataFrame) -> "Lookup":

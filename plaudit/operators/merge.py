@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group
-from plaudit.workspace import checkpoint
 
 _NEW = "_new"
 
@@ -22,10 +21,12 @@ class AmbiguousMergeError(ValueError):
     """The source holds a key more than once and nothing says which row wins."""
 
 
-def winners(source: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``. Rows without a key all stay, once per value of ``order``."""
-    keyless = F.when(~present(*key), F.struct(*order))
-    return last_per_group(source, [*key, keyless], order)
+def winners(source: DataFrame, key: Sequence[str], order: Sequence[str], delivery_id: Sequence[str] = ()) -> DataFrame:
+    """Each key's last row by ``order``. Rows without a key all stay, once per ``delivery_id`` if there is one."""
+    has_key = present(*key)
+    if delivery_id:
+        return last_per_group(source, [*key, F.when(~has_key, F.struct(*delivery_id))], order)
+    return last_per_group(source.where(has_key), key, order).unionByName(source.where(~has_key))
 
 
 @dataclass(frozen=True)
@@ -37,24 +38,26 @@ class Merge:
     other columns are null. Both default to all columns of the target.
 
     If the source can repeat a key, ``order`` names the columns by which its last row wins.
-    Without them a repeated key is an error.
+    Without them a repeated key is an error. Rows without a key are all inserted, except that those
+    which agree in the columns ``delivery_id`` are repeats of one delivery.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ()
     update_columns: Sequence[str] | None = None
     insert_columns: Sequence[str] | None = None
+    delivery_id: Sequence[str] = ()
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The whole target after the merge."""
         incoming = self.incoming(source)
         matched = incoming.join(target, "inner").select(*target.columns, _NEW)
-        return self.changes(matched, incoming).unionByName(incoming.keys().join(target, "anti"))
+        return self.changes(matched, target, incoming).unionByName(incoming.keys().join(target, "anti"))
 
     def incoming(self, source: DataFrame) -> Lookup:
         """The source as one row per key, ready to be joined to the target."""
         if self.order:
-            source = winners(source, self.key, self.order)
+            source = winners(source, self.key, self.order, self.delivery_id)
         incoming = Lookup(source.select(*self.key, F.struct("*").alias(_NEW)), self.key)
         if not self.order:
             repeated = incoming.table.where(present(*self.key)).groupBy(*self.key).count().where("count > 1")
@@ -62,8 +65,8 @@ class Merge:
                 raise AmbiguousMergeError(f"the source repeats keys, such as {example.asDict()}")
         return incoming
 
-    def changes(self, matched: DataFrame, incoming: Lookup) -> DataFrame:
-        """The rows that the merge updates or inserts, given the target inner-joined with ``incoming``."""
+    def changes(self, matched: DataFrame, target_keys: DataFrame, incoming: Lookup) -> DataFrame:
+        """The rows that the merge updates or inserts. ``matched`` is the target inner-joined with ``incoming``."""
         types = dict(matched.drop(_NEW).dtypes)
         shared = types.keys() & set(matched.schema[_NEW].dataType.names)
 
@@ -73,8 +76,8 @@ class Merge:
                 raise ValueError(f"not columns of both source and target: {sorted(unknown)}")
             return [f"cast({value} AS {types[name]}) AS `{name}`" for name, value in (others | assigned).items()]
 
-        updated = checkpoint(matched.selectExpr(assign(self.update_columns, {name: f"`{name}`" for name in types})))
-        known = updated.select(*self.key).distinct()
+        updated = matched.selectExpr(assign(self.update_columns, {name: f"`{name}`" for name in types}))
+        known = incoming.keys().join(target_keys.select(*self.key), "semi").distinct()
         # Keyless rows go around the join, where they would all meet in one task.
         has_key = present(*self.key)
         unmatched = (

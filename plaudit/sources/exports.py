@@ -1,15 +1,20 @@
-"""CSV exports that read back without loss.
+"""Exports: plain CSV or Parquet files, directly in a folder, that any tool reads back without loss.
 
-A new export replaces the one before it in a single step, when it is complete. Until then, and if
-it fails, consumers keep seeing the earlier one.
+An export replaces the one that this run made at the same path, once its own files are complete. Files
+that this run did not write are never removed or mixed with: if the path holds any, the export goes to
+the first free one of ``<path>.1``, ``<path>.2`` and so on, with a warning. A path takes one writer at a time.
 """
 
+import logging
 import uuid
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from plaudit.sources.versions import UnreadableTableError, VersionedFolder
+from plaudit.sources.files import Folder
+
+log = logging.getLogger(__name__)
 
 # RFC 4180 quoting. With a fixed line separator, CR and CRLF inside a field are left alone.
 DIALECT = {
@@ -24,31 +29,43 @@ DIALECT = {
 # A file with multi-line records is read by a single task, so no file may grow large.
 MAX_RECORDS_PER_FILE = 500_000
 
+# The data files that this run's latest export left in each folder.
+_exported: dict[str, set[str]] = {}
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Export ``rows`` in place of any earlier export, and return the folder of the new files.
 
-    Null is written as an empty field and empty text as ``""``.
-    """
-    exports = VersionedFolder(rows.sparkSession, path)
-    with exports.publishing(exports.next_load()) as version:
-        folder = exports.path_of(version)
-        rows.write.options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
-    return folder
+def export_csv(rows: DataFrame, path: str) -> str:
+    """Export ``rows`` with headers, and return the folder. Null is an empty field and empty text is ``""``."""
+    writer = rows.write.format("csv").options(**DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    return _export(rows.sparkSession, writer, path)
 
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder that holds the files of the latest complete export."""
-    exports = VersionedFolder(spark, path)
-    published = exports.published()
-    if not published:
-        raise UnreadableTableError(f"{path} holds no complete export")
-    return exports.path_of(published[-1])
+def export_parquet(rows: DataFrame, path: str) -> str:
+    """Export ``rows`` as Parquet, and return the folder."""
+    return _export(rows.sparkSession, rows.write.format("parquet"), path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the current export with the given types; a damaged record is an error."""
+    """Read a CSV export with the given types; a damaged record is an error."""
     # Spark reads text equal to nullValue as null, by default "". A value that no field can hold
     # leaves only the unquoted empty fields null.
     options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(current_export(spark, path))
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def _export(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
+    path = path.rstrip("/")
+    places = (Folder(spark, place) for place in chain([path], (f"{path}.{number}" for number in count(1))))
+    folder = next(place for place in places if _contents(place) <= _exported.get(place.uri(), set()))
+    if folder.path != path:
+        log.warning("%s holds files that this run did not write and was left as it is", path)
+    earlier = _contents(folder)
+    writer.mode("append").save(folder.path)
+    _exported[folder.uri()] = {name for name in _contents(folder) - earlier if name.startswith("part-")}
+    for name in earlier:
+        folder.remove_file(name)
+    log.info("exported to %s", folder.path)
+    return folder.path
+
+
+def _contents(folder: Folder) -> set[str]:
+    return set(folder.names()) - {"_SUCCESS"}

@@ -19,18 +19,34 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._root)
 
+    def uri(self) -> str:
+        """The folder's full address, however its path was spelt."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The folder's entries, sorted; none if the folder does not exist."""
-        return sorted(path.getName() for path in self._glob("*"))
+        return sorted(parts[-1] for parts in self._glob("*"))
 
     def names_holding(self, marker: str) -> list[str]:
         """The subfolders that hold a file called ``marker``, sorted."""
-        return sorted(path.getParent().getName() for path in self._glob(f"*/{marker}"))
+        return sorted(parts[-2] for parts in self._glob(f"*/{marker}"))
+
+    def holds(self, relative_path: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self._root, relative_path))
 
     def touch(self, relative_path: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._file_system.create(self._hadoop_path(self._root, relative_path), False).close()
 
-    def _glob(self, pattern: str) -> list:
+    def remove_file(self, name: str) -> None:
+        """Delete one file. Callers pass only files that they wrote themselves in this run."""
+        self._file_system.delete(self._hadoop_path(self._root, name), False)
+
+    def _glob(self, pattern: str) -> list[list[str]]:
+        """The matching paths, split at their slashes. They cross from the JVM in one call, not one each."""
         matches = self._file_system.globStatus(self._hadoop_path(self._root, pattern))
-        return [status.getPath() for status in matches or ()]
+        if not matches:
+            return []
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.split("/") for path in joined.split("\0")]

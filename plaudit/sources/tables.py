@@ -20,8 +20,9 @@ class Table:
     """A full copy of some rows plus the changes written since.
 
     A load writes only its own rows. In a table with a ``key`` they replace all earlier rows with
-    the same non-null key; otherwise they are added. Once ``max_changes`` loads have piled up on a
-    keyed table, it is compacted into a new full copy, which keeps reads cheap.
+    the same non-null key; otherwise they are added. Whenever ``max_changes`` change sets of like size
+    have piled up, they are folded into one, unless that is None. So reads open few folders, a changed
+    row is rewritten a logarithmic number of times, and only ``compact`` rewrites the full copy.
 
     Every write names its load, and a load that the table already has is skipped, so any job can
     simply be run again after a failure. ``audit`` sees each load's rows as written, before readers
@@ -34,7 +35,7 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         *,
-        max_changes: int = 16,
+        max_changes: int | None = 16,
         audit: Audit | None = None,
     ):
         self.spark = spark
@@ -49,8 +50,9 @@ class Table:
         """The loads that have taken effect, in that order."""
         return list(dict.fromkeys(version.load for version in self._folder.published()))
 
-    def next_load(self) -> int:
-        return self._folder.next_load()
+    def unnumbered_load(self) -> int:
+        """An identity for a load that has no number. It is negative, so it takes none that a dump may bring."""
+        return min([0, *self.loads()]) - 1
 
     def exists(self) -> bool:
         """Whether a first load has finished. A path with foreign content raises instead."""
@@ -58,11 +60,11 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood just before the load ``before``."""
-        live = self._live(before)
-        stored = self._scan(live)
-        if self.key and len(live) > 1:
-            stored = Lookup(self._newest_changes(stored, live), self.key).join(stored).where(_IS_CURRENT)
-        return stored.select(self._schema(live[0]).names)
+        return self._outcome(self._live(before))
+
+    def stored_keys(self) -> DataFrame:
+        """The table's keys, some of them repeatedly. As no key is ever deleted, versions need no comparing."""
+        return self._scan(self._live()).select(self.key)
 
     def matching(self, lookup: Lookup, before: int | None = None) -> DataFrame:
         """Like ``read``, inner-joined with a lookup that has one row per key of this table.
@@ -100,8 +102,8 @@ class Table:
             return
         live = self._live()
         self._write(_conform(rows, self._schema(live[0])), load, Kind.REPLACING if self.key else Kind.ADDING)
-        if self.key and len(live) >= self._max_changes:
-            self.compact()
+        if self._max_changes and len(live) >= self._max_changes:
+            self._fold_changes()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as upkeep, without using up a load number."""
@@ -121,11 +123,32 @@ class Table:
         full_copies = [place for place, version in enumerate(versions) if version.kind == Kind.FULL]
         if not full_copies:
             raise UnreadableTableError(f"{self.path} holds no published full copy")
-        live = versions[full_copies[-1] :]
+        live = []
+        for version in versions[full_copies[-1] :]:
+            while live and live[-1].number >= version.since:
+                live.pop()
+            live.append(version)
         if any((version.kind == Kind.REPLACING) != bool(self.key) for version in live[1:]):
             raise UnreadableTableError(f"{self.path} must be opened with the key that it was written with")
         return live
 
+    def _fold_changes(self) -> None:
+        """Write the latest change sets as one, for as long as enough of them are no larger than the last."""
+        while True:
+            changes = self._live()[1:]
+            last = changes[-1]
+            run = list(takewhile(lambda version: version.span <= last.span, reversed(changes)))[::-1]
+            if len(run) < max(2, self._max_changes):
+                return
+            self._write(self._outcome(run).hint("rebalance"), last.load, last.kind, run[0].since)
+
+    def _outcome(self, versions: list[Version]) -> DataFrame:
+        """The rows that consecutive versions leave."""
+        stored = self._scan(versions)
+        if self.key and len(versions) > 1:
+            stored = Lookup(self._newest_changes(stored, versions), self.key).join(stored).where(_IS_CURRENT)
+        return stored.select(self._schema(versions[0]).names)
+
     def _schema(self, version: Version) -> StructType:
         if version not in self._schemas:
             self._schemas[version] = self.spark.read.parquet(self._folder.path_of(version)).schema
@@ -141,8 +164,8 @@ class Table:
         """Each key that has changed since the full copy, with the last version that wrote it."""
         return stored.where(f"_number > {live[0].number}").groupBy(self.key).agg(F.expr("max(_number) AS _newest"))
 
-    def _write(self, rows: DataFrame, load: int, kind: Kind) -> None:
-        with self._folder.publishing(load, kind) as version:
+    def _write(self, rows: DataFrame, load: int, kind: Kind, since: int | None = None) -> None:
+        with self._folder.publishing(load, kind, since) as version:
             path = self._folder.path_of(version)
             rows.write.parquet(path)
             if self._audit:

@@ -18,7 +18,7 @@ from plaudit.sources.files import Folder
 MARKER = "_PUBLISHED"
 # Folders are named like partitions, so that one scan of several tells which row came from which.
 VERSION_COLUMN = "_version"
-_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)-load(-?\d+)-(full|replacing|adding)")
+_NAME = re.compile(rf"{VERSION_COLUMN}=(\d+)-load(-?\d+)-(full|replacing|adding)(?:-since(\d+))?")
 
 
 class UnreadableTableError(RuntimeError):
@@ -35,20 +35,29 @@ class Kind(StrEnum):
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: its place in the sequence, the load it belongs to, and its kind."""
+    """One write: its place in the sequence, the load it belongs to, and its kind.
+
+    It stands in for all writes from the number ``since`` on, which is its own unless it folds earlier ones.
+    """
 
     number: int
     load: int
     kind: Kind
+    since: int
+
+    @property
+    def span(self) -> int:
+        return self.number - self.since + 1
 
     @property
     def name(self) -> str:
-        return f"{VERSION_COLUMN}={self.number:06d}-load{self.load}-{self.kind}"
+        name = f"{VERSION_COLUMN}={self.number:06d}-load{self.load}-{self.kind}"
+        return f"{name}-since{self.since:06d}" if self.span > 1 else name
 
 
 def _versions(names: list[str]) -> list[Version]:
     matches = filter(None, map(_NAME.fullmatch, names))
-    return sorted(Version(int(m[1]), int(m[2]), Kind(m[3])) for m in matches)
+    return sorted(Version(int(m[1]), int(m[2]), Kind(m[3]), int(m[4] or m[1])) for m in matches)
 
 
 class VersionedFolder:
@@ -56,28 +65,31 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
-        # Spark passes over a folder with this name, so a plain read of the path fails instead of
-        # quietly returning replaced and unfinished rows.
+        # Spark passes over a folder with this name, so a plain read of the path finds no files
+        # rather than replaced and unfinished rows.
         self._folder = self._root.child("_versions")
         self.base_path = self._folder.path
+        self._marked: set[str] = set()
 
     def path_of(self, version: Version) -> str:
         return f"{self._folder.path}/{version.name}"
 
     def published(self) -> list[Version]:
         """The finished writes, oldest first. A path that holds anything but writes is an error."""
-        versions = _versions(self._folder.names_holding(MARKER))
-        if not versions and self._root.exists() and not _versions(self._folder.names()):
+        names = self._folder.names()
+        if not any(map(_NAME.fullmatch, names)) and self._root.exists():
             raise UnreadableTableError(f"{self._root.path} exists but holds no version folders")
-        return versions
-
-    def next_load(self) -> int:
-        return max((version.load for version in self.published()), default=-1) + 1
+        # A marker never goes away, so after the first look only new and unfinished folders are probed.
+        if self._marked:
+            self._marked |= {name for name in set(names) - self._marked if self._folder.holds(f"{name}/{MARKER}")}
+        elif names:
+            self._marked = set(self._folder.names_holding(MARKER))
+        return _versions([name for name in names if name in self._marked])
 
     @contextmanager
-    def publishing(self, load: int, kind: Kind = Kind.FULL) -> Iterator[Version]:
+    def publishing(self, load: int, kind: Kind, since: int | None = None) -> Iterator[Version]:
         """Give an unused version to write, and publish it if the block ends without an error."""
         number = max((version.number for version in _versions(self._folder.names())), default=0) + 1
-        version = Version(number, load, kind)
+        version = Version(number, load, kind, since or number)
         yield version
         self._folder.touch(f"{version.name}/{MARKER}")

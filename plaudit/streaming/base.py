@@ -1,22 +1,35 @@
 """What all streaming jobs share: a folder of state, and micro-batches applied as numbered loads."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+log = logging.getLogger(__name__)
 
-def stream_parquet(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The rows of Parquet files as they appear anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
+# A backlog is worked off in micro-batches of about this much input, so a failure repeats little.
+BATCH_BYTES = 64 * 1024**3
 
-def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
+
+def stream_parquet(spark: SparkSession, inbox: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The rows of Parquet files as they appear anywhere under ``inbox``, oldest file first."""
+    return _file_stream(spark, batch_bytes).schema(schema).parquet(inbox)
+
+
+def stream_lines(spark: SparkSession, inbox: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The ``file_name`` and ``line_text`` of raw dump files as they appear under ``inbox``."""
-    lines = spark.readStream.option("recursiveFileLookup", True).text(inbox)
+    lines = _file_stream(spark, batch_bytes).text(inbox)
     return lines.selectExpr("_metadata.file_name", "value AS line_text")
 
 
+def _file_stream(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together under one ``folder``.
 
@@ -32,6 +45,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``stream`` every ``interval``, or without one process what is there and stop."""
+        if interval and stream.sparkSession.conf.get(CLEANING_SETTING, "false").lower() != "true":
+            log.warning("%s is off, so every micro-batch leaves its checkpoints behind", CLEANING_SETTING)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -18,8 +18,9 @@ class DumpIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, profile: Profile = SLIM):
         super().__init__(folder)
         self._profile = profile
-        self._accepted = Table(spark, f"{folder}/reviews")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        # The stream never reads its tables, so folding them would only write every line again.
+        self._accepted = Table(spark, f"{folder}/reviews", max_changes=None)
+        self.quarantine = Table(spark, f"{folder}/quarantine", max_changes=None)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         origin = [name for name in batch.columns if name != "line_text"]

@@ -12,7 +12,7 @@ from plaudit.operators import csv_records as records_module
 from plaudit.operators.csv_records import csv_records
 from plaudit.schema import REVIEW_SCHEMA
 from plaudit.sources.dumps import DUMP_ORDER, read_csv, read_lines, read_records
-from plaudit.sources.exports import current_export, export_csv, read_export
+from plaudit.sources.exports import export_csv, read_export
 from tests.helpers import HEADER, assert_rows, frame_of, line, reviews_of, write_lines
 
 RECORDS = st.lists(st.lists(st.text('ab,"\n\\ é', max_size=8), min_size=2, max_size=4), min_size=1, max_size=25)
@@ -73,10 +73,15 @@ def test_stray_quotes_do_not_swallow_later_records(spark, lines_per_chunk):
     )
 
 
-def test_a_quote_left_open_for_too_long_is_given_up(spark, monkeypatch):
-    monkeypatch.setattr(records_module, "MAX_OPEN_QUOTE_BYTES", 30)
+def test_a_record_is_kept_whole_or_refused_but_never_cut(spark, monkeypatch):
     lines = ['0,"open', *(f"{n},plain" for n in range(1, 20)), '20,closed"']
-    assert_rows(records_of(spark, {"f": lines}, 2).select("raw_text"), [(text,) for text in lines])
+    assert_rows(records_of(spark, {"f": lines}, 2).select("raw_text"), [("\n".join(lines),)])
+
+    monkeypatch.setattr(records_module, "LARGEST_RECORD_BYTES", 30)
+    with pytest.raises(Exception, match="huge.csv has a record too large to hold, from near byte 0"):
+        records_of(spark, {"huge.csv": lines}, 2).collect()
+    never_closed = lines[:-1]
+    assert_rows(records_of(spark, {"f": never_closed}, 2).select("raw_text"), [(text,) for text in never_closed])
 
 
 def test_declared_types_are_applied_to_csv_records(spark, tmp_path):
@@ -101,8 +106,16 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 def test_an_export_replaces_the_earlier_one_only_when_it_succeeds(spark, tmp_path):
     path = str(tmp_path / "export")
     export_csv(spark.range(5), path)
-    second = export_csv(spark.range(2), path)
+    assert export_csv(spark.range(2), path) == path
     with pytest.raises(Exception, match="disk full"):
         export_csv(spark.range(1).where(F.raise_error("disk full").isNull()), path)
-    assert current_export(spark, path) == second
-    assert_rows(read_export(spark, path, "id bigint"), [(0,), (1,)])
+    assert_rows(spark.read.csv(path, "id bigint", header=True), [(0,), (1,)])
+
+
+def test_an_export_leaves_the_files_of_others_alone(spark, tmp_path, caplog):
+    theirs = Path(write_lines(tmp_path / "export" / "part-00000.csv", ["id", "7"]))
+    folder = export_csv(spark.range(2), str(theirs.parent))
+    assert folder == f"{theirs.parent}.1"
+    assert "did not write" in caplog.text
+    assert list(theirs.parent.iterdir()) == [theirs]
+    assert_rows(read_export(spark, folder, "id bigint"), [(0,), (1,)])

@@ -41,6 +41,8 @@ def inbox(tmp_path):
     write_lines(tmp_path / "inbox" / "dump_no=0" / "a.txt", FIRST_DUMP)
     for name, lines in SECOND_DUMP.items():
         write_lines(tmp_path / "inbox" / "dump_no=1" / name, lines)
+    for dump in (tmp_path / "inbox").iterdir():
+        (dump / "_SUCCESS").touch()
     return str(tmp_path / "inbox")
 
 
@@ -73,7 +75,7 @@ def test_a_damaged_table_is_an_error_and_not_a_first_load(spark, inbox, table):
         file.write_bytes(b"damaged on purpose")
     with pytest.raises(Exception, match="(?i)parquet"):
         run_approval_job(spark, f"{inbox}/dump_no=1", table.path)
-    assert table.loads() == [0]
+    assert table.loads() == [-1]
 
 
 def test_the_sentiment_job_keeps_stored_labels_and_exports_the_latest_dump(spark, inbox, table, model_dir, tmp_path):
@@ -113,6 +115,22 @@ def test_the_backlog_resumes_after_a_stop(spark, inbox, table, tmp_path, stop_be
     assert table.read().count() == 4
 
 
+def test_the_backlog_waits_for_an_upload_and_is_not_misled_by_other_loads(spark, inbox, table, tmp_path):
+    ledger = Table(spark, str(tmp_path / "ledger"))
+    uploading, later = Path(inbox, "dump_no=2"), Path(inbox, "dump_no=3")
+    write_lines(uploading / "a.txt", [line(row_index=5)])
+    write_lines(later / "a.txt", [line(row_index=7)])
+    (later / "_SUCCESS").touch()
+    assert load_pending_dumps(spark, inbox, table, ledger) == [0, 1]
+
+    run_approval_job(spark, write_lines(tmp_path / "by hand.txt", [line(row_index=9)]), table.path)
+    write_lines(uploading / "b.txt", [line(row_index=6)])
+    (uploading / "_SUCCESS").touch()
+    assert load_pending_dumps(spark, inbox, table, ledger) == [2, 3]
+    assert sorted(row.row_index for row in table.read().collect()) == [1, 2, 2, 4, 5, 6, 7, 9]
+    assert_rows(ledger.read().where("dump_no > 1").select("rows_inserted", "table_rows"), [(2, 7), (1, 8)])
+
+
 def test_quote_aware_reading_keeps_reviews_with_commas(spark, inbox, table):
     for dump_no in (0, 1):
         run_approval_job(spark, f"{inbox}/dump_no={dump_no}", table.path, quoted=True)

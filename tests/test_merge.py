@@ -57,6 +57,12 @@ def test_repeated_source_keys_need_an_order(rows):
     assert_rows(Merge(["k"], order=["review"]).apply(rows(TARGET), source), [(1, "en", "a"), (2, "de", "y")])
 
 
+def test_keyless_rows_are_repeats_only_by_their_delivery_id(rows):
+    source = [(None, "en", "x"), (None, "en", "y"), (None, "en", "y")]
+    assert_rows(Merge(["k"], order=["lang"]).apply(rows([]), rows(source)), source)
+    assert_rows(Merge(["k"], order=["lang"], delivery_id=["review"]).apply(rows([]), rows(source)), source[:2])
+
+
 def test_unknown_columns_are_refused(rows):
     with pytest.raises(ValueError, match="stars"):
         Merge(["k"], update_columns=["stars"]).apply(rows(TARGET), rows(SOURCE))
@@ -78,7 +84,7 @@ def test_a_source_too_large_to_broadcast_gives_the_same_result(rows):
 def test_sync_creates_then_merges_then_skips_a_known_load(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "table"), ["k"])
     assert sync_table(table, rows(TARGET)) == Action.CREATE
-    assert sync_table(table, rows(SOURCE)) == Action.MERGE
+    assert sync_table(table, rows(SOURCE), load=1) == Action.MERGE
     assert sync_table(table, rows(TARGET), load=1) == Action.SKIP
     assert_rows(table.read(), MERGED)
 

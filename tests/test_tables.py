@@ -61,15 +61,31 @@ def test_a_load_that_stops_leaves_no_trace_and_can_be_repeated(spark, path, rows
     assert_rows(table.read(), [*earlier, (2, "b")])
 
 
-def test_piled_up_changes_are_compacted_into_plain_parquet(spark, path, rows):
-    table = Table(spark, path, ["k"], max_changes=2)
-    for load in range(3):
-        table.put(rows((0, str(load)), (load + 1, "x")), load)
-    expected = [(0, "2"), (1, "x"), (2, "x"), (3, "x")]
-    (folder,) = table.live_paths()
+def test_many_small_loads_are_folded_without_rewriting_the_full_copy(spark, path, rows):
+    table = Table(spark, path, ["k"], max_changes=3)
+    table.create(rows((-1, "untouched"), (0, "first")))
+    for load in range(1, 11):
+        table.put(rows((load % 4 or None, str(load))), load)
+    expected = [(-1, "untouched"), (0, "first"), (1, "9"), (2, "10"), (3, "7"), (None, "4"), (None, "8")]
+
+    reopened = Table(spark, path, ["k"])
+    assert len(list(Path(path).glob("*/*-full"))) == 1
+    assert len(reopened.live_paths()) == 3
+    assert reopened.loads() == list(range(11))
+    assert_rows(reopened.read(), expected)
+    assert_rows(reopened.read(before=3), [(-1, "untouched"), (0, "first"), (1, "1"), (2, "2")])
+
+    table.compact()
+    (folder,) = reopened.live_paths()
     assert_rows(spark.read.parquet(folder), expected)
-    assert table.loads() == [0, 1, 2]
-    assert_rows(table.read(before=2), [(0, "1"), (1, "x"), (2, "x")])
+
+
+def test_appended_loads_are_folded_too(spark, path, rows):
+    table = Table(spark, path, max_changes=2)
+    for load in range(3):
+        table.put(rows((1, "a")), load)
+    assert len(table.live_paths()) == 2
+    assert_rows(table.read(), [(1, "a")] * 3)
 
 
 def test_a_load_with_other_columns_or_types_is_refused(spark, path, rows):
