@@ -30,7 +30,7 @@ def annotate(reviews: DataFrame, model: SentimentModel) -> DataFrame:
 def app_agreement(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     """Per app, the predicted labels beside its approval, and how often the two agree."""
     columns = [KEY, "app_id", "recommended"]
-    labelled = model.predict(reviews.where(present("app_id")).select(*columns, "review"), columns)
+    labelled = model.label(reviews.where(present("app_id")), columns)
     label = F.col("predicted_sentiment")
     praises = _praises()
     agrees = praises == F.col("recommended")
@@ -48,7 +48,7 @@ def confusion_by_language(reviews: DataFrame, model: SentimentModel) -> DataFram
     flagged = reviews.where(present("recommended")).withColumn("lang", language())
     columns = [KEY, "lang", "recommended"]
     counts = (
-        model.predict(flagged.select(*columns, "review"), columns)
+        model.label(flagged, columns)
         .fillna({"predicted_sentiment": "none"})
         .groupBy("lang", "recommended", "predicted_sentiment")
         .agg(F.count("*").alias("review_count"))
@@ -61,7 +61,7 @@ def compare_models(reviews: DataFrame, models: Mapping[str, SentimentModel]) ->
     """Per named model, on how many reviews with a verdict it takes a side, and how often the right one."""
     columns = [KEY, "recommended"]
     flagged = reviews.where(present("recommended")).select(*columns, "review")
-    labelled = [model.predict(flagged, columns).withColumn("model", F.lit(name)) for name, model in models.items()]
+    labelled = [model.label(flagged, columns).withColumn("model", F.lit(name)) for name, model in models.items()]
     agrees = _praises() == F.col("recommended")
     return (
         reduce(DataFrame.unionByName, labelled)

@@ -1,8 +1,6 @@
 """Which aspects of an app its reviews praise and blame."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.approval import percentage, wilson_lower_bound
@@ -12,48 +10,38 @@ from plaudit.operators.lookup import Lookup
 from plaudit.operators.sentiment import SentimentModel
 from plaudit.operators.tokens import word_counts
 from plaudit.schema import KEY
-from plaudit.workspace import checkpoint
-
-# The English words by which reviews of games name each aspect.
-ASPECTS = {
-    "story": ("story", "plot", "writing", "dialogue", "characters", "ending", "lore", "quests", "campaign"),
-    "price": ("price", "cost", "value", "money", "overpriced", "dlc", "microtransactions"),
-    "controls": ("controls", "controller", "camera", "handling", "keyboard", "aiming"),
-    "graphics": ("graphics", "visuals", "art", "animation", "animations", "textures"),
-    "sound": ("music", "soundtrack", "sound", "audio", "voices"),
-    "gameplay": ("gameplay", "combat", "mechanics", "puzzles", "crafting", "difficulty", "pacing", "balance"),
-    "world": ("world", "atmosphere", "level", "levels", "map", "maps"),
-    "performance": ("performance", "framerate", "fps", "lag", "bugs", "buggy", "crashes", "optimization"),
-    "multiplayer": ("multiplayer", "servers", "matchmaking", "community", "coop"),
-    "interface": ("interface", "ui", "menu", "menus", "tutorial", "editor"),
-}
 
 # "Great story but clumsy controls" holds two opinions, so text is cut finer than into sentences.
-CLAUSE_BREAK = r"(?i)[.!?\n,;]+|\b(?:and|but|though|although|while|whereas)\b"
+STATEMENT_BREAK = r"(?i)[.!?\n;]+|\b(?:but|though|although|while|whereas)\b"
+# The clauses of a statement may each have an opinion, or share one: "story and music are great".
+CLAUSE_BREAK = r"(?i),|\band\b"
 
 CONFIDENCE_Z = 1.96
 
 
-def aspect_sentiment(
-    reviews: DataFrame, model: SentimentModel, aspects: Mapping[str, Sequence[str]] = ASPECTS
-) -> DataFrame:
+def aspect_sentiment(reviews: DataFrame, model: SentimentModel, aspect_words: DataFrame) -> DataFrame:
     """Per app and aspect, how many reviews mention, praise and blame it.
 
-    A review's stance is the sign of the summed scores of its clauses that name the aspect, so a long
-    review counts no more than a short one. The ``verdict`` is ``praised`` or ``blamed`` when that
-    side has the majority with 95% confidence, and ``unclear`` otherwise.
+    ``aspect_words`` says which ``aspect`` each ``word`` names. A clause without an opinion takes that of
+    the next clause of its statement that has one, or else of the last before it. A review's stance is
+    the sign of the summed scores of its clauses that name the aspect, so a long review counts no more
+    than a short one. The ``verdict`` is ``praised`` or ``blamed`` when that side has the majority with
+    95% confidence, and ``unclear`` otherwise.
     """
-    clauses = reviews.where(present("app_id")).select(
-        KEY, "app_id", F.posexplode(F.split("review", CLAUSE_BREAK)).alias("clause_no", "sentence")
+    statement = [KEY, "app_id", "statement_no"]
+    clause = [*statement, "clause_no"]
+    clauses = (
+        reviews.where(present("app_id"))
+        .select(KEY, "app_id", F.posexplode(F.split("review", STATEMENT_BREAK)).alias("statement_no", "text"))
+        .select(*statement, F.posexplode(F.split("text", CLAUSE_BREAK)).alias("clause_no", "sentence"))
     )
-    key = [KEY, "app_id", "clause_no", "aspect"]
-    mentions = checkpoint(
-        _aspect_words(reviews, model, aspects)
-        .join(clauses.withColumn("word", F.explode(F.array_distinct(words("sentence")))), "inner")
-        .select(*key, "sentence")
-        .distinct()
-    )
-    stances = model.score(mentions, key).groupBy(KEY, "app_id", "aspect").agg(F.sum("score").alias("score"))
+    spoken = clauses.select(*clause, F.explode(words("sentence")).alias("word"))
+    mentions = _spellings(reviews, model, aspect_words).join(spoken, "inner").select(*clause, "aspect").distinct()
+
+    opinion, siblings = F.last(F.nullif("score", F.lit(0)), ignorenulls=True), Window.partitionBy(*statement)
+    shared = F.coalesce(*(opinion.over(siblings.orderBy(order)) for order in (F.desc("clause_no"), "clause_no")))
+    scores = model.score(clauses, clause).select(*clause, shared.alias("score"))
+    stances = mentions.join(scores, clause).groupBy(KEY, "app_id", "aspect").agg(F.sum("score").alias("score"))
 
     praise, blame = F.col("praise_count"), F.col("blame_count")
     verdict = (
@@ -72,10 +60,8 @@ def aspect_sentiment(
     )
 
 
-def _aspect_words(reviews: DataFrame, model: SentimentModel, aspects: Mapping[str, Sequence[str]]) -> Lookup:
-    """The words of the reviews that name an aspect, as written or once their spelling is corrected."""
-    aspect_of = {word: aspect for aspect, names in aspects.items() for word in names}
-    named = F.map_from_arrays(F.lit(list(aspect_of)), F.lit(list(aspect_of.values())))
-    aspect = F.coalesce(F.try_element_at(named, "word"), F.try_element_at(named, "corrected"))
-    corrected = model.speller.correct(word_counts(reviews).select("word"))
-    return Lookup(corrected.select("word", aspect.alias("aspect")).where(present("aspect")), "word")
+def _spellings(reviews: DataFrame, model: SentimentModel, aspect_words: DataFrame) -> Lookup:
+    """The words that name an aspect, and the misspellings of them that occur in the reviews."""
+    others = word_counts(reviews).select("word").join(aspect_words, "word", "anti")
+    misspelt = model.speller.correct(others).join(aspect_words.withColumnRenamed("word", "corrected"), "corrected")
+    return Lookup(aspect_words.unionByName(misspelt.select("word", "aspect")), "word")

@@ -1,22 +1,33 @@
 """Sentiment by a word-weight model, applied as joins.
 
-Each distinct word of the input is corrected and weighed once. The few that carry weight or negate
-form a lexicon, which is joined to the words where they stand, so that what gets shuffled is a row
-per sentence rather than a row per word.
+Words are corrected and weighed where they stand, against tables made from the model alone, so nothing
+that is broadcast grows with the texts. What gets shuffled is a short row per sentence: its key and the
+few words that can affect its score.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plaudit.functions.text import NEGATED_PREFIX, first_sentence, is_negation, sentiment_label
+from plaudit.functions.text import NEGATED_PREFIX, first_sentence, is_negation, sentiment_label, words
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.spelling import Speller
-from plaudit.operators.tokens import split_sentences, word_counts, word_pairs
+from plaudit.operators.tokens import split_sentences
 from plaudit.schema import KEY
 from plaudit.sources.inputs import read_input
 
+# Walks a sentence's sorted readings, in which the first one of each word is the right one.
+_SCORE = """aggregate(
+    _readings,
+    named_struct('word_no', -2, 'negates', false, 'score', 0L),
+    (last, next) -> IF(next.word_no = last.word_no, last, named_struct(
+        'word_no', next.word_no,
+        'negates', next.negates,
+        'score', last.score + nvl(IF(last.negates AND next.word_no = last.word_no + 1, next.negated, next.plain), 0)
+    ))
+).score"""
+
 
 class SentimentModel:
     """A spelling dictionary ``(word, freq)`` and whole-number ``(feature, weight)`` pairs.
@@ -27,7 +38,13 @@ class SentimentModel:
 
     def __init__(self, dictionary: DataFrame, weights: DataFrame):
         self.speller = Speller(dictionary)
-        self._weights = weights
+        is_negated = F.col("feature").startswith(NEGATED_PREFIX)
+        by_word = weights.groupBy(F.regexp_replace("feature", f"^{NEGATED_PREFIX}", "").alias("corrected")).agg(
+            F.sum(F.when(~is_negated, F.col("weight"))).alias("plain"),
+            F.sum(F.when(is_negated, F.col("weight"))).alias("negated"),
+        )
+        features = Lookup(weights.selectExpr("feature AS corrected"), "corrected", recompute=True)
+        self._weights = features.derive(by_word)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "SentimentModel":
@@ -38,61 +55,39 @@ class SentimentModel:
         )
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace the ``sentence`` of each row by its ``word_count`` and ``score``.
+        """The ``key`` of each row, which must identify it, with the ``word_count`` and ``score`` of its ``sentence``.
 
-        ``key`` must identify a row; other columns are carried along. A null sentence scores null.
+        A sentence without words scores null.
         """
-        carried = [name for name in rows.columns if name not in (*key, "sentence")]
-        pairs = word_pairs(rows, [*key, *carried])
-        closing = F.col("word").isNull()
-        totals = [
-            F.max("word_no").alias("word_count"),
-            F.sum("_weight").alias("score"),
-            F.count_if(closing).alias("_rows"),
-        ]
-        if carried:
-            # They ride on the closing row alone, or a long text would be copied for each of its words.
-            pairs = pairs.withColumn("_carried", F.when(closing, F.struct(*carried))).drop(*carried)
-            totals.append(F.first("_carried", ignorenulls=True).alias("_carried"))
-
-        weighted = self._weigh(pairs, vocabulary=word_counts(rows, "sentence").select("word"))
-        scored = weighted.where(closing | (F.col("_weight") != 0)).groupBy(*key).agg(*totals)
-        repeated = F.raise_error(f"the key ({', '.join(key)}) is the same in several rows")
-        score = F.when(F.col("_rows") > 1, repeated).when(F.col("word_count") > 0, F.coalesce("score", F.lit(0)))
-        return scored.select(*key, *(f"_carried.`{name}`" for name in carried), "word_count", score.alias("score"))
+        occurrences = rows.select(*key, F.explode(F.array(F.coalesce(words("sentence"), F.array()))).alias("_words"))
+        occurrences = occurrences.select(
+            *key, F.size("_words").alias("word_count"), F.posexplode_outer("_words").alias("word_no", "word")
+        )
+        weighed = self._weights.join(self.speller.readings(occurrences))
+        weighed = weighed.withColumn("negates", is_negation(F.col("corrected")))
+        # A weightless candidate matters too, as it may be the one that wins. The first word stands for its row.
+        relevant = weighed.where("nvl(word_no, 0) = 0 OR negates OR plain != 0 OR negated != 0 OR rarity < 0")
+        reading = F.struct("word_no", "rarity", "corrected", "plain", "negated", "negates")
+        scored = relevant.groupBy(*key).agg(
+            F.max("word_count").alias("word_count"), F.sort_array(F.collect_list(reading)).alias("_readings")
+        )
+        return scored.select(*key, "word_count", F.when(F.col("word_count") > 0, F.expr(_SCORE)).alias("score"))
 
     def score_sentences(self, reviews: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
         """One row per sentence: ``key``, ``sentence_no``, ``word_count``, ``score`` and ``sentiment``."""
         scored = self.score(split_sentences(reviews, key), [*key, "sentence_no"])
         return scored.withColumn("sentiment", sentiment_label(F.col("score")))
 
-    def predict(self, reviews: DataFrame, key: Sequence[str] = (KEY,), text: str = "review") -> DataFrame:
-        """Add ``predicted_sentiment``: the label of the text's first sentence, null without one.
-
-        ``key`` must identify a row.
-        """
-        scored = self.score(reviews.withColumn("sentence", first_sentence(text)), key)
-        return scored.select(*reviews.columns, sentiment_label(F.col("score")).alias("predicted_sentiment"))
-
-    def _weigh(self, pairs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-        """Add the ``_weight`` that each word has after the word before it."""
-        lexicon = self._lexicon(vocabulary)
-        negating = lexicon.table.where("negates").selectExpr("word AS previous_word", "negates AS _negated")
-        in_context = Lookup(negating, "previous_word", recompute=True).join(pairs)
-        return lexicon.join(in_context).withColumn("_weight", F.expr("IF(_negated, negated_weight, plain_weight)"))
+    def label(self, reviews: DataFrame, key: Sequence[str] = (KEY,), text: str = "review") -> DataFrame:
+        """Each row's ``key`` and ``predicted_sentiment``: the label of its first sentence, null without one."""
+        scored = self.score(reviews.select(*key, first_sentence(text).alias("sentence")), key)
+        return scored.select(*key, sentiment_label(F.col("score")).alias("predicted_sentiment"))
 
-    def _lexicon(self, vocabulary: DataFrame) -> Lookup:
-        """What each word of the vocabulary weighs once corrected, for the words that matter."""
-        is_negated = F.col("feature").startswith(NEGATED_PREFIX)
-        weights = self._weights.groupBy(
-            F.regexp_replace("feature", f"^{NEGATED_PREFIX}", "").alias("corrected")
-        ).agg(
-            F.sum(F.when(~is_negated, F.col("weight"))).alias("plain_weight"),
-            F.sum(F.when(is_negated, F.col("weight"))).alias("negated_weight"),
-        )
-        weighed = (
-            self.speller.correct(vocabulary)
-            .join(weights, "corrected", "left")
-            .select("word", "plain_weight", "negated_weight", is_negation(F.col("corrected")).alias("negates"))
-        )
-        return Lookup(weighed.where("negates OR plain_weight != 0 OR negated_weight != 0"), "word")
+    def predict(self, reviews: DataFrame, key: Sequence[str] = (KEY,), text: str = "review") -> DataFrame:
+        """Add ``predicted_sentiment`` to whole rows. A ``key`` that several rows share is an error."""
+        rows = reviews.withColumn("_key", F.struct(*key))
+        repeated = F.raise_error(f"the key ({', '.join(key)}) is the same in several rows")
+        is_repeat = F.row_number().over(Window.partitionBy("_key").orderBy("_key")) > 1
+        predicted = F.when(is_repeat, repeated).otherwise(F.col("predicted_sentiment"))
+        labelled = rows.join(self.label(rows, ["_key"], text).hint("merge"), "_key", "left")
+        return labelled.select(*reviews.columns, predicted.alias("predicted_sentiment"))

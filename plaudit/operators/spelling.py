@@ -20,6 +20,26 @@ class Speller:
         within_reach = F.length("word") <= CORRECTABLE_LENGTHS[1] + 1
         keyed = _with_keys(dictionary, within_reach).selectExpr("_spelling_key", "word AS _entry", "freq AS _freq")
         self._index = Lookup(keyed, "_spelling_key", recompute=True)
+        self._listed = self._index.derive(dictionary.selectExpr("word AS _spelling_key", "true AS _listed"))
+
+    def readings(self, occurrences: DataFrame) -> DataFrame:
+        """Each row once for every way, ``corrected``, to read its ``word``, without moving any row.
+
+        The right one comes first by ascending ``rarity`` and then by ``corrected``. A word that stays as
+        it is has a ``rarity`` of 0, and a candidate from the dictionary has a negative one.
+        """
+        marked = self._listed.join(occurrences.withColumn("_spelling_key", F.col("word")))
+        doubtful = F.col("_listed").isNull() & F.length("word").between(*CORRECTABLE_LENGTHS)
+        keys = _with_keys(marked.withColumn("_doubtful", doubtful), F.col("_doubtful"))
+        return (
+            self._index.join(keys.withColumn("_spelling_key", F.expr("IF(_doubtful, _spelling_key, NULL)")))
+            .where("_entry IS NOT NULL OR _deleted = 0")
+            .select(
+                *occurrences.columns,
+                F.coalesce("_entry", "word").alias("corrected"),
+                F.expr("coalesce(-_freq, 0) AS rarity"),
+            )
+        )
 
     def correct(self, vocabulary: DataFrame) -> DataFrame:
         """Add ``listed``, ``candidate_count`` and ``corrected`` to a table of distinct ``word`` values.

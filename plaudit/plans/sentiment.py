@@ -7,7 +7,7 @@ from plaudit.operators import agreement
 from plaudit.operators.aspects import aspect_sentiment
 from plaudit.operators.sentiment import SentimentModel
 from plaudit.schema import KEY
-from plaudit.sources.inputs import read_deliveries, read_review_texts
+from plaudit.sources.inputs import read_deliveries, read_input, read_review_texts
 from plaudit.sources.tables import Table
 from plaudit.workspace import scratch_path
 
@@ -53,4 +53,5 @@ def sentiment_relabel_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which aspects of each app, such as story, price or controls, are praised and blamed."""
-    return aspect_sentiment(read_review_texts(spark, data_dir), SentimentModel.load(spark, data_dir))
+    aspect_words = read_input(spark, data_dir, "aspect_words")
+    return aspect_sentiment(read_review_texts(spark, data_dir), SentimentModel.load(spark, data_dir), aspect_words)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plaudit.operators.partitioning import spread
 from plaudit.schema import DELIVERY_SCHEMA, KEY, REVIEW_SCHEMA
+from plaudit.sources.files import Folder
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 
@@ -15,12 +16,25 @@ SCHEMAS = {
     "refresh_lines": f"{LINE_SCHEMA}, dump_no int",
     "spelling_words": "word string, freq bigint",
     "sentiment_weights": "feature string, weight int",
+    "aspect_words": "word string, aspect string",
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def register_inputs(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the data folder has available to SQL under its name."""
+    for name in SCHEMAS:
+        if Folder(spark, input_path(data_dir, name)).exists():
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one of the tables in ``SCHEMAS`` with its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,7 @@ def write_awkward_tables(folder, seed=7):
         ],
         "spelling_words": [{"word": word, "freq": freq} for word, freq in DICTIONARY.items()],
         "sentiment_weights": [{"feature": feature, "weight": weight} for feature, weight in WEIGHTS.items()],
+        "aspect_words": [("story", "story"), ("controls", "controls"), ("music", "sound")],
     }
     for name, rows in tables.items():
         dice.shuffle(rows)

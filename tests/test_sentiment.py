@@ -2,7 +2,8 @@ import pytest
 
 from plaudit.operators.aspects import aspect_sentiment
 from plaudit.operators.tokens import split_sentences, split_tokens
-from tests.helpers import assert_rows, frame_of, reviews_of
+from plaudit.sources.inputs import read_input
+from tests.helpers import assert_rows, frame_of, plan_of, reviews_of
 
 
 def texts_of(spark, texts):
@@ -72,10 +73,35 @@ def test_a_repeated_key_is_an_error_instead_of_a_lost_row(spark, model):
         model.predict(reviews_of(spark, [{"row_index": 1}] * 2)).collect()
 
 
-def test_aspects_are_scored_by_their_own_clause(spark, model):
+def test_labelling_broadcasts_the_model_and_sorts_no_rows_to_aggregate_them(spark, model):
+    plan = plan_of(model.label(texts_of(spark, ["Graet fun"] * 20)))
+    assert plan.count("Exchange hashpartitioning(row_index") == 1
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def aspect_words(spark, model_dir):
+    return read_input(spark, model_dir, "aspect_words")
+
+
+def test_joined_clauses_share_an_opinion(spark, model, aspect_words):
+    stances = {
+        "The story and the music are great": (1, 1),
+        "Boring story and music": (-1, -1),
+        "Great story, the music and the rest are boring": (1, -1),
+        "The story. And the music is great": (0, 1),
+    }
+    reviews = reviews_of(spark, [{"app_id": app, "review": text} for app, text in enumerate(stances)])
+    assert_rows(
+        aspect_sentiment(reviews, model, aspect_words).selectExpr("app_id", "aspect", "praise_count - blame_count"),
+        [(app, *stance) for app, signs in enumerate(stances.values()) for stance in zip(("story", "sound"), signs)],
+    )
+
+
+def test_aspects_are_scored_by_their_own_clause(spark, model, aspect_words):
     texts = ["Great story but boring contorls. Fun story!"] * 8 + ["The music is not great", "music", "fun", None]
     assert_rows(
-        aspect_sentiment(texts_of(spark, texts), model),
+        aspect_sentiment(texts_of(spark, texts), model, aspect_words),
         [
             (10, "story", 8, 8, 0, 100.0, "praised"),
             (10, "controls", 8, 0, 8, 0.0, "blamed"),
