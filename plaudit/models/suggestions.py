@@ -1,84 +1,62 @@
-"""Apps that an author is likely to recommend, by item-to-item collaborative filtering.
+"""Apps that an author is likely to recommend, by popularity within their taste group.
 
-An app scores its popularity, plus a boost from each of the author's apps that has it among its
-nearest neighbours. Any other app scores popularity alone, so an author's best apps are always among
-those neighbours and the head of the popularity chart. No author is ever paired with every app.
+Apps are grouped by the authors they share. Each group has a chart of all apps, by how often its authors
+go on to review them and how well they are liked, and an author gets the head of their main group's chart.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import present
-from plaudit.operators.audience import APPS_PER_SHARD, similar_apps
+from plaudit.models.grouping import AppGroups
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import sum_before, top_per_group
 from plaudit.workspace import checkpoint, checkpoint_and_measure
 
-# Added to an app's audience before dividing by it, so that a tiny audience proves little.
-SHRINKAGE = 20
+# Each chart starts from this many reviews' worth of overall popularity, so a tiny group proves little.
+PRIOR_REVIEWS = 20
+# The group of authors whose apps have none; its chart is overall popularity.
+UNGROUPED = -1
 
 
-def suggest_apps(reviews: DataFrame, k: int = 5, neighbours: int = 20) -> DataFrame:
+def suggest_apps(reviews: DataFrame, k: int = 5, groups: int = 64) -> DataFrame:
     """For each author who has recommended something, the ``k`` best apps they have not reviewed."""
-    history = checkpoint(
+    history, whole = checkpoint_and_measure(
         reviews.where(present("author_id", "app_id"))
         .groupBy("author_id", "app_id")
-        .agg(F.expr("count_if(recommended) > 0 AS liked"))
-    )
-    authors, population = checkpoint_and_measure(
-        history.groupBy("author_id").agg(F.count("*").alias("apps"), F.bool_or("liked").alias("active")),
+        .agg(F.expr("count_if(recommended) > 0 AS liked")),
         size=F.count("*"),
     )
-    chart = _popularity_chart(history)
-    evidence = (
-        _neighbour_boosts(history, chart, neighbours)
-        .unionByName(_chart_leaders(authors, chart, k), allowMissingColumns=True)
-        .unionByName(history.selectExpr("author_id", "app_id", "true AS seen"), allowMissingColumns=True)
-    )
-    candidates = (
-        _by_author_shard(evidence, authors)
-        .groupBy("author_id", "shard", "app_id")
-        .agg(F.expr("coalesce(sum(boost), 0) AS boost"), F.count("seen").alias("seen"))
-        .where("seen = 0")
+    tastes = AppGroups(history.selectExpr("app_id", "author_id AS via"), groups)
+    per_group = (
+        tastes.members.join(history)
+        .groupBy("author_id", F.coalesce("group", F.lit(UNGROUPED)).alias("group"))
+        .agg(F.count("*").alias("apps"), F.bool_or("liked").alias("liked"))
     )
-    score = F.col("fans") / max(population.size, 1) + F.expr("boost * fans / audience")
-    scored = chart.join(candidates).select("author_id", "shard", "app_id", score.alias("score"))
-
-    best_first = [F.desc("score"), "app_id"]
-    finalists = top_per_group(scored, ["author_id", "shard"], best_first, k, "place")
-    return (
-        top_per_group(finalists, ["author_id"], best_first, k, "suggestion_rank")
-        .join(authors.where("active").hint("merge"), "author_id", "semi")
-        .select("author_id", "suggestion_rank", "app_id", "score")
+    authors = per_group.groupBy("author_id").agg(
+        F.expr("max_by(group, struct(apps, group)) AS group"),
+        F.sum("apps").alias("apps"),
+        F.bool_or("liked").alias("liked"),
     )
-
-
-def _popularity_chart(history: DataFrame) -> Lookup:
-    """Each app's ``audience``, its ``fans`` among them, and its ``chart_place`` by fans, from 0."""
-    apps = checkpoint(history.groupBy("app_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("fans")))
-    placed = sum_before(apps.withColumn("one", F.lit(1)), [], [F.desc("fans"), "app_id"], "one", "chart_place")
-    return Lookup(placed.drop("one"), "app_id")
-
-
-def _chart_leaders(authors: DataFrame, chart: Lookup, k: int) -> DataFrame:
-    """For each author, enough of the chart's head to leave ``k`` apps even if all their own are in it."""
-    places = authors.select("author_id", F.explode(F.sequence(F.lit(0), F.col("apps") + k - 1)).alias("chart_place"))
-    by_place = Lookup(chart.table.select("chart_place", "app_id"), "chart_place", recompute=True)
-    return by_place.join(places, "inner").select("author_id", "app_id")
-
-
-def _by_author_shard(evidence: DataFrame, authors: DataFrame) -> DataFrame:
-    """Lay the evidence out once for both adding up and ranking: by author, a busy one in several shards."""
-    busy = Lookup(authors.where(F.col("apps") > APPS_PER_SHARD), "author_id", recompute=True)
-    shards = F.ceil(F.coalesce("apps", F.lit(1)) / APPS_PER_SHARD)
-    return busy.join(evidence).withColumn("shard", F.pmod(F.hash("app_id"), shards)).repartition("author_id", "shard")
-
-
-def _neighbour_boosts(history: DataFrame, chart: Lookup, neighbours: int) -> DataFrame:
-    """For each app of an author, its neighbours and the share of its audience that they reach."""
-    nearest = chart.join(similar_apps(history.select("author_id", "app_id"), neighbours))
-    reach = F.col("shared_authors") / (F.col("audience") + SHRINKAGE)
-    lists = nearest.groupBy("app_id").agg(
-        F.collect_list(F.struct(F.col("other_app_id").alias("app_id"), reach.alias("boost"))).alias("nearest")
+    # This much of the chart leaves k apps even if all the author's own are in it.
+    places = authors.where("liked").selectExpr("author_id", "group", f"explode(sequence(0, apps + {k} - 1)) AS place")
+    offered = _charts(history, whole.size, tastes).join(places, "inner")
+    unseen = offered.join(history, ["author_id", "app_id"], "anti")
+    ranked = top_per_group(unseen, ["author_id"], ["place"], k, "suggestion_rank")
+    return ranked.select("author_id", "suggestion_rank", "app_id", "score")
+
+
+def _charts(history: DataFrame, history_size: int, tastes: AppGroups) -> Lookup:
+    """Every app's ``score`` and ``place``, from 0, in the chart of each ``group``."""
+    sizes = tastes.sizes() | {UNGROUPED: 0}
+    groups = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    apps = history.groupBy("app_id").agg(F.count("*").alias("audience"), F.count_if("liked").alias("fans"))
+    prior = PRIOR_REVIEWS * F.col("audience") / max(history_size, 1)
+    reviewed = (F.expr("nvl(affinity, 0)") + prior) / (F.col("group_size") + PRIOR_REVIEWS)
+    scores = checkpoint(
+        apps.select("*", F.explode(groups).alias("group", "group_size"))
+        .join(tastes.affinities().selectExpr("app_id", "towards AS group", "affinity"), ["app_id", "group"], "left")
+        .select("group", "app_id", (reviewed * F.expr("(fans + 1) / (audience + 2)")).alias("score"))
     )
-    return Lookup(lists, "app_id").join(history, "inner").select("author_id", F.inline("nearest"))
+    placed = sum_before(scores.withColumn("one", F.lit(1)), ["group"], [F.desc("score"), "app_id"], "one", "place")
+    return Lookup(placed.drop("one"), ["group", "place"])

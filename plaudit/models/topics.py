@@ -1,105 +1,88 @@
-"""The themes that reviews discuss, found by latent Dirichlet allocation."""
+"""The themes that reviews discuss, in all languages at once and without word lists.
+
+Filler and opinions are used for every app alike, while a word that names a subject crowds into some apps.
+Apps are grouped by the subject words they share, each group is a theme, and a word belongs to the themes
+in whose apps it is used. Since all languages review the same apps, a theme spans them all.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plaudit.functions.approval import flag_counts, flagged_count, percentage_liked
-from plaudit.functions.review import present
+from plaudit.functions.approval import COUNTS, flag_counts, percentage_liked
+from plaudit.functions.review import language, present
 from plaudit.functions.text import words
-from plaudit.workspace import checkpoint_and_measure
-
-THEME_SCHEMA = (
-    "app_id bigint, topic_id int, topic_words array<string>, review_count bigint, share_of_app double,"
-    " recommended_count bigint, not_recommended_count bigint, percentage_liked double"
-)
+from plaudit.models.grouping import DECIMALS, AppGroups
+from plaudit.operators.lookup import Lookup
+from plaudit.operators.ordering import top_per_group
+from plaudit.schema import KEY
+from plaudit.workspace import checkpoint
 
-MIN_REVIEWS_PER_WORD = 2
-MAX_SHARE_PER_WORD = 0.2
-# A word whose approval lies this many standard errors, and at least this far, from the overall one
-# is an opinion. Left in, such words would form "praise" and "blame" topics instead of themes.
-OPINION_Z = 3.0
-OPINION_GAP = 0.08
+# A subject word's uses meet in one app this many times as often as chance would have them,
+# and that excess is this many standard errors.
+MIN_LIFT = 1.5
+MIN_Z = 4.0
+MIN_REVIEWS = 5
 
-# Online training draws a fresh batch in each iteration. The batches add up to the size of the corpus,
-# or to several times that for a corpus too small to fill them.
-ITERATIONS = 20
-MIN_BATCH_REVIEWS = 3000
+# Scripts without spaces are read as overlapping pairs of characters.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
-def app_themes(
-    reviews: DataFrame, topics: int = 12, vocabulary_size: int = 5000, words_shown: int = 8, seed: int = 1
-) -> DataFrame:
+def app_themes(reviews: DataFrame, max_topics: int = 64, words_shown: int = 8) -> DataFrame:
     """Per app and theme: the theme's leading words, the reviews mainly about it and their approval.
 
-    Every review with an app and at least one word of the model is assigned to its likeliest theme.
+    Every review with an app is counted once; those without a subject word have a null theme. All reviews
+    and words take part in finding the themes, whose number follows from the data.
     """
-    documents, corpus = checkpoint_and_measure(
-        reviews.where(present("app_id", "review")).select(
-            "app_id", "recommended", F.array_distinct(words("review")).alias("words")
-        ),
-        size=F.count("*"),
-        approval=F.avg(F.col("recommended").cast("double")),
-    )
-    vocabulary = _theme_words(documents, corpus.size, corpus.approval or 0.0, vocabulary_size)
-    if not vocabulary:
-        return reviews.sparkSession.range(0).to(StructType.fromDDL(THEME_SCHEMA))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = counter.transform(documents)
-    model = LDA(
-        k=topics,
-        maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(1 / ITERATIONS, MIN_BATCH_REVIEWS / corpus.size)),
-        learningOffset=2.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-    leading = _leading_words(model.topicsMatrix().toArray(), vocabulary, words_shown)
-
-    return (
-        model.transform(vectors)
-        .select("app_id", "recommended", F.explode(F.array(vector_to_array("topicDistribution"))).alias("shares"))
-        .where("array_max(shares) > 0")
-        .groupBy("app_id", F.expr("int(array_position(shares, array_max(shares))) - 1").alias("topic_id"))
+    unspaced = F.regexp_extract_all("review", F.lit(f"(?=({UNSPACED}{{2}}))"), 1)
+    terms = F.array_union(words(F.regexp_replace("review", f"{UNSPACED}+", " ")), unspaced)
+    review = [KEY, "app_id", "recommended"]
+    uses = reviews.select(*review, language().alias("lang"), F.explode_outer(terms).alias("word"))
+    uses = uses.where(present("app_id"))
+
+    usage = checkpoint(_of_subject_words(uses.where(present("word")).groupBy("lang", "word", "app_id").count()))
+    themes = AppGroups(usage.select("app_id", F.struct("lang", "word").alias("via")), max_topics)
+    profiles = _word_profiles(themes.members.join(usage, "inner"))
+
+    votes = profiles.join(uses).select(*review, F.inline_outer("themes"))
+    support = votes.groupBy(*review, "topic_id").agg(F.round(F.sum("share"), DECIMALS).alias("support"))
+    counts = (
+        top_per_group(support, [KEY], [F.desc("support"), "topic_id"], 1, "choice")
+        .groupBy("app_id", "topic_id")
         .agg(F.count("*").alias("review_count"), *flag_counts())
-        .select(
-            "app_id",
-            "topic_id",
-            F.get(F.lit(leading), "topic_id").alias("topic_words"),
-            "review_count",
-            (F.col("review_count") / F.sum("review_count").over(Window.partitionBy("app_id"))).alias("share_of_app"),
-            "recommended_count",
-            "not_recommended_count",
-            percentage_liked(),
-        )
+    )
+    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("app_id"))
+    return counts.join(F.broadcast(_leading_words(profiles.table, words_shown)), "topic_id", "left").select(
+        "app_id", "topic_id", "topic_words", "review_count", share.alias("share_of_app"), *COUNTS, percentage_liked()
     )
 
 
-def _theme_words(documents: DataFrame, corpus_size: int, approval: float, limit: int) -> list[str]:
-    """The ``limit`` most common words that are neither filler, numbers nor opinions."""
-    gap = F.abs(F.try_divide("recommended_count", flagged_count()) - approval)
-    noise = F.sqrt(F.try_divide(F.lit(approval * (1 - approval)), flagged_count()))
-    is_opinion = F.coalesce((gap > OPINION_GAP) & (gap > OPINION_Z * noise), F.lit(False))
-    is_filler = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    common = (
-        documents.select("recommended", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("reviews"), *flag_counts())
-        .where(F.col("reviews").between(MIN_REVIEWS_PER_WORD, MAX_SHARE_PER_WORD * corpus_size))
-        .where(F.col("word").rlike(r"^\p{L}{3,30}$") & ~is_filler & ~is_opinion)
+def _of_subject_words(usage: DataFrame) -> DataFrame:
+    """The rows of those words that are spread over the apps much less evenly than their language is."""
+    usage = checkpoint(usage)
+    apps = checkpoint(usage.groupBy("lang", "app_id").agg(F.sum("count").alias("app_uses")))
+    languages = Lookup(apps.groupBy("lang").agg(F.sum("app_uses").alias("uses"), F.count("*").alias("apps")), "lang")
+    spread = (
+        Lookup(languages.join(apps), ["lang", "app_id"])
+        .join(usage)
+        .groupBy("lang", "word", "apps")
+        .agg(F.expr("sum(double(count)) AS n"), F.expr("sum(count * (count - 1D) * uses / app_uses) AS meetings"))
+        .withColumn("lift", F.expr("try_divide(meetings, n * (n - 1))"))
     )
-    return [row.word for row in common.orderBy(F.desc("reviews"), "word").take(limit)]
+    uneven = f"n >= {MIN_REVIEWS} AND lift > {MIN_LIFT} AND (lift - 1) * sqrt(n * (n - 1) / 2 / apps) > {MIN_Z}"
+    return Lookup(spread.where(uneven).select("lang", "word"), ["lang", "word"]).join(usage, "semi")
 
 
-def _leading_words(mass: np.ndarray, vocabulary: list[str], count: int) -> list[list[str]]:
-    """Each topic's words by their weight in it times the share of their use that falls to it.
+def _word_profiles(grouped_usage: DataFrame) -> Lookup:
+    """Each word's ``themes``, with its ``uses`` in each and the ``share`` of all its uses that these are."""
+    per_theme = grouped_usage.groupBy("lang", "word", "group").agg(F.sum("count").alias("uses"))
+    shares = per_theme.withColumn("share", F.col("uses") / F.sum("uses").over(Window.partitionBy("lang", "word")))
+    themes = F.collect_list(F.struct(F.col("group").alias("topic_id"), "uses", "share")).alias("themes")
+    return Lookup(shares.groupBy("lang", "word").agg(themes), ["lang", "word"])
 
-    Weight alone would put the same everyday words at the head of every topic.
-    """
-    relevance = mass * mass / mass.sum(axis=1, keepdims=True)
-    return [[vocabulary[index] for index in np.argsort(-topic)[:count]] for topic in relevance.T]
+
+def _leading_words(profiles: DataFrame, count: int) -> DataFrame:
+    """A row per theme, with its words by their uses in it times the share of their uses that falls to it."""
+    weights = profiles.select("word", F.inline("themes")).groupBy("topic_id", "word")
+    weights = weights.agg(F.round(F.sum(F.col("uses") * F.col("share")), DECIMALS).alias("weight"))
+    leading = top_per_group(weights, ["topic_id"], [F.desc("weight"), "word"], count, "place")
+    return leading.groupBy("topic_id").agg(F.expr("sort_array(collect_list(struct(place, word))).word AS topic_words"))

@@ -73,5 +73,5 @@ def recommendation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the themes of the English reviews, with each theme's words and its approval per app."""
-    return app_themes(read_review_texts(spark, data_dir).where(is_english()))
+    """Discover the themes of the reviews, with each theme's words and its approval per app."""
+    return app_themes(read_review_texts(spark, data_dir))

@@ -136,9 +136,7 @@ def apps_by_author(rows):
     return apps
 
 
-@pytest.mark.parametrize("apps_per_shard", [256, 3])
-def test_suggestions_are_new_ranked_and_complete(awkward, monkeypatch, apps_per_shard):
-    monkeypatch.setattr("plaudit.models.suggestions.APPS_PER_SHARD", apps_per_shard)
+def test_suggestions_are_new_ranked_and_complete(awkward):
     history = awkward.dropna(subset=["author_id", "app_id"]).collect()
     seen, catalogue = apps_by_author(history), {row.app_id for row in history}
     suggestions = suggest_apps(awkward).orderBy("suggestion_rank").collect()
@@ -166,22 +164,28 @@ def test_suggestions_beat_the_popularity_chart(spark, data_root):
     assert hits > 1.05 * chart_hits
 
 
-def test_planted_themes_are_found_and_opinions_left_out(spark):
-    themes = [[f"{theme}{letter}" for letter in "abcde"] for theme in ("race", "farm")]
+def test_planted_themes_span_languages_and_leave_opinions_out(spark):
+    themes = [{"english": "cars laps", "schinese": "赛车"}, {"english": "barns crops", "schinese": "农场"}]
     changes = [
-        {
-            "app_id": n % 2,
-            "recommended": n % 3 > 0,
-            "review": " ".join(["the", "lovely" if n % 3 else "dreadful", *themes[n % 2]]),
-        }
-        for n in range(120)
+        {"app_id": app, "lang": lang, "review": f"the {opinion} {subject}", "recommended": opinion == "lovely"}
+        for app in range(6)
+        for lang, subject in themes[app % 2].items()
+        for opinion in ["lovely", "lovely", "dreadful"] * 4
     ]
-    wordless = [{"review": "?", "recommended": n % 3 > 0} for n in range(900)] + [{"review": None}, {"app_id": None}]
-    found = app_themes(reviews_of(spark, changes + wordless), topics=2, words_shown=5)
+    wordless = [{"review": "?"}, {"review": None}, {"app_id": None, "review": None}]
+    found = app_themes(reviews_of(spark, changes + wordless))
+    leading = [["cars", "laps", "赛车"], ["barns", "crops", "农场"]]
     assert_rows(
         found.select("app_id", F.sort_array("topic_words"), "review_count", "share_of_app", "recommended_count"),
-        [(0, themes[0], 60, 1.0, 40), (1, themes[1], 60, 1.0, 40)],
+        [*((app, leading[app % 2], 24, 1.0, 16) for app in range(6)), (10, None, 2, 1.0, 2)],
     )
-    nothing = app_themes(reviews_of(spark, wordless))
-    assert nothing.isEmpty()
-    assert nothing.dtypes == found.dtypes
+    assert_rows(app_themes(reviews_of(spark, wordless)), [(10, None, None, 2, 1.0, 2, 0, 100.0)])
+
+
+def test_the_topic_report_counts_every_review_and_no_filler_leads_a_theme(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    found = learning.review_topics(spark, data_dir).collect()
+    assert sum(row.review_count for row in found) == read_reviews(spark, data_dir).dropna(subset="app_id").count()
+    leading = {word for row in found for word in row.topic_words or ()}
+    assert {"weapons", "quests", "cars", "puzzles"} <= leading
+    assert not leading & {"the", "game", "pretty", "truly", "absolutely", "first", "never", "gets", "old", "great"}
