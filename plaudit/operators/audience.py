@@ -3,10 +3,16 @@
 Joining an author's apps with each other costs the square of their number, so authors are treated
 by size:
 
-* Nearly all have a handful of apps and meet in an ordinary join on the author.
-* The apps of a busy author are dealt into shards, which that join spreads over several tasks.
-* The very busiest, typically bots that review everything, stay out of the join. Each is one bit of
+* Nearly all have a handful of apps and meet in an ordinary join on the author. Their pairs give each
+  app a floor: the overlap that its k-th partner has at least.
+* Busy authors bring new partners only to the apps for which they alone could reach that floor. Their
+  apps are then dealt into shards, which the join spreads over several tasks. For all other apps, they
+  are merely counted for the few pairs that are still in the running.
+* The very busiest, typically bots that review everything, stay out of all joins. Each is one bit of
   a mask on the app, and what two apps share among them is the bit count of the two masks.
+
+The worst case is many apps whose audiences are mostly busy authors, in different combinations. No
+floor helps there, and the work is the square of the number of those apps.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +29,8 @@ APPS_PER_SHARD = 256
 # The bits of a bigint below its sign.
 MASK_BITS = 63
 
+PAIR = ("app_id", "other_app_id")
+
 
 def audiences(reviews: DataFrame) -> DataFrame:
     """The distinct ``(author_id, app_id)`` pairs, whatever the verdict."""
@@ -41,48 +49,71 @@ def similar_apps(
     busiest = [row.author_id for row in busy.table.orderBy(F.desc("apps"), "author_id").take(MASK_BITS)]
     # Each author's bit of the mask, or -1 for those who meet in the join.
     bit = F.array_position(F.lit(busiest).cast("array<bigint>"), F.col("author_id")).cast("int") - 1
-    members = members.withColumn("bit", bit)
+    members = busy.join(members).withColumn("bit", bit)
+    is_heavy = F.expr("apps IS NOT NULL AND bit < 0")
 
-    mask = F.expr("bit_or(IF(bit < 0, 0L, shiftleft(1L, bit)))")
-    apps = Lookup(members.groupBy("app_id").agg(F.count("*").alias("size"), mask.alias("mask")), "app_id")
+    mask = F.expr("bit_or(IF(bit < 0, 0L, shiftleft(1L, bit))) AS mask")
+    profiles = members.groupBy("app_id").agg(F.count("*").alias("size"), mask, F.count_if(is_heavy).alias("heavy"))
+    apps = Lookup(profiles.where(F.col("size") >= min_shared), "app_id")
 
-    shards = F.ceil(F.coalesce("apps", F.lit(1)) / apps_per_shard).cast("int")
-    meetings = _meetings(busy.join(members.where("bit < 0")), shards).withColumn("authors", F.lit(1))
-    if busiest:
-        meetings = meetings.unionByName(_mask_partners(apps.table, k, min_shared).withColumn("authors", F.lit(0)))
-    pairs = meetings.groupBy("app_id", "other_app_id").agg(F.sum("authors").alias("authors"))
+    def ranked(pairs: DataFrame) -> DataFrame:
+        overlaps = _overlaps(pairs, apps).where(F.col("shared_authors") >= min_shared)
+        return top_per_group(overlaps, ["app_id"], [F.desc("jaccard"), "other_app_id"], k, "overlap_rank")
 
-    within_reach = pairs.where(F.col("authors") + len(busiest) >= min_shared)
-    overlaps = _overlaps(within_reach, apps).where(F.col("shared_authors") >= min_shared)
-    ranked = top_per_group(overlaps, ["app_id"], [F.desc("jaccard"), "other_app_id"], k, "overlap_rank")
-    return ranked.select("app_id", "overlap_rank", "other_app_id", "shared_authors", "jaccard")
+    pairs = _light_pairs(members.where("apps IS NULL"), at_least=min_shared - busy.row_count)
+    if busiest:
+        pairs = checkpoint(pairs)
+        floors = ranked(pairs).where(F.col("overlap_rank") == k).selectExpr("app_id", "jaccard AS floor")
+        bounds = apps.table.join(floors, "app_id", "left").selectExpr(
+            "app_id", "nvl(floor, 0) AS floor", "(bit_count(mask) + heavy) / size >= nvl(floor, 0) AS open"
+        )
+        bounds = Lookup(bounds, "app_id")
+        most = "(shared_authors + least(heavy, other_heavy))"
+        running = bounds.join(_overlaps(pairs, apps)).where(f"open OR {most} / (size + other_size - {most}) >= floor")
+        found = running.select(*PAIR, "authors").union(_mask_partners(bounds.join(apps.table), k, min_shared))
+        if busy.row_count > len(busiest):
+            heavy = bounds.join(members.where(is_heavy), "inner")
+            found = found.union(_heavy_meetings(heavy, running.where("NOT open"), apps_per_shard))
+        pairs = found.groupBy(*PAIR).agg(F.sum("authors").alias("authors"))
+    return ranked(pairs).select("app_id", "overlap_rank", "other_app_id", "shared_authors", "jaccard")
 
 
 def _overlaps(pairs: DataFrame, apps: Lookup) -> DataFrame:
-    """Each pair in both directions, with ``shared_authors``, masked ones included, and ``jaccard``."""
-    one_side = apps.join(pairs).selectExpr(
-        "other_app_id AS app_id", "app_id AS other_app_id", "authors", "size AS other_size", "mask AS other_mask"
+    """Each pair with the profiles of both apps, ``shared_authors``, masked ones included, and ``jaccard``."""
+    one_side = apps.join(pairs.selectExpr("app_id AS own", "other_app_id AS app_id", "authors"), "inner").selectExpr(
+        "own AS app_id", "authors", *(f"{name} AS other_{name}" for name in apps.table.columns)
     )
     return (
-        apps.join(one_side)
+        apps.join(one_side, "inner")
         .withColumn("shared_authors", F.expr("authors + bit_count(mask & other_mask)"))
-        .selectExpr(
-            "stack(2, app_id, other_app_id, other_app_id, app_id) AS (app_id, other_app_id)",
-            "shared_authors",
-            "shared_authors / (size + other_size - shared_authors) AS jaccard",
-        )
+        .withColumn("jaccard", F.expr("shared_authors / (size + other_size - shared_authors)"))
     )
 
 
-def _meetings(members: DataFrame, shards: Column) -> DataFrame:
-    """One row, smaller id first, for each author that two apps have in common."""
-    others = members.withColumnRenamed("app_id", "other_app_id")
-    met = _sharded_join(members, others, "author_id", shards)
-    return met.where("app_id < other_app_id").select("app_id", "other_app_id")
+def _light_pairs(members: DataFrame, at_least: int) -> DataFrame:
+    """In both directions, the pairs of apps that have ``at_least`` so many of these ``authors`` in common."""
+    members = members.select("author_id", "app_id")
+    met = members.join(members.withColumnRenamed("app_id", "other_app_id").hint("merge"), "author_id")
+    counted = met.where("app_id < other_app_id").groupBy(*PAIR).count().where(F.col("count") >= at_least)
+    both_ways = "stack(2, app_id, other_app_id, other_app_id, app_id) AS (app_id, other_app_id)"
+    return counted.selectExpr(both_ways, "count AS authors")
+
+
+def _heavy_meetings(members: DataFrame, settled_pairs: DataFrame, apps_per_shard: int) -> DataFrame:
+    """A row for each busy, unmasked author that an open app shares with any other, or a settled pair shares."""
+    others = members.selectExpr("author_id", "app_id AS other_app_id", "apps")
+    shards = F.ceil(F.col("apps") / apps_per_shard).cast("int")
+    searched = _sharded_join(members.where("open"), others, "author_id", shards).where("app_id != other_app_id")
+    counted = (
+        Lookup(members.select("app_id", "author_id"), "app_id")
+        .join(settled_pairs.where("other_heavy > 0").select(*PAIR), "inner")
+        .join(others, ["author_id", "other_app_id"], "semi")
+    )
+    return searched.select(*PAIR).union(counted.select(*PAIR)).withColumn("authors", F.lit(1))
 
 
 def _mask_partners(apps: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """The pairs, smaller id first, that could reach a top ``k`` on masked authors alone.
+    """For each open app, the partners that could reach its top ``k`` on masked authors alone.
 
     Among partners that share equally many authors with an app, the smaller audience has the higher
     overlap. So ``k + 1`` apps can stand for all apps with the same mask, one more than ``k`` since
@@ -94,7 +125,7 @@ def _mask_partners(apps: DataFrame, k: int, min_shared: int) -> DataFrame:
     stand_ins = top_per_group(
         masked.withColumnRenamed("app_id", "other_app_id"), ["mask"], smallest_first, k + 1, "place"
     ).selectExpr("other_app_id", "size", "mask AS other_mask", bits)
-    masks = masked.select("mask").distinct().selectExpr("mask", bits)
+    masks = masked.where("open").select("mask").distinct().selectExpr("mask", bits)
 
     at_lowest_shared_bit = "(mask & other_mask & (shiftleft(1L, bit) - 1)) = 0"
     offers = (
@@ -110,10 +141,9 @@ def _mask_partners(apps: DataFrame, k: int, min_shared: int) -> DataFrame:
     )
     return (
         Lookup(shortlists, "mask")
-        .join(masked, "inner")
-        .selectExpr("app_id", "explode(shortlist) AS partner")
-        .where("app_id != partner")
-        .selectExpr("least(app_id, partner) AS app_id", "greatest(app_id, partner) AS other_app_id")
+        .join(masked.where("open"), "inner")
+        .selectExpr("app_id", "explode(shortlist) AS other_app_id", "0 AS authors")
+        .where("app_id != other_app_id")
     )
 
 

@@ -38,6 +38,18 @@ def test_bots_that_review_everything_do_not_cost_all_pairs(spark):
     assert_rows(partners, [(0, 3, 99_999), (1, 3, 1)])
 
 
+def test_many_busy_authors_among_ordinary_ones_meet_few_pairs(spark, monkeypatch):
+    dice = random.Random(6)
+    busy = [(-1 - author, app) for author in range(80) for app in dice.sample(range(123), 40)]
+    ordinary = [(author, author % 20 * 6 + app) for author in range(3000) for app in dice.sample(range(6), 4)]
+    joins, sharded_join = [], audience._sharded_join
+    monkeypatch.setattr(audience, "_sharded_join", lambda *sides: joins.append(sharded_join(*sides)) or joins[-1])
+
+    found = similar_apps(frame_of(spark, busy + ordinary, SCHEMA), k=3, apps_per_shard=16)
+    assert_rows(found, by_brute_force(busy + ordinary, k=3))
+    assert 0 < sum(joined.count() for joined in joins) < 80 * 40**2 / 20
+
+
 def test_a_long_chain_of_links_is_one_cluster(spark):
     # Neighbours on the ring share two authors, so every overlap ties and links point to smaller ids.
     ring = [(2 * app + twin, (app + step) % 40) for app in range(40) for twin in (0, 1) for step in (0, 1)]
