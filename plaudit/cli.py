@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.jobs.approval import open_review_table, run_approval_job
-from plaudit.jobs.backlog import load_pending_dumps
-from plaudit.jobs.convert import convert_dump
+from plaudit.jobs.backlog import complete_dumps, load_pending_dumps
+from plaudit.jobs.convert import consolidate_dumps, convert_dump
+from plaudit.jobs.publish import publish_table
 from plaudit.jobs.sentiment import label_dump, run_sentiment_job
 from plaudit.jobs.training import train_word_weights
 from plaudit.jobs.upkeep import repair_approval
@@ -17,10 +18,10 @@ from plaudit.operators.sentiment import SentimentModel
 from plaudit.plans import approval, audience, changes, estimates, learning, quality, sentiment, text
 from plaudit.schema import DELIVERY_SCHEMA, REVIEW_SCHEMA
 from plaudit.sources.exports import export_csv
-from plaudit.sources.inputs import read_reviews
+from plaudit.sources.inputs import read_reviews, register_inputs
 from plaudit.sources.tables import Table
 from plaudit.streaming.approval import AppApproval, DailyApproval
-from plaudit.streaming.base import stream_lines, stream_parquet
+from plaudit.streaming.base import BATCH_BYTES, CLEANING_SETTING, stream_lines, stream_parquet
 from plaudit.streaming.enrichment import ReviewEnrichment
 from plaudit.streaming.flips import VerdictFlips
 from plaudit.streaming.ingest import DumpIngest
@@ -41,7 +42,16 @@ def reports() -> dict[str, Report]:
 
 def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a report over a data folder, and show it or write it as Parquet."""
-    result = reports()[name](spark, data_dir)
+    _deliver(reports()[name](spark, data_dir), output)
+
+
+def run_sql(spark: SparkSession, statement: str, data_dir: str, output: str | None = None) -> None:
+    """Run SQL over the tables of a data folder, and show the result or write it as Parquet."""
+    register_inputs(spark, data_dir)
+    _deliver(spark.sql(statement), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -62,6 +72,11 @@ def run_backlog(spark: SparkSession, inbox: str, table_path: str, ledger_path: s
     load_pending_dumps(spark, inbox, open_review_table(spark, table_path), Table(spark, ledger_path))
 
 
+def run_consolidation(spark: SparkSession, inbox: str, data_dir: str) -> None:
+    """Make the last record of each review in an inbox's folders dump_no=<n> the reviews of a new data folder."""
+    consolidate_dumps(spark, list(complete_dumps(spark, inbox).values()), data_dir)
+
+
 def run_training(spark: SparkSession, table_path: str, model_dir: str) -> None:
     """Learn a model for the sentiment jobs from a stored table of reviews."""
     train_word_weights(open_review_table(spark, table_path).read(), model_dir)
@@ -84,6 +99,11 @@ def run_export(spark: SparkSession, table_path: str, export_path: str) -> None:
     print(export_csv(open_review_table(spark, table_path).read(), export_path))
 
 
+def run_publication(spark: SparkSession, table_path: str, parquet_path: str, csv_path: str) -> None:
+    """Publish a stored table of reviews as plain Parquet and CSV, and print the two folders."""
+    print(*publish_table(open_review_table(spark, table_path), "reviews", parquet_path, csv_path), sep="\n")
+
+
 def stream_ingest(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> None:
     """Type the lines of raw dump files as they arrive, and quarantine the bad ones."""
     DumpIngest(spark, folder).start(stream_lines(spark, inbox), interval).awaitTermination()
@@ -103,7 +123,9 @@ def stream_deliveries(
     """Start from the reviews of a data folder and follow Parquet files of deliveries as they arrive."""
     model = {"model": SentimentModel.load(spark, data_dir)} if job == "enrichment" else {}
     opened = DELIVERY_JOBS[job](read_reviews(spark, data_dir), folder=folder, **model)
-    opened.start(stream_parquet(spark, inbox, DELIVERY_SCHEMA), interval).awaitTermination()
+    # Flips need deliveries in order, which cutting a backlog by the age of its files would not keep.
+    batch_bytes = None if job == "flips" else BATCH_BYTES
+    opened.start(stream_parquet(spark, inbox, DELIVERY_SCHEMA, batch_bytes), interval).awaitTermination()
 
 
 COMMANDS = {
@@ -112,11 +134,14 @@ COMMANDS = {
     "label": run_labelling,
     "backlog": run_backlog,
     "convert": convert_dump,
+    "consolidate": run_consolidation,
     "train": run_training,
     "repair": run_repair,
     "compact": run_compaction,
     "export": run_export,
+    "publish": run_publication,
     "report": run_report,
+    "sql": run_sql,
     "stream-ingest": stream_ingest,
     "stream-daily": stream_daily,
     "stream-deliveries": stream_deliveries,
@@ -148,5 +173,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("plaudit").setLevel(logging.INFO)
     # Without this a stream that runs for days would pile up the checkpoints of every micro-batch.
-    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.config(CLEANING_SETTING, "true")
     COMMANDS[command](builder.appName(f"plaudit {command}").getOrCreate(), **arguments)

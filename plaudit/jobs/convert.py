@@ -1,25 +1,55 @@
-"""Turn a raw CSV dump into a typed table once, so that later jobs need not parse it again."""
+"""Turn raw CSV dumps into typed tables once, so that later jobs and reports need not parse them again."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.fields import FIELDS
+from plaudit.functions.review import present
+from plaudit.operators.ordering import last_per_group
 from plaudit.operators.parsing import convert
-from plaudit.schema import FULL, REVIEW_COLUMNS
-from plaudit.sources.dumps import read_records
+from plaudit.schema import FULL, KEY, REVIEW_COLUMNS, TYPED
+from plaudit.sources.dumps import DUMP_ORDER, read_records
+from plaudit.sources.inputs import input_path, read_reviews
 from plaudit.sources.tables import store
 from plaudit.workspace import cached
 
 
-def convert_dump(spark: SparkSession, dump_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+def convert_dump(
+    spark: SparkSession, dump_path: str, table_path: str, quarantine_path: str, data_dir: str | None = None
+) -> DataFrame:
     """Store every whole record with its ``file_name``, and return the stored table.
 
     A value that does not fit its type becomes null. Records with the wrong number of fields go to
     the quarantine with their raw text. Blank lines and headers are skipped wherever they stand.
+    Given a ``data_dir``, the dump also becomes its reviews, as in ``consolidate_dumps``.
     """
     is_data = (F.col("raw_text") != "") & (F.get(FIELDS, 0) != REVIEW_COLUMNS[0])
     is_whole = F.col("field_count") == len(REVIEW_COLUMNS)
     with cached(read_records(spark, dump_path)) as everything:
+        if data_dir:
+            _store_reviews([everything], data_dir)
         records = everything.where(is_data).withColumn("field_count", F.size(FIELDS))
         store(records.where(~is_whole).select("file_name", "raw_text", "field_count"), quarantine_path)
         return store(convert(records.where(is_whole), FULL, keep=["file_name"]).drop("field_count"), table_path)
+
+
+def consolidate_dumps(spark: SparkSession, dump_paths: Sequence[str], data_dir: str) -> DataFrame:
+    """Store the current state of the dumps as the reviews of a new data folder, for reports and SQL.
+
+    Of the whole records with a ``row_index``, each key's last one is kept, in the order of ``dump_paths``.
+    Other values that do not fit their types become null. Returns the stored table.
+    """
+    if not dump_paths:
+        raise ValueError("there is no dump to consolidate")
+    _store_reviews([read_records(spark, path) for path in dump_paths], data_dir)
+    return read_reviews(spark, data_dir)
+
+
+def _store_reviews(dumps: Sequence[DataFrame], data_dir: str) -> None:
+    order = ["dump_no", *DUMP_ORDER]
+    records = reduce(DataFrame.union, (dump.withColumn("dump_no", F.lit(number)) for number, dump in enumerate(dumps)))
+    typed = convert(records, TYPED, keep=order).where(present(KEY) & (F.col("field_count") == len(REVIEW_COLUMNS)))
+    last_per_group(typed, [KEY], order).select(*REVIEW_COLUMNS).write.parquet(input_path(data_dir, "reviews"))

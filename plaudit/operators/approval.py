@@ -20,6 +20,9 @@ from plaudit.workspace import checkpoint
 
 RANK_DECIMALS = 9
 
+# The most elements that a Spark array can have.
+LONGEST_LIST = 2**31 - 16
+
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """The reviews that name an app and say whether they recommend it."""
@@ -47,6 +50,14 @@ def summarize_view(reviews: DataFrame, view: str) -> DataFrame:
     return counts.select("*", percentage_liked())
 
 
+def overview_of_view(reviews: DataFrame, view: str) -> DataFrame:
+    """Like ``summarize_view``, with each app's numbers of reviews and of distinct authors."""
+    reviews.createOrReplaceTempView(view)
+    sizes = F.count("*").alias("review_count"), F.count_distinct("author_id").alias("reviewer_count")
+    counts = reviews.sparkSession.table(view).groupBy("app_id").agg(*sizes, *flag_counts())
+    return counts.select("*", percentage_liked())
+
+
 def approval_lookup(reviews: DataFrame) -> Lookup:
     """The per-app summary, ready to be shown or joined to any number of reviews."""
     return Lookup(summarize(reviews), "app_id")
@@ -60,13 +71,16 @@ def with_app_approval(reviews: DataFrame) -> DataFrame:
 def flag_lists(reviews: DataFrame) -> DataFrame:
     """All flags of each app as one list, false before true.
 
-    Only the two counts are shuffled. The lists are built last, at a byte per flag.
+    Only the two counts are shuffled. The lists are built last, at a byte per flag. An app with more
+    flags than an array can hold is an error.
     """
     flags = F.concat(
         F.array_repeat(F.lit(False), F.col("not_recommended_count").cast("int")),
         F.array_repeat(F.lit(True), F.col("recommended_count").cast("int")),
     )
-    return summarize(reviews).select("app_id", flags.alias("recommended_values"))
+    refusal = F.raise_error(F.format_string("app %d has %d flags, too many for a list", "app_id", flagged_count()))
+    listed = F.when(flagged_count() > LONGEST_LIST, refusal).otherwise(flags)
+    return summarize(reviews).select("app_id", listed.alias("recommended_values"))
 
 
 def rank_apps(reviews: DataFrame, z: float = 1.96) -> DataFrame:

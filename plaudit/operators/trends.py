@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.approval import COUNTS, flagged_count, percentage
 from plaudit.functions.review import present, review_date
-from plaudit.operators.approval import summarize, verdicts
+from plaudit.operators.approval import RANK_DECIMALS, summarize, verdicts
+from plaudit.operators.ordering import top_per_group
 
 DAY_KEY = ("app_id", "review_date")
 
@@ -87,3 +88,31 @@ def calm_approval(reviews: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
             percentage(on_calm_days(liked), on_calm_days(written)).alias("calm_percentage"),
         )
     )
+
+
+def turning_points(reviews: DataFrame) -> DataFrame:
+    """Per app, the day that best divides its reviews into an earlier and a later level of approval.
+
+    That is the day, the earliest on a tie, with the greatest absolute two-sample ``z_score`` between the reviews
+    before it and the rest; the score is negative for a fall. An app needs two days and both verdicts.
+    """
+    app = Window.partitionBy("app_id")
+    earlier = app.orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    liked, written = F.sum("recommended_count"), F.sum(flagged_count())
+    divisions = daily_approval(reviews).select(
+        "app_id",
+        F.col("review_date").alias("turning_date"),
+        written.over(earlier).alias("before_count"),
+        (written.over(app) - written.over(earlier)).alias("after_count"),
+        (liked.over(earlier) / written.over(earlier)).alias("before"),
+        ((liked.over(app) - liked.over(earlier)) / (written.over(app) - written.over(earlier))).alias("after"),
+        (liked.over(app) / written.over(app)).alias("overall"),
+    )
+    scored = divisions.where("before_count > 0 AND overall > 0 AND overall < 1").selectExpr(
+        *divisions.columns[:4],
+        "before * 100 AS before_percentage",
+        "after * 100 AS after_percentage",
+        "(after - before) / sqrt(overall * (1 - overall) * (1 / before_count + 1 / after_count)) AS z_score",
+    )
+    strongest_first = [F.round(F.abs("z_score"), RANK_DECIMALS).desc(), "turning_date"]
+    return top_per_group(scored, ["app_id"], strongest_first, 1, "place").drop("place")

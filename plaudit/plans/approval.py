@@ -16,6 +16,11 @@ def app_approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval.summarize_view(read_reviews(spark, data_dir), REVIEW_VIEW)
 
 
+def app_review_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each app's numbers of reviews and authors and its approval. SQL can query the reviews as ``app_reviews``."""
+    return approval.overview_of_view(read_reviews(spark, data_dir), REVIEW_VIEW)
+
+
 def dump_approval_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each app's approval within each raw dump, the figures that the sentiment job would store."""
     reviews = parse_lines(read_all_dumps(spark, data_dir), SLIM, keep=["dump_no"])
@@ -62,6 +67,11 @@ def approval_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(read_reviews(spark, data_dir))
 
 
+def approval_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the day on which each app's approval changed most clearly, and by how much."""
+    return trends.turning_points(read_reviews(spark, data_dir))
+
+
 def negative_review_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a burst of negative reviews hit an app."""
     return trends.negative_spikes(read_reviews(spark, data_dir))

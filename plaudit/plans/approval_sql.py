@@ -135,3 +135,24 @@ SELECT app_id, recommended,
        row_index, review_id, votes_helpful, review
 FROM competing QUALIFY helpful_rank <= 3
 """
+
+APPROVAL_TURNING_POINTS = f"""
+WITH divisions AS (
+    SELECT app_id, turning_date, avg(recommended::INT) AS p,
+           count(*) FILTER (review_date < turning_date) AS n1, count(*) - n1 AS n2,
+           avg(recommended::INT) FILTER (review_date < turning_date) AS p1,
+           avg(recommended::INT) FILTER (review_date >= turning_date) AS p2
+    FROM {DATED_VERDICTS}
+    JOIN (SELECT DISTINCT app_id, review_date AS turning_date FROM {DATED_VERDICTS}) USING (app_id)
+    GROUP BY app_id, turning_date
+)
+SELECT app_id, turning_date, n1 AS before_count, n2 AS after_count, p1 * 100 AS before_percentage,
+       p2 * 100 AS after_percentage, (p2 - p1) / sqrt(p * (1 - p) * (1 / n1 + 1 / n2)) AS z_score
+FROM divisions WHERE n1 > 0 AND p > 0 AND p < 1
+QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY round(abs(z_score), 9) DESC, turning_date) = 1
+"""
+
+APP_REVIEW_OVERVIEW = f"""
+SELECT app_id, count(*) AS review_count, count(DISTINCT author_id) AS reviewer_count, {APPROVAL}
+FROM reviews GROUP BY app_id
+"""

@@ -7,6 +7,7 @@ from plaudit.models.leniency import adjusted_approval
 from plaudit.models.suggestions import suggest_apps
 from plaudit.operators.audience import audience_clusters, audiences, similar_apps
 from plaudit.operators.authors import author_profiles
+from plaudit.operators.retention import retention_curves
 from plaudit.sources.inputs import read_reviews
 
 
@@ -20,6 +21,11 @@ def reviewer_adjusted_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_approval(read_reviews(spark, data_dir))
 
 
+def player_retention_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per app how long authors keep playing after recommending it, and after not doing so."""
+    return retention_curves(read_reviews(spark, data_dir))
+
+
 def app_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each app the five apps whose authors overlap most with its own."""
     return similar_apps(audiences(read_reviews(spark, data_dir)))

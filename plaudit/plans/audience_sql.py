@@ -40,3 +40,22 @@ SELECT app_id, closest_app_id, min(member) AS cluster_id, count(*) AS cluster_si
 FROM reachable LEFT JOIN closest USING (app_id)
 GROUP BY app_id, closest_app_id
 """
+
+PLAYER_RETENTION_AFTER_REVIEW = """
+WITH weeks AS (
+    SELECT app_id, recommended, greatest(floor((author_last_played - timestamp_created) / 604800), 0)::INT AS week_no,
+           count(*) FILTER (author_playtime_last_two_weeks = 0) AS stopped_count,
+           count(*) FILTER (author_playtime_last_two_weeks > 0) AS active_count
+    FROM reviews
+    WHERE app_id IS NOT NULL AND recommended IS NOT NULL
+      AND timestamp_created BETWEEN 1 AND 4102444799 AND author_last_played BETWEEN 1 AND 4102444799
+      AND isfinite(author_playtime_last_two_weeks) AND author_playtime_last_two_weeks >= 0
+    GROUP BY ALL
+), observed AS (
+    SELECT app_id, recommended, week_no,
+           sum(stopped_count + active_count) OVER later::BIGINT AS at_risk, stopped_count, active_count
+    FROM weeks WINDOW later AS (PARTITION BY app_id, recommended ORDER BY week_no DESC)
+)
+SELECT *, product(1 - stopped_count / at_risk) OVER (PARTITION BY app_id, recommended ORDER BY week_no) AS retention
+FROM observed
+"""

@@ -1,18 +1,25 @@
 """Merges of later deliveries into the reviews, and reports on what they change."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plaudit.functions.approval import MEASURES
+from plaudit.functions.approval import MEASURES, flag_counts
 from plaudit.jobs.approval import open_review_table
 from plaudit.jobs.incremental import maintained_approval
+from plaudit.jobs.publish import publish_table
 from plaudit.jobs.sync import merge_batches, overwrite_from_batches
 from plaudit.jobs.upkeep import load_with_batch_approval, repair_approval
 from plaudit.operators import history
-from plaudit.schema import CORE_COLUMNS, KEY
+from plaudit.schema import CORE_COLUMNS, KEY, REVIEW_SCHEMA
+from plaudit.sources.exports import read_export
 from plaudit.sources.inputs import read_deliveries, read_reviews
 from plaudit.sources.tables import store
 from plaudit.workspace import scratch_path
 
+PUBLISHED_VIEW = "published_reviews"
+
 
 def upsert_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reviews and merge every batch into them, each delivery replacing its whole row."""
@@ -33,6 +40,29 @@ def upsert_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def review_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored reviews, merge the deliveries, publish again, and count what each outlet's readers find."""
+    table = open_review_table(spark, scratch_path(spark, "reviews"))
+    places = PUBLISHED_VIEW, scratch_path(spark, "published-parquet"), scratch_path(spark, "published-csv")
+    table.create(read_reviews(spark, data_dir))
+    publish_table(table, *places)
+    table.put(history.last_deliveries(read_deliveries(spark, data_dir)).drop(*history.ARRIVAL_ORDER), load=1)
+    published = publish_table(table, *places)
+
+    outlets = {
+        "sql": spark.table(PUBLISHED_VIEW),
+        "parquet": spark.read.schema(REVIEW_SCHEMA).parquet(published.parquet),
+        "csv": read_export(spark, published.csv, REVIEW_SCHEMA),
+    }
+    found = reduce(DataFrame.unionByName, (rows.withColumn("outlet", F.lit(name)) for name, rows in outlets.items()))
+    return found.groupBy("outlet", "app_id").agg(
+        F.count("*").alias("review_count"),
+        *flag_counts(),
+        F.count("review").alias("text_count"),
+        F.expr("nvl(sum(length(review)), 0) AS text_length"),
+    )
+
+
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the null and repeated keys that would add stray rows or make a merge ambiguous."""
     return history.key_conflicts(read_reviews(spark, data_dir), read_deliveries(spark, data_dir))

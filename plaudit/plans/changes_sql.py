@@ -1,6 +1,6 @@
 """The merges and change reports in DuckDB SQL."""
 
-from plaudit.plans.shared_sql import APPROVAL, FINAL_STATES, KEY_STATES, LIKED, RECORD
+from plaudit.plans.shared_sql import APPROVAL, FINAL_STATES, KEY_STATES, LIKED, NO, RECORD, YES
 from plaudit.schema import CORE_COLUMNS, REVIEW_COLUMNS
 
 _LISTED = ", ".join(CORE_COLUMNS)
@@ -79,3 +79,12 @@ FROM {FINAL_STATES}
 LEFT JOIN (SELECT batch_no, app_id, {LIKED} AS old_percentage FROM {KEY_STATES} GROUP BY ALL) USING (batch_no, app_id)
 LEFT JOIN (SELECT app_id, {APPROVAL} FROM {FINAL_STATES} GROUP BY app_id) USING (app_id)
 """
+
+REVIEW_TABLE_PUBLISH = f"""
+SELECT unnest(['sql', 'parquet', 'csv']) AS outlet, *
+FROM (
+    SELECT app_id, count(*) AS review_count, {YES} AS recommended_count, {NO} AS not_recommended_count,
+           count(review) AS text_count, coalesce(sum(length(review)), 0)::BIGINT AS text_length
+    FROM {FINAL_STATES} GROUP BY app_id
+)
+"""

@@ -34,25 +34,31 @@ KEY_STATES = f"""(
 
 FINAL_STATES = f"(FROM {KEY_STATES} QUALIFY batch_no = max(batch_no) OVER (PARTITION BY row_index))"
 
-# The records of the first dump with their fields as the list f. This assumes balanced quotes.
-CSV_RECORDS = """(
-    WITH counted AS (
-        SELECT *, length(line_text) - length(replace(line_text, '"', '')) AS quotes FROM dump_lines
-    ), marked AS (
-        SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS starts
-        FROM counted
-    ), numbered AS (
-        SELECT *, sum(starts::INT) OVER (PARTITION BY file_name ORDER BY line_id) AS record_no FROM marked
-    ), joined AS (
-        SELECT file_name, string_agg(line_text, chr(10) ORDER BY line_id) AS raw_text
-        FROM numbered GROUP BY file_name, record_no
-    )
-    SELECT *, [
-        IF(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(raw_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS f
-    FROM joined
-)"""
+
+def csv_records_of(lines: str) -> str:
+    """The records of the lines, by dump_no and first line_id, with their fields as the list f; quotes must balance."""
+    return f"""(
+        WITH counted AS (
+            SELECT *, length(line_text) - length(replace(line_text, '"', '')) AS quotes FROM {lines}
+        ), marked AS (
+            SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS starts
+            FROM counted
+        ), numbered AS (
+            SELECT *, sum(starts::INT) OVER (PARTITION BY file_name ORDER BY line_id) AS record_no FROM marked
+        ), joined AS (
+            SELECT dump_no, file_name, min(line_id) AS line_id,
+                   string_agg(line_text, chr(10) ORDER BY line_id) AS raw_text
+            FROM numbered GROUP BY dump_no, file_name, record_no
+        )
+        SELECT *, [
+            IF(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
+            FOR field IN regexp_extract_all(raw_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+        ] AS f
+        FROM joined
+    )"""
+
+
+CSV_RECORDS = csv_records_of("(SELECT *, 0 AS dump_no FROM dump_lines)")
 
 
 def split_lines(lines: str) -> str:

@@ -97,6 +97,8 @@ class Profile:
 
 
 FULL = Profile.of("full", REVIEW_COLUMNS, lenient=["comment_count"])
+# The record as the reports read it, with a numeric author id.
+TYPED = Profile("typed", tuple(Field(position, *field) for position, field in enumerate(REVIEW_TYPES.items())))
 SLIM = Profile.of("slim", [KEY, "lang", *CORE_COLUMNS])
 TEXT = Profile.of("text", ["lang", *CORE_COLUMNS])
 CORE = Profile.of("core", CORE_COLUMNS)

@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from plaudit.cli import COMMANDS, DELIVERY_JOBS, main, reports
@@ -23,6 +24,26 @@ def test_from_a_raw_dump_to_labels_by_a_model_of_its_own(tmp_path, capsys):
 
     main(["export", table, str(tmp_path / "export")])
     assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+    main(["publish", table, str(tmp_path / "parquet"), str(tmp_path / "export")])
+    assert pq.read_table(tmp_path / "parquet").num_rows == len(lines)
+
+
+def test_reports_and_sql_run_on_a_converted_dump(spark, tmp_path, capsys):
+    lines = [HEADER, line(), line(recommended=False), line(row_index=2, author_id="anon"), line(row_index="n/a")]
+    table, quarantine, data, out = (str(tmp_path / name) for name in ("table", "quarantine", "data", "out"))
+    main(["convert", write_lines(tmp_path / "dump.csv", lines), table, quarantine, "--data_dir", data])
+    main(["report", "app_approval_summary", data, "--output", out])
+    assert_rows(spark.read.parquet(out), [(10, 1, 1, 50.0)])
+    main(["sql", "SELECT sum(author_id) + 1 FROM reviews", data])
+    assert "90000000000000002" in capsys.readouterr().out
+
+
+def test_later_dumps_win_when_an_inbox_is_consolidated(spark, tmp_path):
+    for dump_no in (2, 10):
+        write_lines(tmp_path / f"dump_no={dump_no}" / "a.csv", [line(review=f'"dump, {dump_no}"')])
+        (tmp_path / f"dump_no={dump_no}" / "_SUCCESS").touch()
+    main(["consolidate", str(tmp_path), str(tmp_path / "data")])
+    assert_rows(spark.read.parquet(str(tmp_path / "data" / "reviews.parquet")).select("review"), [("dump, 10",)])
 
 
 def test_a_report_can_be_written(spark, awkward_dir, tmp_path):
