@@ -38,8 +38,8 @@ class MaintainedCounts:
         finish: Transform,
         version_order: Sequence[str] = (),
     ):
-        self._rows = Table(spark, f"{folder}/rows", [KEY])
-        self._totals = Table(spark, f"{folder}/totals")
+        self._rows = Table(spark, f"{folder}/rows", [KEY], sole_writer=True)
+        self._totals = Table(spark, f"{folder}/totals", sole_writer=True)
         self._columns = [KEY, *columns, *version_order]
         self._by = by
         self._count = count

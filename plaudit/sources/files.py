@@ -31,9 +31,6 @@ class Folder:
         """The subfolders that hold a file called ``marker``, sorted."""
         return sorted(parts[-2] for parts in self._glob(f"*/{marker}"))
 
-    def holds(self, relative_path: str) -> bool:
-        return self._file_system.exists(self._hadoop_path(self._root, relative_path))
-
     def touch(self, relative_path: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._file_system.create(self._hadoop_path(self._root, relative_path), False).close()

@@ -26,7 +26,8 @@ class Table:
 
     Every write names its load, and a load that the table already has is skipped, so any job can
     simply be run again after a failure. ``audit`` sees each load's rows as written, before readers
-    do, and can veto the load by raising.
+    do, and can veto the load by raising. A job that is the table's ``sole_writer`` for as long as it
+    keeps this object, such as a stream, can say so, and its loads then cost the same however old the table is.
     """
 
     def __init__(
@@ -37,13 +38,14 @@ class Table:
         *,
         max_changes: int | None = 16,
         audit: Audit | None = None,
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._max_changes = max_changes
         self._audit = audit
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, path, sole_writer)
         self._schemas: dict[Version, StructType] = {}
 
     def loads(self) -> list[int]:

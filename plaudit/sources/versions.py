@@ -61,35 +61,49 @@ def _versions(names: list[str]) -> list[Version]:
 
 
 class VersionedFolder:
-    """The sequence of writes made to one path."""
+    """The sequence of writes made to one path.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A ``sole_writer`` knows of every later write once it has made one, and from then on lists nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
         self._root = Folder(spark, path)
         # Spark passes over a folder with this name, so a plain read of the path finds no files
         # rather than replaced and unfinished rows.
         self._folder = self._root.child("_versions")
         self.base_path = self._folder.path
-        self._marked: set[str] = set()
+        self._sole_writer = sole_writer
+        self._up_to_date = False
+        self._published: list[Version] = []
+        self._last_number = 0
 
     def path_of(self, version: Version) -> str:
         return f"{self._folder.path}/{version.name}"
 
     def published(self) -> list[Version]:
         """The finished writes, oldest first. A path that holds anything but writes is an error."""
-        names = self._folder.names()
-        if not any(map(_NAME.fullmatch, names)) and self._root.exists():
-            raise UnreadableTableError(f"{self._root.path} exists but holds no version folders")
-        # A marker never goes away, so after the first look only new and unfinished folders are probed.
-        if self._marked:
-            self._marked |= {name for name in set(names) - self._marked if self._folder.holds(f"{name}/{MARKER}")}
-        elif names:
-            self._marked = set(self._folder.names_holding(MARKER))
-        return _versions([name for name in names if name in self._marked])
+        if not self._up_to_date:
+            self._look()
+        return list(self._published)
 
     @contextmanager
     def publishing(self, load: int, kind: Kind, since: int | None = None) -> Iterator[Version]:
         """Give an unused version to write, and publish it if the block ends without an error."""
-        number = max((version.number for version in _versions(self._folder.names())), default=0) + 1
-        version = Version(number, load, kind, since or number)
+        if not self._up_to_date:
+            self._look()
+        self._up_to_date = False
+        self._last_number += 1
+        version = Version(self._last_number, load, kind, since or self._last_number)
         yield version
         self._folder.touch(f"{version.name}/{MARKER}")
+        self._published.append(version)
+        self._up_to_date = self._sole_writer
+
+    def _look(self) -> None:
+        begun = _versions(self._folder.names())
+        if not begun and self._root.exists():
+            raise UnreadableTableError(f"{self._root.path} exists but holds no version folders")
+        # A marker never goes away, so markers are looked for only if some folder is new or unfinished.
+        if begun != self._published:
+            self._published = _versions(self._folder.names_holding(MARKER))
+        self._last_number = begun[-1].number if begun else 0

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.jobs.incremental import maintained_approval
 from plaudit.operators.trends import DAY_KEY, daily_approval
-from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
 from plaudit.streaming.upsert import VERSION_ORDER, initial_versions
 
@@ -38,7 +37,7 @@ class DailyApproval(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._days = Table(spark, f"{folder}/days", DAY_KEY)
+        self._days = self.table(spark, "days", DAY_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily_approval(stream)

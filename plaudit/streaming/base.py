@@ -2,10 +2,13 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from plaudit.sources.tables import Table
+
 log = logging.getLogger(__name__)
 
 CLEANING_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
@@ -43,6 +46,10 @@ class StreamJob(ABC):
     def __init__(self, folder: str):
         self.folder = folder
 
+    def table(self, spark: SparkSession, name: str, key: Sequence[str] = (), **options) -> Table:
+        """One of the tables under the job's folder, which nothing else writes while the job is open."""
+        return Table(spark, f"{self.folder}/{name}", key, sole_writer=True, **options)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process ``stream`` every ``interval``, or without one process what is there and stop."""
         if interval and stream.sparkSession.conf.get(CLEANING_SETTING, "false").lower() != "true":

@@ -8,7 +8,6 @@ from plaudit.operators.approval import summarize
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.sentiment import SentimentModel
 from plaudit.schema import KEY
-from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
 from plaudit.workspace import checkpoint
 
@@ -26,8 +25,8 @@ class ReviewEnrichment(StreamJob):
     def __init__(self, reviews: DataFrame, model: SentimentModel, folder: str):
         super().__init__(folder)
         self._model = model
-        self._enriched = Table(reviews.sparkSession, f"{folder}/enriched")
-        approval = Table(reviews.sparkSession, f"{folder}/approval")
+        self._enriched = self.table(reviews.sparkSession, "enriched")
+        approval = self.table(reviews.sparkSession, "approval")
         approval.put(summarize(reviews), load=0)
         self._approval = Lookup(approval.read(), "app_id")
 

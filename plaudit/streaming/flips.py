@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from plaudit.operators.flips import final_verdicts, flip_events, initial_verdicts, trace_verdicts
 from plaudit.operators.lookup import Lookup
 from plaudit.schema import KEY
-from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
 
 
@@ -18,8 +17,8 @@ class VerdictFlips(StreamJob):
 
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(folder)
-        self._verdicts = Table(reviews.sparkSession, f"{folder}/verdicts", [KEY])
-        self._flips = Table(reviews.sparkSession, f"{folder}/flips")
+        self._verdicts = self.table(reviews.sparkSession, "verdicts", [KEY])
+        self._flips = self.table(reviews.sparkSession, "flips")
         self._verdicts.put(initial_verdicts(reviews), load=0)
 
     def apply(self, batch: DataFrame, load: int) -> None:

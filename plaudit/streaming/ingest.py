@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.operators.parsing import parse_lines
 from plaudit.operators.validation import rejected_lines
 from plaudit.schema import SLIM, Profile
-from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
 
 
@@ -19,8 +18,8 @@ class DumpIngest(StreamJob):
         super().__init__(folder)
         self._profile = profile
         # The stream never reads its tables, so folding them would only write every line again.
-        self._accepted = Table(spark, f"{folder}/reviews", max_changes=None)
-        self.quarantine = Table(spark, f"{folder}/quarantine", max_changes=None)
+        self._accepted = self.table(spark, "reviews", max_changes=None)
+        self.quarantine = self.table(spark, "quarantine", max_changes=None)
 
     def apply(self, batch: DataFrame, load: int) -> None:
         origin = [name for name in batch.columns if name != "line_text"]

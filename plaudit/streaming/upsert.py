@@ -7,7 +7,6 @@ from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
 from plaudit.operators.ordering import last_per_group
 from plaudit.schema import KEY
-from plaudit.sources.tables import Table
 from plaudit.streaming.base import StreamJob
 
 # Versions by time of editing, null first. On a tie a delivery beats the initial row, which has no
@@ -26,8 +25,8 @@ class ReviewUpsert(StreamJob):
     def __init__(self, reviews: DataFrame, folder: str):
         super().__init__(folder)
         self._columns = reviews.columns
-        self._table = Table(reviews.sparkSession, f"{folder}/reviews", [KEY])
-        self.quarantine = Table(reviews.sparkSession, f"{folder}/quarantine")
+        self._table = self.table(reviews.sparkSession, "reviews", [KEY])
+        self.quarantine = self.table(reviews.sparkSession, "quarantine")
         self._table.put(initial_versions(reviews), load=0)
 
     def apply(self, batch: DataFrame, load: int) -> None:

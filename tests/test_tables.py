@@ -3,6 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from plaudit.sources.files import Folder
 from plaudit.sources.tables import Table
 from plaudit.sources.versions import UnreadableTableError
 from tests.helpers import assert_rows, frame_of
@@ -80,6 +81,15 @@ def test_many_small_loads_are_folded_without_rewriting_the_full_copy(spark, path
     assert_rows(spark.read.parquet(folder), expected)
 
 
+def test_a_sole_writer_stops_listing_its_versions(spark, path, rows, monkeypatch):
+    table = Table(spark, path, ["k"], max_changes=2, sole_writer=True)
+    table.create(rows((1, "a")))
+    monkeypatch.delattr(Folder, "_glob")
+    for load in (1, 2):
+        table.put(rows((load, "b")), load)
+    assert_rows(table.read(), [(1, "b"), (2, "b")])
+
+
 def test_appended_loads_are_folded_too(spark, path, rows):
     table = Table(spark, path, max_changes=2)
     for load in range(3):
