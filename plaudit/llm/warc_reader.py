@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC archives of any size in parallel.
+"""Reading WARC archives of any size in parallel.
 
 A task that starts in the middle of a file cannot know where a record begins, because a payload may hold text
 that looks just like one. So each task lists the candidates in its byte range, each with the offset at which it
@@ -7,8 +7,11 @@ Pointer jumping finds them in a logarithmic number of steps: within a range in m
 Only offsets are shuffled, never payloads.
 """
 
+import gzip
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from plaudit.llm.frames import stored
 from plaudit.workspace import measure
 
 MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 FIELD_LINES = re.compile(rb"(?:(?:[!-9;-~]++:|[ \t])[^\r\n]*+\r\n)*+")
 CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
 BLANK_LINE = b"\r\n\r\n"
@@ -51,6 +55,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 16 * 1024 * 102
     message or else null, and its ``payload``. Empty files have no records. Where a file is cut short or its
     chain leads to no record, the job fails with the file and offset instead of losing what follows.
 
+    A file whose name ends in ``.gz`` must have a gzip member per record, as crawlers write them.
     Tasks open the files through Arrow, which reaches local and mounted folders, HDFS, S3, GCS and Azure.
     """
     listing = spark.read.format("binaryFile").load(path).where("length > 0")
@@ -85,15 +90,33 @@ def _reachable_entries(files: DataFrame, candidates: DataFrame, most_ranges: int
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per range: what looks like a record, its successor, and the exit at which its chain leaves the range."""
     for span in (span for batch in batches for span in batch.to_pylist()):
+        scan = _scan_members if span["file"].endswith(".gz") else _scan_records
         with _open(span["file"]) as archive:
-            found = list(_scan(archive, span["start"], span["end"], span["size"]))
+            found = list(scan(archive, span["start"], span["end"], span["size"]))
         offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
         last, _ = _follow(offsets, successors, offsets == span["start"])
         chains = {"offsets": offsets, "successors": successors, "exits": successors[last]}
         yield pa.RecordBatch.from_pylist([span | chains], CANDIDATES)
 
 
-def _scan(archive: pa.NativeFile, start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
+def _scan_members(archive: pa.NativeFile, start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
+    """Where whole gzip members start within the range, and where they end."""
+    data = archive.read_at(min(end + LOOKAHEAD_BYTES, size) - start, start)
+    for magic in GZIP_MAGIC.finditer(data):
+        if start + magic.start() >= end:
+            break
+        inflater, used = zlib.decompressobj(16 + zlib.MAX_WBITS), magic.start()
+        with suppress(zlib.error):
+            while not inflater.eof and start + used < size:
+                piece = data[used : used + LOOKAHEAD_BYTES] or archive.read_at(LOOKAHEAD_BYTES, start + used)
+                inflater.decompress(piece)
+                used += len(piece)
+        if inflater.eof:
+            yield start + magic.start(), start + used - len(inflater.unused_data)
+
+
+def _scan_records(archive: pa.NativeFile, start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
+    """Where well-formed headers start within the range, and where they say that their records end."""
     data = archive.read_at(min(end + LOOKAHEAD_BYTES, size) - start, start)
     for magic in MAGIC.finditer(data):
         if start + magic.start() >= end:
@@ -130,16 +153,18 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             raise ValueError(f"{file} has no whole WARC record at offset {chain_end}")
         with _open(file) as archive:
             data = archive.read_at(chain_end - entry, entry)
+        unpack = gzip.decompress if file.endswith(".gz") else bytes
         cuts = np.flatnonzero(np.diff(offsets // BATCH_BYTES)) + 1
         for bounds in np.split(np.stack([offsets, successors], axis=1), cuts):
-            records = [_parse(file, start, data[start - entry : end - entry]) for start, end in bounds.tolist()]
+            records = [_parse(file, start, unpack(data[start - entry : end - entry])) for start, end in bounds.tolist()]
             yield pa.RecordBatch.from_pylist(records, RECORD)
 
 
 def _parse(file: str, offset: int, record: bytes) -> dict:
-    if not record.endswith(BLANK_LINE):
-        raise ValueError(f"{file} has no whole WARC record at offset {offset}")
     head, _, block = record.removesuffix(BLANK_LINE).partition(BLANK_LINE)
+    length = CONTENT_LENGTH.search(head + b"\r")
+    if not (MAGIC.match(record) and record.endswith(BLANK_LINE) and length and int(length[1]) == len(block)):
+        raise ValueError(f"{file} has no whole WARC record at offset {offset}")
     headers: dict[str, str] = {}
     for line in re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]:
         name, _, value = line.partition(":")

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 from datetime import UTC, datetime
 
@@ -62,6 +63,13 @@ def test_only_records_on_the_chain_from_the_start_count(spark, tmp_path, range_b
     assert {row.headers["note"] for row in rows} == {"folded value, again"}
 
 
+def test_gzip_members_inside_a_payload_are_not_records(spark, tmp_path):
+    payloads = [b"first", gzip.compress(record(b"inner")) * 9, bytes(200_000), b"last"]
+    # Without compression, the inner members stand in the outer file byte for byte.
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(record(payload), 0) for payload in payloads))
+    assert [row.payload for row in read_warc(spark, str(tmp_path), 70_000).orderBy("offset").collect()] == payloads
+
+
 def test_a_cut_file_is_an_error_that_names_the_place(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(b"cut short")[:-7])
     with pytest.raises(PythonException, match=f"cut.warc has no whole WARC record at offset {len(record(b'whole'))}"):
