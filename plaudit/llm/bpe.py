@@ -17,13 +17,14 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -39,6 +40,8 @@ SEPARATOR = b"\xff"
 # What a document counts towards its block's size besides its text, so that empty ones fill a block too.
 ROW_CHARACTERS = 256
 
+DOCUMENTS_PER_JOIN = 512
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -49,12 +52,12 @@ class BytePairCodec:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
-    block_characters: int = 32_000_000
+    block_characters: int = 16_000_000
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, max_tokens: int = 1_000_000) -> "BytePairCodec":
-        """Read a rank file, with a token in base64 and its id on each line. It is broadcast, hence the bound."""
-        lines = spark.read.text(path).where("value != ''").limit(max_tokens + 1).toArrow()["value"].to_pylist()
+    def load(cls, path: str, max_tokens: int = 1_000_000) -> "BytePairCodec":
+        """Read a local rank file, with a base64 token and its id per line. It is broadcast, hence the bound."""
+        lines = Path(path).read_text(encoding="ascii").strip().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
         if len(lines) > max_tokens or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{path} must have a token for every byte and at most {max_tokens} tokens")
@@ -83,19 +86,19 @@ class BytePairCodec:
     def decode(self, docs: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Replace each row's ids by their bytes, ``decoded``: empty if there are none, null if one is unknown.
 
-        The ids are exploded and joined to the broadcast token table. That moves no row, so each document's
-        tokens arrive in order and are put together as they stream by.
+        The ids are joined to the broadcast token-byte table, a batch of documents at a time and in place, since
+        a row for every token would cost several times as much as encoding it.
         """
-        tokens = pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": pa.array(self.ranks.keys())})
-        row = F.struct("*").withField(f"`{ids}`", F.lit(0)).alias("row")
-        # As a generator's output, the other columns are computed once per document and not once per token.
-        rows = docs.select(F.inline(F.array(F.struct(row, column(ids).alias("ids")))))
-        pieces = (
-            rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-            .join(F.broadcast(docs.sparkSession.createDataFrame(tokens)), "id", "left")
-            .selectExpr("IF(position > 0, NULL, row) AS row", "IF(position IS NULL, X'', bytes) AS decoded")
-        )
-        return unpacked(pieces.mapInArrow(_concatenate, pieces.schema), decoded=F.col("decoded")).drop(ids)
+        tokens = pa.record_batch({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
+        token_table = docs.sparkSession.sparkContext.broadcast(tokens)
+
+        @F.arrow_udf("binary")
+        def joined(documents: pa.Array) -> pa.Array:
+            starts = range(0, len(documents), DOCUMENTS_PER_JOIN)
+            parts = (documents.slice(start, DOCUMENTS_PER_JOIN) for start in starts)
+            return pa.concat_arrays([_join_tokens(part, token_table.value) for part in parts])
+
+        return docs.withColumn("decoded", joined(column(ids).cast("array<int>"))).drop(ids)
 
     def _explode(self, batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
         split, block = regex.compile(self.pattern).findall, _Block()
@@ -103,7 +106,7 @@ class BytePairCodec:
             first = 0
             for last, text in enumerate(batch["text"], start=1):
                 content = (text.as_py() or b"").decode(errors="replace")
-                block.add(split(content), len(content))
+                block.add(split(content, concurrent=False), len(content))
                 if block.characters >= self.block_characters:
                     block.rows.append(batch["row"].take(np.arange(first, last)))
                     yield from block.close(shards)
@@ -190,30 +193,20 @@ def _reassemble(positions: pa.Table, replies: pa.Table) -> pa.Table:
     answers = [_unpack(packed.as_py()) for packed in replies.sort_by("shard")["ids"]]
     id_counts, ids = map(np.concatenate, zip(*answers)) if answers else np.empty((2, 0), np.int32)
     as_sent = pa.ListArray.from_arrays(_offsets(id_counts), ids)
-    by_position = as_sent.take(shard_of.argsort(kind="stable").argsort()).take(slots)
-    token_ids = pa.ListArray.from_arrays(by_position.offsets.take(_offsets(lengths)), by_position.values)
-    return pa.table({"row": pc.list_flatten(positions["rows"]), "token_ids": token_ids})
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces. A run opens at a piece that carries its document's row, and may span batches."""
-
-    def joined(whole_runs: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pieces = pa.concat_batches(whole_runs)
-        firsts = pc.indices_nonzero(pieces["row"].is_valid()).to_numpy()
-        runs = pa.ListArray.from_arrays(np.append(firsts, len(pieces)).astype(np.int32), pieces["decoded"])
-        return pa.record_batch({"row": pieces["row"].take(firsts), "decoded": pc.binary_join(runs, b"")})
-
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if len(firsts := pc.indices_nonzero(batch["row"].is_valid())):
-            last_run = firsts[-1].as_py()
-            if waiting or last_run:
-                yield joined([*waiting, batch[:last_run]])
-            waiting, batch = [], batch[last_run:]
-        waiting.append(batch)
-    if waiting:
-        yield joined(waiting)
+    by_slot = as_sent.take(shard_of.argsort(kind="stable").argsort())
+    starts, token_ids = _offsets(lengths), []
+    for first in range(0, len(lengths), DOCUMENTS_PER_JOIN):
+        bounds = starts[first : first + DOCUMENTS_PER_JOIN + 1]
+        by_position = by_slot.take(slots[bounds[0] : bounds[-1]])
+        token_ids.append(pa.ListArray.from_arrays(by_position.offsets.take(bounds - bounds[0]), by_position.values))
+    return pa.table({"row": pc.list_flatten(positions["rows"]), "token_ids": pa.chunked_array(token_ids)})
+
+
+def _join_tokens(documents: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    """Each list of ids as its tokens' bytes, by a hash join that keeps the order of the ids."""
+    pieces = tokens["bytes"].take(pc.index_in(documents.flatten(), tokens["id"]))
+    lengths = pc.list_value_length(documents).fill_null(0).to_numpy()
+    return pc.binary_join(pa.ListArray.from_arrays(_offsets(lengths), pieces), b"")
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_round_trip`` for any documents. The rank file's folder defaults to ``TOKENIZER_DIR``."""
-    codec = BytePairCodec.load(docs.sparkSession, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    codec = BytePairCodec.load(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
     encoded = codec.encode(docs.select("doc_id", "text")).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),

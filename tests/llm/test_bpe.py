@@ -13,8 +13,8 @@ from tests.llm.helpers import assert_extra_columns_survive, prose, table_of
 
 
 @pytest.fixture(scope="module")
-def codec(spark):
-    return BytePairCodec.load(spark, f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+def codec():
+    return BytePairCodec.load(f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
 
 
 def library_encoder(codec, pattern=SPLIT_PATTERN):
