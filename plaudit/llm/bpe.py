@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from plaudit.llm.frames import column, stored_in_buckets, unpacked
+from plaudit.llm.frames import column, stored_in_buckets, unpacked, use_small_batches
 from plaudit.operators.partitioning import shuffle_partitions
 
 # The split pattern of the public 50,000-token byte-level vocabularies.
@@ -68,6 +68,7 @@ class BytePairCodec:
 
         Rows need no id: each keeps its other columns and comes back once, repeated ones included.
         """
+        use_small_batches(docs.sparkSession)
         rows = docs.select(F.struct("*").withField(f"`{text}`", F.lit("")).alias("row"), column(text).alias("text"))
         shards = shuffle_partitions(docs.sparkSession)
         layout = StructType.fromDDL("kind string, block string, shard int, words binary, numbers binary")
@@ -89,6 +90,7 @@ class BytePairCodec:
         The ids are joined to the broadcast token-byte table, a batch of documents at a time and in place, since
         a row for every token would cost several times as much as encoding it.
         """
+        use_small_batches(docs.sparkSession)
         tokens = pa.record_batch({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": list(self.ranks)})
         token_table = docs.sparkSession.sparkContext.broadcast(tokens)
 
@@ -199,6 +201,7 @@ def _reassemble(positions: pa.Table, replies: pa.Table) -> pa.Table:
         bounds = starts[first : first + DOCUMENTS_PER_JOIN + 1]
         by_position = by_slot.take(slots[bounds[0] : bounds[-1]])
         token_ids.append(pa.ListArray.from_arrays(by_position.offsets.take(bounds - bounds[0]), by_position.values))
+    pa.default_memory_pool().release_unused()
     return pa.table({"row": pc.list_flatten(positions["rows"]), "token_ids": pa.chunked_array(token_ids)})
 
 

@@ -1,11 +1,23 @@
-"""Storing and identifying rows."""
+"""Storing rows, identifying them, and handing them to Python."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.operators.partitioning import shuffle_partitions
 from plaudit.workspace import scratch_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    At Spark's default of 64 MB, the copies of one batch take hundreds of megabytes per core, outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from there.

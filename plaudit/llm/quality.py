@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.frames import column
+from plaudit.llm.frames import column, use_small_batches
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
@@ -39,11 +39,13 @@ class QualityModel:
 
         Null and blank texts are scored alike. Each row is judged alone and whole, and nothing is shuffled.
         """
+        use_small_batches(docs.sparkSession)
         scored = docs.withColumn("score", self._score(text))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
     def accepted(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The rows that are predicted to be good, unchanged."""
+        use_small_batches(docs.sparkSession)
         return docs.where(self._score(text) >= 0.5)
 
     def _score(self, text: str) -> Column:
@@ -81,6 +83,7 @@ class QualityTrainer:
         neither class. Of the rows that share an id, one is used. If only one class is left, every text gets it;
         if none, every text scores 0.5.
         """
+        use_small_batches(docs.sparkSession)
         row_id = column(id_column).alias("id")
         votes = labels.where(column(label).isin(0, 1)).select(row_id, (2 * column(label) - 1).alias("vote")).dropna()
         signs = votes.groupBy("id").agg(F.signum(F.sum("vote")).alias("sign")).where("sign != 0")

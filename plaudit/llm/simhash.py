@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.components import LINK_SCHEMA, as_stars, smallest_in_component
-from plaudit.llm.frames import column, keyed, row_key, stored, unpacked
+from plaudit.llm.frames import column, keyed, row_key, stored, unpacked, use_small_batches
 
 BITS = 64
 HASH_SEED = 42
@@ -72,6 +72,7 @@ class SimHash:
         def fingerprints(texts: pa.Array) -> pa.Array:
             return pa.array([fingerprint(value.as_py() or b"", self.shingle_words) for value in texts], pa.int64())
 
+        use_small_batches(docs.sparkSession)
         prints = docs.select(label.alias("label"), fingerprints(column(text).cast("binary")).alias("node"))
         return stored(prints, "fingerprints")
 
