@@ -63,6 +63,11 @@ def row_key(rows: DataFrame, id_column: str) -> Column:
     return F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), digest.alias("digest"))
 
 
+def repeats_a_value(rows: DataFrame, name: str) -> bool:
+    """Whether two rows are equal in the column ``name``."""
+    return not rows.groupBy(name).count().where("count > 1").isEmpty()
+
+
 def keyed(rows: DataFrame, id_column: str) -> DataFrame:
     """Each row as its ``key`` and a struct ``row``, in which its columns cannot clash with working ones."""
     return rows.select(row_key(rows, id_column).alias("key"), F.struct("*").alias("row"))

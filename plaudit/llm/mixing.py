@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm.frames import column, keyed, row_key, stored, unpacked
+from plaudit.llm.frames import column, keyed, repeats_a_value, row_key, stored, unpacked
 from plaudit.operators.ordering import sum_before, top_per_group
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,7 +47,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: whole input rows, repeats included, with their ``shard``, each a shuffled partition."""
         rows = keyed(self.docs, self.id_column)
-        if not self.sized.groupBy("key").count().where("count > 1").isEmpty():
+        if repeats_a_value(self.sized, "key"):
             rows = stored(rows.dropDuplicates(["key"]), "distinct-documents")
         placed = self.placements.join(rows, "key").select("row", "shard", "place")
         shuffled = placed.repartitionById(self.shards, "shard").sortWithinPartitions("place")
@@ -90,7 +90,8 @@ class Mixer:
         )
         sized = stored(sized, "document-sizes")
         sources = self._sources(sized)
-        sized = sized.join(F.broadcast(spark.createDataFrame(sources)), F.expr("source <=> name")).drop("source", "name")
+        sized = sized.join(F.broadcast(spark.createDataFrame(sources)), F.expr("source <=> name"))
+        sized = sized.drop("source", "name")
 
         quotas = np.ceil(sources["target"].to_numpy() / self.block_words).astype(np.int64)
         shards = max(self.min_shards, math.ceil(quotas.sum() / self.shard_blocks))
@@ -148,7 +149,8 @@ class Mixer:
                 source = np.repeat(np.arange(len(quotas)), counts)
                 draws = np.arange(len(source)) + (first + counts - counts.cumsum())[source]
                 blocks = (strides[source] * draws + shifts[source]) % quotas[source]
-                yield pa.record_batch({"source_no": source, "block": blocks, "shard": np.full(len(source), shard, "i4")})
+                owner = np.full(len(source), shard, np.int32)
+                yield pa.record_batch({"source_no": source, "block": blocks, "shard": owner})
 
         return spark.range(shards).mapInArrow(draw, "source_no long, block long, shard int")
 

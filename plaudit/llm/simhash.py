@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.llm.components import LINK_SCHEMA, as_stars, smallest_in_component
-from plaudit.llm.frames import column, keyed, row_key, stored, unpacked, use_small_batches
+from plaudit.llm.frames import column, keyed, repeats_a_value, row_key, stored, unpacked, use_small_batches
 
 BITS = 64
 HASH_SEED = 42
@@ -54,8 +54,9 @@ class SimHash:
     def deduplicate(self, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one whole row of each group, also of repeated rows: the one with the smallest id, nulls last."""
         prints = self._fingerprints(docs, row_key(docs, id_column), text)
-        keepers = self._components(prints).select(F.col("smallest").alias("key")).distinct()
-        return unpacked(keyed(docs, id_column).dropDuplicates(["key"]).join(keepers, "key", "semi"))
+        surplus = prints.join(self._components(prints), "node").where("label != smallest").selectExpr("label AS key")
+        kept = keyed(docs, id_column).join(stored(surplus.distinct(), "near-copies"), "key", "anti")
+        return unpacked(kept.dropDuplicates(["key"]) if repeats_a_value(prints, "label") else kept)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Enough links (``child``, ``parent``) to connect all close pairs of the distinct fingerprints ``node``."""
