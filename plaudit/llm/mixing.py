@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from plaudit.llm.frames import column, keyed, repeats_a_value, row_key, stored, unpacked
 from plaudit.operators.ordering import sum_before, top_per_group
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{SPACE}]+"
 
 
 @dataclass(frozen=True)
@@ -29,27 +30,31 @@ class Mix:
 
     docs: DataFrame
     id_column: str
+    text: str
     sized: DataFrame
     placements: DataFrame
     shards: int
 
     def accounts(self) -> DataFrame:
         """Per input row: its id and ``size``, its ``source_size`` and ``target``, and the words ``taken`` from it."""
-        times = self.placements.groupBy("number").count()
-        return self.sized.join(times, "number", "left").select(
+        taken = self.placements.groupBy("number").agg(F.sum("words").alias("taken"))
+        return self.sized.join(taken, "number", "left").select(
             F.col("key.id").alias(self.id_column),
             "size",
             "source_size",
             "target",
-            (F.col("size") * F.coalesce("count", F.lit(0))).alias("taken"),
+            F.coalesce("taken", F.lit(0)).alias("taken"),
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself: whole input rows, repeats included, with their ``shard``, each a shuffled partition."""
+        """The mix itself: input rows, repeats included, with their ``shard``, each a shuffled partition."""
         rows = keyed(self.docs, self.id_column)
         if repeats_a_value(self.sized, "key"):
             rows = stored(rows.dropDuplicates(["key"]), "distinct-documents")
-        placed = self.placements.join(rows, "key").select("row", "shard", "place")
+        opening = F.format_string(f"^(?:[{SPACE}]*+{WORD}+){{%d}}+", "words")
+        cut = F.col("row").withField(f"`{self.text}`", F.regexp_substr(F.col("row")[self.text], opening))
+        row = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")).alias("row")
+        placed = self.placements.join(rows, "key").select(row, "shard", "place")
         shuffled = placed.repartitionById(self.shards, "shard").sortWithinPartitions("place")
         return unpacked(shuffled, shard=F.col("shard"))
 
@@ -60,8 +65,9 @@ class Mixer:
 
     ``weights`` maps sources to weights, unlisted ones to zero, or is a sequence that repeats over the sources in
     code-point order. No source gives more than ``max_epochs`` times its size; the excess goes to the others by
-    weight. Documents are taken whole, so a source misses its target by at most half of one. The mix has a shard
-    per ``shard_blocks`` blocks of ``block_words``, and at least ``min_shards``.
+    weight. A source meets its target to the word by cutting its last document short or, with ``whole_documents``,
+    misses it by at most half of one. The mix has a shard per ``shard_blocks`` blocks of ``block_words``, and at
+    least ``min_shards``.
 
     The sources, but nothing else, must fit on one machine; more than ``max_sources`` are an error.
     """
@@ -69,6 +75,7 @@ class Mixer:
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_epochs: float = 1.0
+    whole_documents: bool = False
     block_words: int = 32_768
     shard_blocks: int = 256
     min_shards: int = 12
@@ -96,8 +103,8 @@ class Mixer:
         quotas = np.ceil(sources["target"].to_numpy() / self.block_words).astype(np.int64)
         shards = max(self.min_shards, math.ceil(quotas.sum() / self.shard_blocks))
         placements = self._blocks(sized).join(self._draws(spark, quotas, shards), ["source_no", "block"])
-        place = F.xxhash64("source_no", "start", F.lit(self.seed)).alias("place")
-        return Mix(docs, id_column, sized, placements.select("key", "number", "shard", place), shards)
+        place = F.xxhash64("source_no", "start", F.lit(self.seed))
+        return Mix(docs, id_column, text, sized, placements.withColumn("place", place), shards)
 
     def _sources(self, sized: DataFrame) -> pa.Table:
         totals = sized.groupBy("source").sum("size").limit(self.max_sources + 1).collect()
@@ -114,11 +121,7 @@ class Mixer:
         return pa.table([range(len(names)), names, sizes, targets], schema=pa.schema(types))
 
     def _blocks(self, sized: DataFrame) -> DataFrame:
-        """Each taken copy of a document, with the ``block`` of its source's stream in which it has its ``start``.
-
-        The stream runs as far as whole documents fit the target. Of those that are left in that epoch, the one
-        that comes closest to filling the gap ends it.
-        """
+        """Each taken copy of a document, with its ``words`` and the ``block`` of the stream that has its ``start``."""
         drawn = sized.where("size > 0").withColumn("lot", F.xxhash64("key", F.lit(self.seed)))
         laid_out = stored(sum_before(drawn, ["source_no"], ["lot", "key", "number"], "size", "offset"), "streams")
         stream = (
@@ -126,13 +129,12 @@ class Mixer:
             .where("epoch * source_size < target")
             .withColumn("start", F.expr("epoch * source_size + offset"))
         )
-        fits = F.expr("start + size <= target")
-        cuts = stream.where(~fits).groupBy("source_no").agg(F.min("start").alias("start"))
-        miss = F.expr("abs(start + size - target)")
-        spare = stream.where(~fits).drop("start").join(F.broadcast(cuts), "source_no")
-        last = top_per_group(spare.where(miss < F.expr("target - start")), ["source_no"], [miss, "offset"], 1, "choice")
-        taken = stream.where(fits).unionByName(last.drop("choice"))
-        return taken.select("key", "number", "source_no", "start", F.expr(f"start div {self.block_words} AS block"))
+        if self.whole_documents:
+            taken = _whole_documents(stream).withColumn("words", F.col("size"))
+        else:
+            taken = stream.withColumn("words", F.expr("least(size, bigint(round(target)) - start)")).where("words > 0")
+        block = F.expr(f"start div {self.block_words} AS block")
+        return taken.select("key", "number", "size", "words", "source_no", "start", block)
 
     def _draws(self, spark: SparkSession, quotas: np.ndarray, shards: int) -> DataFrame:
         """Every block of every source, once, with the shard that draws it."""
@@ -180,3 +182,13 @@ def shard_share(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple
         else:
             low, first, counts = middle, first + left, counts - left
     return first, counts
+
+
+def _whole_documents(stream: DataFrame) -> DataFrame:
+    """Each source's stream as far as it fits the target, then the spare document that best fills the gap."""
+    fits = F.expr("start + size <= target")
+    cuts = stream.where(~fits).groupBy("source_no").agg(F.min("start").alias("start"))
+    miss = F.expr("abs(start + size - target)")
+    spare = stream.where(~fits).drop("start").join(F.broadcast(cuts), "source_no")
+    last = top_per_group(spare.where(miss < F.expr("target - start")), ["source_no"], [miss, "offset"], 1, "choice")
+    return stream.where(fits).unionByName(last.drop("choice"))

@@ -9,7 +9,7 @@ from plaudit.llm.mixing import Mixer, capped_shares, shard_share
 from tests.llm.helpers import assert_extra_columns_survive, table_of
 
 SCHEMA = "doc_id long, text string, source string"
-MIXER = Mixer(weights=(5, 2, 1), budget=1.5, max_epochs=2, block_words=100, min_shards=4)
+MIXER = Mixer(weights=(5, 2, 1), budget=1.5, max_epochs=2, whole_documents=True, block_words=100, min_shards=4)
 
 
 def corpus():
@@ -66,6 +66,13 @@ def test_sources_come_near_their_targets_and_the_mix_matches_the_accounts(spark,
     assert_extra_columns_survive(mixed)
 
 
+def test_cutting_the_last_document_meets_a_target_to_the_word(spark):
+    text = " a\tb\n" * 50_000
+    mix = Mixer([1], budget=1.5, max_epochs=2).mix(table_of(spark, [(1, text, None)], SCHEMA))
+    assert mix.accounts().collect() == [(1, 100_000, 100_000, 150_000.0, 150_000)]
+    assert sorted(row.text for row in mix.documents().collect()) == [text[:124_999], text]
+
+
 def test_named_weights_leave_other_sources_out(spark):
     docs = table_of(spark, [(1, "a b", "wanted"), (2, "c d", "other")], SCHEMA)
     accounts = Mixer({"wanted": 1}, max_epochs=3).mix(docs).accounts()
