@@ -5,6 +5,9 @@ Null and empty texts, null and repeated ids and empty tables get the results tha
 extra columns are carried along unchanged.
 """
 
+import argparse
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +38,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The shuffled training mix, in which a document stands as often as it is taken."""
+    """The shuffled training mix, in which a document stands whole and as often as it is taken."""
     rows = docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row"))
-    return unpacked(TRAINING_MIX.mix(rows).documents(), text=F.col("text"))
+    return unpacked(replace(TRAINING_MIX, whole_documents=True).mix(rows).documents(), text=F.col("text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, arguments.data_dir).write.parquet(arguments.output)
