@@ -1,6 +1,7 @@
 """Near-duplicate vectors, found in the leaves of a forest of random-projection trees with spill."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,10 @@ from plaudit.llm.frames import column, stored
 # The nodes of one level of a tree draw their directions from this many, so a tree of any depth stays small.
 DIRECTIONS_PER_LEVEL = 61
 
+# At most so many vectors are looked at to find crowds. That steers how links are counted, never which are true.
+PROBED_VECTORS = 2048
+NO_CROWD = -1
+
 
 @dataclass(frozen=True)
 class SpillForest:
@@ -27,8 +32,10 @@ class SpillForest:
     trees, and as many more as it takes to find a pair right at the threshold with probability ``recall``; closer
     pairs are found more surely. The splits depend only on ``seed``, so that holds for any data.
 
-    Copies are merged first. A leaf of more than ``tile_size`` vectors is compared completely, in tiles that
-    go to different tasks. A tile reports a count and at most one link per vector, never its pairs.
+    A leaf of more than ``tile_size`` vectors is compared completely, in tiles that go to different tasks. A tile
+    reports a count and at most one link per vector, never its pairs. Copies are merged beforehand. No split can
+    part a crowd of near copies either, but those within half the threshold's angle of its centre must all link,
+    so they are counted and compared only with the rest of their leaves.
     """
 
     threshold: float = 0.95
@@ -56,9 +63,10 @@ class SpillForest:
         distinct = distinct.agg(F.min("label").alias("label"), F.count("*").alias("copies"))
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-        tiles = self._tiles(nodes).groupBy("width", "leaf", "first", "second")
+        routed = self._routed(nodes)
+        tiles = self._tiles(routed).groupBy("width", "leaf", "first", "second")
         found = tiles.applyInArrow(lambda tile: self._compare(tile), "node long, partners long, parent long")
-        found = stored(found, "vector-links")
+        found = stored(found.union(_links_within_crowds(routed)), "vector-links")
         links = found.where("node != parent").select(F.col("node").alias("child"), "parent")
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         components = smallest_in_component(nodes.select("node", "label"), links)
@@ -84,38 +92,78 @@ class SpillForest:
         missed_by_one_tree = max(1 - (1 - parted) ** depth, 1e-9)
         return max(self.min_trees, math.ceil(math.log(1 - self.recall, missed_by_one_tree))), depth
 
-    def _tiles(self, nodes: DataFrame) -> DataFrame:
-        """Each vector once for every tile (``first``, ``second``) that its ``chunk`` of each of its leaves is in."""
-        trees, depth = self.shape(nodes.count())
+    def _routed(self, nodes: DataFrame) -> DataFrame:
+        """The distinct vectors with their ``leaves`` and their ``crowd``."""
+        count = nodes.count()
+        (trees, depth), centres = self.shape(count), self._crowd_centres(nodes, count)
+        half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-9
 
         @F.arrow_udf("array<long>")
         def leaves_of(vectors: pa.Array) -> pa.Array:
             return self._leaves(vectors, trees, depth)
 
-        routed = stored(nodes.drop("label").withColumn("leaves", leaves_of("vector")), "routed-vectors")
+        @F.arrow_udf("long")
+        def crowd_of(vectors: pa.Array) -> pa.Array:
+            crowds = np.full(len(vectors), NO_CROWD)
+            for rows, units in _by_width(vectors):
+                for number, centre in enumerate(centres):
+                    if len(centre) == units.shape[1]:
+                        crowds[rows[units @ centre >= half_angle]] = number
+            return pa.array(crowds)
+
+        routed = nodes.drop("label").withColumns({"leaves": leaves_of("vector"), "crowd": crowd_of("vector")})
+        return stored(routed, "routed-vectors")
+
+    def _crowd_centres(self, nodes: DataFrame, count: int) -> list[np.ndarray]:
+        """The mean directions of the groups of near copies that appear to fill more than a tile."""
+        drawn = F.pmod(F.xxhash64("vector"), F.lit(2 * count // PROBED_VECTORS + 1)) == 0
+        probe = nodes.where(drawn).select("vector").limit(PROBED_VECTORS).toArrow()["vector"]
+        centres = []
+        for _, units in _by_width(probe.combine_chunks()):
+            close = units @ units.T >= self.threshold
+            while len(crowd := close[close.sum(axis=1).argmax()].nonzero()[0]) > 3:
+                if len(crowd) * count <= self.tile_size * len(probe):
+                    break
+                centre = units[crowd].sum(axis=0)
+                centres.append(centre / np.linalg.norm(centre))
+                close[crowd] = close[:, crowd] = False
+        return centres
+
+    def _tiles(self, routed: DataFrame) -> DataFrame:
+        """Each vector once for every tile (``first``, ``second``) that its ``chunk`` of each of its leaves is in.
+
+        The largest crowd of a large leaf has the last chunks to itself, and no tile pairs two of those.
+        """
+        leaf = ["width", "leaf"]
         members = routed.select("*", F.size("vector").alias("width"), F.explode("leaves").alias("leaf"))
-        sizes = members.groupBy("width", "leaf").agg(F.ceil(F.count("*") / self.tile_size).alias("chunks"))
-        chunks = F.coalesce("chunks", F.lit(1))
+        largest = F.max(F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))).alias("largest")
+        sizes = members.groupBy(*leaf, "crowd").count().groupBy(leaf).agg(F.sum("count").alias("size"), largest)
+        large = sizes.where(F.col("size") > self.tile_size).selectExpr(
+            *leaf,
+            "largest.crowd AS main_crowd",
+            f"ceil(nvl(largest.count, 0) / {self.tile_size}) AS crowd_chunks",
+            f"ceil((size - nvl(largest.count, 0)) / {self.tile_size}) AS chunks",
+        )
+        in_main_crowd, lot = F.col("crowd") == F.col("main_crowd"), F.xxhash64("node")
+        chunks, crowd_chunks = F.greatest("chunks", F.lit(1)), F.coalesce("crowd_chunks", F.lit(0))
+        chunk = F.when(in_main_crowd, chunks + F.pmod(lot, crowd_chunks)).otherwise(F.pmod(lot, chunks))
+        met = F.sequence(F.lit(0), F.when(in_main_crowd, chunks).otherwise(chunks + crowd_chunks) - 1)
         return (
-            members.join(stored(sizes.where("chunks > 1"), "crowded-leaves"), ["width", "leaf"], "left")
-            .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-            .withColumns({"first": F.least("chunk", "other"), "second": F.greatest("chunk", "other")})
-            .drop("chunks", "other")
+            members.join(stored(large, "large-leaves"), leaf, "left")
+            .select(*members.columns, chunk.alias("chunk"), F.explode(met).alias("met"))
+            .withColumns({"first": F.least("chunk", "met"), "second": F.greatest("chunk", "met")})
+            .drop("met")
         )
 
     def _leaves(self, vectors: pa.Array, trees: int, depth: int) -> pa.Array:
         """Each vector's leaves. A leaf's number is that of its tree followed by a bit per split."""
-        widths = pc.list_value_length(vectors).to_numpy()
         owners, leaves = [], []
-        for width in np.unique(widths):
-            alike = np.flatnonzero(widths == width)
-            units = _unit_vectors(vectors.take(alike))
+        for alike, units in _by_width(vectors):
             for tree in range(trees):
                 random = np.random.default_rng([self.seed, tree])
                 rows, nodes = np.arange(len(alike)), np.full(len(alike), tree)
                 for _ in range(depth):
-                    directions = random.standard_normal((width, DIRECTIONS_PER_LEVEL))
+                    directions = random.standard_normal((units.shape[1], DIRECTIONS_PER_LEVEL))
                     side = (units @ directions)[rows, nodes % DIRECTIONS_PER_LEVEL]
                     left, right = side <= self.spill, side > -self.spill
                     rows, nodes = np.append(rows[left], rows[right]), np.append(2 * nodes[left], 2 * nodes[right] + 1)
@@ -128,10 +176,11 @@ class SpillForest:
     def _compare(self, tile: pa.Table) -> pa.Table:
         """Count the tile's links and reduce them to stars. A pair belongs to the first leaf that it shares."""
         leaf, first, second = (tile[name][0].as_py() for name in ("leaf", "first", "second"))
-        nodes, copies, chunk = (tile[name].to_numpy() for name in ("node", "copies", "chunk"))
+        nodes, copies, chunk, crowd = (tile[name].to_numpy() for name in ("node", "copies", "chunk", "crowd"))
         units = _unit_vectors(tile["vector"].combine_chunks())
         rows, columns = np.flatnonzero(chunk == first), np.flatnonzero(chunk == second)
         linked = units[rows] @ units[columns].T >= self.threshold
+        linked &= (crowd[rows, None] != crowd[columns]) | (crowd[columns] == NO_CROWD)
         if first == second:
             linked = np.triu(linked, 1)
         busy_rows, busy_columns = linked.any(axis=1), linked.any(axis=0)
@@ -149,6 +198,21 @@ class SpillForest:
         return pa.table({"node": nodes, "partners": partners, "parent": parents}).filter(partners > 0)
 
 
+def _links_within_crowds(routed: DataFrame) -> DataFrame:
+    """Each member of a crowd, linked to all the others. There are fewer crowds than probed vectors."""
+    members = routed.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("parent"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "size - copies AS partners", "parent")
+
+
+def _by_width(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the places of the vectors that have it, and these as unit vectors."""
+    widths = pc.list_value_length(vectors).to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        yield rows, _unit_vectors(vectors.take(rows))
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     """Non-zero vectors of one length, scaled first so that their squares neither overflow nor vanish."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

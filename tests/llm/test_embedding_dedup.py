@@ -28,7 +28,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
 def test_a_crowd_of_near_copies_is_tiled_and_each_pair_counted_once(spark, nothing_fits_a_broadcast):
     random = np.random.default_rng(0)
     strangers = unit(random.standard_normal((200, 16)))
-    vectors = np.vstack([strangers, at_cosine(np.repeat(strangers[:1], 120, axis=0), 0.975, random), strangers[:9]])
+    fringe, core = (at_cosine(np.repeat(strangers[:1], 120, axis=0), cosine, random) for cosine in (0.975, 0.995))
+    vectors = np.vstack([strangers, fringe, core, strangers[:9]])
     close = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     smallest = [min(group) for group in components_of(len(vectors), np.argwhere(close).tolist())]
     forest = SpillForest(leaf_size=100, tile_size=60)
@@ -38,6 +39,12 @@ def test_a_crowd_of_near_copies_is_tiled_and_each_pair_counted_once(spark, nothi
     )
 
 
+def test_a_crowd_of_most_rows_costs_no_pairs(spark):
+    near_copies = spark.range(60_000).selectExpr("id AS vec_id", "array(1, sin(id) / 20, cos(id) / 20) AS embedding")
+    groups = SpillForest(min_trees=2, tile_size=256).groups(near_copies)
+    assert_rows(groups.groupBy("n_links", "component_id").count(), [(59_999, 0, 60_000)])
+
+
 def test_deep_trees_recall_pairs_at_the_threshold_and_link_none_below(spark):
     random = np.random.default_rng(1)
     bases = unit(random.standard_normal((600, 32)))
