@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +26,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries, sorted; none if the folder does not exist."""
-        return sorted(parts[-1] for parts in self._glob("*"))
+        entries = self._file_system.listStatus(self._root) if self.exists() else None
+        return sorted(parts[-1] for parts in self._paths(entries))
 
     def names_holding(self, marker: str) -> list[str]:
         """The subfolders that hold a file called ``marker``, sorted."""
-        return sorted(parts[-2] for parts in self._glob(f"*/{marker}"))
+        markers = self._file_system.globStatus(self._hadoop_path(self._root, f"*/{marker}"))
+        return sorted(parts[-2] for parts in self._paths(markers))
 
     def touch(self, relative_path: str) -> None:
         """Create an empty file, failing if it is already there."""
@@ -39,11 +42,10 @@ class Folder:
         """Delete one file. Callers pass only files that they wrote themselves in this run."""
         self._file_system.delete(self._hadoop_path(self._root, name), False)
 
-    def _glob(self, pattern: str) -> list[list[str]]:
-        """The matching paths, split at their slashes. They cross from the JVM in one call, not one each."""
-        matches = self._file_system.globStatus(self._hadoop_path(self._root, pattern))
-        if not matches:
+    def _paths(self, statuses: JavaArray | None) -> list[list[str]]:
+        """The listed paths, split at their slashes. They cross from the JVM in one call, not one each."""
+        if not statuses:
             return []
-        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.split("/") for path in joined.split("\0")]

@@ -105,7 +105,7 @@ def test_an_export_reads_back_without_loss(spark, tmp_path):
 
 def test_an_export_replaces_the_earlier_one_only_when_it_succeeds(spark, tmp_path):
     path = str(tmp_path / "export")
-    export_csv(spark.range(5), path)
+    export_csv(spark.range(5), f"file://{path}/")
     assert export_csv(spark.range(2), path) == path
     with pytest.raises(Exception, match="disk full"):
         export_csv(spark.range(1).where(F.raise_error("disk full").isNull()), path)

@@ -84,7 +84,7 @@ def test_many_small_loads_are_folded_without_rewriting_the_full_copy(spark, path
 def test_a_sole_writer_stops_listing_its_versions(spark, path, rows, monkeypatch):
     table = Table(spark, path, ["k"], max_changes=2, sole_writer=True)
     table.create(rows((1, "a")))
-    monkeypatch.delattr(Folder, "_glob")
+    monkeypatch.delattr(Folder, "_paths")
     for load in (1, 2):
         table.put(rows((load, "b")), load)
     assert_rows(table.read(), [(1, "b"), (2, "b")])
