@@ -39,8 +39,9 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     removed = F.coalesce("removed", F.array())
     rewritten = F.when(F.col("removed").isNull(), original).otherwise(bind(lines, lambda own: _without(own, removed)))
+    # The removals grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
     return unpacked(
-        rows.join(removals, "key", "left"),
+        rows.join(removals.hint("shuffle_hash"), "key", "left"),
         **{text: rewritten},
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
         n_removed=F.aggregate(removed, F.lit(0), lambda total, stretch: total + stretch.end - stretch.start),
