@@ -10,6 +10,7 @@ The positions, which are most of the data, wait in a bucketed table and are neve
 
 import base64
 import heapq
+import re
 import uuid
 import zlib
 from array import array
@@ -34,6 +35,18 @@ from plaudit.operators.partitioning import shuffle_partitions
 # The split pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. tiktoken does not know them and splits them like symbols.
+RECENT_CHARACTERS = (
+    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝-꟱꭬꭭"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EEE\U00011B0A\U00011DB0-\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U0003FC3F"
+)
+# Most characters fail the first, single range and are spared the list.
+_RECENT = re.compile(rf"[^\x00-՗](?<=[{RECENT_CHARACTERS}])")
+
 # No UTF-8 text holds this byte, so it can part words.
 SEPARATOR = b"\xff"
 
@@ -103,12 +116,12 @@ class BytePairCodec:
         return docs.withColumn("decoded", joined(column(ids).cast("array<int>"))).drop(ids)
 
     def _explode(self, batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-        split, block = regex.compile(self.pattern).findall, _Block()
+        block = _Block()
         for batch in batches:
             first = 0
             for last, text in enumerate(batch["text"], start=1):
                 content = (text.as_py() or b"").decode(errors="replace")
-                block.add(split(content, concurrent=False), len(content))
+                block.add(split_words(content, self.pattern), len(content))
                 if block.characters >= self.block_characters:
                     block.rows.append(batch["row"].take(np.arange(first, last)))
                     yield from block.close(shards)
@@ -133,6 +146,14 @@ class BytePairCodec:
             yield batch.drop_columns("words").append_column("ids", pa.array(replies, pa.binary()))
 
 
+def split_words(text: str, pattern: str) -> list[str]:
+    """The matches of ``pattern``, in which letters and digits are those of Unicode 16."""
+    if text.isascii() or not _RECENT.search(text):
+        return regex.findall(pattern, text, concurrent=False)
+    masked = _RECENT.sub("\N{REPLACEMENT CHARACTER}", text)
+    return [text[match.start() : match.end()] for match in regex.finditer(pattern, masked)]
+
+
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """A word's ids: its own if it is a token, else those left after merging the lowest, leftmost pair each time.
 

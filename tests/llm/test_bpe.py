@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 import tiktoken
 
-from plaudit.llm.bpe import SPLIT_PATTERN, BytePairCodec, merge_pairs
+from plaudit.llm.bpe import SPLIT_PATTERN, BytePairCodec, merge_pairs, split_words
 from plaudit.llm.queries import RANK_FILE
 from tests.helpers import plan_of
 from tests.llm.helpers import assert_extra_columns_survive, prose, table_of
@@ -28,12 +28,20 @@ def test_merges_equal_those_of_tiktoken(codec):
         assert merge_pairs(word.encode(), codec.ranks) == encode(word)
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_classed_as_in_tiktoken(character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched_bytes = library_encoder(BytePairCodec({bytes([byte]): byte for byte in range(256)}), character_class)
+    found = "".join(split_words(everything, character_class))
+    assert not set(found) ^ set(bytes(matched_bytes(everything)).decode())
+
+
 def test_odd_rows_encode_like_tiktoken_and_decode_to_themselves(spark, codec, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     draw = random.Random(0)
     pieces = [*" \t\n\r\x00\x1c\x85\xa0 ​﻿é́ß中😀½٣'Aa1.", "'ll", "'S", "<|endoftext|>"]
     texts = [None, "", " ", "ab" * 10_000, prose(0, 10_000), *("".join(draw.choices(pieces, k=30)) for _ in range(300))]
-    rows = [*enumerate(texts), (None, "no id"), (7, "same id"), (7, "same id")]
+    rows = [*enumerate(texts), (None, "no id"), (7, "same id"), (7, "same id"), (-1, "a new letter: \U000323b0's")]
 
     encoded = replace(codec, block_characters=12_000).encode(table_of(spark, rows))
     decoded = codec.decode(encoded.withColumn("kept_ids", encoded.token_ids)).collect()
