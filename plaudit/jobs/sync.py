@@ -44,8 +44,8 @@ def sync_table(
         action = Action.SKIP
     elif loads:
         merge = Merge(table.key, order, update_columns, insert_columns, delivery_id)
-        incoming = merge.incoming(source)
-        table.put(merge.changes(table.matching(incoming), table.stored_keys(), incoming), load)
+        matched, unmatched = table.compare(merge.incoming(source))
+        table.put(merge.changes(matched, unmatched), load)
         action = Action.MERGE
     else:
         table.create(source.drop(*order), load)

@@ -57,11 +57,26 @@ class Lookup:
         words = self.row_count * (len(self.table.columns) + 3)
         return 8 * words + sum(self._text_bytes[name] for name in _variable_width(self.table))
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows.join(table, on, how)`` for a ``left``, ``inner``, ``semi`` or ``anti`` join."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        if self.size_in_bytes() < int(limit):
+    def fits_a_broadcast(self) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_in_bytes() < int(limit)
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the unmatched ones, if the keys alone can be broadcast to tell which; else all of them."""
+        keys = self.keys()
+        return keys.join(rows, "semi") if keys.fits_a_broadcast() else rows
+
+    def join(self, rows: DataFrame, how: str = "left", unique: bool = False) -> DataFrame:
+        """``rows.join(table, on, how)`` for a ``left``, ``inner``, ``semi`` or ``anti`` join.
+
+        ``unique`` says that ``rows`` hold each key once, so that there are no hot keys to look for.
+        """
+        if self.fits_a_broadcast():
             return rows.join(F.broadcast(self.table), self.on, how)
+        if how == "inner":
+            rows = self.sift(rows)
+        if unique:
+            return rows.join(self.table, self.on, how)
         return salted_join(rows, self.table, self.on, how)
 
 

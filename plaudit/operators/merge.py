@@ -52,7 +52,12 @@ class Merge:
         """The whole target after the merge."""
         incoming = self.incoming(source)
         matched = incoming.join(target, "inner").select(*target.columns, _NEW)
-        return self.changes(matched, target, incoming).unionByName(incoming.keys().join(target, "anti"))
+        known = incoming.derive(incoming.sift(target.select(*self.key)).distinct())
+        # Keyless rows go around the join, where they would all meet in one task.
+        has_key = present(*self.key)
+        new = known.join(incoming.table.where(has_key), "anti", unique=True)
+        changed = self.changes(matched, new.unionByName(incoming.table.where(~has_key)))
+        return changed.unionByName(incoming.keys().join(target, "anti"))
 
     def incoming(self, source: DataFrame) -> Lookup:
         """The source as one row per key, ready to be joined to the target."""
@@ -65,8 +70,8 @@ class Merge:
                 raise AmbiguousMergeError(f"the source repeats keys, such as {example.asDict()}")
         return incoming
 
-    def changes(self, matched: DataFrame, target_keys: DataFrame, incoming: Lookup) -> DataFrame:
-        """The rows that the merge updates or inserts. ``matched`` is the target inner-joined with ``incoming``."""
+    def changes(self, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+        """The rows to update and insert, from the target inner-joined with ``incoming`` and from the rest of that."""
         types = dict(matched.drop(_NEW).dtypes)
         shared = types.keys() & set(matched.schema[_NEW].dataType.names)
 
@@ -77,12 +82,4 @@ class Merge:
             return [f"cast({value} AS {types[name]}) AS `{name}`" for name, value in (others | assigned).items()]
 
         updated = matched.selectExpr(assign(self.update_columns, {name: f"`{name}`" for name in types}))
-        known = incoming.keys().join(target_keys.select(*self.key), "semi").distinct()
-        # Keyless rows go around the join, where they would all meet in one task.
-        has_key = present(*self.key)
-        unmatched = (
-            incoming.table.where(has_key)
-            .join(known.hint("merge"), list(self.key), "anti")
-            .unionByName(incoming.table.where(~has_key))
-        )
         return updated.unionByName(unmatched.selectExpr(assign(self.insert_columns, dict.fromkeys(types, "NULL"))))

@@ -64,24 +64,24 @@ class Table:
         """The current rows, or the rows as they stood just before the load ``before``."""
         return self._outcome(self._live(before))
 
-    def stored_keys(self) -> DataFrame:
-        """The table's keys, some of them repeatedly. As no key is ever deleted, versions need no comparing."""
-        return self._scan(self._live()).select(self.key)
-
     def matching(self, lookup: Lookup, before: int | None = None) -> DataFrame:
         """Like ``read``, inner-joined with a lookup that has one row per key of this table.
 
-        Which version counts is settled for those keys alone, so the stored rows meet a single join.
+        Which version counts is settled for those keys alone, however many others have changed.
         """
         live = self._live(before)
         stored = self._scan(live)
         if len(live) > 1:
-            wanted = lookup.table.where(present(*self.key))
-            versioned = wanted.join(self._newest_changes(stored, live).hint("merge"), self.key, "left")
-            stored = lookup.derive(versioned).join(stored, "inner").where(_IS_CURRENT)
-        else:
-            stored = lookup.join(stored, "inner")
-        return stored.select(*self._schema(live[0]).names, *lookup.table.drop(*self.key).columns)
+            lookup = self._with_newest(lookup, _changes(stored, live))
+        return self._current_matches(lookup, stored, live)
+
+    def compare(self, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
+        """``matching``, and the rows of ``lookup`` that match nothing."""
+        live = self._live()
+        stored = self._scan(live)
+        dated = self._with_newest(lookup, stored)
+        new, keyless = dated.table.where("_newest IS NULL").drop("_newest"), lookup.table.where(~present(*self.key))
+        return self._current_matches(dated, stored, live), new.unionByName(keyless)
 
     def create(self, rows: DataFrame, load: int = 0) -> None:
         """Store the first load. An existing table is never overwritten."""
@@ -148,7 +148,7 @@ class Table:
         """The rows that consecutive versions leave."""
         stored = self._scan(versions)
         if self.key and len(versions) > 1:
-            stored = Lookup(self._newest_changes(stored, versions), self.key).join(stored).where(_IS_CURRENT)
+            stored = Lookup(self._newest(_changes(stored, versions)), self.key).join(stored).where(_IS_CURRENT)
         return stored.select(self._schema(versions[0]).names)
 
     def _schema(self, version: Version) -> StructType:
@@ -162,9 +162,20 @@ class Table:
         stored = reader.parquet(*map(self._folder.path_of, live))
         return stored.withColumn("_number", F.expr(f"int(substring_index({VERSION_COLUMN}, '-', 1))"))
 
-    def _newest_changes(self, stored: DataFrame, live: list[Version]) -> DataFrame:
-        """Each key that has changed since the full copy, with the last version that wrote it."""
-        return stored.where(f"_number > {live[0].number}").groupBy(self.key).agg(F.expr("max(_number) AS _newest"))
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        """Each key with the last version that wrote it, ``_newest``."""
+        return stored.groupBy(self.key).agg(F.expr("max(_number) AS _newest"))
+
+    def _with_newest(self, lookup: Lookup, stored: DataFrame) -> Lookup:
+        """The keyed rows of ``lookup`` with their key's ``_newest`` in ``stored``, null if it is not there."""
+        newest = lookup.derive(self._newest(lookup.sift(stored)))
+        return lookup.derive(newest.join(lookup.table.where(present(*self.key)), unique=True))
+
+    def _current_matches(self, lookup: Lookup, stored: DataFrame, live: list[Version]) -> DataFrame:
+        matches = lookup.join(stored, "inner")
+        if len(live) > 1:
+            matches = matches.where(_IS_CURRENT)
+        return matches.select(*self._schema(live[0]).names, *lookup.table.drop(*self.key, "_newest").columns)
 
     def _write(self, rows: DataFrame, load: int, kind: Kind, since: int | None = None) -> None:
         with self._folder.publishing(load, kind, since) as version:
@@ -176,6 +187,11 @@ class Table:
             self._schemas[version] = rows.schema
 
 
+def _changes(stored: DataFrame, versions: list[Version]) -> DataFrame:
+    """The scanned rows of all versions but the first."""
+    return stored.where(f"_number > {versions[0].number}")
+
+
 def _conform(rows: DataFrame, stored: StructType) -> DataFrame:
     """``rows`` in the table's column order. Other columns or types would corrupt the table."""
     if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:

@@ -36,7 +36,7 @@ class ReviewUpsert(StreamJob):
         # Of the stored rows only the version is read. Where it still wins, nothing is written.
         version = F.struct(*VERSION_ORDER)
         stored = self._table.matching(incoming.keys(), before=load).select(KEY, version.alias("_stored"))
-        compared = incoming.table.join(stored.hint("merge"), KEY, "left")
+        compared = incoming.table.join(stored.hint("shuffle_hash"), KEY, "left")
         newer = compared.where(F.col("_stored").isNull() | (version > F.col("_stored")))
         self._table.put(newer.drop("_stored"), load)
 

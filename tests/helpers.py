@@ -104,6 +104,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_shuffled_by(frame):
+    """How many rows the frame's shuffles write when it runs."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def query_tables(sql, data_dir):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -3,9 +3,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plaudit.jobs.sync import Action, sync_table
+from plaudit.operators.lookup import BROADCAST_LIMIT_SETTING
 from plaudit.operators.merge import AmbiguousMergeError, Merge
 from plaudit.sources.tables import Table
-from tests.helpers import assert_rows, frame_of, plan_of
+from tests.helpers import assert_rows, frame_of, plan_of, rows_shuffled_by
 
 TARGET = [(1, "en", "a"), (2, "en", "b")]
 SOURCE = [(2, "fr", "B"), (3, "de", "C")]
@@ -81,6 +82,27 @@ def test_a_source_too_large_to_broadcast_gives_the_same_result(rows):
     assert_rows(Merge(["k"]).apply(rows(TARGET), rows(SOURCE)), MERGED)
 
 
+@pytest.mark.parametrize("limit", [10**6, 1000], ids=["the source fits a broadcast", "only its keys fit"])
+def test_what_a_merge_shuffles_does_not_grow_with_the_table_or_its_changes(spark, tmp_path, rows, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    table = Table(spark, str(tmp_path / "table"), ["k"])
+    for load in range(2):
+        table.put(rows([(key, f"load {load}", "a") for key in range(5000)]), load)
+    matched, unmatched = table.compare(Merge(["k"]).incoming(rows([(7, "fr", "x" * 2000), (-1, "fr", "y")])))
+    assert_rows(matched.select("k", "lang"), [(7, "load 1")])
+    assert_rows(unmatched.select("k"), [(-1,)])
+    assert 0 < rows_shuffled_by(matched) < 50
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_loads_whose_keys_are_too_many_to_broadcast_give_the_same_table(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "table"), ["k"])
+    for load in (TARGET, SOURCE, [(2, "es", "again"), (None, "es", "keyless"), (4, "es", "new")]):
+        sync_table(table, rows(load), update_columns=["review"])
+    expected = [(1, "en", "a"), (2, "en", "again"), (3, "de", "C"), (None, "es", "keyless"), (4, "es", "new")]
+    assert_rows(table.read(), expected)
+
+
 def test_sync_creates_then_merges_then_skips_a_known_load(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "table"), ["k"])
     assert sync_table(table, rows(TARGET)) == Action.CREATE
