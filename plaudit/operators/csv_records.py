@@ -54,9 +54,12 @@ def csv_records(
 
 
 def _align_to_records(chunks: DataFrame) -> DataFrame:
-    """The same text, recut so that no record crosses from one chunk into the next."""
+    """The same text, recut so that no record crosses from one chunk into the next.
+
+    The chunks stay where they are and stream past two hash tables of at most a row per chunk, so no text is sorted.
+    """
     head = F.when(F.col("continues").isNotNull(), _rest_of_open_record(F.col("text"))).otherwise("")
-    placed = chunks.join(_continuations(chunks).hint("merge"), _CHUNK).withColumn("head", head)
+    placed = chunks.join(_continuations(chunks).hint("shuffle_hash"), _CHUNK).withColumn("head", head)
     tails = (
         placed.where("continues IS NOT NULL")
         .groupBy("file_name", "continues")
@@ -64,7 +67,7 @@ def _align_to_records(chunks: DataFrame) -> DataFrame:
         .withColumnRenamed("continues", "chunk")
     )
     text = F.concat_ws("", F.substr("text", F.length("head") + 1), "tail")
-    return placed.join(tails.hint("merge"), _CHUNK, "left").withColumn("text", text).select(chunks.columns)
+    return placed.join(tails.hint("shuffle_hash"), _CHUNK, "left").withColumn("text", text).select(chunks.columns)
 
 
 def _continuations(chunks: DataFrame) -> DataFrame:
