@@ -16,8 +16,14 @@ from plaudit.workspace import cached, checkpoint_and_measure, measure
 
 MAX_ITERATIONS = 1000
 
+# An author with more apps than this is dealt out to several tasks.
+APPS_PER_SHARD = 20_000
+_SHARD = ["author_id", "shard"]
 
-def adjusted_approval(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
+
+def adjusted_approval(
+    reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9, apps_per_shard: int = APPS_PER_SHARD
+) -> DataFrame:
     """Each app's plain approval and its ``adjusted_percentage``, ``100 * (mean + app effect)``.
 
     ``penalty`` weighs the squared effects. Every effect is within ``tolerance`` of the exact minimum.
@@ -33,7 +39,9 @@ def adjusted_approval(reviews: DataFrame, penalty: float = 5.0, tolerance: float
     authors = cells.groupBy("author_id").agg(
         (F.sum("reviews") + penalty).alias("mass"), F.sum("surplus").alias("author_surplus"), F.count("*").alias("apps")
     )
-    cells = Lookup(authors, "author_id").join(cells).withColumn("pull", F.expr("reviews / mass"))
+    authors = Lookup(authors, "author_id")
+    busy = Lookup(authors.table.where(F.col("apps") > apps_per_shard).select("author_id"), "author_id", recompute=True)
+    cells = authors.join(cells).withColumn("pull", F.expr("reviews / mass"))
     system = cells.groupBy("app_id").agg(
         F.sum("reviews").alias("review_count"),
         percentage(F.sum("liked"), F.sum("reviews")).alias("percentage_liked"),
@@ -42,15 +50,16 @@ def adjusted_approval(reviews: DataFrame, penalty: float = 5.0, tolerance: float
         F.expr("sum(surplus - pull * author_surplus)").alias("residual"),
     )
     # Authors of a single app only add to the diagonal. The others tie apps together, with one row per
-    # app however much they wrote, and are laid out by author once so that no iteration shuffles them.
-    ties = cells.where("apps > 1").select("author_id", "app_id", "reviews", "pull").repartition("author_id")
+    # app however much they wrote, and are laid out by author and shard once so that no iteration shuffles them.
+    shard = F.pmod(F.hash("app_id"), F.ceil(F.col("apps") / apps_per_shard)).alias("shard")
+    ties = cells.where("apps > 1").select("author_id", shard, "app_id", "reviews", "pull").repartition(*_SHARD)
     with cached(ties):
-        solved = _conjugate_gradients(system, ties, tolerance)
+        solved = _conjugate_gradients(system, ties, busy, tolerance)
     adjusted = 100 * (mean + F.col("effect"))
     return solved.select("app_id", "review_count", "percentage_liked", adjusted.alias("adjusted_percentage"))
 
 
-def _conjugate_gradients(system: DataFrame, ties: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(system: DataFrame, ties: DataFrame, busy: Lookup, tolerance: float) -> DataFrame:
     """Add the ``effect`` that solves the system, preconditioning by its diagonal.
 
     The matrix has no positive entry off its diagonal and positive row sums, so the largest
@@ -68,7 +77,8 @@ def _conjugate_gradients(system: DataFrame, ties: DataFrame, tolerance: float) -
         momentum, previous_energy = energy / previous_energy, energy
         apps = apps.withColumn("direction", F.expr("residual / diagonal") + momentum * F.col("direction"))
         pushed = measured.derive(apps.select("app_id", "direction")).join(ties)
-        apps, product = checkpoint_and_measure(_with_image(apps, pushed), curvature=F.expr("sum(direction * image)"))
+        multiplied = _with_image(apps, pushed, busy)
+        apps, product = checkpoint_and_measure(multiplied, curvature=F.expr("sum(direction * image)"))
         step = energy / product.curvature
         apps = apps.withColumns(
             {
@@ -79,15 +89,18 @@ def _conjugate_gradients(system: DataFrame, ties: DataFrame, tolerance: float) -
     raise ArithmeticError(f"the app effects did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _with_image(apps: DataFrame, pushed: DataFrame) -> DataFrame:
+def _with_image(apps: DataFrame, pushed: DataFrame, busy: Lookup) -> DataFrame:
     """Add ``image``, the matrix times ``direction``, from the ties with their app's direction.
 
     Going by way of the authors, this never forms the matrix, which has an entry for every pair of
-    apps that share an author.
+    apps that share an author. The shards of a ``busy`` author exchange only their totals.
     """
-    by_author = pushed.groupBy("author_id").agg(F.expr("sum(reviews * direction) AS total"))
+    totals = pushed.groupBy(_SHARD).agg(F.expr("sum(reviews * direction) AS total"))
+    if busy.row_count:
+        pooled = busy.join(totals, "semi").groupBy("author_id").agg(F.sum("total").alias("pooled"))
+        totals = busy.derive(pooled).join(totals).select(*_SHARD, F.coalesce("pooled", "total").alias("total"))
     off_diagonal = (
-        pushed.join(by_author.hint("merge"), "author_id")
+        pushed.join(totals.hint("merge"), _SHARD)
         .groupBy("app_id")
         .agg(F.expr("sum(pull * (total - reviews * direction)) AS coupling"))
     )

@@ -25,14 +25,15 @@ def awkward(spark, awkward_dir):
     return read_reviews(spark, awkward_dir)
 
 
-def test_adjusted_approval_equals_the_dense_ridge_solution(awkward):
+@pytest.mark.parametrize("apps_per_shard", [1000, 3])
+def test_adjusted_approval_equals_the_dense_ridge_solution(awkward, apps_per_shard):
     rows = awkward.select("app_id", "author_id", "recommended").dropna().collect()
     apps, authors = sorted({row.app_id for row in rows}), sorted({row.author_id for row in rows})
     design = np.array([[row.app_id == a for a in apps] + [row.author_id == a for a in authors] for row in rows], float)
     verdicts = np.array([row.recommended for row in rows], float)
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (verdicts - verdicts.mean()))
 
-    found = adjusted_approval(awkward).orderBy("app_id").collect()
+    found = adjusted_approval(awkward, apps_per_shard=apps_per_shard).orderBy("app_id").collect()
     assert [row.review_count for row in found] == list(design.sum(axis=0)[: len(apps)])
     expected = 100 * (verdicts.mean() + effects[: len(apps)])
     assert [row.adjusted_percentage for row in found] == pytest.approx(expected, abs=1e-7)
