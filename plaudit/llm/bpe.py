@@ -60,12 +60,15 @@ DOCUMENTS_PER_JOIN = 512
 class BytePairCodec:
     """Encodes and decodes by ``ranks``, which give each token's bytes its id; lower ids merge first.
 
-    There are no special tokens. A task holds the words of about ``block_characters`` of text at a time.
+    There are no special tokens. A task holds the words of about ``block_characters`` of text at a time, or the ids
+    of about ``words_in_memory`` distinct words. If a shuffle partition has more, it encodes some of them again, so
+    too few partitions cost time and not memory.
     """
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
     block_characters: int = 16_000_000
+    words_in_memory: int = 2_000_000
 
     @classmethod
     def load(cls, path: str, max_tokens: int = 1_000_000) -> "BytePairCodec":
@@ -136,6 +139,8 @@ class BytePairCodec:
         for batch in batches:
             replies = []
             for packed in batch["words"]:
+                if len(known) > self.words_in_memory:
+                    known.clear()
                 words = zstandard.decompress(packed.as_py()).split(SEPARATOR)
                 for word in words:
                     if word not in known:

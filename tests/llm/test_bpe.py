@@ -54,6 +54,12 @@ def test_odd_rows_encode_like_tiktoken_and_decode_to_themselves(spark, codec, co
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_more_distinct_words_than_fit_in_memory_get_the_same_ids(spark, codec):
+    rows, encode = [(seed, prose(seed)) for seed in range(20)], library_encoder(codec)
+    encoded = replace(codec, block_characters=1000, words_in_memory=5).encode(table_of(spark, rows))
+    assert {row.doc_id: row.token_ids for row in encoded.collect()} == {doc_id: encode(text) for doc_id, text in rows}
+
+
 def test_a_block_without_words_is_kept(spark, codec):
     encoded = codec.encode(table_of(spark, [(1, None), (2, "")]).select("text"))
     assert encoded.collect() == [([],), ([],)]
