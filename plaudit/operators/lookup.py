@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.partitioning import shuffle_partitions
-from plaudit.workspace import checkpoint, checkpoint_and_measure, measure
+from plaudit.workspace import checkpoint_and_measure, measure
 
 BROADCAST_LIMIT_SETTING = "spark.plaudit.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -28,14 +28,15 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: str | Sequence[str], recompute: bool = False):
         self.on = [on] if isinstance(on, str) else list(on)
-        self.table = table if recompute else checkpoint(table)
-        lengths = {
-            name: F.expr(f"coalesce(sum(octet_length(string(`{name}`))), 0)") for name in _variable_width(table)
-        }
-        # Told that a table has one partition anyway, Spark measures it without a shuffle stage.
-        whole = self.table.coalesce(1) if not recompute and self.table.rdd.getNumPartitions() == 1 else self.table
-        self._text_bytes = measure(whole, _rows=F.count("*"), **lengths).asDict()
-        self.row_count = self._text_bytes.pop("_rows")
+        texts = _variable_width(table)
+        wanted = {"rows": F.expr("count(1)")}
+        wanted |= {f"bytes of {name}": F.expr(f"coalesce(sum(octet_length(string(`{name}`))), 0)") for name in texts}
+        if recompute:
+            self.table, figures = table, measure(table, **wanted)
+        else:
+            self.table, figures = checkpoint_and_measure(table, **wanted)
+        self.row_count = figures["rows"]
+        self._text_bytes = {name: figures[f"bytes of {name}"] for name in texts}
 
     def derive(self, table: DataFrame) -> "Lookup":
         """A lookup made of some of these rows, with columns dropped or fixed-width ones added.

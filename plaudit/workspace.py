@@ -43,9 +43,15 @@ def measure(rows: DataFrame, /, **aggregates: Column) -> Row:
 
 
 def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """``checkpoint``, and ``measure`` on the result."""
-    stored = checkpoint(rows)
-    return stored, measure(stored, **aggregates)
+    """``checkpoint`` and ``measure`` in one pass over ``rows``, for numeric or boolean aggregates without DISTINCT.
+
+    The tasks that write the checkpoint report the figures, and Spark counts each of them once however often it runs.
+    """
+    observed = rows.observe("measures", *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    stored = checkpoint(observed)
+    # In Spark 4.1 an Observation object leaves the session unserialisable, which breaks MLlib's models.
+    figures = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, Row(**{name: figures.get(place) for place, name in enumerate(aggregates)})
 
 
 @contextmanager
