@@ -118,14 +118,19 @@ def _scan_members(archive: pa.NativeFile, start: int, end: int, size: int) -> It
 def _scan_records(archive: pa.NativeFile, start: int, end: int, size: int) -> Iterator[tuple[int, int]]:
     """Where well-formed headers start within the range, and where they say that their records end."""
     data = archive.read_at(min(end + LOOKAHEAD_BYTES, size) - start, start)
+    fields_end, length = 0, None
     for magic in MAGIC.finditer(data):
         if start + magic.start() >= end:
             break
-        fields_end = FIELD_LINES.match(data, magic.end()).end()
-        while data.find(b"\n", fields_end) < 0 and (unread := size - start - len(data)):
-            data += archive.read_at(min(len(data), unread), start + len(data))
-            fields_end = FIELD_LINES.match(data, fields_end).end()
-        length = CONTENT_LENGTH.search(data, magic.start(), fields_end)
+        # Magic within the fields of the last candidate shares their end, so that no line is scanned twice.
+        if magic.end() > fields_end:
+            fields_end = FIELD_LINES.match(data, magic.end()).end()
+            while data.find(b"\n", fields_end) < 0 and (unread := size - start - len(data)):
+                data += archive.read_at(min(len(data), unread), start + len(data))
+                fields_end = FIELD_LINES.match(data, fields_end).end()
+            length = CONTENT_LENGTH.search(data, magic.start(), fields_end)
+        elif length and length.start() < magic.start():
+            length = CONTENT_LENGTH.search(data, magic.start(), fields_end)
         if length and data.startswith(b"\r\n", fields_end):
             successor = start + fields_end + 2 + int(length[1]) + len(BLANK_LINE)
             if successor <= size:

@@ -63,6 +63,14 @@ def test_only_records_on_the_chain_from_the_start_count(spark, tmp_path, range_b
     assert {row.headers["note"] for row in rows} == {"folded value, again"}
 
 
+def test_a_long_run_of_false_headers_is_scanned_once(spark, tmp_path):
+    # Made up so that every line is a field of all candidates before it and starts another.
+    false_headers = b"Note: WARC/1.1\r\n" * 100_000
+    payloads = [false_headers, false_headers + b"Content-Length: 0\r\n" + false_headers, b"last"]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(record(payload, b"Note: WARC/1.0\r\n") for payload in payloads))
+    assert [row.payload for row in read_warc(spark, str(tmp_path)).orderBy("offset").collect()] == payloads
+
+
 def test_gzip_members_inside_a_payload_are_not_records(spark, tmp_path):
     payloads = [b"first", gzip.compress(record(b"inner")) * 9, bytes(200_000), b"last"]
     # Without compression, the inner members stand in the outer file byte for byte.
