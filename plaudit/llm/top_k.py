@@ -14,6 +14,7 @@ from plaudit.llm.frames import column, stored
 from plaudit.operators.ordering import top_per_group
 
 QUERIES_IN_MEMORY = 128
+LARGEST_LONG = 2**63 - 1
 
 
 def search_top_k(
@@ -130,8 +131,11 @@ def _search(asked: pa.Table, candidates: pa.Table, k: int) -> Iterator[list[np.n
         some = slice(start, start + QUERIES_IN_MEMORY)
         winners, _ = lists.winners(queries[some], query_ids[some, None] != ids, k)
         query, row = winners.nonzero()
-        scores = (queries[some][query] * matrix[row]).sum(axis=1).astype(np.int64)
-        yield [query_ids[some][query], ids[row], scores]
+        scores = (queries[some][query] * matrix[row]).sum(axis=1)
+        if len(beyond := np.flatnonzero(abs(scores) >= LARGEST_LONG)):
+            pair = f"query {query_ids[some][query[beyond[0]]]} and row {ids[row[beyond[0]]]}"
+            raise OverflowError(f"the score of {pair} does not fit 64 bits; lower the scale")
+        yield [query_ids[some][query], ids[row], scores.astype(np.int64)]
 
 
 def _padded(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

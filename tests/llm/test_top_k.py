@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from plaudit.llm.top_k import SortedLists, search_top_k
 from tests.helpers import assert_rows
@@ -51,3 +52,10 @@ def test_blocks_with_odd_rows_equal_brute_force(spark):
 def test_fewer_candidates_than_k_are_all_returned(spark):
     vectors = table_of(spark, [(1, [1.0]), (2, [-0.5])], VECTORS)
     assert_rows(search_top_k(vectors, vectors), [(1, 1, 2, -524_288), (2, 1, 1, -524_288)])
+
+
+@pytest.mark.parametrize("query, candidate", [(1e9, 1e9), (1 / 1024, 3e38), (1 / 1024, -3e38)])
+def test_a_score_beyond_64_bits_is_an_error_that_names_the_rows(spark, query, candidate):
+    vectors = table_of(spark, [(1, [query]), (2, [candidate])], VECTORS)
+    with pytest.raises(PythonException, match="the score of query 1 and row 2 does not fit"):
+        search_top_k(vectors.where("vec_id = 1"), vectors).collect()
