@@ -28,15 +28,17 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: str | Sequence[str], recompute: bool = False):
         self.on = [on] if isinstance(on, str) else list(on)
-        texts = _variable_width(table)
+        texts, integer_keys = _variable_width(table), [name for name in _integers(table) if name in self.on]
         wanted = {"rows": F.expr("count(1)")}
         wanted |= {f"bytes of {name}": F.expr(f"coalesce(sum(octet_length(string(`{name}`))), 0)") for name in texts}
+        wanted |= {f"{end} of {name}": F.expr(f"{end}(`{name}`)") for name in integer_keys for end in ("min", "max")}
         if recompute:
             self.table, figures = table, measure(table, **wanted)
         else:
             self.table, figures = checkpoint_and_measure(table, **wanted)
         self.row_count = figures["rows"]
         self._text_bytes = {name: figures[f"bytes of {name}"] for name in texts}
+        self._key_ranges = {name: (figures[f"min of {name}"], figures[f"max of {name}"]) for name in integer_keys}
 
     def derive(self, table: DataFrame) -> "Lookup":
         """A lookup made of some of these rows, with columns dropped or fixed-width ones added.
@@ -62,6 +64,13 @@ class Lookup:
         limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_in_bytes() < int(limit)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """``rows`` within the range of the integer keys. A Parquet scan skips the row groups and pages outside it."""
+        for name in _integers(rows):
+            if name in self._key_ranges:
+                rows = rows.where(F.col(f"`{name}`").between(*self._key_ranges[name]))
+        return rows
+
     def sift(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the unmatched ones, if the keys alone can be broadcast to tell which; else all of them."""
         keys = self.keys()
@@ -109,3 +118,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 def _variable_width(table: DataFrame) -> list[str]:
     kinds = ("string", "binary", "array", "map", "struct")
     return [name for name, sql_type in table.dtypes if sql_type.startswith(kinds)]
+
+
+def _integers(table: DataFrame) -> list[str]:
+    return [name for name, sql_type in table.dtypes if sql_type in ("tinyint", "smallint", "int", "bigint")]

@@ -67,10 +67,11 @@ class Table:
     def matching(self, lookup: Lookup, before: int | None = None) -> DataFrame:
         """Like ``read``, inner-joined with a lookup that has one row per key of this table.
 
-        Which version counts is settled for those keys alone, however many others have changed.
+        Which version counts is settled for those keys alone, however many others have changed, and the
+        parts of the table that lie outside their range are not read.
         """
         live = self._live(before)
-        stored = self._scan(live)
+        stored = lookup.narrow(self._scan(live))
         if len(live) > 1:
             lookup = self._with_newest(lookup, _changes(stored, live))
         return self._current_matches(lookup, stored, live)
@@ -78,7 +79,7 @@ class Table:
     def compare(self, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
         """``matching``, and the rows of ``lookup`` that match nothing."""
         live = self._live()
-        stored = self._scan(live)
+        stored = lookup.narrow(self._scan(live))
         dated = self._with_newest(lookup, stored)
         new, keyless = dated.table.where("_newest IS NULL").drop("_newest"), lookup.table.where(~present(*self.key))
         return self._current_matches(dated, stored, live), new.unionByName(keyless)

@@ -106,17 +106,25 @@ def plan_of(frame):
 
 def rows_shuffled_by(frame):
     """How many rows the frame's shuffles write when it runs."""
+    return _total_of(frame, "Exchange", "shuffleRecordsWritten")
 
-    def written(node):
+
+def rows_scanned_by(frame):
+    """How many rows the frame reads from Parquet files when it runs."""
+    return _total_of(frame, "Scan parquet", "numOutputRows")
+
+
+def _total_of(frame, step, metric):
+    def total(node):
         if node.nodeName() == "AdaptiveSparkPlan":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
-        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
 
     frame.collect()
-    return written(frame._jdf.queryExecution().executedPlan())
+    return total(frame._jdf.queryExecution().executedPlan())
 
 
 def query_tables(sql, data_dir):

@@ -3,10 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from plaudit.operators.lookup import Lookup
 from plaudit.sources.files import Folder
 from plaudit.sources.tables import Table
 from plaudit.sources.versions import UnreadableTableError
-from tests.helpers import assert_rows, frame_of
+from tests.helpers import assert_rows, frame_of, rows_scanned_by
 
 
 @pytest.fixture
@@ -122,3 +123,13 @@ def test_a_plain_read_of_the_root_fails_instead_of_mixing_versions(spark, path,
     Table(spark, path).create(rows((1, "a")))
     with pytest.raises(AnalysisException):
         spark.read.parquet(path)
+
+
+@pytest.mark.parametrize("keys, files", [([1000, 1999], 1), ([5000, 6000], 0), ([None], 0), ([0, 3999], 4)])
+def test_a_load_reads_only_the_part_of_the_table_that_its_keys_span(spark, path, rows, keys, files):
+    table = Table(spark, path, ["k"])
+    table.create(spark.range(4000, numPartitions=4).selectExpr("id AS k", "'old' AS v"))
+    table.put(rows((1999, "new")), load=1)
+    matches = table.matching(Lookup(frame_of(spark, [(key,) for key in keys], "k int"), "k"))
+    assert rows_scanned_by(matches) // 1000 == files
+    assert_rows(matches, [(key, "new" if key == 1999 else "old") for key in keys if key in range(4000)])
