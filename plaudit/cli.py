@@ -18,6 +18,7 @@ from plaudit.operators.sentiment import SentimentModel
 from plaudit.plans import approval, audience, changes, estimates, learning, quality, sentiment, text
 from plaudit.schema import DELIVERY_SCHEMA, REVIEW_SCHEMA
 from plaudit.sources.exports import export_csv
+from plaudit.sources.files import require_apart
 from plaudit.sources.inputs import read_reviews, register_inputs
 from plaudit.sources.tables import Table
 from plaudit.streaming.approval import AppApproval, DailyApproval
@@ -96,6 +97,7 @@ def run_compaction(spark: SparkSession, table_path: str) -> None:
 
 def run_export(spark: SparkSession, table_path: str, export_path: str) -> None:
     """Export a stored table of reviews as CSV, and print the folder of the files."""
+    require_apart(spark, table_path, export_path)
     print(export_csv(open_review_table(spark, table_path).read(), export_path))
 
 

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from plaudit.sources.exports import export_csv, export_parquet
+from plaudit.sources.files import require_apart
 from plaudit.sources.tables import Table
 
 
@@ -16,8 +17,10 @@ class Publication(NamedTuple):
 def publish_table(table: Table, view: str, parquet_path: str, csv_path: str) -> Publication:
     """Offer the current rows to SQL under the name ``view``, and as plain Parquet and CSV files.
 
-    The table is only read. See ``plaudit.sources.exports`` for what happens to files already at the paths.
+    The table is only read, and the paths may overlap neither it nor each other. See
+    ``plaudit.sources.exports`` for what happens to files already at the paths.
     """
+    require_apart(table.spark, table.path, parquet_path, csv_path)
     current = table.read()
     published = Publication(export_parquet(current, parquet_path), export_csv(current, csv_path))
     current.createOrReplaceTempView(view)

@@ -10,6 +10,7 @@ from plaudit.operators.sentiment import SentimentModel
 from plaudit.schema import SLIM, TEXT
 from plaudit.sources.dumps import DUMP_ORDER, RECORD_ID, read_dump
 from plaudit.sources.exports import export_csv
+from plaudit.sources.files import require_apart
 from plaudit.workspace import cached, checkpoint
 
 TABLE_COLUMNS = ("app_id", *(name for name in SLIM.columns if name != "app_id"), *MEASURES, "predicted_sentiment")
@@ -22,7 +23,9 @@ def run_sentiment_job(
 
     The table is created or merged as in the approval job. A merge leaves the language and the label
     of a stored review as they were first stored. See ``plaudit.sources.exports`` for where the CSV goes.
+    The paths of dump, table and export may not overlap.
     """
+    require_apart(spark, dump_path, table_path, export_path)
     model = SentimentModel.load(spark, model_dir)
     table = open_review_table(spark, table_path)
     with cached(read_dump(spark, dump_path, SLIM, quoted)) as reviews:

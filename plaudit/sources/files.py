@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer."""
 
+from itertools import permutations
+
 from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
@@ -49,3 +51,11 @@ class Folder:
         paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.split("/") for path in joined.split("\0")]
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise if two of the paths are the same place, or one lies within another."""
+    places = [(path, Folder(spark, path).uri().rstrip("/") + "/") for path in paths]
+    for (inner, inner_uri), (outer, outer_uri) in permutations(places, 2):
+        if inner_uri.startswith(outer_uri):
+            raise ValueError(f"{inner} overlaps {outer}; give each a folder of its own")

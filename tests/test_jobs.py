@@ -6,6 +6,7 @@ from plaudit.jobs.approval import open_review_table, run_approval_job
 from plaudit.jobs.backlog import load_pending_dumps
 from plaudit.jobs.convert import convert_dump
 from plaudit.jobs.incremental import maintained_approval
+from plaudit.jobs.publish import publish_table
 from plaudit.jobs.sentiment import label_dump, run_sentiment_job
 from plaudit.jobs.sync import Action
 from plaudit.jobs.upkeep import relabel_changed, repair_approval, store_labels
@@ -169,3 +170,24 @@ def test_relabelling_writes_only_changed_texts(spark, table, model):
     assert spark.read.parquet(table.live_paths()[-1]).count() == 2
     assert_rows(table.read().drop("text_digest"), [(0, "positive"), (1, None), (2, None), (3, "negative")])
     assert relabel_changed(table, deliveries, model).isEmpty()
+
+
+@pytest.mark.parametrize("parquet, csv", [("out", "out/"), ("out", "out/csv"), ("table/out", "csv"), ("out/..", "csv")])
+def test_a_publication_may_overlap_neither_itself_nor_its_table(spark, table, tmp_path, parquet, csv):
+    table.create(reviews_of(spark, [{}]))
+    with pytest.raises(ValueError, match="overlaps"):
+        publish_table(table, "published", f"{tmp_path}/{parquet}", f"{tmp_path}/{csv}")
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
+def test_a_publication_may_stand_beside_its_table(spark, table):
+    table.create(reviews_of(spark, [{}, {}]))
+    published = publish_table(table, "published", f"{table.path}-parquet", f"{table.path}-csv")
+    assert spark.read.parquet(published.parquet).count() == spark.table("published").count() == 2
+
+
+def test_an_export_into_the_dump_is_refused_before_anything_is_written(spark, inbox, table, model_dir):
+    dump = f"{inbox}/dump_no=0"
+    with pytest.raises(ValueError, match="overlaps"):
+        run_sentiment_job(spark, dump, model_dir, table.path, f"{dump}/labelled")
+    assert not table.exists() and not Path(dump, "labelled").exists()
