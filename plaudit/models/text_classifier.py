@@ -1,24 +1,27 @@
 """A classifier from the whole text of a review to its verdict, as an MLlib pipeline.
 
 It is Naive Bayes over the presence of hashed terms. The model has the same size for any vocabulary,
-fitting takes no iterations, and scoring needs no shuffle.
+fitting reads the texts once and keeps only counts, and scoring needs no shuffle.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import language, present
 from plaudit.functions.text import feature, sentences, words
 from plaudit.operators.lookup import Lookup
-from plaudit.workspace import cached
+from plaudit.workspace import checkpoint
 
 HASH_BUCKETS = 2**18
 SMOOTHING = 3.0
 
+# An extra bucket, before all others, that every review falls into. Its counts are those of a whole class.
+EVERY_REVIEW = -1
+
 # Scripts in which a run of letters is a phrase or a compound rather than a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
@@ -58,22 +61,46 @@ def fit(reviews: DataFrame, terms: Column) -> PipelineModel:
         F.col("recommended").cast("double").alias("label"),
         F.coalesce(F.array_distinct(terms), F.array()).alias("terms"),
     )
-    # One termless example of each class keeps the fit defined however little there is to learn from.
-    prior = reviews.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "array() AS terms", "1D AS weight"
-    )
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True),
-        NaiveBayes(weightCol="weight", smoothing=SMOOTHING),
-    ]
-    with cached(labelled):
-        volumes = labelled.groupBy("lang", "label").agg(F.expr("sum(size(terms)) + 1 AS volume"))
-        weights = volumes.selectExpr("lang", "label", "avg(volume) OVER (PARTITION BY lang) / volume AS weight")
-        examples = Lookup(weights, ["lang", "label"]).join(labelled).drop("lang")
-        return Pipeline(stages=stages).fit(examples.unionByName(prior))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    counts = checkpoint(_bucket_counts(hashing.transform(labelled)))
+    volumes = counts.where(F.col("bucket") == EVERY_REVIEW).selectExpr("lang", "label", "term_count + 1 AS volume")
+    weights = volumes.selectExpr("lang", "label", "avg(volume) OVER (PARTITION BY lang) / volume AS weight")
+    examples = checkpoint(_class_means(Lookup(weights, ["lang", "label"]).join(counts)))
+    return PipelineModel([hashing, NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(examples)])
 
 
 def predict(reviews: DataFrame, terms: Column, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` that each review recommends. Null text counts as empty."""
     scored = model.transform(reviews.withColumn("terms", F.coalesce(terms, F.array())))
     return scored.select(*reviews.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def _bucket_counts(hashed: DataFrame) -> DataFrame:
+    """The ``review_count`` per language, label and bucket, and for ``EVERY_REVIEW`` the ``term_count`` too."""
+    buckets = F.array_append(F.unwrap_udt("features")["indices"], EVERY_REVIEW)
+    once_per_review = F.when(F.col("bucket") == EVERY_REVIEW, F.col("term_count"))
+    return (
+        hashed.select("lang", "label", F.size("terms").alias("term_count"), buckets.alias("buckets"))
+        # A plain explode makes Spark filter on the array first, which splits every text again.
+        .select("lang", "label", "term_count", F.explode_outer("buckets").alias("bucket"))
+        .groupBy("lang", "label", "bucket")
+        .agg(F.count("*").alias("review_count"), F.sum(once_per_review).alias("term_count"))
+    )
+
+
+def _class_means(weighted_counts: DataFrame) -> DataFrame:
+    """One example per label: the weighted mean of its reviews' ``features``, and their total ``weight``.
+
+    Naive Bayes learns from weighted sums alone, so these give the same model as the reviews themselves.
+    """
+    sums = weighted_counts.selectExpr("label", "bucket", "weight * review_count AS total")
+    # One termless example of each class fills in the unused buckets, and keeps the fit defined however
+    # little there is to learn from.
+    prior = weighted_counts.sparkSession.range(EVERY_REVIEW, HASH_BUCKETS).selectExpr(
+        "explode(array(0D, 1D)) AS label", "int(id) AS bucket", f"double(id = {EVERY_REVIEW}) AS total"
+    )
+    totals = sums.unionByName(prior).groupBy("label", "bucket").agg(F.sum("total").alias("total"))
+    classes = totals.groupBy("label").agg(F.expr("sort_array(collect_list(struct(bucket, total))).total AS totals"))
+    weight = F.col("totals")[0]
+    means = F.transform(F.slice("totals", 2, HASH_BUCKETS), lambda total: total / weight)
+    return classes.select("label", weight.alias("weight"), array_to_vector(means).alias("features"))

@@ -3,11 +3,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from plaudit.functions.review import is_held_out
 from plaudit.jobs.training import train_english_classifier, train_multilingual_classifier
-from plaudit.models import helpfulness, naive_bayes
+from plaudit.models import helpfulness, naive_bayes, text_classifier
 from plaudit.models.evaluation import area_under_roc
 from plaudit.models.leniency import adjusted_approval
 from plaudit.models.odds import TERMS, recommendation_odds
@@ -118,6 +120,63 @@ def test_a_classifier_without_training_rows_still_scores(spark, tmp_path):
     assert_rows(predictions, [(0, True, 0.5, True)])
 
 
+@pytest.mark.parametrize("terms", [text_classifier.english_terms, text_classifier.multilingual_terms])
+def test_what_a_classifier_holds_while_fitting_does_not_grow_with_the_reviews(spark, monkeypatch, terms):
+    few = reviews_of(spark, [{}, {"review": "Not great", "recommended": False}, {"lang": "german", "review": "Gut"}])
+    many = few.crossJoin(spark.range(200))
+    persist, checkpoint, fit = type(few).persist, type(few).checkpoint, NaiveBayes.fit
+
+    def rows_held(reviews):
+        sizes = []
+
+        def counted(rows):
+            sizes.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(type(few), "persist", lambda rows: counted(persist(rows)))
+        monkeypatch.setattr(type(few), "checkpoint", lambda rows: counted(checkpoint(rows)))
+        monkeypatch.setattr(NaiveBayes, "fit", lambda estimator, rows: fit(estimator, counted(rows)))
+        text_classifier.fit(reviews, terms())
+        return sizes
+
+    assert rows_held(many) == rows_held(few) != []
+
+
+@pytest.mark.parametrize("layout", ["many_slices", "nothing_fits_a_broadcast"])
+def test_the_classifier_equals_naive_bayes_fitted_to_each_weighted_review(spark, request, layout):
+    request.getfixturevalue(layout)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=text_classifier.HASH_BUCKETS, binary=True)
+    # Reviews made up for the test. Two different words of the last one share a bucket.
+    assert hashing.indexOf("word674") == hashing.indexOf("word718")
+    rows = [
+        *[("english", True, "great great game")] * 3,
+        ("English", False, "dull game"),
+        ("english", False, None),
+        ("english", None, "no verdict"),
+        ("german", True, "gutes game"),
+        (None, True, "fine"),
+        (None, False, "dull word674 word718"),
+    ]
+    labelled = [
+        ((lang or "unknown").lower(), float(verdict), sorted(set((text or "").split())))
+        for lang, verdict, text in rows
+        if verdict is not None
+    ]
+    volumes = defaultdict(lambda: defaultdict(lambda: 1))
+    for lang, label, terms in labelled:
+        volumes[lang][label] += len(terms)
+    examples = [(0.0, [], 1.0), (1.0, [], 1.0)]
+    for lang, label, terms in labelled:
+        examples.append((label, terms, sum(volumes[lang].values()) / len(volumes[lang]) / volumes[lang][label]))
+    hashed = hashing.transform(spark.createDataFrame(examples, "label double, terms array<string>, weight double"))
+    expected = NaiveBayes(weightCol="weight", smoothing=text_classifier.SMOOTHING).fit(hashed)
+
+    reviews = frame_of(spark, rows, "lang string, recommended boolean, review string")
+    found = text_classifier.fit(reviews, F.split("review", " ")).stages[-1]
+    np.testing.assert_allclose(found.pi.toArray(), expected.pi.toArray(), rtol=1e-12)
+    np.testing.assert_allclose(found.theta.toArray(), expected.theta.toArray(), rtol=1e-12)
+
+
 def test_helpfulness_is_ranked_and_calibrated(spark, data_root):
     predictions = learning.review_helpfulness_model(spark, str(data_root / "sf0.01"))
     assert area_under_roc(predictions, "helpful", "probability").first().auc > 0.62
