@@ -44,7 +44,8 @@ def sync_table(
         action = Action.SKIP
     elif loads:
         merge = Merge(table.key, order, update_columns, insert_columns, delivery_id)
-        matched, unmatched = table.compare(merge.incoming(source))
+        overwritten = source.columns if update_columns is None else update_columns
+        matched, unmatched = table.compare(merge.incoming(source), unread=overwritten)
         table.put(merge.changes(matched, unmatched), load)
         action = Action.MERGE
     else:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from plaudit.functions.review import present
 from plaudit.operators.lookup import Lookup
 from plaudit.sources.versions import VERSION_COLUMN, Kind, UnreadableTableError, Version, VersionedFolder
+from plaudit.workspace import checkpoint
 
 Audit = Callable[[DataFrame], None]
 
@@ -73,13 +74,21 @@ class Table:
         live = self._live(before)
         stored = lookup.narrow(self._scan(live))
         if len(live) > 1:
-            lookup = self._with_newest(lookup, _changes(stored, live))
+            lookup = self._with_newest(lookup, lookup.sift(_changes(stored, live)))
         return self._current_matches(lookup, stored, live)
 
-    def compare(self, lookup: Lookup) -> tuple[DataFrame, DataFrame]:
-        """``matching``, and the rows of ``lookup`` that match nothing."""
+    def compare(self, lookup: Lookup, unread: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """``matching``, and the rows of ``lookup`` that match nothing.
+
+        While the keys fit a broadcast, one scan sets the stored rows with those keys aside for both results.
+        The ``unread`` columns, other than the key, are left out of the scan and come back as null.
+        """
         live = self._live()
-        stored = lookup.narrow(self._scan(live))
+        skipped = set(unread) - set(self.key)
+        blanks = {f.name: F.lit(None).cast(f.dataType) for f in self._schema(live[0]) if f.name in skipped}
+        stored = lookup.narrow(self._scan(live)).withColumns(blanks)
+        if lookup.keys().fits_a_broadcast():
+            stored = checkpoint(lookup.sift(stored))
         dated = self._with_newest(lookup, stored)
         new, keyless = dated.table.where("_newest IS NULL").drop("_newest"), lookup.table.where(~present(*self.key))
         return self._current_matches(dated, stored, live), new.unionByName(keyless)
@@ -169,7 +178,7 @@ class Table:
 
     def _with_newest(self, lookup: Lookup, stored: DataFrame) -> Lookup:
         """The keyed rows of ``lookup`` with their key's ``_newest`` in ``stored``, null if it is not there."""
-        newest = lookup.derive(self._newest(lookup.sift(stored)))
+        newest = lookup.derive(self._newest(stored))
         return lookup.derive(newest.join(lookup.table.where(present(*self.key)), unique=True))
 
     def _current_matches(self, lookup: Lookup, stored: DataFrame, live: list[Version]) -> DataFrame:

@@ -1,3 +1,6 @@
+import re
+from unittest import mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -6,7 +9,7 @@ from plaudit.jobs.sync import Action, sync_table
 from plaudit.operators.lookup import BROADCAST_LIMIT_SETTING
 from plaudit.operators.merge import AmbiguousMergeError, Merge
 from plaudit.sources.tables import Table
-from tests.helpers import assert_rows, frame_of, plan_of, rows_shuffled_by
+from tests.helpers import assert_rows, frame_of, plan_of, rows_scanned_by, rows_shuffled_by
 
 TARGET = [(1, "en", "a"), (2, "en", "b")]
 SOURCE = [(2, "fr", "B"), (3, "de", "C")]
@@ -94,6 +97,33 @@ def test_what_a_merge_shuffles_does_not_grow_with_the_table_or_its_changes(spark
     assert 0 < rows_shuffled_by(matched) < 50
 
 
+@pytest.mark.parametrize("limit", [10**6, 1000], ids=["the source fits a broadcast", "only its keys fit"])
+def test_a_merge_scans_the_table_once_and_skips_the_columns_it_overwrites(spark, tmp_path, rows, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    table = Table(spark, str(tmp_path / "table"), ["k"])
+    table.create(rows([(key, "en", "a") for key in range(500)]))
+    source = rows([(0, "fr", "x" * 2000), (500, "fr", "y")])
+    frame = type(source)
+    with (
+        mock.patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as checkpoint,
+        mock.patch.object(table, "put") as put,
+    ):
+        sync_table(table, source, update_columns=["review"])
+    computed = [call.args[0].select("*") for call in checkpoint.call_args_list + put.call_args_list]
+    assert sum(map(rows_scanned_by, computed)) == 500
+    assert re.findall(r"ReadSchema: (\S+)", "".join(map(plan_of, computed))) == ["struct<k:bigint,lang:string>"]
+
+
+@pytest.mark.parametrize("update_columns, langs", [(["review"], ["en", "de"]), (None, ["fr", "fr"])])
+def test_merges_keep_repeated_and_null_keys_and_take_empty_loads(spark, tmp_path, rows, update_columns, langs):
+    table = Table(spark, str(tmp_path / "table"), ["k"])
+    table.create(rows([(1, "en", "a"), (1, "de", "b"), (2, None, ""), (None, "en", "c")]))
+    for load in ([(1, "fr", None), (3, "fr", "")], [], [(None, "fr", "d")]):
+        sync_table(table, rows(load), update_columns=update_columns)
+    others = [(2, None, ""), (3, "fr", ""), (None, "en", "c"), (None, "fr", "d")]
+    assert_rows(table.read(), [*((1, lang, None) for lang in langs), *others])
+
+
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_loads_whose_keys_are_too_many_to_broadcast_give_the_same_table(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path / "table"), ["k"])
