Shuffle review texts, not word readings, to score sentences

Symptom: sentence_sentiment shuffled about twice as much as it read.
Evidence: For 500,000 reviews (0.05 GB), the group-by per sentence wrote and read 103 MB: 1,416,254 rows, each with a list of spelling candidates and their weights.
Fix: Partition the reviews by key before they are split, so that the group-by needs no shuffle. There are up to three tasks per shuffle partition, because both halves of the aggregate now sort in one task. Only the model is broadcast, as before.
Effect: at 1 GB of input CPU 812 -> 591 s, shuffle 1.06 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 68 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3087 -> 2942 s, shuffle 6.36 -> 3.25 GB, spill 2.56 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 94 -> 29 s, peak JVM execution memory of a task 110 -> 185 MB; with hot keys, at 1 GB of input CPU 631 -> 555 s, shuffle 1.06 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Adaptive execution has the same floor, but leaves an explicit number of partitions alone.
+LEAST_BYTES_PER_TASK = 2**20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def worthwhile_tasks(rows: DataFrame) -> int:
+    """The most tasks that ``rows`` can fill, by Spark's estimate of their size; at least one per core."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small file scan out to all cores, by a unique key, before heavy work on its text.
 

@@ -2,7 +2,8 @@
 
 Words are corrected and weighed where they stand, against tables made from the model alone, so nothing
 that is broadcast grows with the texts. What gets shuffled is a short row per sentence: its key and the
-few words that can affect its score.
+few words that can affect its score. Where every sentence is scored, those rows outweigh the texts, and
+``partition_for_scoring`` shuffles the texts instead.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.text import NEGATED_PREFIX, first_sentence, is_negation, sentiment_label, words
 from plaudit.operators.lookup import Lookup
+from plaudit.operators.partitioning import shuffle_partitions, worthwhile_tasks
 from plaudit.operators.spelling import Speller
 from plaudit.operators.tokens import split_sentences
 from plaudit.schema import KEY
@@ -28,6 +30,16 @@ _SCORE = """aggregate(
     ))
 ).score"""
 
+# With no shuffle between them, one task sorts its readings both singly and as lists per sentence.
+# That takes about three times the memory of the lists alone, so it gets a third of the rows.
+_TASKS_PER_SHUFFLE_PARTITION = 3
+
+
+def partition_for_scoring(reviews: DataFrame, key: Sequence[str] = (KEY,)) -> DataFrame:
+    """Shuffle whole reviews by ``key``, so that scoring their sentences by that key needs no shuffle of its own."""
+    tasks = _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(reviews.sparkSession)
+    return reviews.repartition(min(tasks, worthwhile_tasks(reviews)), *key)
+
 
 class SentimentModel:
     """A spelling dictionary ``(word, freq)`` and whole-number ``(feature, weight)`` pairs.

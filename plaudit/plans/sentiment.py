@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.jobs.upkeep import relabel_changed, store_labels
 from plaudit.operators import agreement
 from plaudit.operators.aspects import aspect_sentiment
-from plaudit.operators.sentiment import SentimentModel
+from plaudit.operators.sentiment import SentimentModel, partition_for_scoring
 from plaudit.schema import KEY
 from plaudit.sources.inputs import read_deliveries, read_input, read_review_texts
 from plaudit.sources.tables import Table
@@ -14,7 +14,8 @@ from plaudit.workspace import scratch_path
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every sentence of every review."""
-    return SentimentModel.load(spark, data_dir).score_sentences(read_review_texts(spark, data_dir))
+    model = SentimentModel.load(spark, data_dir)
+    return model.score_sentences(partition_for_scoring(read_review_texts(spark, data_dir)))
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import pytest
 
 from plaudit.operators.aspects import aspect_sentiment
+from plaudit.operators.sentiment import partition_for_scoring
 from plaudit.operators.tokens import split_sentences, split_tokens
-from plaudit.sources.inputs import read_input
+from plaudit.plans.sentiment import sentence_sentiment
+from plaudit.sources.inputs import input_path, read_input
 from tests.helpers import assert_rows, frame_of, plan_of, reviews_of
 
 
@@ -79,6 +81,31 @@ def test_labelling_broadcasts_the_model_and_sorts_no_rows_to_aggregate_them(spar
     assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("many_files", [True, False])
+def test_sentence_scores_shuffle_each_text_once_and_no_words(spark, model_dir, tmp_path, configure, many_files):
+    configure("spark.sql.shuffle.partitions", "200")
+    for name in ("spelling_words", "sentiment_weights"):
+        (tmp_path / f"{name}.parquet").symlink_to(input_path(model_dir, name))
+    files = spark.sparkContext.defaultParallelism + 1 if many_files else 1
+    reviews = texts_of(spark, ["Graet fun. Not boring!"] * 20 * files)
+    reviews.repartition(files).write.parquet(input_path(str(tmp_path), "reviews"))
+
+    plan = plan_of(sentence_sentiment(spark, str(tmp_path)))
+    assert plan.count("Exchange hashpartitioning(row_index") == 1
+    shuffled = plan.partition("Exchange hashpartitioning(row_index")[2].partition("Broadcast")[0]
+    assert f", {spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in shuffled
+    assert "Generate" not in shuffled
+    assert "ReadSchema: struct<row_index:bigint,review:string>" in shuffled
+
+
+def test_partitioning_changes_no_score_of_null_or_repeated_keys_or_empty_texts(spark, model):
+    rows = [(1, "Graet fun. Not boring"), (1, "Graet fun. Not boring"), (2, "not great"), (2, "boring mess. Fun")]
+    rows += [(None, "fun"), (None, "nevre borng"), (3, None), (4, ""), (5, "?!")]
+    reviews = frame_of(spark, rows, "row_index bigint, review string")
+    assert_rows(model.score_sentences(partition_for_scoring(reviews)), model.score_sentences(reviews).collect())
+    assert_rows(model.score_sentences(partition_for_scoring(reviews.limit(0))), [])
+
+
 @pytest.fixture
 def aspect_words(spark, model_dir):
     return read_input(spark, model_dir, "aspect_words")
