@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from plaudit.sources.exports import export_csv, export_parquet
+from plaudit.sources.exports import export_csv, export_parquet, read_parquet_export
 from plaudit.sources.files import require_apart
 from plaudit.sources.tables import Table
 
@@ -22,6 +22,9 @@ def publish_table(table: Table, view: str, parquet_path: str, csv_path: str) ->
     """
     require_apart(table.spark, table.path, parquet_path, csv_path)
     current = table.read()
-    published = Publication(export_parquet(current, parquet_path), export_csv(current, csv_path))
+    parquet = export_parquet(current, parquet_path)
+    # These files hold just the current rows, so the replaced ones need not be read and joined away again.
+    csv = export_csv(read_parquet_export(table.spark, parquet, current.schema), csv_path)
+    # The name stays on the table, whose files no later publication removes.
     current.createOrReplaceTempView(view)
-    return published
+    return Publication(parquet, csv)

@@ -6,6 +6,7 @@ the first free one of ``<path>.1``, ``<path>.2`` and so on, with a warning. A pa
 """
 
 import logging
+import re
 import uuid
 from itertools import chain, count
 
@@ -52,6 +53,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).options(**options).csv(path)
 
 
+def read_parquet_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read the Parquet export at exactly ``path``, even if it holds characters that Spark takes for a pattern."""
+    return spark.read.schema(schema).parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+
+
 def _export(spark: SparkSession, writer: DataFrameWriter, path: str) -> str:
     path = path.rstrip("/")
     places = (Folder(spark, place) for place in chain([path], (f"{path}.{number}" for number in count(1))))

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,7 +11,7 @@ from plaudit.jobs.publish import publish_table
 from plaudit.jobs.sentiment import label_dump, run_sentiment_job
 from plaudit.jobs.sync import Action
 from plaudit.jobs.upkeep import relabel_changed, repair_approval, store_labels
-from plaudit.sources.exports import read_export
+from plaudit.sources.exports import read_export, read_parquet_export
 from plaudit.sources.tables import Table
 from tests.helpers import (
     HEADER,
@@ -19,7 +20,9 @@ from tests.helpers import (
     crash_before_publishing,
     deliveries_of,
     line,
+    plan_of,
     reviews_of,
+    rows_scanned_by,
     write_lines,
 )
 
@@ -186,6 +189,33 @@ def test_a_publication_may_stand_beside_its_table(spark, table):
     assert spark.read.parquet(published.parquet).count() == spark.table("published").count() == 2
 
 
+def test_a_publication_works_out_the_current_rows_once(spark, table, tmp_path):
+    table.create(reviews_of(spark, [{}] * 10))
+    table.put(reviews_of(spark, [{"review": "Edited"}] * 4), load=1)
+    with mock.patch("plaudit.jobs.publish.export_csv") as export:
+        publish_table(table, "published", f"{tmp_path}/parquet", f"{tmp_path}/csv")
+    exported = export.call_args.args[0]
+    assert rows_scanned_by(exported) == 10
+    assert "Join" not in plan_of(exported)
+
+
+@pytest.mark.parametrize("folder", ["parquet", "_out [1]{a,b}*?\\x"])
+def test_every_outlet_keeps_null_and_repeated_keys_odd_texts_and_an_empty_table(spark, table, tmp_path, folder):
+    def assert_published(changes):
+        published = publish_table(table, "published", f"{tmp_path}/{folder}", f"{tmp_path}/csv")
+        expected = reviews_of(spark, changes)
+        assert_rows(spark.table("published"), expected.collect())
+        assert_rows(read_parquet_export(spark, published.parquet, expected.schema), expected.collect())
+        assert_rows(read_export(spark, published.csv, expected.schema), expected.collect())
+
+    table.create(reviews_of(spark, []))
+    assert_published([])
+    odd = [{"row_index": key, "review": text} for key in (None, 1) for text in (None, "", "", ' "a",\r\nb')]
+    table.put(reviews_of(spark, [{"row_index": 1}]), load=1)
+    table.put(reviews_of(spark, odd), load=2)
+    assert_published(odd)
+
+
 def test_an_export_into_the_dump_is_refused_before_anything_is_written(spark, inbox, table, model_dir):
     dump = f"{inbox}/dump_no=0"
     with pytest.raises(ValueError, match="overlaps"):
